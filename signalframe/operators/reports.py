@@ -44,7 +44,7 @@ def message_quality_report(weather: DataFrame) -> DataFrame:
 def late_message_report(readings: DataFrame, threshold_s: float = 600.0) -> DataFrame:
     """Per station, lateness of readings stamped by the device: ``received_at - ts`` in seconds."""
     stamped = readings.where("ts_from_payload")
-    lateness = F.unix_micros(F.col("received_at")) / 1e6 - F.unix_micros(F.col("ts")) / 1e6
+    lateness = (F.unix_micros(F.col("received_at")) - F.unix_micros(F.col("ts"))) / 1e6
     return stamped.withColumn("_late", lateness).groupBy("station_id").agg(
         F.count(F.lit(1)).alias("n"),
         F.count_if(F.col("_late") > threshold_s).alias("late"),
@@ -152,7 +152,7 @@ def station_reporting_gaps(messages: DataFrame, stations: DataFrame, factor: flo
     distinct = ingest.distinct_messages(messages.select("station_id", "seq", "received_at"))
     indexed = sequence_index(distinct, ["station_id"], ["received_at", "seq"], hour_bucket("received_at"))
     pairs = at_offset(indexed, ["station_id"], "idx", F.col("idx") + 1, ["received_at"], "n_", how="inner")
-    gap = F.unix_micros(F.col("n_received_at")) / 1e6 - F.unix_micros(F.col("received_at")) / 1e6
+    gap = (F.unix_micros(F.col("n_received_at")) - F.unix_micros(F.col("received_at"))) / 1e6
     intervals = stations.select("station_id", "interval_s")
     threshold = F.coalesce(F.col("interval_s") * F.lit(factor), F.lit(unregistered_s))
     joined = pairs.withColumn("gap_seconds", gap).join(intervals, "station_id", "left")
