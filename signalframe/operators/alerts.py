@@ -69,7 +69,7 @@ def alert_episodes(readings: DataFrame) -> DataFrame:
     Gaps and islands: a running count of non-firing readings is constant along
     a run of firing ones, so ``(station, metric, count)`` names the episode.
     The running counts come from :func:`sequence_index`, and episodes are plain
-    aggregates, so no task holds a whole station.
+    aggregates, so no task holds a whole station.  Exact repeats count once.
     """
     with_aqi = readings.withColumn("aqi", C.aqi("pm25"))
     fires = {
@@ -79,7 +79,8 @@ def alert_episodes(readings: DataFrame) -> DataFrame:
     }
     peaks = {"temperature": F.col("temperature"), "air": F.col("aqi").cast("double"), "humidity": F.col("humidity")}
     flags = {f"quiet_{m}": (~cond).cast("int") for m, cond in fires.items()}
-    indexed = sequence_index(with_aqi, ["station_id"], ["ts", "seq"], hour_bucket("ts"), prefix_flags=flags)
+    indexed = sequence_index(with_aqi, ["station_id"], ["ts", "seq"], hour_bucket("ts"), prefix_flags=flags,
+                             distinct_on=["seq"])
     stacked = indexed.select(
         "station_id",
         "seq",

@@ -21,11 +21,19 @@ MEASURES = ("temperature", "humidity", "pm25")
 
 
 def last_n(readings: DataFrame, n: int = BUFFER_SIZE) -> DataFrame:
-    """Each station's newest ``n`` readings; ``position`` 0 is the oldest kept."""
+    """Each station's newest ``n`` readings; ``position`` 0 is the oldest kept.
+
+    Ranks by ``dense_rank`` over ``(ts, seq)``: an exact repeat of a message
+    (same station and seq) ties with it, so input with repeats keeps the same
+    ``n`` messages, and the repeats are dropped on the small buffer afterwards.
+    Callers therefore need not de-duplicate the full reading table first, which
+    saves a shuffle of it.
+    """
     newest_first = Window.partitionBy("station_id").orderBy(F.col("ts").desc(), F.col("seq").desc())
-    ranked = readings.withColumn("_rank", F.row_number().over(newest_first)).where(F.col("_rank") <= n)
+    ranked = readings.withColumn("_rank", F.dense_rank().over(newest_first)).where(F.col("_rank") <= n)
+    kept = ranked.dropDuplicates(["station_id", "seq"])
     size = Window.partitionBy("station_id")
-    return ranked.select(
+    return kept.select(
         "station_id",
         "seq",
         (F.count(F.lit(1)).over(size) - F.col("_rank")).cast("int").alias("position"),
@@ -35,7 +43,10 @@ def last_n(readings: DataFrame, n: int = BUFFER_SIZE) -> DataFrame:
 
 
 def latest_reading(readings: DataFrame) -> DataFrame:
-    """The reading with the greatest ``(ts, seq)`` per station (an aggregate, combined map side)."""
+    """The reading with the greatest ``(ts, seq)`` per station (an aggregate, combined map side).
+
+    Exact repeats do not change the result, so the input need not be de-duplicated.
+    """
     latest = F.max_by(F.struct("seq", "ts", *MEASURES), F.struct("ts", "seq"))
     return readings.groupBy("station_id").agg(latest.alias("r")).select("station_id", "r.*")
 
@@ -101,8 +112,9 @@ def window_delta(readings: DataFrame, n: int = BUFFER_SIZE) -> DataFrame:
     The base is the reading ``n - 1`` places earlier, or the station's first.
     Positions come from :func:`sequence_index`, and the base is fetched by an
     equi-join on ``(station_id, position)``, so no task holds a whole station.
+    Exact repeats in the input are counted once.
     """
-    indexed = sequence_index(readings, ["station_id"], ["ts", "seq"], hour_bucket("ts"))
+    indexed = sequence_index(readings, ["station_id"], ["ts", "seq"], hour_bucket("ts"), distinct_on=["seq"])
     base = F.greatest(F.col("idx") - F.lit(n - 1), F.lit(0))
     joined = at_offset(indexed, ["station_id"], "idx", base, ["temperature", "humidity"], "b_", how="inner")
     temp_delta = F.col("temperature") - F.col("b_temperature")

@@ -186,8 +186,13 @@ def ingest_readings(weather: DataFrame) -> DataFrame:
     return classify_distinct(weather).select(*INGEST_COLUMNS)
 
 
-def accepted_readings(weather: DataFrame, with_receipt: bool = False) -> DataFrame:
-    """Clean readings, one per distinct message: station_id, seq, ts and the three measures."""
+def accepted_readings(weather: DataFrame, with_receipt: bool = False, distinct: bool = True) -> DataFrame:
+    """Clean readings: station_id, seq, ts and the three measures.
+
+    With ``distinct`` (the default) each message appears once.  Consumers that
+    are insensitive to exact repeats (latest values, the ranked buffer) pass
+    ``distinct=False`` and skip the de-duplicating shuffle.
+    """
     cols = list(READING_COLUMNS) + (["received_at", "ts_from_payload"] if with_receipt else [])
     accepted = classify_messages(weather).where(F.col("reject_reason").isNull()).select(*cols)
-    return accepted.dropDuplicates(["station_id", "seq"])
+    return accepted.dropDuplicates(["station_id", "seq"]) if distinct else accepted

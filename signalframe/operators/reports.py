@@ -149,8 +149,9 @@ def station_reporting_gaps(messages: DataFrame, stations: DataFrame, factor: flo
     pairs come from positions by ``(received_at, seq)`` and an equi-join on the
     next position, so a hot station is spread over many tasks.
     """
-    distinct = ingest.distinct_messages(messages.select("station_id", "seq", "received_at"))
-    indexed = sequence_index(distinct, ["station_id"], ["received_at", "seq"], hour_bucket("received_at"))
+    receipts = messages.select("station_id", "seq", "received_at")
+    indexed = sequence_index(receipts, ["station_id"], ["received_at", "seq"], hour_bucket("received_at"),
+                             distinct_on=["seq"])
     pairs = at_offset(indexed, ["station_id"], "idx", F.col("idx") + 1, ["received_at"], "n_", how="inner")
     gap = (F.unix_micros(F.col("n_received_at")) - F.unix_micros(F.col("received_at"))) / 1e6
     intervals = stations.select("station_id", "interval_s")

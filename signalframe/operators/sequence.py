@@ -31,6 +31,7 @@ def sequence_index(
     bucket: Column,
     index_col: str = "idx",
     prefix_flags: dict[str, Column] | None = None,
+    distinct_on: Sequence[str] | None = None,
 ) -> DataFrame:
     """Add ``index_col``, the 0-based position of each row within ``keys`` by ``order``.
 
@@ -38,10 +39,17 @@ def sequence_index(
     first order column).  ``prefix_flags`` maps output names to 0/1 integer
     expressions whose inclusive running sums, in the same order, are added too.
     Ties in ``order`` must not occur for the index to be deterministic.
+
+    ``distinct_on`` names columns that, with ``keys``, identify a row; exact
+    repeats are then dropped first.  Repeats share their bucket, so rows are
+    hash-partitioned once by ``(keys, bucket)`` and the de-duplication, the
+    windows and the bucket totals all reuse that partitioning.
     """
     keys = list(keys)
     flags = dict(prefix_flags or {})
     staged = df.withColumn(_BUCKET, bucket)
+    if distinct_on:
+        staged = staged.repartition(*keys, _BUCKET).dropDuplicates([*keys, _BUCKET, *distinct_on])
     for name, expr in flags.items():
         staged = staged.withColumn(f"_flag_{name}", expr.cast("bigint"))
 

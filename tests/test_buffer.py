@@ -73,3 +73,21 @@ def test_latest_reading_ignores_late_arrivals(spark):
 def test_last_n_plans_a_partial_limit_before_the_shuffle(spark):
     plan = buffer.last_n(_series(spark, range(100)))._jdf.queryExecution().executedPlan().toString()
     assert "WindowGroupLimit" in plan
+
+
+def test_last_n_counts_exact_repeats_once(spark):
+    df = _series(spark, range(1, 51))
+    with_repeats = df.unionByName(df.where("seq > 45")).unionByName(df.where("seq = 50"))
+    kept = buffer.last_n(with_repeats).orderBy("position").collect()
+    assert [r.temperature for r in kept] == [float(t) for t in range(3, 51)]
+    assert [r.position for r in kept] == list(range(48))
+    same_rows(buffer.station_snapshot(with_repeats), buffer.station_snapshot(df))
+
+
+def test_ordered_queries_count_exact_repeats_once(spark):
+    from signalframe.operators import alerts
+
+    df = _series(spark, [30 + (i % 5) for i in range(120)], step_minutes=7)
+    with_repeats = df.unionByName(df.where("seq % 9 = 0"))
+    same_rows(buffer.window_delta(with_repeats), buffer.window_delta(df))
+    same_rows(alerts.alert_episodes(with_repeats), alerts.alert_episodes(df))
