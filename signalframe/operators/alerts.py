@@ -63,7 +63,7 @@ def active_alerts(latest: DataFrame) -> DataFrame:
     return fired.select("station_id", F.inline("a"))
 
 
-def alert_episodes(readings: DataFrame) -> DataFrame:
+def alert_episodes(readings: DataFrame, accepted: str | None = None) -> DataFrame:
     """Maximal runs of consecutive readings per station where the same rule fires.
 
     Gaps and islands: a running count of non-firing readings is constant along
@@ -80,7 +80,7 @@ def alert_episodes(readings: DataFrame) -> DataFrame:
     peaks = {"temperature": F.col("temperature"), "air": F.col("aqi").cast("double"), "humidity": F.col("humidity")}
     flags = {f"quiet_{m}": (~cond).cast("int") for m, cond in fires.items()}
     indexed = sequence_index(with_aqi, ["station_id"], ["ts", "seq"], hour_bucket("ts"), prefix_flags=flags,
-                             distinct_on=["seq"])
+                             distinct_on=["seq"], keep=F.col(accepted) if accepted else None)
     stacked = indexed.select(
         "station_id",
         "seq",

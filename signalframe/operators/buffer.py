@@ -20,18 +20,25 @@ BUFFER_SIZE = 48
 MEASURES = ("temperature", "humidity", "pm25")
 
 
-def last_n(readings: DataFrame, n: int = BUFFER_SIZE) -> DataFrame:
+def last_n(readings: DataFrame, n: int = BUFFER_SIZE, accepted: str | None = None) -> DataFrame:
     """Each station's newest ``n`` readings; ``position`` 0 is the oldest kept.
 
     Ranks by ``dense_rank`` over ``(ts, seq)``: an exact repeat of a message
     (same station and seq) ties with it, so input with repeats keeps the same
     ``n`` messages, and the repeats are dropped on the small buffer afterwards.
-    Callers therefore need not de-duplicate the full reading table first, which
-    saves a shuffle of it.
+    With ``accepted`` naming a boolean column, rejected rows rank after every
+    accepted one and are dropped after the window.  Callers can therefore pass
+    the raw classified log: no de-duplicating shuffle of the full table, and
+    the partial limit runs before the only shuffle.
     """
-    newest_first = Window.partitionBy("station_id").orderBy(F.col("ts").desc(), F.col("seq").desc())
+    order = [F.col("ts").desc(), F.col("seq").desc()]
+    if accepted:
+        order.insert(0, F.col(accepted).desc())
+    newest_first = Window.partitionBy("station_id").orderBy(*order)
     ranked = readings.withColumn("_rank", F.dense_rank().over(newest_first)).where(F.col("_rank") <= n)
     kept = ranked.dropDuplicates(["station_id", "seq"])
+    if accepted:
+        kept = kept.where(F.col(accepted))
     size = Window.partitionBy("station_id")
     return kept.select(
         "station_id",
@@ -42,13 +49,19 @@ def last_n(readings: DataFrame, n: int = BUFFER_SIZE) -> DataFrame:
     )
 
 
-def latest_reading(readings: DataFrame) -> DataFrame:
+def latest_reading(readings: DataFrame, accepted: str | None = None) -> DataFrame:
     """The reading with the greatest ``(ts, seq)`` per station (an aggregate, combined map side).
 
-    Exact repeats do not change the result, so the input need not be de-duplicated.
+    Exact repeats do not change the result, so the input need not be
+    de-duplicated; with ``accepted``, rejected rows lose to any accepted one
+    and stations without an accepted reading are dropped after the aggregate.
     """
-    latest = F.max_by(F.struct("seq", "ts", *MEASURES), F.struct("ts", "seq"))
-    return readings.groupBy("station_id").agg(latest.alias("r")).select("station_id", "r.*")
+    key = F.struct(*([accepted] if accepted else []), "ts", "seq")
+    fields = F.struct(*([accepted] if accepted else []), "seq", "ts", *MEASURES)
+    latest = readings.groupBy("station_id").agg(F.max_by(fields, key).alias("r"))
+    if accepted:
+        latest = latest.where(F.col(f"r.{accepted}"))
+    return latest.select("station_id", "r.seq", "r.ts", *[f"r.{m}" for m in MEASURES])
 
 
 def with_conditions(df: DataFrame) -> DataFrame:
@@ -101,20 +114,22 @@ def snapshot_from_buffer(buffer: DataFrame, order: tuple[str, ...] = ("ts", "seq
     return with_conditions(flat).select(*SNAPSHOT_COLUMNS)
 
 
-def station_snapshot(readings: DataFrame, n: int = BUFFER_SIZE) -> DataFrame:
+def station_snapshot(readings: DataFrame, n: int = BUFFER_SIZE, accepted: str | None = None) -> DataFrame:
     """The dashboard row per station over its newest ``n`` readings."""
-    return snapshot_from_buffer(last_n(readings, n))
+    return snapshot_from_buffer(last_n(readings, n, accepted))
 
 
-def window_delta(readings: DataFrame, n: int = BUFFER_SIZE) -> DataFrame:
+def window_delta(readings: DataFrame, n: int = BUFFER_SIZE, accepted: str | None = None) -> DataFrame:
     """Change since the oldest reading of each reading's ``n``-reading buffer.
 
     The base is the reading ``n - 1`` places earlier, or the station's first.
     Positions come from :func:`sequence_index`, and the base is fetched by an
     equi-join on ``(station_id, position)``, so no task holds a whole station.
-    Exact repeats in the input are counted once.
+    Exact repeats in the input are counted once; with ``accepted``, only rows
+    whose flag is true take part.
     """
-    indexed = sequence_index(readings, ["station_id"], ["ts", "seq"], hour_bucket("ts"), distinct_on=["seq"])
+    indexed = sequence_index(readings, ["station_id"], ["ts", "seq"], hour_bucket("ts"), distinct_on=["seq"],
+                             keep=F.col(accepted) if accepted else None)
     base = F.greatest(F.col("idx") - F.lit(n - 1), F.lit(0))
     joined = at_offset(indexed, ["station_id"], "idx", base, ["temperature", "humidity"], "b_", how="inner")
     temp_delta = F.col("temperature") - F.col("b_temperature")

@@ -44,14 +44,19 @@ def distinct_messages(messages: DataFrame) -> DataFrame:
     return messages.dropDuplicates(["station_id", "seq"])
 
 
-def _payload_struct(payload: Column) -> tuple[Column, Column]:
-    parsed = F.from_json(payload, PAYLOAD_SCHEMA, {"columnNameOfCorruptRecord": _CORRUPT, "mode": "PERMISSIVE"})
-    is_object = (
-        parsed.isNotNull()
-        & parsed[_CORRUPT].isNull()
-        & payload.rlike(r"^\s*\{[\s\S]*\}\s*$")
-    )
-    return parsed, is_object
+def with_payload(messages: DataFrame) -> DataFrame:
+    """Add ``_j``, the payload parsed once with :data:`PAYLOAD_SCHEMA`.
+
+    The parse is its own projection and later steps refer to its fields, so
+    the optimiser keeps one parse per row instead of copying the parse into
+    every conditional branch that reads a field.
+    """
+    parsed = F.from_json("payload", PAYLOAD_SCHEMA, {"columnNameOfCorruptRecord": _CORRUPT, "mode": "PERMISSIVE"})
+    return messages.select("*", parsed.alias("_j"))
+
+
+def _is_object() -> Column:
+    return F.col("_j").isNotNull() & F.col(f"_j.{_CORRUPT}").isNull() & F.col("payload").rlike(r"^\s*\{[\s\S]*\}\s*$")
 
 
 def parse_payloads(messages: DataFrame) -> DataFrame:
@@ -62,17 +67,17 @@ def parse_payloads(messages: DataFrame) -> DataFrame:
     not an object (corrupt, empty, ``null``, an array) has ``is_object`` false
     and all fields null.
     """
-    parsed, is_object = _payload_struct(F.col("payload"))
-    return messages.select(
+    staged = with_payload(messages).select("station_id", "seq", "received_at", "_j", _is_object().alias("is_object"))
+    return staged.select(
         "station_id",
         "seq",
         "received_at",
-        is_object.alias("is_object"),
-        *[F.when(is_object, parsed[k]).alias(k) for k in PAYLOAD_KEYS],
+        "is_object",
+        *[F.when(F.col("is_object"), F.col(f"_j.{k}")).alias(k) for k in PAYLOAD_KEYS],
     )
 
 
-def _first_present(parsed: DataFrame | None, keys: tuple[str, ...]) -> Column:
+def _first_present(keys: tuple[str, ...]) -> Column:
     return F.coalesce(*[F.col(k) for k in keys])
 
 
@@ -101,7 +106,7 @@ def normalize_readings(parsed: DataFrame) -> DataFrame:
         "station_id",
         "seq",
         ts.alias("ts"),
-        *[parse_decimal(_first_present(None, keys)).alias(m) for m, keys in ALIASES.items()],
+        *[parse_decimal(_first_present(keys)).alias(m) for m, keys in ALIASES.items()],
     )
 
 
@@ -118,31 +123,38 @@ def classify_messages(weather: DataFrame) -> DataFrame:
     else the first of ``not_json``, ``missing_field``, ``bad_number``; rejected
     rows carry null measures.  Apply to distinct messages for one row per message.
     """
-    parsed, is_object = _payload_struct(F.col("payload"))
-    raw = {m: F.when(is_object, F.coalesce(*[parsed[k] for k in keys])) for m, keys in ALIASES.items()}
-    values = {m: parse_decimal(raw[m]) for m in MEASURES}
-    ts, from_payload = _epoch_ts(F.when(is_object, parsed["ts"]), F.col("received_at"))
+    staged = with_payload(weather).select(
+        "station_id",
+        "seq",
+        "received_at",
+        _is_object().alias("_object"),
+        *[F.coalesce(*[F.col(f"_j.{k}") for k in keys]).alias(f"_raw_{m}") for m, keys in ALIASES.items()],
+        F.col("_j.ts").alias("_raw_ts"),
+    )
+    ts, from_payload = _epoch_ts(F.col("_raw_ts"), F.col("received_at"))
+    values = staged.select(
+        "station_id",
+        "seq",
+        "received_at",
+        "_object",
+        *[F.col(f"_raw_{m}") for m in MEASURES],
+        *[parse_decimal(F.col(f"_raw_{m}")).alias(m) for m in MEASURES],
+        F.when(F.col("_object"), ts).otherwise(F.col("received_at")).alias("ts"),
+        (F.col("_object") & from_payload).alias("ts_from_payload"),
+    )
     missing = F.lit(False)
     bad = F.lit(False)
     for m in MEASURES:
-        missing = missing | raw[m].isNull()
-        bad = bad | ~is_finite(values[m])
+        missing = missing | F.col(f"_raw_{m}").isNull()
+        bad = bad | ~is_finite(F.col(m))
     reason = (
-        F.when(~is_object, F.lit(REJECT_NOT_JSON))
+        F.when(~F.col("_object"), F.lit(REJECT_NOT_JSON))
         .when(missing, F.lit(REJECT_MISSING))
         .when(bad, F.lit(REJECT_BAD_NUMBER))
     )
-    staged = weather.select(
-        "station_id",
-        "seq",
-        "received_at",
-        ts.alias("ts"),
-        from_payload.alias("ts_from_payload"),
-        *[values[m].alias(m) for m in MEASURES],
-        reason.alias("reject_reason"),
-    )
+    with_reason = values.withColumn("reject_reason", reason)
     accepted = F.col("reject_reason").isNull()
-    return staged.select(
+    return with_reason.select(
         "station_id",
         "seq",
         "ts",
@@ -186,13 +198,26 @@ def ingest_readings(weather: DataFrame) -> DataFrame:
     return classify_distinct(weather).select(*INGEST_COLUMNS)
 
 
-def accepted_readings(weather: DataFrame, with_receipt: bool = False, distinct: bool = True) -> DataFrame:
-    """Clean readings: station_id, seq, ts and the three measures.
+def accepted_readings(weather: DataFrame, with_receipt: bool = False) -> DataFrame:
+    """Clean readings, one per distinct message: station_id, seq, ts and the three measures.
 
-    With ``distinct`` (the default) each message appears once.  Consumers that
-    are insensitive to exact repeats (latest values, the ranked buffer) pass
-    ``distinct=False`` and skip the de-duplicating shuffle.
+    The acceptance filter runs after the de-duplicating aggregate.  A filter on
+    derived columns placed earlier would be pushed down to the scan with the
+    JSON parse copied into it once per field reference.
     """
     cols = list(READING_COLUMNS) + (["received_at", "ts_from_payload"] if with_receipt else [])
-    accepted = classify_messages(weather).where(F.col("reject_reason").isNull()).select(*cols)
-    return accepted.dropDuplicates(["station_id", "seq"]) if distinct else accepted
+    deduped = classify_messages(weather).withColumn("accepted", F.col("reject_reason").isNull()).drop(
+        "reject_reason").dropDuplicates(["station_id", "seq"])
+    return deduped.where("accepted").select(*cols)
+
+
+def flagged_readings(weather: DataFrame) -> DataFrame:
+    """Every weather message as a reading row with an ``accepted`` flag; repeats are kept.
+
+    For consumers that rank or pick readings (the buffer, latest values): they
+    order rejected rows last and drop them after their own window or aggregate,
+    so the full table needs no de-duplicating shuffle and the acceptance test
+    is evaluated once per row.
+    """
+    classified = classify_messages(weather)
+    return classified.select(*READING_COLUMNS, F.col("reject_reason").isNull().alias("accepted"))

@@ -60,7 +60,7 @@ HOURLY_STATS_COLUMNS = (
 
 
 def hourly_stats_aggregates() -> list[Column]:
-    out = [F.count(F.lit(1)).alias("n")]
+    out = [F.count("temperature").alias("n")]
     for m, short in (("temperature", "temp"), ("humidity", "hum"), ("pm25", "pm25")):
         out += [F.avg(m).alias(f"{short}_mean"), F.min(m).alias(f"{short}_min"), F.max(m).alias(f"{short}_max")]
     out += [F.avg("aqi").alias("aqi_mean"), F.max("aqi").alias("aqi_max")]

@@ -32,6 +32,7 @@ def sequence_index(
     index_col: str = "idx",
     prefix_flags: dict[str, Column] | None = None,
     distinct_on: Sequence[str] | None = None,
+    keep: Column | None = None,
 ) -> DataFrame:
     """Add ``index_col``, the 0-based position of each row within ``keys`` by ``order``.
 
@@ -43,13 +44,17 @@ def sequence_index(
     ``distinct_on`` names columns that, with ``keys``, identify a row; exact
     repeats are then dropped first.  Repeats share their bucket, so rows are
     hash-partitioned once by ``(keys, bucket)`` and the de-duplication, the
-    windows and the bucket totals all reuse that partitioning.
+    windows and the bucket totals all reuse that partitioning.  ``keep`` is a
+    row filter applied after that step (filtering above the aggregate keeps an
+    expensive derived condition from being pushed down and re-evaluated).
     """
     keys = list(keys)
     flags = dict(prefix_flags or {})
     staged = df.withColumn(_BUCKET, bucket)
     if distinct_on:
         staged = staged.repartition(*keys, _BUCKET).dropDuplicates([*keys, _BUCKET, *distinct_on])
+    if keep is not None:
+        staged = staged.where(keep)
     for name, expr in flags.items():
         staged = staged.withColumn(f"_flag_{name}", expr.cast("bigint"))
 

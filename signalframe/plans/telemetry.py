@@ -14,14 +14,14 @@ def weather_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_messages(spark, table_location(data_dir, "messages"))
 
 
-def clean_readings(spark: SparkSession, data_dir: str, with_receipt: bool = False, distinct: bool = True) -> DataFrame:
-    """Accepted readings; one per distinct weather message unless ``distinct`` is False."""
-    return ingest.accepted_readings(weather_messages(spark, data_dir), with_receipt=with_receipt, distinct=distinct)
+def clean_readings(spark: SparkSession, data_dir: str, with_receipt: bool = False) -> DataFrame:
+    """Accepted readings, one per distinct weather message."""
+    return ingest.accepted_readings(weather_messages(spark, data_dir), with_receipt=with_receipt)
 
 
 def buffered_readings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Accepted readings for repeat-insensitive consumers (the ranked buffer, latest values)."""
-    return clean_readings(spark, data_dir, distinct=False)
+    """Every weather message as a reading with an ``accepted`` flag, for the ranked buffer and latest values."""
+    return ingest.flagged_readings(weather_messages(spark, data_dir))
 
 
 def read_messages_job(spark: SparkSession, data_dir: str, topic_suffix: str = "/weather") -> DataFrame:
@@ -75,27 +75,27 @@ def ingest_readings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def station_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
-    return buffer.station_snapshot(buffered_readings(spark, data_dir))
+    return buffer.station_snapshot(buffered_readings(spark, data_dir), accepted="accepted")
 
 
 def latest_reading(spark: SparkSession, data_dir: str) -> DataFrame:
-    return buffer.latest_reading(buffered_readings(spark, data_dir))
+    return buffer.latest_reading(buffered_readings(spark, data_dir), accepted="accepted")
 
 
 def last_n(spark: SparkSession, data_dir: str, n: int = buffer.BUFFER_SIZE) -> DataFrame:
-    return buffer.last_n(buffered_readings(spark, data_dir), n)
+    return buffer.last_n(buffered_readings(spark, data_dir), n, accepted="accepted")
 
 
 def window_delta(spark: SparkSession, data_dir: str) -> DataFrame:
-    return buffer.window_delta(buffered_readings(spark, data_dir))
+    return buffer.window_delta(buffered_readings(spark, data_dir), accepted="accepted")
 
 
 def trend_series(spark: SparkSession, data_dir: str) -> DataFrame:
-    return buffer.trend_series(buffer.last_n(buffered_readings(spark, data_dir)))
+    return buffer.trend_series(buffer.last_n(buffered_readings(spark, data_dir), accepted="accepted"))
 
 
 def sample_ticks(spark: SparkSession, data_dir: str, k: int = 6) -> DataFrame:
-    return buffer.sample_ticks(buffer.last_n(buffered_readings(spark, data_dir)), k)
+    return buffer.sample_ticks(buffer.last_n(buffered_readings(spark, data_dir), accepted="accepted"), k)
 
 
 def with_aqi(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -139,15 +139,15 @@ def custom_rule_alerts(spark: SparkSession, data_dir: str, rules=alerts.STATION_
 
 
 def active_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
-    return alerts.active_alerts(buffer.latest_reading(buffered_readings(spark, data_dir)))
+    return alerts.active_alerts(buffer.latest_reading(buffered_readings(spark, data_dir), accepted="accepted"))
 
 
 def alert_episodes(spark: SparkSession, data_dir: str) -> DataFrame:
-    return alerts.alert_episodes(buffered_readings(spark, data_dir))
+    return alerts.alert_episodes(buffered_readings(spark, data_dir), accepted="accepted")
 
 
 def format_readings(spark: SparkSession, data_dir: str) -> DataFrame:
-    snap = buffer.station_snapshot(buffered_readings(spark, data_dir))
+    snap = buffer.station_snapshot(buffered_readings(spark, data_dir), accepted="accepted")
     return buffer.format_readings(snap, read_table(spark, data_dir, "stations"))
 
 

@@ -41,6 +41,21 @@ def read_stream(
     return reader.parquet(stream_location(path))
 
 
+def spread(df: DataFrame, keys: tuple[str, ...]) -> DataFrame:
+    """Hash-partition a batch scan by ``keys`` when it yields fewer splits than the session has cores.
+
+    A landed table written as one large row group is read by a single task,
+    which then runs every CPU-heavy step (JSON parsing) alone.  Partitioning by
+    the table's row key spreads that work and is the distribution a later
+    de-duplication on the same key needs, so that step reuses it.  Inputs that
+    already split into enough tasks are left as they are.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() >= cores:
+        return df
+    return df.repartition(cores, *keys)
+
+
 def read_messages(
     spark: SparkSession,
     path: str,
@@ -57,6 +72,6 @@ def read_messages(
         df = read_stream(spark, path, "messages", max_files_per_trigger)
     else:
         df = spark.read.schema(schemas.MESSAGES).parquet(path)
-    if topic_suffix is None:
-        return df
-    return df.where(F.col("topic").endswith(topic_suffix))
+    if topic_suffix is not None:
+        df = df.where(F.col("topic").endswith(topic_suffix))
+    return df if streaming else spread(df, ("station_id", "seq"))

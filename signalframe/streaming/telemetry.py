@@ -157,6 +157,7 @@ def _trim_partition(n: int):
     def trim(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         kept: pd.DataFrame | None = None
         for pdf in batches:
+            pdf = pdf[pdf["accepted"].astype(bool)]
             merged = pdf if kept is None else pd.concat([kept, pdf], ignore_index=True)
             merged = merged.drop_duplicates(subset=["station_id", "seq"])
             kept = merged.sort_values(["station_id", "ts_us", "seq"]).groupby("station_id", sort=False).tail(n)
@@ -193,13 +194,15 @@ def live_buffer_summaries(readings: DataFrame, n: int = buffer.BUFFER_SIZE) -> D
     """Streaming per-station buffer summaries (update mode): one row per touched station and batch.
 
     State per station is at most ``n`` readings.  Each input partition first
-    keeps only its newest ``n`` readings per station, so a hot station ships a
-    bounded number of rows to its state task.
+    keeps only its newest ``n`` accepted readings per station, so a hot station
+    ships a bounded number of rows to its state task.  An ``accepted`` column,
+    if present, marks the rows to use.
     """
+    flag = F.col("accepted") if "accepted" in readings.columns else F.lit(True)
     staged = readings.select(
-        "station_id", "seq", F.unix_micros("ts").alias("ts_us"), "temperature", "humidity", "pm25"
+        "station_id", "seq", F.unix_micros("ts").alias("ts_us"), "temperature", "humidity", "pm25", flag.alias("accepted")
     )
-    trimmed = staged.mapInPandas(_trim_partition(n), staged.schema)
+    trimmed = staged.mapInPandas(_trim_partition(n), staged.schema).drop("accepted")
     return trimmed.groupBy("station_id").applyInPandasWithState(
         _update_buffer(n), BUFFER_SUMMARY, BUFFER_STATE, "update", GroupStateTimeout.NoTimeout
     )
@@ -220,8 +223,7 @@ def stream_station_snapshot(spark: SparkSession, messages_path: str, out_dir: st
                             trigger: dict | None = None, max_files_per_trigger: int | None = None) -> dict:
     """Keep every station's dashboard row current from the message stream (update output)."""
     weather = read_messages(spark, messages_path, streaming=True, max_files_per_trigger=max_files_per_trigger)
-    readings = ingest.valid_readings(ingest.classify_messages(weather).where(F.col("reject_reason").isNull()))
-    rows = snapshot_from_summaries(live_buffer_summaries(readings, n))
+    rows = snapshot_from_summaries(live_buffer_summaries(ingest.flagged_readings(weather), n))
     table = f"{out_dir}/snapshots"
 
     def handle(batch: DataFrame, batch_id: int) -> None:
@@ -260,14 +262,17 @@ def stream_hourly_station_stats(spark: SparkSession, messages_path: str, out_dir
 
     Repeats are dropped within the watermark; readings for an hour that is
     already final are dropped by Spark and counted from the progress reports.
+    Rejected messages carry null measures, which the aggregates skip, so no
+    filter on the derived acceptance test sits below the aggregation.
     """
     weather = read_messages(spark, messages_path, streaming=True, max_files_per_trigger=max_files_per_trigger)
-    readings = ingest.classify_messages(weather).where(F.col("reject_reason").isNull()).select(*ingest.READING_COLUMNS)
+    readings = ingest.classify_messages(weather).select(*ingest.READING_COLUMNS)
     deduped = readings.withWatermark("ts", allowed_lateness).dropDuplicatesWithinWatermark(["station_id", "seq"])
     stats = (
         deduped.withColumn("aqi", C.aqi("pm25"))
         .groupBy("station_id", F.window("ts", "1 hour").alias("w"))
         .agg(*reports.hourly_stats_aggregates())
+        .where(F.col("n") > 0)
         .select("station_id", F.col("w.start").alias("hour"), *[c for c in reports.HOURLY_STATS_COLUMNS[2:]])
     )
     writer = stats.writeStream.outputMode("append").format("parquet").option("path", f"{out_dir}/hours")

@@ -110,14 +110,39 @@ def test_refresh_equals_backfill(spark, sf001):
     same_rows(shourly.current_buffer(spark, out), hourly.hourly_backfill(resp, as_of))
 
 
-def test_stream_hourly_stats_match_batch_for_final_hours(spark, sf001):
+def test_stream_hourly_stats_equal_batch_when_landed_in_time_order(spark, sf001):
     from signalframe.operators import reports
 
-    folder = _land(read_table(spark, sf001, "messages"), "received_at")
+    msgs = read_table(spark, sf001, "messages")
+    stamped = ingest.classify_messages(msgs).select("station_id", "seq", F.col("ts").alias("_ts"))
+    ordered = msgs.join(stamped.dropDuplicates(["station_id", "seq"]), ["station_id", "seq"]).withColumn(
+        "_order", F.unix_micros("_ts"))
+    folder = _land(ordered, "_order")
+    for i in range(4):
+        spark.read.parquet(f"{folder}/part{i}").drop("_ts", "_order").coalesce(1).write.parquet(f"{folder}/clean{i}")
     out = _out()
-    _twice(lambda src, o: stel.stream_hourly_station_stats(spark, src, o, max_files_per_trigger=1), _files(folder), out)
+    src = f"{folder}/clean*/*.parquet"
+    stel.stream_hourly_station_stats(spark, src.replace("clean*", "clean[01]"), out, max_files_per_trigger=1)
+    result = stel.stream_hourly_station_stats(spark, src, out, max_files_per_trigger=1)
     got = stel.finalised_hours(spark, out)
     batch = reports.hourly_station_stats(ingest.accepted_readings(read_messages(spark, table_location(sf001, "messages"))))
-    joined = got.join(batch, ["station_id", "hour"], "left_anti")
-    assert joined.count() == 0
+    assert got.count() > 0 and result["dropped_late"] == 0
+    same_rows(got, batch.join(got.select("station_id", "hour"), ["station_id", "hour"], "left_semi"))
+
+
+def test_stream_request_counts_equal_batch_when_landed_in_time_order(spark, sf001):
+    req = read_table(spark, sf001, "requests")
+    folder = _land(req, "ts")
+    out = _out()
+    _twice(lambda src, o: sops.stream_request_counts(spark, src, o, max_files_per_trigger=1), _files(folder), out)
+    got = sops.finalised_minutes(spark, out).fillna({"service": "-"})
+    routed = operations.route_requests(req).fillna({"service": "-"})
+    batch = routed.groupBy("cluster_id", "service", F.date_trunc("minute", "ts").alias("minute")).agg(
+        F.count(F.lit(1)).alias("requests"),
+        F.count_if(F.col("status").isNull() | (F.col("status") >= 500)).alias("server_errors"),
+    )
     assert got.count() > 0
+    same_rows(got, batch.join(got.select("cluster_id", "service", "minute"), ["cluster_id", "service", "minute"],
+                              "left_semi"))
+    assert batch.join(got, ["cluster_id", "service", "minute"], "left_anti").where(
+        F.col("minute") < F.lit("2026-02-25").cast("timestamp")).count() == 0
