@@ -145,12 +145,15 @@ def window_delta(readings: DataFrame, n: int = BUFFER_SIZE, accepted: str | None
 
 def trend_series(buffer: DataFrame, n: int = BUFFER_SIZE) -> DataFrame:
     """Trend points of a buffer: x = position / (n - 1) and each measure scaled to 0..1 by its cap."""
+    from signalframe.operators.generic import clamp_columns
+
     caps = C.TREND_CAPS
-    return buffer.select(
+    clamped = clamp_columns(buffer, {m: (0.0, cap) for m, cap in caps.items()})
+    return clamped.select(
         "station_id",
         "position",
         (F.col("position") / F.lit(float(n - 1))).alias("x"),
-        *[(C.clamp(m, 0.0, caps[m]) / F.lit(caps[m])).alias(f"y_{short}") for m, short in
+        *[(F.col(m) / F.lit(caps[m])).alias(f"y_{short}") for m, short in
           (("temperature", "temp"), ("humidity", "hum"), ("pm25", "pm"))],
     )
 

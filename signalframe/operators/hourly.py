@@ -88,12 +88,10 @@ def observed_until(hours: DataFrame) -> DataFrame:
 
 def last_per_hour(exploded: DataFrame) -> DataFrame:
     """One PM2.5 per (fetch, hour string): the entry with the greatest position wins, even if null."""
-    air = exploded.where(F.col("feed") == "air")
-    return air.groupBy("fetch_id", "local_time").agg(
-        F.first("station_id").alias("station_id"),
-        F.max_by("value1", "position").alias("pm25"),
-        F.first("status").alias("air_status"),
-    )
+    from signalframe.operators.generic import last_per_key
+
+    air = exploded.where(F.col("feed") == "air").withColumnRenamed("value1", "pm25")
+    return last_per_key(air, ["fetch_id", "local_time"], "position", ["station_id", "pm25"])
 
 
 def align_hourly(weather_hours: DataFrame, air_hours: DataFrame) -> DataFrame:

@@ -73,3 +73,22 @@ def new_rows(batch: DataFrame, root: str, keys: list[str], batch_id: int, prune_
         values = [r[0] for r in batch.select(prune_col).distinct().collect()]
         earlier = earlier.where(F.col(prune_col).isin(values))
     return batch.join(earlier.select(*keys).distinct(), keys, "left_anti")
+
+
+def tap(df: DataFrame, name: str, console: bool = False):
+    """Pass rows through unchanged while counting them under ``name``.
+
+    The count is a named observation: for a stream it appears in each
+    progress report's ``observedMetrics``; for a batch frame read it from the
+    returned :class:`pyspark.sql.Observation` after an action.  With
+    ``console``, a streaming frame is also printed by a console sink.
+    """
+    from pyspark.sql import Observation
+
+    if df.isStreaming:
+        observed = df.observe(name, F.count(F.lit(1)).alias("rows"))
+        if console:
+            observed.writeStream.format("console").queryName(f"{name}_console").start()
+        return observed, None
+    observation = Observation(name)
+    return df.observe(observation, F.count(F.lit(1)).alias("rows")), observation

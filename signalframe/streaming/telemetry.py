@@ -73,6 +73,13 @@ def ingested_rows(spark: SparkSession, out_dir: str) -> DataFrame:
     return out.select(*ingest.INGEST_COLUMNS)
 
 
+def stream_alerts(messages: DataFrame) -> DataFrame:
+    """Stateless alert events on a message stream (append mode); no debounce."""
+    return alerts.alert_events(
+        ingest.classify_messages(messages).where(F.col("reject_reason").isNull()).select(*ingest.READING_COLUMNS)
+    )
+
+
 # ---------------------------------------------------------------------------
 # Alert fan-out: a raw channel with every message and an alert channel.
 # ---------------------------------------------------------------------------
