@@ -96,3 +96,13 @@ WITH docs AS (
 )
 SELECT term, listing_id, CAST(count(*) AS INTEGER) AS tf, CAST(any_value(len(toks)) AS INTEGER) AS doc_len
 FROM (SELECT listing_id, toks, unnest(toks) AS term FROM docs) GROUP BY term, listing_id"""
+
+LISTING_DOCUMENTS_SQL = """
+WITH p AS (
+  SELECT listing_id, list(object_key ORDER BY created_at, photo_id) AS keys
+  FROM (SELECT DISTINCT * FROM photos) GROUP BY listing_id
+)
+SELECT l.listing_id, l.host_id, l.city, l.price, l.amenities, l.title, l.text,
+       coalesce(p.keys, []) AS photo_keys, CAST(len(coalesce(p.keys, [])) AS INTEGER) AS photo_count,
+       p.keys[1] AS cover_key
+FROM listings l LEFT JOIN p USING (listing_id) WHERE NOT l.deleted"""

@@ -147,8 +147,10 @@ def alert_episodes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def format_readings(spark: SparkSession, data_dir: str) -> DataFrame:
+    from signalframe.operators.reports import known_zones, station_zone
+
     snap = buffer.station_snapshot(buffered_readings(spark, data_dir), accepted="accepted")
-    return buffer.format_readings(snap, read_table(spark, data_dir, "stations"))
+    return buffer.format_readings(snap, station_zone(read_table(spark, data_dir, "stations"), known_zones(spark)))
 
 
 def publish_payloads(readings: DataFrame) -> DataFrame:
@@ -164,7 +166,7 @@ def publish_payloads(readings: DataFrame) -> DataFrame:
 
 
 def publish_readings(spark: SparkSession, data_dir: str, outbound: str | None = None) -> DataFrame:
-    """Serialise clean readings and write them to an outbound message folder, one folder per topic."""
+    """Serialise clean readings and write them to an outbound message folder, ready for a publisher."""
     out = outbound or run_folder(spark, "outbound")
     payloads = publish_payloads(clean_readings(spark, data_dir))
     payloads.write.mode("overwrite").parquet(out)

@@ -219,3 +219,26 @@ WHERE p.gap_end IS NOT NULL
 APPROX_ACTIVE_STATIONS_SQL = ACCEPTED + """
 SELECT date_trunc('hour', ts) AS hour, count(DISTINCT station_id) AS stations, count(*) AS readings
 FROM accepted GROUP BY 1"""
+
+ALERT_EPISODES_SQL = ACCEPTED + f""", flagged AS (
+  SELECT station_id, seq, ts, temperature, humidity, {_aqi('pm25')} AS aqi,
+         row_number() OVER (PARTITION BY station_id ORDER BY ts, seq) AS g
+  FROM accepted
+), fires AS (
+  SELECT station_id, seq, ts, g, 'temperature' AS metric, temperature AS value FROM flagged WHERE temperature >= 31
+  UNION ALL SELECT station_id, seq, ts, g, 'air', CAST(aqi AS DOUBLE) FROM flagged WHERE aqi > 50
+  UNION ALL SELECT station_id, seq, ts, g, 'humidity', humidity FROM flagged WHERE humidity < 40
+), islands AS (
+  SELECT *, g - row_number() OVER (PARTITION BY station_id, metric ORDER BY g) AS island FROM fires
+)
+SELECT station_id, metric, arg_min(seq, g) AS start_seq, min(ts) AS start_ts, max(ts) AS end_ts, count(*) AS n,
+       CASE WHEN metric = 'humidity' THEN min(value) ELSE max(value) END AS peak
+FROM islands GROUP BY station_id, metric, island"""
+
+SAMPLE_TICKS_SQL = _BUFFER + """, sizes AS (
+  SELECT station_id, count(*) AS len FROM pos GROUP BY station_id HAVING count(*) > 1
+), picks AS (
+  SELECT station_id, CAST(j AS INTEGER) AS j, CAST(floor(j * (len - 1) / 5e0 + 0.5e0) AS INTEGER) AS position
+  FROM sizes, range(6) t(j)
+)
+SELECT p.station_id, p.j, p.position, b.ts FROM picks p JOIN pos b USING (station_id, position)"""
