@@ -14,7 +14,8 @@ from pyspark.sql import functions as F
 
 from signalframe.functions import conditions as C
 from signalframe.functions import text
-from signalframe.operators.sequence import at_offset, hour_bucket, sequence_index
+from signalframe.operators.sequence import hour_bucket, sequence_index
+from signalframe.session import materialize
 
 BUFFER_SIZE = 48
 MEASURES = ("temperature", "humidity", "pm25")
@@ -123,17 +124,41 @@ def window_delta(readings: DataFrame, n: int = BUFFER_SIZE, accepted: str | None
     """Change since the oldest reading of each reading's ``n``-reading buffer.
 
     The base is the reading ``n - 1`` places earlier, or the station's first.
-    Positions come from :func:`sequence_index`, and the base is fetched by an
-    equi-join on ``(station_id, position)``, so no task holds a whole station.
-    Exact repeats in the input are counted once; with ``accepted``, only rows
-    whose flag is true take part.
+    Readings are numbered inside ``(station, hour)`` windows (see
+    :func:`sequence_index`), so no task holds a whole station.  A reading at
+    least ``n - 1`` places into its hour finds its base with ``lag`` in the
+    same window.  Only the first ``n - 1`` readings of an hour look further
+    back, and their bases can only be among the last ``n - 1`` readings of
+    earlier hours, so the equi-join on position that finds them involves at
+    most ``n - 1`` rows per hour on each side.  Exact repeats in the input are
+    counted once; with ``accepted``, only rows whose flag is true take part.
+    The numbered readings feed four branches, so they are materialised once.
     """
-    indexed = sequence_index(readings, ["station_id"], ["ts", "seq"], hour_bucket("ts"), distinct_on=["seq"],
-                             keep=F.col(accepted) if accepted else None)
-    base = F.greatest(F.col("idx") - F.lit(n - 1), F.lit(0))
-    joined = at_offset(indexed, ["station_id"], "idx", base, ["temperature", "humidity"], "b_", how="inner")
+    back = n - 1
+    lags = {"_lag_t": F.lag("temperature", back), "_lag_h": F.lag("humidity", back)}
+    indexed = materialize(sequence_index(
+        readings, ["station_id"], ["ts", "seq"], hour_bucket("ts"), distinct_on=["seq"],
+        keep=F.col(accepted) if accepted else None, window_cols=lags, keep_positions=True,
+    ))
+    cols = ["station_id", "seq", "ts", "temperature", "humidity"]
+    inside = indexed.where(F.col("local") >= back).select(
+        *cols, F.col("_lag_t").alias("b_temperature"), F.col("_lag_h").alias("b_humidity")
+    )
+    head = indexed.where(F.col("local") < back)
+    tail = indexed.where(F.col("local") >= F.col("bucket_rows") - back).select(
+        "station_id", F.col("idx").alias("_base_idx"), F.col("temperature").alias("b_temperature"),
+        F.col("humidity").alias("b_humidity"),
+    )
+    firsts = indexed.where(F.col("idx") == 0).select(
+        "station_id", F.col("temperature").alias("b_temperature"), F.col("humidity").alias("b_humidity")
+    )
+    from_earlier = head.where(F.col("idx") >= back).withColumn("_base_idx", F.col("idx") - back).join(
+        tail, ["station_id", "_base_idx"]
+    ).select(*cols, "b_temperature", "b_humidity")
+    from_first = head.where(F.col("idx") < back).select(*cols).join(firsts, "station_id")
+    based = inside.unionByName(from_earlier).unionByName(from_first)
     temp_delta = F.col("temperature") - F.col("b_temperature")
-    return joined.select(
+    return based.select(
         "station_id",
         "seq",
         "ts",

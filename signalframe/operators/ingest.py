@@ -166,6 +166,10 @@ def classify_messages(weather: DataFrame) -> DataFrame:
 
 
 INGEST_COLUMNS = ("station_id", "seq", "ts", "received_at", "temperature", "humidity", "pm25", "reject_reason")
+INGEST_SCHEMA = (
+    "station_id bigint, seq bigint, ts timestamp, received_at timestamp, temperature double, humidity double, "
+    "pm25 double, reject_reason string"
+)
 _REASON_CODES = (REJECT_NOT_JSON, REJECT_MISSING, REJECT_BAD_NUMBER)
 
 

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from signalframe.functions import conditions as C
 from signalframe.operators import ingest
 from signalframe.operators.sequence import at_offset, hour_bucket, sequence_index
+from signalframe.session import materialize
 
 
 def message_quality_report(weather: DataFrame) -> DataFrame:
@@ -124,12 +125,15 @@ def reading_anomalies(readings: DataFrame, min_group: int = 20, cutoff: float =
 
     Per (station, measure, UTC hour of day): m = lower median, s = lower median
     of |value - m|.  A reading is flagged when s > 0 and |value - m| > cutoff·s;
-    groups with fewer than ``min_group`` readings are skipped.
+    groups with fewer than ``min_group`` readings are skipped.  The stacked
+    readings are read three times (medians, spreads, flags), so they are
+    materialised once.
     """
     stacked = readings.select(
         "station_id", "seq", F.hour("ts").alias("hod"),
         F.explode(F.array(*[F.struct(F.lit(m).alias("measure"), F.col(m).alias("value")) for m in ingest.MEASURES])).alias("x"),
     ).select("station_id", "seq", "hod", "x.measure", "x.value")
+    stacked = materialize(stacked)
     keys = ["station_id", "measure", "hod"]
     medians = stacked.groupBy(*keys).agg(
         F.count(F.lit(1)).alias("_n"), F.expr("percentile_disc(0.5) within group (order by value)").alias("median")

@@ -17,6 +17,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from signalframe.session import materialize
+
 _BUCKET = "_seq_bucket"
 
 
@@ -33,6 +35,8 @@ def sequence_index(
     prefix_flags: dict[str, Column] | None = None,
     distinct_on: Sequence[str] | None = None,
     keep: Column | None = None,
+    window_cols: dict[str, Column] | None = None,
+    keep_positions: bool = False,
 ) -> DataFrame:
     """Add ``index_col``, the 0-based position of each row within ``keys`` by ``order``.
 
@@ -47,6 +51,15 @@ def sequence_index(
     windows and the bucket totals all reuse that partitioning.  ``keep`` is a
     row filter applied after that step (filtering above the aggregate keeps an
     expensive derived condition from being pushed down and re-evaluated).
+
+    The staged rows feed two branches (the windows and the bucket totals), so
+    they are materialised once in the checkpoint folder; both branches then
+    read the same written rows.
+
+    ``window_cols`` are extra window expressions (for example ``lag``) computed
+    over the same ``(keys, bucket)`` window in the same pass.  With
+    ``keep_positions`` the output also keeps ``bucket``, ``local`` (position in
+    the bucket) and ``bucket_rows``.
     """
     keys = list(keys)
     flags = dict(prefix_flags or {})
@@ -55,12 +68,17 @@ def sequence_index(
         staged = staged.repartition(*keys, _BUCKET).dropDuplicates([*keys, _BUCKET, *distinct_on])
     if keep is not None:
         staged = staged.where(keep)
+    staged = materialize(staged)
     for name, expr in flags.items():
         staged = staged.withColumn(f"_flag_{name}", expr.cast("bigint"))
 
     within = Window.partitionBy(*keys, _BUCKET).orderBy(*order)
     running = within.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     local = staged.withColumn("_local", F.row_number().over(within) - 1)
+    for name, expr in (window_cols or {}).items():
+        local = local.withColumn(name, expr.over(within))
+    if keep_positions:
+        local = local.withColumn("bucket_rows", F.count(F.lit(1)).over(Window.partitionBy(*keys, _BUCKET)))
     for name in flags:
         local = local.withColumn(f"_run_{name}", F.sum(f"_flag_{name}").over(running))
 
@@ -78,7 +96,11 @@ def sequence_index(
     out = local.join(offsets, [*keys, _BUCKET]).withColumn(index_col, (F.col("_offset") + F.col("_local")).cast("bigint"))
     for name in flags:
         out = out.withColumn(name, F.col(f"_off_{name}") + F.col(f"_run_{name}"))
-    drop = [_BUCKET, "_local", "_offset"] + [c for n in flags for c in (f"_flag_{n}", f"_run_{n}", f"_off_{n}")]
+    drop = ["_offset"] + [c for n in flags for c in (f"_flag_{n}", f"_run_{n}", f"_off_{n}")]
+    if keep_positions:
+        out = out.withColumnRenamed(_BUCKET, "bucket").withColumnRenamed("_local", "local")
+    else:
+        drop += [_BUCKET, "_local"]
     return out.drop(*drop)
 
 

@@ -42,36 +42,50 @@ def valid_readings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def run_ingest(spark: SparkSession, messages_path: str, out_dir: str) -> dict[str, int]:
-    """Write accepted readings to ``out_dir/readings`` and rejects to ``out_dir/quarantine``.
+    """Write accepted readings to ``out_dir/outcome=accepted`` and rejects to ``out_dir/outcome=rejected``.
 
-    The classified messages are written once, partitioned by outcome, and both
-    tables are read back from that write, so the log is parsed a single time.
-    Returns the accepted and rejected counts.
+    One pass: the classified log is written once, partitioned by outcome, so
+    each outcome folder is a table of its own (the readings table and the
+    quarantine table).  The accepted and rejected counts are observed during
+    that write rather than by a second scan.
     """
-    classified = ingest.ingest_readings(read_messages(spark, messages_path))
-    staged = f"{out_dir}/_classified"
-    (
-        classified.withColumn("outcome", F.when(F.col("reject_reason").isNull(), "accepted").otherwise("rejected"))
-        .write.mode("overwrite")
-        .partitionBy("outcome")
-        .parquet(staged)
+    from pyspark.sql import Observation
+
+    classified = ingest.ingest_readings(read_messages(spark, messages_path)).withColumn(
+        "outcome", F.when(F.col("reject_reason").isNull(), "accepted").otherwise("rejected")
     )
-    result = spark.read.parquet(staged)
-    accepted = result.where(F.col("outcome") == "accepted").drop("outcome", "reject_reason")
-    rejected = result.where(F.col("outcome") == "rejected").drop("outcome")
-    accepted.write.mode("overwrite").parquet(f"{out_dir}/readings")
-    rejected.write.mode("overwrite").parquet(f"{out_dir}/quarantine")
-    counts = {r["outcome"]: r["n"] for r in result.groupBy("outcome").agg(F.count(F.lit(1)).alias("n")).collect()}
-    return {"accepted": int(counts.get("accepted", 0)), "rejected": int(counts.get("rejected", 0))}
+    observed = Observation("ingest_counts")
+    classified.observe(
+        observed,
+        F.count_if(F.col("outcome") == "accepted").alias("accepted"),
+        F.count_if(F.col("outcome") == "rejected").alias("rejected"),
+    ).write.mode("overwrite").partitionBy("outcome").parquet(out_dir)
+    counts = observed.get
+    return {"accepted": int(counts["accepted"]), "rejected": int(counts["rejected"])}
+
+
+def readings_table(out_dir: str) -> str:
+    return f"{out_dir}/outcome=accepted"
+
+
+def quarantine_table(out_dir: str) -> str:
+    return f"{out_dir}/outcome=rejected"
 
 
 def ingest_readings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the ingest job into a fresh folder and return accepted and rejected rows together."""
+    from signalframe.streaming.runner import read_if_exists
+
     out = run_folder(spark, "ingest_readings")
     run_ingest(spark, table_location(data_dir, "messages"), out)
-    readings = spark.read.parquet(f"{out}/readings").withColumn("reject_reason", F.lit(None).cast("string"))
-    rejected = spark.read.parquet(f"{out}/quarantine")
-    return readings.unionByName(rejected).select(*ingest.INGEST_COLUMNS)
+    parts = [df for df in (read_if_exists(spark, readings_table(out)), read_if_exists(spark, quarantine_table(out)))
+             if df is not None]
+    if not parts:
+        return spark.createDataFrame([], ingest.INGEST_SCHEMA)
+    result = parts[0]
+    for extra in parts[1:]:
+        result = result.unionByName(extra)
+    return result.select(*ingest.INGEST_COLUMNS)
 
 
 def station_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -12,7 +12,7 @@ from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from signalframe.functions import conditions as C
 from signalframe.operators import alerts, buffer, ingest, reports
-from signalframe.sources.tables import read_messages
+from signalframe.sources.tables import read_messages, spread
 from signalframe.streaming import runner
 
 # ---------------------------------------------------------------------------
@@ -22,7 +22,7 @@ from signalframe.streaming import runner
 
 def _ingest_batch(readings_root: str, quarantine_root: str):
     def handle(batch: DataFrame, batch_id: int) -> None:
-        batch = batch.persist()
+        batch = spread(batch, ("station_id", "seq")).persist()
         classified = ingest.ingest_readings(batch).withColumn("received_day", F.to_date("received_at"))
         keys = ["station_id", "seq"]
         accepted = classified.where(F.col("reject_reason").isNull()).drop("reject_reason")
@@ -88,7 +88,7 @@ def stream_alerts(messages: DataFrame) -> DataFrame:
 def _fanout_batch(raw_root: str, alert_root: str, counts_root: str):
     def handle(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        batch = batch.persist()
+        batch = spread(batch, ("station_id", "seq")).persist()
         raw = batch.select("station_id", "seq", "received_at", "payload")
         runner.write_batch(raw, raw_root, batch_id)
         events = alerts.alert_events(ingest.accepted_readings(batch)).withColumn("day", F.to_date("ts"))

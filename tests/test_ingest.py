@@ -126,3 +126,17 @@ def test_declared_schema_reads_topic_family(spark, sf001):
     df = read_messages(spark, table_location(sf001, "messages"), topic_suffix="/status")
     assert df.where(~F.col("topic").endswith("/status")).count() == 0
     assert os.path.basename(table_location(sf001, "messages")) == "messages.parquet"
+
+
+def test_ingest_job_writes_both_tables_and_counts(spark, sf001):
+    import tempfile
+
+    from signalframe.plans.telemetry import quarantine_table, readings_table, run_ingest
+
+    out = tempfile.mkdtemp(prefix="ingest-", dir="/tmp") + "/tables"
+    counts = run_ingest(spark, table_location(sf001, "messages"), out)
+    accepted = spark.read.parquet(readings_table(out))
+    rejected = spark.read.parquet(quarantine_table(out))
+    assert counts == {"accepted": accepted.count(), "rejected": rejected.count()}
+    assert accepted.where(F.col("reject_reason").isNotNull()).count() == 0
+    assert rejected.where(F.col("reject_reason").isNull()).count() == 0
