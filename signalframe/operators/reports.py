@@ -184,3 +184,39 @@ def sensor_feed_bias(stats: DataFrame, feed_hours: DataFrame) -> DataFrame:
         F.avg(F.col("hum_mean") - F.col("f.humidity")).alias("hum_bias"),
         F.avg(pm_diff).alias("pm25_bias"),
     )
+
+
+def station_interval_drift(messages: DataFrame, stations: DataFrame) -> DataFrame:
+    """Observed publish cadence per station against its registered interval.
+
+    Consecutive distinct messages (any topic) by ``(received_at, seq)`` give
+    gaps; the lower median gap over the registered ``interval_s`` is the drift
+    ratio (1 means on schedule, 2 means half the expected messages).  Gaps come
+    from the same skew-safe positions as the reporting-gap report, and the
+    median is an aggregate over value counts.
+    """
+    receipts = messages.select("station_id", "seq", "received_at")
+    indexed = sequence_index(receipts, ["station_id"], ["received_at", "seq"], hour_bucket("received_at"),
+                             distinct_on=["seq"])
+    pairs = at_offset(indexed, ["station_id"], "idx", F.col("idx") + 1, ["received_at"], "n_", how="inner")
+    gaps = pairs.select("station_id", ((F.unix_micros("n_received_at") - F.unix_micros("received_at")) / 1e6).alias("gap"))
+    summary = gaps.groupBy("station_id").agg(
+        (F.count(F.lit(1)) + 1).alias("messages"),
+        F.expr("percentile_disc(0.5) within group (order by gap)").alias("median_gap_s"),
+    )
+    registered = stations.select("station_id", "interval_s")
+    out = summary.join(registered, "station_id", "left")
+    return out.select(
+        "station_id", "interval_s", "messages", "median_gap_s",
+        (F.col("median_gap_s") / F.col("interval_s")).alias("drift_ratio"),
+    )
+
+
+def hourly_feed_coverage(stats: DataFrame, feed_hours: DataFrame) -> DataFrame:
+    """Share of each station's sensor hours for which a usable stored feed observed the same hour."""
+    covered = feed_hours.select("station_id", "hour").distinct().withColumn("_covered", F.lit(True))
+    joined = stats.select("station_id", "hour").join(covered, ["station_id", "hour"], "left")
+    out = joined.groupBy("station_id").agg(
+        F.count(F.lit(1)).alias("sensor_hours"), F.count("_covered").alias("covered_hours")
+    )
+    return out.withColumn("coverage", F.col("covered_hours") / F.col("sensor_hours"))

@@ -256,3 +256,17 @@ def nearby_stations(spark: SparkSession, data_dir: str, radius_km: float = 124.0
     from signalframe.operators.geo import nearby_stations as near
 
     return near(read_table(spark, data_dir, "stations"), radius_km)
+
+
+def station_interval_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    from signalframe.operators.reports import station_interval_drift as drift
+
+    every_topic = read_messages(spark, table_location(data_dir, "messages"), topic_suffix=None)
+    return drift(every_topic, read_table(spark, data_dir, "stations"))
+
+
+def hourly_feed_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+    from signalframe.operators import hourly, reports
+
+    stats = reports.hourly_station_stats(clean_readings(spark, data_dir))
+    return reports.hourly_feed_coverage(stats, hourly.usable_hours(read_table(spark, data_dir, "responses")))

@@ -242,3 +242,16 @@ SAMPLE_TICKS_SQL = _BUFFER + """, sizes AS (
   FROM sizes, range(6) t(j)
 )
 SELECT p.station_id, p.j, p.position, b.ts FROM picks p JOIN pos b USING (station_id, position)"""
+
+STATION_INTERVAL_DRIFT_SQL = """
+WITH m AS (
+  SELECT station_id, seq, any_value(received_at) AS received_at FROM messages GROUP BY station_id, seq
+), gaps AS (
+  SELECT station_id, (epoch_us(lead(received_at) OVER w) - epoch_us(received_at)) / 1e6::DOUBLE AS gap
+  FROM m WINDOW w AS (PARTITION BY station_id ORDER BY received_at, seq)
+), s AS (
+  SELECT station_id, count(*) + 1 AS messages, quantile_disc(gap, 0.5) AS median_gap_s
+  FROM gaps WHERE gap IS NOT NULL GROUP BY station_id
+)
+SELECT s.station_id, st.interval_s, s.messages, s.median_gap_s, s.median_gap_s / st.interval_s AS drift_ratio
+FROM s LEFT JOIN stations st USING (station_id)"""

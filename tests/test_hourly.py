@@ -63,3 +63,15 @@ def test_append_live_orders_hourly_before_live(spark):
     )
     rows = hourly.append_live(buf, live).orderBy("position").collect()
     assert [r.source for r in rows] == ["hourly"] * 4 + ["live"]
+
+
+def test_feed_coverage_counts_observed_hours(spark):
+    from signalframe.operators import reports
+
+    feed = hourly.usable_hours(_fixture(spark))
+    stats = spark.createDataFrame(
+        [(7, dt.datetime(2024, 1, 1, 0, 0)), (7, dt.datetime(2024, 1, 1, 1, 0)), (7, dt.datetime(2024, 1, 1, 2, 0))],
+        "station_id bigint, hour timestamp",
+    )
+    row = reports.hourly_feed_coverage(stats, feed).first()
+    assert (row.sensor_hours, row.covered_hours) == (3, 2)
