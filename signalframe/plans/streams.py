@@ -19,6 +19,13 @@ from signalframe.streaming import telemetry as stel
 ONCE = {"availableNow": True}
 
 
+def _spread_for(spark: SparkSession, path: str) -> int | None:
+    """Ask a stream over one large landed file to spread its rows over the session's cores."""
+    import os
+
+    return spark.sparkContext.defaultParallelism if os.path.isfile(path) else None
+
+
 def stream_ingest_readings(spark: SparkSession, data_dir: str) -> DataFrame:
     out = run_folder(spark, "stream_ingest")
     stel.stream_ingest(spark, table_location(data_dir, "messages"), out, ONCE)
@@ -33,13 +40,15 @@ def stream_alerts_fanout(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_station_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
     out = run_folder(spark, "stream_snapshot")
-    stel.stream_station_snapshot(spark, table_location(data_dir, "messages"), out, trigger=ONCE)
+    path = table_location(data_dir, "messages")
+    stel.stream_station_snapshot(spark, path, out, trigger=ONCE, spread_to=_spread_for(spark, path))
     return stel.current_snapshots(spark, out)
 
 
 def stream_hourly_station_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     out = run_folder(spark, "stream_hourly_stats")
-    stel.stream_hourly_station_stats(spark, table_location(data_dir, "messages"), out, trigger=ONCE)
+    path = table_location(data_dir, "messages")
+    stel.stream_hourly_station_stats(spark, path, out, trigger=ONCE, spread_to=_spread_for(spark, path))
     return stel.finalised_hours(spark, out)
 
 

@@ -62,11 +62,15 @@ def read_messages(
     streaming: bool = False,
     topic_suffix: str = "/weather",
     max_files_per_trigger: int | None = None,
+    spread_to: int | None = None,
 ) -> DataFrame:
     """The landed message log, keeping topics that end with ``topic_suffix``.
 
     Rows pass unchanged, repeats included; payloads are not looked at.  The
-    suffix test is case-sensitive.
+    suffix test is case-sensitive.  A batch read that splits into fewer tasks
+    than the session has cores is hash-spread by ``(station_id, seq)``; for a
+    stream, ``spread_to`` asks for the same explicitly (a stream's splits are
+    only known per micro-batch).
     """
     if streaming:
         df = read_stream(spark, path, "messages", max_files_per_trigger)
@@ -74,4 +78,6 @@ def read_messages(
         df = spark.read.schema(schemas.MESSAGES).parquet(path)
     if topic_suffix is not None:
         df = df.where(F.col("topic").endswith(topic_suffix))
-    return df if streaming else spread(df, ("station_id", "seq"))
+    if streaming:
+        return df.repartition(spread_to, "station_id", "seq") if spread_to else df
+    return spread(df, ("station_id", "seq"))

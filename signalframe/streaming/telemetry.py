@@ -227,9 +227,11 @@ def snapshot_from_summaries(summaries: DataFrame) -> DataFrame:
 
 
 def stream_station_snapshot(spark: SparkSession, messages_path: str, out_dir: str, n: int = buffer.BUFFER_SIZE,
-                            trigger: dict | None = None, max_files_per_trigger: int | None = None) -> dict:
+                            trigger: dict | None = None, max_files_per_trigger: int | None = None,
+                            spread_to: int | None = None) -> dict:
     """Keep every station's dashboard row current from the message stream (update output)."""
-    weather = read_messages(spark, messages_path, streaming=True, max_files_per_trigger=max_files_per_trigger)
+    weather = read_messages(spark, messages_path, streaming=True, max_files_per_trigger=max_files_per_trigger,
+                            spread_to=spread_to)
     rows = snapshot_from_summaries(live_buffer_summaries(ingest.flagged_readings(weather), n))
     table = f"{out_dir}/snapshots"
 
@@ -264,7 +266,7 @@ def current_snapshots(spark: SparkSession, out_dir: str) -> DataFrame:
 
 def stream_hourly_station_stats(spark: SparkSession, messages_path: str, out_dir: str,
                                 allowed_lateness: str = "3 days", trigger: dict | None = None,
-                                max_files_per_trigger: int | None = None) -> dict:
+                                max_files_per_trigger: int | None = None, spread_to: int | None = None) -> dict:
     """Hourly station summaries appended once the watermark (max ts minus the allowance) passes the hour.
 
     Repeats are dropped within the watermark; readings for an hour that is
@@ -272,7 +274,8 @@ def stream_hourly_station_stats(spark: SparkSession, messages_path: str, out_dir
     Rejected messages carry null measures, which the aggregates skip, so no
     filter on the derived acceptance test sits below the aggregation.
     """
-    weather = read_messages(spark, messages_path, streaming=True, max_files_per_trigger=max_files_per_trigger)
+    weather = read_messages(spark, messages_path, streaming=True, max_files_per_trigger=max_files_per_trigger,
+                            spread_to=spread_to)
     readings = ingest.classify_messages(weather).select(*ingest.READING_COLUMNS)
     deduped = readings.withWatermark("ts", allowed_lateness).dropDuplicatesWithinWatermark(["station_id", "seq"])
     stats = (
