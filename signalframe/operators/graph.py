@@ -143,13 +143,16 @@ def trace_path_validity(traces: DataFrame, matched: DataFrame) -> DataFrame:
                       "duration_s")
 
 
-def breadth_first(edges: DataFrame, sources: DataFrame, max_hops: int | None = None) -> DataFrame:
+def breadth_first(edges: DataFrame, sources: DataFrame, max_hops: int | None = None,
+                  stop_at: str | None = None) -> DataFrame:
     """Shortest hop counts from each source along directed ``(src, dst)`` edges.
 
     ``sources`` has a ``source`` column.  Returns (source, node_id, hops) for
     every node reachable in one or more hops, the source itself excluded.
     Each round joins the newest frontier with the edges and keeps pairs not
     seen before; it stops when a round adds nothing, so cycles terminate.
+    A ``stop_at`` node is recorded when reached but not expanded further
+    (except from itself as a source).
     """
     adj = edges.select("src", "dst").where(F.col("src").isNotNull() & F.col("dst").isNotNull()).distinct()
     adj = materialize(adj)
@@ -160,8 +163,11 @@ def breadth_first(edges: DataFrame, sources: DataFrame, max_hops: int | None = N
     depth = 0
     while max_hops is None or depth < max_hops:
         depth += 1
+        expandable = frontier
+        if stop_at is not None:
+            expandable = frontier.where((F.col("node_id") != stop_at) | (F.col("node_id") == F.col("source")))
         step = (
-            frontier.join(adj, frontier["node_id"] == adj["src"])
+            expandable.join(adj, expandable["node_id"] == adj["src"])
             .select("source", F.col("dst").alias("node_id"))
             .distinct()
             .join(seen.select("source", "node_id"), ["source", "node_id"], "left_anti")
@@ -183,14 +189,76 @@ def reachable_nodes(links: DataFrame, components: DataFrame, path: str = "write"
 
 
 def downstream_impact(links: DataFrame, components: DataFrame) -> DataFrame:
-    """Per component, how many distinct nodes lie downstream and the deepest shortest route to them."""
-    sources = components.select(F.col("node_id").alias("source"))
-    reach = breadth_first(links, sources)
-    summary = reach.groupBy(F.col("source").alias("node_id")).agg(
-        F.count(F.lit(1)).alias("downstream"), F.max("hops").cast("int").alias("max_depth")
+    """Per component, how many distinct nodes lie downstream and the deepest shortest route to them.
+
+    Expanding every node's full downstream set would materialise node pairs,
+    and through a shared hub (a node that most deployments link to) that is
+    every source times every node.  Instead the hub, the node with the most
+    incoming edges, is expanded once, and every other expansion stops at it:
+
+    - ``R``: nodes downstream of the hub with hub distances ``d(u)``, plus the hub at 0;
+    - ``L(v)``: nodes ``v`` reaches without passing through the hub, with distances ``l(v, u)``.
+
+    If ``v`` reaches the hub (at ``l(v, hub)``), its downstream set is
+    ``L(v) | R`` without ``v``, of size ``|L(v)| + |R| - |L(v) & R| - [v in R]``.
+    Its distance to ``u`` is ``l(v, u)``, ``l(v, hub) + d(u)``, or the smaller of
+    the two when both exist.  The deepest node of ``R`` outside ``L(v)`` comes
+    from a small histogram of hub distances, so nothing of size sources x R is
+    built.  Every intermediate is linear in the local expansions plus ``R``.
+    """
+    adj = links.select("src", "dst").where(F.col("src").isNotNull() & F.col("dst").isNotNull()).distinct()
+    ids = components.select("node_id")
+    top = adj.groupBy("dst").agg(F.count(F.lit(1)).alias("n")).orderBy(F.col("n").desc(), F.col("dst")).first()
+    if top is None:
+        return ids.select("node_id", F.lit(0).cast("bigint").alias("downstream"), F.lit(0).alias("max_depth"))
+    hub = top["dst"]
+    spark = links.sparkSession
+
+    hub_src = spark.createDataFrame([(hub,)], "source string")
+    from_hub = breadth_first(adj, hub_src).select("node_id", F.col("hops").alias("d"))
+    reach = materialize(from_hub.unionByName(spark.createDataFrame([(hub, 0)], "node_id string, d int")))
+    reach_size = reach.count()
+    by_depth = reach.groupBy("d").agg(F.count(F.lit(1)).alias("at_depth"))
+    rank = Window.orderBy(F.col("d").desc())
+    depths = materialize(by_depth.withColumn("r", F.row_number().over(rank)))
+
+    local = breadth_first(adj, ids.where(F.col("node_id") != hub).select(F.col("node_id").alias("source")),
+                          stop_at=hub)
+    local = local.select(F.col("source").alias("v"), "node_id", F.col("hops").alias("l"))
+    to_hub = local.where(F.col("node_id") == hub).select("v", F.col("l").alias("l_hub"))
+    joined = local.join(to_hub, "v", "left").join(reach, "node_id", "left")
+    dist = F.when(F.col("d").isNull() | F.col("l_hub").isNull(), F.col("l")).otherwise(
+        F.least(F.col("l"), F.col("l_hub") + F.col("d")))
+    per_v = joined.groupBy("v").agg(
+        F.count(F.lit(1)).alias("n_local"),
+        F.count_if(F.col("d").isNotNull()).alias("n_overlap"),
+        F.max(dist).alias("local_depth"),
+        F.first("l_hub", ignorenulls=True).alias("l_hub"),
     )
-    return components.select("node_id").join(summary, "node_id", "left").select(
-        "node_id", F.coalesce("downstream", F.lit(0)).alias("downstream"), F.coalesce("max_depth", F.lit(0)).alias("max_depth")
+    self_in_reach = ids.join(reach.select("node_id", "d"), "node_id").select(F.col("node_id").alias("v"), "d")
+    excluded = joined.where(F.col("d").isNotNull() & F.col("l_hub").isNotNull()).select("v", "d").unionByName(
+        self_in_reach.join(to_hub, "v", "left_semi"))
+    full = excluded.groupBy("v", "d").agg(F.count(F.lit(1)).alias("gone")).join(depths, "d").where(
+        F.col("gone") >= F.col("at_depth")).select("v", "r")
+    first_open = full.select("v", (F.col("r") + 1).alias("cand")).unionByName(
+        to_hub.select("v", F.lit(1).alias("cand"))).join(full.withColumnRenamed("r", "cand"), ["v", "cand"], "left_anti")
+    open_rank = first_open.groupBy("v").agg(F.min("cand").alias("r"))
+    deepest = open_rank.join(depths, "r").select("v", F.col("d").alias("d_open"))
+    in_reach = self_in_reach.select("v", F.lit(1).alias("_self"))
+    combined = per_v.join(deepest, "v", "left").join(in_reach, "v", "left")
+    via_hub = F.col("l_hub").isNotNull()
+    size = F.when(via_hub, F.col("n_local") + F.lit(reach_size) - F.col("n_overlap") - F.coalesce("_self", F.lit(0))
+                  ).otherwise(F.col("n_local"))
+    depth = F.when(via_hub & F.col("d_open").isNotNull(), F.greatest("local_depth", F.col("l_hub") + F.col("d_open"))
+                   ).otherwise(F.col("local_depth"))
+    others = combined.select(F.col("v").alias("node_id"), size.alias("downstream"), depth.alias("max_depth"))
+    hub_row = reach.where(F.col("node_id") != hub).agg(
+        F.count(F.lit(1)).alias("downstream"), F.max("d").alias("max_depth")
+    ).select(F.lit(hub).alias("node_id"), "downstream", "max_depth")
+    summary = others.unionByName(hub_row)
+    return ids.join(summary, "node_id", "left").select(
+        "node_id", F.coalesce("downstream", F.lit(0)).cast("bigint").alias("downstream"),
+        F.coalesce("max_depth", F.lit(0)).cast("int").alias("max_depth"),
     )
 
 

@@ -3,6 +3,8 @@
 import math
 import random
 
+import pytest
+
 from pyspark.sql import functions as F
 
 from signalframe.operators import geo, graph
@@ -120,3 +122,44 @@ def test_no_cartesian_product_in_graph_plans(spark):
     plan = graph.neighbors(links, comps)._jdf.queryExecution().executedPlan().toString()
     assert "CartesianProduct" not in plan and "NestedLoop" not in plan
     _ = F
+
+
+def _python_downstream(nodes, edges):
+    adj = {}
+    for _, s, d, _p in edges:
+        adj.setdefault(s, set()).add(d)
+    out = {}
+    for src in nodes:
+        dist, frontier = {src: 0}, [src]
+        while frontier:
+            nxt = []
+            for u in frontier:
+                for v in adj.get(u, ()):
+                    if v not in dist:
+                        dist[v] = dist[u] + 1
+                        nxt.append(v)
+            frontier = nxt
+        reach = {k: v for k, v in dist.items() if k != src}
+        out[src] = (len(reach), max(reach.values(), default=0))
+    return out
+
+
+@pytest.mark.parametrize("seed", [1, 2, 11])
+def test_downstream_with_a_hub_matches_python_bfs(spark, seed):
+    rnd = random.Random(seed)
+    deps = [[f"d{j}.{r}" for r in ("client", "lb", "svc", "db")] for j in range(12)]
+    nodes = [n for d in deps for n in d] + ["hub"]
+    edges, eid = [], 0
+    for d in deps:
+        chain = [(d[0], "hub"), ("hub", d[1]), (d[1], d[2]), (d[2], d[3])]
+        if rnd.random() < 0.5:
+            chain.append((d[3], "hub"))
+        if rnd.random() < 0.3:
+            chain.append((d[2], rnd.choice(nodes)))
+        for s, t in chain:
+            eid += 1
+            edges.append((eid, s, t, "read"))
+    links = spark.createDataFrame(edges, schemas.LINKS)
+    comps = spark.createDataFrame([(n, "misc", n, None, "r", [], []) for n in nodes], schemas.COMPONENTS)
+    got = {r.node_id: (r.downstream, r.max_depth) for r in graph.downstream_impact(links, comps).collect()}
+    assert got == _python_downstream(nodes, edges)
