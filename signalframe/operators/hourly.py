@@ -37,9 +37,13 @@ EXPLODED_COLUMNS = ("fetch_id", "station_id", "feed", "position", "local_time",
 
 
 def parse_bodies(responses: DataFrame) -> DataFrame:
-    """Responses whose body parses as JSON with an ``hourly.time`` array, with the parsed struct."""
-    parsed = responses.withColumn("_body", F.from_json("body", HOURLY_BODY))
-    return parsed.where(F.col("_body.hourly.time").isNotNull())
+    """Responses with the body parsed into ``_body`` (null fields when it does not parse).
+
+    Nothing is filtered here: a filter on the parsed body would be pushed to
+    the scan with the parse copied into it.  Unparsable bodies drop out where
+    their ``hourly.time`` array is exploded, or are counted out in aggregates.
+    """
+    return responses.withColumn("_body", F.from_json("body", HOURLY_BODY))
 
 
 def explode_hourly(responses: DataFrame) -> DataFrame:
@@ -119,9 +123,10 @@ def usable_hours(responses: DataFrame, as_of=None) -> DataFrame:
     weather response was fetched at or before ``as_of`` and at least one hour
     survives the completeness and forecast cuts.
     """
-    ok = parse_bodies(responses).where(F.col("status") == 200)
-    feeds = ok.groupBy("fetch_id").agg(
-        F.count_if(F.col("feed") == "weather").alias("_w"), F.count_if(F.col("feed") == "air").alias("_a")
+    good = (F.col("status") == 200) & F.col("_body.hourly.time").isNotNull()
+    feeds = parse_bodies(responses).groupBy("fetch_id").agg(
+        F.count_if(good & (F.col("feed") == "weather")).alias("_w"),
+        F.count_if(good & (F.col("feed") == "air")).alias("_a"),
     ).where((F.col("_w") > 0) & (F.col("_a") > 0)).select("fetch_id")
     exploded = explode_hourly(responses.where(F.col("status") == 200)).join(feeds, "fetch_id", "left_semi")
     weather = observed_until(complete_hours(exploded))
