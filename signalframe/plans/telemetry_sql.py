@@ -255,3 +255,19 @@ WITH m AS (
 )
 SELECT s.station_id, st.interval_s, s.messages, s.median_gap_s, s.median_gap_s / st.interval_s AS drift_ratio
 FROM s LEFT JOIN stations st USING (station_id)"""
+
+READING_ANOMALIES_SQL = ACCEPTED + """, stacked AS (
+  SELECT station_id, seq, hour(ts) AS hod, 'temperature' AS measure, temperature AS value FROM accepted
+  UNION ALL SELECT station_id, seq, hour(ts), 'humidity', humidity FROM accepted
+  UNION ALL SELECT station_id, seq, hour(ts), 'pm25', pm25 FROM accepted
+), med AS (
+  SELECT station_id, measure, hod, quantile_disc(value, 0.5) AS m FROM stacked
+  GROUP BY 1, 2, 3 HAVING count(*) >= 20
+), dev AS (
+  SELECT s.*, d.m, abs(s.value - d.m) AS dv FROM stacked s JOIN med d USING (station_id, measure, hod)
+), spread AS (
+  SELECT station_id, measure, hod, quantile_disc(dv, 0.5) AS sp FROM dev GROUP BY 1, 2, 3
+)
+SELECT d.station_id, d.seq, d.measure, d.value, d.m AS median, d.dv / s.sp AS score
+FROM dev d JOIN spread s USING (station_id, measure, hod)
+WHERE s.sp > 0 AND d.dv > 5 * s.sp"""
