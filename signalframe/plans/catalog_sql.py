@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) stating what the catalog and change-log jobs return, used as test oracles."""
+"""Expected-result SQL (DuckDB dialect) stating what the catalog and change-log jobs return, used as test oracles."""
 
 DEDUPE_CHANGE_EVENTS_SQL = """
 SELECT event_id, any_value(listing_id) AS listing_id, any_value(version) AS version, lower(any_value(op)) AS op,

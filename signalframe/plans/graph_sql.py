@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) stating what the graph jobs return, used as test oracles."""
+"""Expected-result SQL (DuckDB dialect) stating what the graph jobs return, used as test oracles."""
 
 EDGES_ON_PATH_SQL = """
 SELECT edge_id, src, dst, lower(trim(path)) AS label FROM links WHERE lower(trim(path)) IN ('read', 'both')"""

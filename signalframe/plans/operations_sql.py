@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) stating what the operations-log jobs return, used as test oracles."""
+"""Expected-result SQL (DuckDB dialect) stating what the operations-log jobs return, used as test oracles."""
 
 _ROUTED = """
 WITH r AS (

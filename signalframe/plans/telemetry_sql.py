@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) stating what the telemetry jobs return, used as test oracles.
+"""Expected-result SQL (DuckDB dialect) stating what the telemetry jobs return, used as test oracles.
 
 Each constant is one SELECT over views named like the raw tables.  They share
 the ``ACCEPTED`` definition of clean readings, written independently of the

@@ -77,7 +77,7 @@ def _py_number(v):
 
 
 def _py_ingest(payload):
-    """Reference reading of one payload in plain Python (last repeated key wins)."""
+    """Independent reading of one payload in plain Python (last repeated key wins)."""
     try:
         obj = json.loads(payload, object_pairs_hook=lambda pairs: dict(pairs))
     except (ValueError, TypeError):

@@ -1,4 +1,4 @@
-"""Each job against its reference SQL, run by DuckDB over the same tables."""
+"""Each job against its expected-result SQL, run by DuckDB over the same tables."""
 
 import datetime
 import decimal
@@ -61,7 +61,7 @@ def folder(request, data_root):
 
 
 @pytest.mark.parametrize("module,sql_module,name", CASES, ids=[c[2] for c in CASES])
-def test_job_equals_reference_sql(spark, folder, module, sql_module, name):
+def test_job_equals_expected_sql(spark, folder, module, sql_module, name):
     df = getattr(module, name)(spark, folder)
     got = sorted((tuple(_norm(r[c]) for c in df.columns) for r in df.collect()), key=str)
     rel = _duck(folder).sql(getattr(sql_module, f"{name.upper()}_SQL"))
