@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from signalframe.functions import conditions as C
 from signalframe.operators import ingest
-from signalframe.operators.sequence import at_offset, hour_bucket, sequence_index
+from signalframe.operators.sequence import hour_bucket, with_next
 from signalframe.session import materialize
 
 
@@ -150,13 +150,12 @@ def station_reporting_gaps(messages: DataFrame, stations: DataFrame, factor: flo
     """Silent periods: consecutive received messages of a station further apart than factor × interval.
 
     Messages of any topic count once per ``(station_id, seq)``.  Consecutive
-    pairs come from positions by ``(received_at, seq)`` and an equi-join on the
-    next position, so a hot station is spread over many tasks.
+    pairs come from :func:`with_next` over ``(station, hour)`` windows, so a
+    hot station is spread over its hours.
     """
     receipts = messages.select("station_id", "seq", "received_at")
-    indexed = sequence_index(receipts, ["station_id"], ["received_at", "seq"], hour_bucket("received_at"),
-                             distinct_on=["seq"])
-    pairs = at_offset(indexed, ["station_id"], "idx", F.col("idx") + 1, ["received_at"], "n_", how="inner")
+    pairs = with_next(receipts, ["station_id"], ["received_at", "seq"], hour_bucket("received_at"), ["received_at"],
+                      "n_", distinct_on=["seq"])
     gap = (F.unix_micros(F.col("n_received_at")) - F.unix_micros(F.col("received_at"))) / 1e6
     intervals = stations.select("station_id", "interval_s")
     threshold = F.coalesce(F.col("interval_s") * F.lit(factor), F.lit(unregistered_s))
@@ -196,9 +195,8 @@ def station_interval_drift(messages: DataFrame, stations: DataFrame) -> DataFram
     median is an aggregate over value counts.
     """
     receipts = messages.select("station_id", "seq", "received_at")
-    indexed = sequence_index(receipts, ["station_id"], ["received_at", "seq"], hour_bucket("received_at"),
-                             distinct_on=["seq"])
-    pairs = at_offset(indexed, ["station_id"], "idx", F.col("idx") + 1, ["received_at"], "n_", how="inner")
+    pairs = with_next(receipts, ["station_id"], ["received_at", "seq"], hour_bucket("received_at"), ["received_at"],
+                      "n_", distinct_on=["seq"])
     gaps = pairs.select("station_id", ((F.unix_micros("n_received_at") - F.unix_micros("received_at")) / 1e6).alias("gap"))
     summary = gaps.groupBy("station_id").agg(
         (F.count(F.lit(1)) + 1).alias("messages"),

@@ -128,3 +128,35 @@ def at_offset(
     cond = [left[k] == right[f"{prefix}{k}"] for k in keys] + [left["_target"] == right[f"{prefix}{index_col}"]]
     joined = left.join(right, cond, how)
     return joined.drop("_target", *[f"{prefix}{k}" for k in keys], f"{prefix}{index_col}")
+
+
+def with_next(
+    df: DataFrame,
+    keys: Sequence[str],
+    order: Sequence[str],
+    bucket: Column,
+    columns: Sequence[str],
+    prefix: str,
+    distinct_on: Sequence[str] | None = None,
+) -> DataFrame:
+    """Each row with ``columns`` of the next row of its key (``prefix`` + name); a key's last row is dropped.
+
+    Inside a bucket the next row is a ``lead`` over the same window that
+    numbers the rows.  Only each bucket's last row looks further, and its
+    successor is the first row of a later bucket, so the join that finds it
+    carries one row per bucket on each side instead of the whole table.
+    """
+    keys = list(keys)
+    leads = {f"{prefix}{c}": F.lead(c, 1) for c in columns}
+    indexed = materialize(
+        sequence_index(df, keys, order, bucket, distinct_on=distinct_on, window_cols=leads, keep_positions=True)
+    )
+    inside = indexed.where(F.col("local") < F.col("bucket_rows") - 1)
+    heads = indexed.where(F.col("local") == 0).select(
+        *keys, F.col("idx").alias("_next_idx"), *[F.col(c).alias(f"{prefix}{c}") for c in columns]
+    )
+    lasts = indexed.where(F.col("local") == F.col("bucket_rows") - 1).drop(*leads).withColumn(
+        "_next_idx", F.col("idx") + 1
+    )
+    across = lasts.join(heads, [*keys, "_next_idx"]).drop("_next_idx")
+    return inside.unionByName(across).drop("bucket", "local", "bucket_rows")
