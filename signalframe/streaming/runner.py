@@ -57,12 +57,16 @@ def read_if_exists(spark: SparkSession, root: str) -> DataFrame | None:
         raise
 
 
-def new_rows(batch: DataFrame, root: str, keys: list[str], batch_id: int, prune_col: str | None = None) -> DataFrame:
+def new_rows(batch: DataFrame, root: str, keys: list[str], batch_id: int, prune_col: str | None = None,
+             broadcast_limit: int = 5_000_000) -> DataFrame:
     """Rows of ``batch`` whose key was not written by an earlier batch under ``root``.
 
     With ``prune_col`` (a partition column of the table), only the partitions
     holding this batch's values are read, so the check costs the touched days,
-    not the whole history.
+    not the whole history.  The earlier keys are first narrowed to those in
+    the batch with a semi join against the batch's keys, broadcast when their
+    count is at most ``broadcast_limit`` (the table side is then only scanned,
+    never shuffled); the batch is then anti-joined with that small remainder.
     """
     spark = batch.sparkSession
     existing = read_if_exists(spark, root)
@@ -72,7 +76,11 @@ def new_rows(batch: DataFrame, root: str, keys: list[str], batch_id: int, prune_
     if prune_col is not None:
         values = [r[0] for r in batch.select(prune_col).distinct().collect()]
         earlier = earlier.where(F.col(prune_col).isin(values))
-    return batch.join(earlier.select(*keys).distinct(), keys, "left_anti")
+    batch_keys = batch.select(*keys).distinct()
+    if batch_keys.count() <= broadcast_limit:
+        batch_keys = F.broadcast(batch_keys)
+    seen = earlier.select(*keys).join(batch_keys, keys, "left_semi").distinct()
+    return batch.join(seen, keys, "left_anti")
 
 
 def tap(df: DataFrame, name: str, console: bool = False):
