@@ -271,3 +271,18 @@ READING_ANOMALIES_SQL = ACCEPTED + """, stacked AS (
 SELECT d.station_id, d.seq, d.measure, d.value, d.m AS median, d.dv / s.sp AS score
 FROM dev d JOIN spread s USING (station_id, measure, hod)
 WHERE s.sp > 0 AND d.dv > 5 * s.sp"""
+
+DAILY_AQI_EXCEEDANCE_SQL = ACCEPTED + f""", stats AS (
+  SELECT station_id, date_trunc('hour', ts) AS hour, avg(aqi) AS aqi_mean, max(aqi) AS aqi_max
+  FROM (SELECT *, {_aqi('pm25')} AS aqi FROM accepted) GROUP BY 1, 2
+), zones AS (
+  SELECT station_id, CASE WHEN zone IN (SELECT name FROM pg_timezone_names()) THEN zone ELSE 'UTC' END AS zone
+  FROM stations
+), local AS (
+  SELECT s.*, CAST(timezone(coalesce(z.zone, 'UTC'), s.hour) AS DATE) AS day
+  FROM stats s LEFT JOIN zones z USING (station_id)
+)
+SELECT station_id, day, CAST(count(*) AS INTEGER) AS hours,
+       CAST(count(*) FILTER (WHERE aqi_mean > 50) AS INTEGER) AS exceed_hours, max(aqi_max) AS worst_aqi,
+       {_label('max(aqi_max)')} AS worst_label
+FROM local GROUP BY station_id, day"""

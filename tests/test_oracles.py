@@ -15,7 +15,8 @@ TABLES = ("messages", "stations", "responses", "components", "links", "traces",
 TELEMETRY = ["ingest_readings", "with_aqi", "with_aqi_category", "with_feels_like", "with_comfort", "interpolate_bands",
              "latest_reading", "last_n", "trend_series", "station_snapshot", "window_delta", "hourly_station_stats",
              "message_quality_report", "late_message_report", "alert_events", "station_reporting_gaps",
-             "approx_active_stations", "alert_episodes", "sample_ticks", "station_interval_drift", "reading_anomalies"]
+             "approx_active_stations", "alert_episodes", "sample_ticks", "station_interval_drift", "reading_anomalies",
+             "daily_aqi_exceedance"]
 GRAPH = ["edges_on_path", "path_nodes", "resolve_edges", "describe_nodes", "incident_edges", "neighbors",
          "unconnected_nodes", "trace_hops", "match_hops", "trace_path_validity"]
 CATALOG = ["dedupe_change_events", "dead_letters", "filter_catalog", "available_listings", "storage_tiers",
