@@ -7,7 +7,18 @@ import os
 import duckdb
 import pytest
 
-from signalframe.plans import catalog, catalog_sql, graph, graph_sql, operations, operations_sql, telemetry, telemetry_sql
+from signalframe.plans import (
+    catalog,
+    catalog_sql,
+    graph,
+    graph_sql,
+    hourly,
+    hourly_sql,
+    operations,
+    operations_sql,
+    telemetry,
+    telemetry_sql,
+)
 
 TABLES = ("messages", "stations", "responses", "components", "links", "traces", "listings", "photos", "bookings",
           "changes", "requests", "metrics")
@@ -25,7 +36,10 @@ CATALOG = ["dedupe_change_events", "dead_letters", "filter_catalog", "available_
 OPERATIONS = ["route_requests", "request_error_rates", "approx_top_paths", "capacity_report", "health_states",
               "target_availability"]
 
-CASES = ([(telemetry, telemetry_sql, n) for n in TELEMETRY] + [(graph, graph_sql, n) for n in GRAPH]
+HOURLY = ["explode_hourly", "complete_hours", "observed_until", "last_per_hour", "align_hourly", "fill_pm25",
+          "hourly_backfill", "hourly_snapshot"]
+
+CASES = ([(telemetry, telemetry_sql, n) for n in TELEMETRY] + [(hourly, hourly_sql, n) for n in HOURLY] + [(graph, graph_sql, n) for n in GRAPH]
          + [(catalog, catalog_sql, n) for n in CATALOG] + [(operations, operations_sql, n) for n in OPERATIONS])
 
 
