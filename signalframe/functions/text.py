@@ -72,3 +72,11 @@ def fixed(x: Column, digits: int) -> Column:
 def tokens(c: Column) -> Column:
     """Lower-cased maximal runs of Unicode letters and digits."""
     return F.regexp_extract_all(F.lower(c), F.lit(TOKEN_PATTERN), 0)
+
+
+def interval_seconds(text: str) -> int:
+    """Seconds in a duration such as ``10 minutes``, ``3 days`` or ``90 seconds``."""
+    units = {"second": 1, "minute": 60, "hour": 3600, "day": 86400, "week": 604800}
+    amount, unit = text.strip().split(None, 1)
+    unit = unit.strip().lower().rstrip("s")
+    return int(float(amount) * units[unit])

@@ -15,17 +15,56 @@ BUCKETS = 16
 _HIDDEN = ("_is_delete", "_event_id")
 
 
+def _dedupe_batch(root: str, delay_seconds: int):
+    events_root, marks_root = f"{root}/events", f"{root}/marks"
+
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        spark = batch.sparkSession
+        batch = batch.persist()
+        marks = runner.read_if_exists(spark, marks_root)
+        seen_max = None
+        if marks is not None:
+            seen_max = marks.where(F.col("batch_id") < batch_id).agg(F.max("max_received_at")).first()[0]
+        watermark = None if seen_max is None else F.lit(seen_max) - F.expr(f"INTERVAL {delay_seconds} SECONDS")
+        on_time = batch if watermark is None else batch.where(F.col("received_at") >= watermark)
+        first = on_time.groupBy("event_id").agg(
+            F.min_by(F.struct("listing_id", "version", "op", "received_at"), F.struct("received_at", "attempt")).alias("r")
+        ).select("event_id", "r.listing_id", "r.version", F.lower("r.op").alias("op"), "r.received_at")
+        first = first.withColumn("received_day", F.to_date("received_at"))
+        emitted = runner.read_if_exists(spark, events_root)
+        if emitted is not None:
+            recent = emitted.where(F.col("batch_id") < batch_id)
+            if watermark is not None:
+                bound = F.lit(seen_max) - F.expr(f"INTERVAL {2 * delay_seconds} SECONDS")
+                recent = recent.where((F.col("received_day") >= F.to_date(bound)) & (F.col("received_at") >= bound))
+            first = first.join(recent.select("event_id"), "event_id", "left_anti")
+        runner.write_batch(first, events_root, batch_id, ("received_day",))
+        stats = batch.agg(
+            F.max("received_at").alias("max_received_at"),
+            (F.count(F.lit(1)) - F.lit(on_time.count())).alias("dropped_late"),
+        )
+        runner.write_batch(stats, marks_root, batch_id)
+        batch.unpersist()
+
+    return handle
+
+
 def stream_dedupe_changes(spark: SparkSession, changes_path: str, out_dir: str, delay: str = "10 minutes",
                           trigger: dict | None = None, max_files_per_trigger: int | None = None) -> dict:
-    """Emit each change event once, at its first receipt, with state bounded by ``delay`` of received_at.
-
-    The file sink commits each micro-batch exactly once through its own log,
-    so restarts neither lose nor repeat rows.
+    """Emit each change event once, at its earliest receipt, remembering events for ``delay`` of received_at.
+
+    Per micro-batch: receipts older than the high-water mark of earlier
+    batches minus ``delay`` are dropped as late (and counted); each remaining
+    event's earliest receipt is picked inside the batch; events already emitted
+    by an earlier batch within the remembered span are skipped.  The check
+    reads only that recent span of the output, so the state it relies on is
+    bounded by the delay.  Each batch writes its own partition, so a replay
+    replaces its rows and a restart neither loses nor repeats events.
     """
+    from signalframe.functions.text import interval_seconds
+
     stream = read_stream(spark, changes_path, "changes", max_files_per_trigger)
-    first = stream.withWatermark("received_at", delay).dropDuplicatesWithinWatermark(["event_id"])
-    out = first.select("event_id", "listing_id", "version", F.lower("op").alias("op"), "received_at")
-    writer = out.writeStream.outputMode("append").format("parquet").option("path", f"{out_dir}/events")
+    writer = stream.writeStream.foreachBatch(_dedupe_batch(out_dir, interval_seconds(delay)))
     progress = runner.run_to_end(runner.start(writer, f"{out_dir}/_checkpoint", trigger))
     return {"batches": len(progress)}
 

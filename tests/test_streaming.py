@@ -146,3 +146,16 @@ def test_stream_request_counts_equal_batch_when_landed_in_time_order(spark, sf00
                               "left_semi"))
     assert batch.join(got, ["cluster_id", "service", "minute"], "left_anti").where(
         F.col("minute") < F.lit("2026-02-25").cast("timestamp")).count() == 0
+
+
+def test_stream_dedupe_keeps_the_earliest_receipt_within_a_batch(spark, sf001):
+    log = read_table(spark, sf001, "changes")
+    folder = tempfile.mkdtemp(prefix="landed-", dir="/tmp")
+    later_first = log.orderBy(F.col("received_at").desc())
+    later_first.repartition(3).write.parquet(f"{folder}/part0")
+    out = _out()
+    scat.stream_dedupe_changes(spark, f"{folder}/part*/*.parquet", out)
+    got = scat.deduped_events(spark, out)
+    first = log.groupBy("event_id").agg(F.min("received_at").alias("first"))
+    assert got.count() == first.count()
+    assert got.join(first, "event_id").where(F.col("received_at") != F.col("first")).count() == 0
