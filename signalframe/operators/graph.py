@@ -152,7 +152,9 @@ def breadth_first(edges: DataFrame, sources: DataFrame, max_hops: int | None = N
     Each round joins the newest frontier with the edges and keeps pairs not
     seen before; it stops when a round adds nothing, so cycles terminate.
     A ``stop_at`` node is recorded when reached but not expanded further
-    (except from itself as a source).
+    (except from itself as a source).  Every round's new pairs are written
+    once with ``checkpoint()``, so the seen set is a union of written steps
+    and no round recomputes an earlier one.
     """
     adj = edges.select("src", "dst").where(F.col("src").isNotNull() & F.col("dst").isNotNull()).distinct()
     adj = materialize(adj)
@@ -176,7 +178,7 @@ def breadth_first(edges: DataFrame, sources: DataFrame, max_hops: int | None = N
         step = materialize(step)
         if step.isEmpty():
             break
-        seen = materialize(seen.unionByName(step))
+        seen = seen.unionByName(step)
         frontier = step
     return seen.where(F.col("hops") > 0)
 
@@ -199,6 +201,8 @@ def downstream_impact(links: DataFrame, components: DataFrame) -> DataFrame:
     - ``R``: nodes downstream of the hub with hub distances ``d(u)``, plus the hub at 0;
     - ``L(v)``: nodes ``v`` reaches without passing through the hub, with distances ``l(v, u)``.
 
+    Both come from one breadth-first pass in which the hub expands only as a source.
+
     If ``v`` reaches the hub (at ``l(v, hub)``), its downstream set is
     ``L(v) | R`` without ``v``, of size ``|L(v)| + |R| - |L(v) & R| - [v in R]``.
     Its distance to ``u`` is ``l(v, u)``, ``l(v, hub) + d(u)``, or the smaller of
@@ -214,19 +218,19 @@ def downstream_impact(links: DataFrame, components: DataFrame) -> DataFrame:
     hub = top["dst"]
     spark = links.sparkSession
 
-    hub_src = spark.createDataFrame([(hub,)], "source string")
-    from_hub = breadth_first(adj, hub_src).select("node_id", F.col("hops").alias("d"))
+    sources = ids.select(F.col("node_id").alias("source")).unionByName(
+        spark.createDataFrame([(hub,)], "source string")).distinct()
+    expanded = breadth_first(adj, sources, stop_at=hub)
+    from_hub = expanded.where(F.col("source") == hub).select("node_id", F.col("hops").alias("d"))
     reach = materialize(from_hub.unionByName(spark.createDataFrame([(hub, 0)], "node_id string, d int")))
     reach_size = reach.count()
     by_depth = reach.groupBy("d").agg(F.count(F.lit(1)).alias("at_depth"))
     rank = Window.orderBy(F.col("d").desc())
     depths = materialize(by_depth.withColumn("r", F.row_number().over(rank)))
 
-    local = breadth_first(adj, ids.where(F.col("node_id") != hub).select(F.col("node_id").alias("source")),
-                          stop_at=hub)
-    local = local.select(F.col("source").alias("v"), "node_id", F.col("hops").alias("l"))
+    local = expanded.where(F.col("source") != hub).select(F.col("source").alias("v"), "node_id", F.col("hops").alias("l"))
     to_hub = local.where(F.col("node_id") == hub).select("v", F.col("l").alias("l_hub"))
-    joined = local.join(to_hub, "v", "left").join(reach, "node_id", "left")
+    joined = materialize(local.join(to_hub, "v", "left").join(reach, "node_id", "left"))
     dist = F.when(F.col("d").isNull() | F.col("l_hub").isNull(), F.col("l")).otherwise(
         F.least(F.col("l"), F.col("l_hub") + F.col("d")))
     per_v = joined.groupBy("v").agg(
