@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from signalframe.operators import alerts, buffer, ingest
+from signalframe.functions import conditions as C
+from signalframe.operators import alerts, buffer, forecast, geo, hourly, ingest, reports
 from signalframe.session import run_folder
 from signalframe.sources.tables import read_messages, read_table, table_location
+from signalframe.streaming.runner import read_if_exists
 
 
 def weather_messages(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -49,8 +51,6 @@ def run_ingest(spark: SparkSession, messages_path: str, out_dir: str) -> dict[st
     quarantine table).  The accepted and rejected counts are observed during
     that write rather than by a second scan.
     """
-    from pyspark.sql import Observation
-
     classified = ingest.ingest_readings(read_messages(spark, messages_path)).withColumn(
         "outcome", F.when(F.col("reject_reason").isNull(), "accepted").otherwise("rejected")
     )
@@ -74,8 +74,6 @@ def quarantine_table(out_dir: str) -> str:
 
 def ingest_readings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the ingest job into a fresh folder and return accepted and rejected rows together."""
-    from signalframe.streaming.runner import read_if_exists
-
     out = run_folder(spark, "ingest_readings")
     run_ingest(spark, table_location(data_dir, "messages"), out)
     parts = [df for df in (read_if_exists(spark, readings_table(out)), read_if_exists(spark, quarantine_table(out)))
@@ -113,30 +111,22 @@ def sample_ticks(spark: SparkSession, data_dir: str, k: int = 6) -> DataFrame:
 
 
 def with_aqi(spark: SparkSession, data_dir: str) -> DataFrame:
-    from signalframe.functions.conditions import aqi
-
-    return clean_readings(spark, data_dir).select("station_id", "seq", "pm25", aqi("pm25").alias("aqi"))
+    return clean_readings(spark, data_dir).select("station_id", "seq", "pm25", C.aqi("pm25").alias("aqi"))
 
 
 def with_aqi_category(spark: SparkSession, data_dir: str) -> DataFrame:
-    from signalframe.functions import conditions as C
-
     r = clean_readings(spark, data_dir).withColumn("aqi", C.aqi("pm25"))
     return r.select("station_id", "seq", "aqi", C.aqi_label("aqi").alias("aqi_label"), C.severity("aqi").alias("severity"))
 
 
 def with_feels_like(spark: SparkSession, data_dir: str) -> DataFrame:
-    from signalframe.functions.conditions import feels_like
-
     return clean_readings(spark, data_dir).select(
-        "station_id", "seq", "temperature", "humidity", feels_like().alias("feels_like")
+        "station_id", "seq", "temperature", "humidity", C.feels_like().alias("feels_like")
     )
 
 
 def with_comfort(spark: SparkSession, data_dir: str) -> DataFrame:
-    from signalframe.functions.conditions import comfort
-
-    return clean_readings(spark, data_dir).select("station_id", "seq", comfort().alias("comfort"))
+    return clean_readings(spark, data_dir).select("station_id", "seq", C.comfort().alias("comfort"))
 
 
 def interpolate_bands(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -161,10 +151,8 @@ def alert_episodes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def format_readings(spark: SparkSession, data_dir: str) -> DataFrame:
-    from signalframe.operators.reports import known_zones, station_zone
-
     snap = buffer.station_snapshot(buffered_readings(spark, data_dir), accepted="accepted")
-    return buffer.format_readings(snap, station_zone(read_table(spark, data_dir, "stations"), known_zones(spark)))
+    return buffer.format_readings(snap, reports.station_zone(read_table(spark, data_dir, "stations"), reports.known_zones(spark)))
 
 
 def publish_payloads(readings: DataFrame) -> DataFrame:
@@ -188,85 +176,59 @@ def publish_readings(spark: SparkSession, data_dir: str, outbound: str | None =
 
 
 def message_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    from signalframe.operators.reports import message_quality_report as report
-
-    return report(weather_messages(spark, data_dir))
+    return reports.message_quality_report(weather_messages(spark, data_dir))
 
 
 def late_message_report(spark: SparkSession, data_dir: str, threshold_s: float = 600.0) -> DataFrame:
-    from signalframe.operators.reports import late_message_report as report
-
-    return report(clean_readings(spark, data_dir, with_receipt=True), threshold_s)
+    return reports.late_message_report(clean_readings(spark, data_dir, with_receipt=True), threshold_s)
 
 
 def hourly_station_stats(spark: SparkSession, data_dir: str) -> DataFrame:
-    from signalframe.operators.reports import hourly_station_stats as stats
-
-    return stats(clean_readings(spark, data_dir))
+    return reports.hourly_station_stats(clean_readings(spark, data_dir))
 
 
 def daily_aqi_exceedance(spark: SparkSession, data_dir: str) -> DataFrame:
-    from signalframe.operators import reports
-
     stats = reports.hourly_station_stats(clean_readings(spark, data_dir))
     return reports.daily_aqi_exceedance(stats, read_table(spark, data_dir, "stations"), reports.known_zones(spark))
 
 
 def approx_pm25_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    from signalframe.operators.reports import approx_pm25_quantiles as q
-
-    return q(clean_readings(spark, data_dir))
+    return reports.approx_pm25_quantiles(clean_readings(spark, data_dir))
 
 
 def approx_active_stations(spark: SparkSession, data_dir: str) -> DataFrame:
-    from signalframe.operators.reports import approx_active_stations as a
-
-    return a(clean_readings(spark, data_dir))
+    return reports.approx_active_stations(clean_readings(spark, data_dir))
 
 
 def reading_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
-    from signalframe.operators.reports import reading_anomalies as a
-
-    return a(clean_readings(spark, data_dir))
+    return reports.reading_anomalies(clean_readings(spark, data_dir))
 
 
 def station_reporting_gaps(spark: SparkSession, data_dir: str, factor: float = 10.0) -> DataFrame:
-    from signalframe.operators.reports import station_reporting_gaps as gaps
-
     every_topic = read_messages(spark, table_location(data_dir, "messages"), topic_suffix=None)
-    return gaps(every_topic, read_table(spark, data_dir, "stations"), factor)
+    return reports.station_reporting_gaps(every_topic, read_table(spark, data_dir, "stations"), factor)
 
 
 def sensor_feed_bias(spark: SparkSession, data_dir: str) -> DataFrame:
-    from signalframe.operators import hourly, reports
-
     stats = reports.hourly_station_stats(clean_readings(spark, data_dir))
     feed = hourly.usable_hours(read_table(spark, data_dir, "responses"))
     return reports.sensor_feed_bias(stats, feed)
 
 
 def pm25_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
-    from signalframe.operators import forecast, reports
-
     stats = reports.hourly_station_stats(clean_readings(spark, data_dir))
     return forecast.pm25_forecast(stats)
 
 
 def nearby_stations(spark: SparkSession, data_dir: str, radius_km: float = 124.0) -> DataFrame:
-    from signalframe.operators.geo import nearby_stations as near
-
-    return near(read_table(spark, data_dir, "stations"), radius_km)
+    return geo.nearby_stations(read_table(spark, data_dir, "stations"), radius_km)
 
 
 def station_interval_drift(spark: SparkSession, data_dir: str) -> DataFrame:
-    from signalframe.operators.reports import station_interval_drift as drift
-
     every_topic = read_messages(spark, table_location(data_dir, "messages"), topic_suffix=None)
-    return drift(every_topic, read_table(spark, data_dir, "stations"))
+    return reports.station_interval_drift(every_topic, read_table(spark, data_dir, "stations"))
 
 
 def hourly_feed_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
-    from signalframe.operators import hourly, reports
-
     stats = reports.hourly_station_stats(clean_readings(spark, data_dir))
     return reports.hourly_feed_coverage(stats, hourly.usable_hours(read_table(spark, data_dir, "responses")))
