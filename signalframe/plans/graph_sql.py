@@ -72,3 +72,42 @@ LEFT JOIN (
          count(*) FILTER (WHERE direction = 'reverse') AS reverse, count(*) FILTER (WHERE direction = 'none') AS missing
   FROM matched GROUP BY trace_id
 ) c USING (trace_id)"""
+
+REACHABLE_NODES_SQL = """
+WITH RECURSIVE e AS (
+  SELECT DISTINCT src, dst FROM links
+  WHERE lower(trim(path)) IN ('write', 'both') AND src IS NOT NULL AND dst IS NOT NULL
+), walk(source, node_id, hops) AS (
+  SELECT node_id, node_id, 0 FROM components WHERE lower(cat) = 'actor'
+  UNION
+  SELECT w.source, e.dst, w.hops + 1 FROM walk w JOIN e ON e.src = w.node_id WHERE w.hops < 64
+)
+SELECT source, node_id, CAST(min(hops) AS INTEGER) AS hops FROM walk WHERE node_id <> source GROUP BY 1, 2"""
+
+DOWNSTREAM_IMPACT_SQL = """
+WITH RECURSIVE e AS (
+  SELECT DISTINCT src, dst FROM links WHERE src IS NOT NULL AND dst IS NOT NULL
+), walk(source, node_id, hops) AS (
+  SELECT node_id, node_id, 0 FROM components
+  UNION
+  SELECT w.source, e.dst, w.hops + 1 FROM walk w JOIN e ON e.src = w.node_id WHERE w.hops < 64
+), best AS (
+  SELECT source, node_id, min(hops) AS hops FROM walk WHERE node_id <> source GROUP BY 1, 2
+)
+SELECT c.node_id, coalesce(count(b.node_id), 0) AS downstream, CAST(coalesce(max(b.hops), 0) AS INTEGER) AS max_depth
+FROM components c LEFT JOIN best b ON b.source = c.node_id GROUP BY c.node_id"""
+
+GRAPH_COMPONENTS_SQL = """
+WITH RECURSIVE nodes AS (
+  SELECT node_id FROM components
+  UNION SELECT src FROM links WHERE src IS NOT NULL
+  UNION SELECT dst FROM links WHERE dst IS NOT NULL
+), e AS (
+  SELECT src AS a, dst AS b FROM links WHERE src IS NOT NULL AND dst IS NOT NULL
+  UNION SELECT dst, src FROM links WHERE src IS NOT NULL AND dst IS NOT NULL
+), walk(start, node) AS (
+  SELECT node_id, node_id FROM nodes
+  UNION
+  SELECT w.start, e.b FROM walk w JOIN e ON e.a = w.node
+)
+SELECT start AS node_id, min(node) AS component, count(*) AS size FROM walk GROUP BY start"""

@@ -29,7 +29,8 @@ TELEMETRY = ["ingest_readings", "with_aqi", "with_aqi_category", "with_feels_lik
              "approx_active_stations", "alert_episodes", "sample_ticks", "station_interval_drift", "reading_anomalies",
              "daily_aqi_exceedance"]
 GRAPH = ["edges_on_path", "path_nodes", "resolve_edges", "describe_nodes", "incident_edges", "neighbors",
-         "unconnected_nodes", "trace_hops", "match_hops", "trace_path_validity"]
+         "unconnected_nodes", "trace_hops", "match_hops", "trace_path_validity", "reachable_nodes", "downstream_impact",
+         "graph_components"]
 CATALOG = ["dedupe_change_events", "dead_letters", "filter_catalog", "available_listings", "storage_tiers",
            "listing_occupancy", "city_price_summary", "facet_counts", "apply_listing_changes", "build_search_index",
            "listing_documents"]
