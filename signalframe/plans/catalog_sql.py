@@ -106,3 +106,17 @@ SELECT l.listing_id, l.host_id, l.city, l.price, l.amenities, l.title, l.text,
        coalesce(p.keys, []) AS photo_keys, CAST(len(coalesce(p.keys, [])) AS INTEGER) AS photo_count,
        p.keys[1] AS cover_key
 FROM listings l LEFT JOIN p USING (listing_id) WHERE NOT l.deleted"""
+
+REQUIRE_LISTING_FIELDS_SQL = """
+WITH e AS (
+  SELECT event_id, any_value(listing_id) AS listing_id, any_value(after) AS after FROM changes
+  WHERE lower(op) = 'upsert' GROUP BY event_id
+), m AS (
+  SELECT event_id, listing_id, list_filter([
+    CASE WHEN after.title IS NULL OR NOT regexp_matches(after.title, '[^\\s\\p{Z}]') THEN 'title' END,
+    CASE WHEN after.city IS NULL OR NOT regexp_matches(after.city, '[^\\s\\p{Z}]') THEN 'city' END,
+    CASE WHEN after.text IS NULL OR NOT regexp_matches(after.text, '[^\\s\\p{Z}]') THEN 'text' END,
+    CASE WHEN after.price IS NULL THEN 'price' END], lambda x: x IS NOT NULL) AS missing_fields
+  FROM e
+)
+SELECT event_id, listing_id, missing_fields, len(missing_fields) = 0 AS valid FROM m"""

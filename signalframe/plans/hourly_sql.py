@@ -1,6 +1,6 @@
 """Expected-result SQL (DuckDB dialect) stating what the hourly-feed jobs return, used as test oracles."""
 
-from signalframe.plans.telemetry_sql import _aqi, _comfort, _feels, _label, _severity
+from signalframe.plans.telemetry_sql import ACCEPTED, _aqi, _comfort, _feels, _label, _severity
 
 EXPLODED = """
 WITH parsed AS (
@@ -91,3 +91,53 @@ SELECT station_id, n_points, ts, baseline_ts, temperature, humidity, pm25, temp_
        {_aqi('pm25')} AS aqi, {_label(_aqi('pm25'))} AS aqi_label, {_severity(_aqi('pm25'))} AS severity,
        {_feels('temperature', 'humidity')} AS feels_like, {_comfort('temperature', 'humidity')} AS comfort
 FROM cur"""
+
+APPEND_LIVE_SQL = ACCEPTED + ", " + _BACKFILL.strip()[len("WITH "):] + """, live AS (
+  SELECT station_id, seq, any_value(ts) AS ts, any_value(temperature) AS temperature, any_value(humidity) AS humidity,
+         any_value(pm25) AS pm25
+  FROM accepted GROUP BY station_id, seq
+), both_sources AS (
+  SELECT station_id, 'hourly' AS source, CAST(NULL AS BIGINT) AS seq, hour AS ts, temperature, humidity, pm25, 0 AS src
+  FROM buf
+  UNION ALL
+  SELECT station_id, 'live', seq, ts, temperature, humidity, pm25, 1 FROM live
+), ranked AS (
+  SELECT *, row_number() OVER (PARTITION BY station_id ORDER BY ts DESC, src DESC, seq DESC NULLS LAST) AS rn,
+         count(*) OVER (PARTITION BY station_id) AS cnt
+  FROM both_sources
+)
+SELECT station_id, CAST(least(cnt, 48) - rn AS INTEGER) AS position, source, seq, ts, temperature, humidity, pm25
+FROM ranked WHERE rn <= 48"""
+
+_FEED = EXPLODED + """, good AS (
+  SELECT fetch_id FROM exploded WHERE status = 200 GROUP BY fetch_id
+  HAVING count(DISTINCT feed) FILTER (WHERE feed IN ('weather', 'air')) = 2
+), ex AS (SELECT e.* FROM exploded e JOIN good USING (fetch_id) WHERE e.status = 200),
+fw AS (
+  SELECT * FROM ex WHERE feed = 'weather' AND value1 IS NOT NULL AND value2 IS NOT NULL AND hour <= fetched_at
+), fa AS (
+  SELECT fetch_id, local_time, arg_max(value1, position) AS pm25 FROM ex WHERE feed = 'air' GROUP BY 1, 2
+), feed AS (
+  SELECT w.station_id, w.hour, w.fetch_id, w.fetched_at, w.value1 AS temperature, w.value2 AS humidity,
+         coalesce(a.pm25, 10e0) AS pm25, a.pm25 IS NULL AS imputed
+  FROM fw w LEFT JOIN fa a USING (fetch_id, local_time)
+), newest AS (
+  SELECT station_id, hour, arg_max(temperature, (fetched_at, fetch_id)) AS f_t, arg_max(humidity, (fetched_at, fetch_id)) AS f_h,
+         arg_max(pm25, (fetched_at, fetch_id)) AS f_p, arg_max(imputed, (fetched_at, fetch_id)) AS f_imp
+  FROM feed GROUP BY station_id, hour
+)"""
+
+
+SENSOR_FEED_BIAS_SQL = ACCEPTED + ", " + _FEED.strip()[len("WITH "):] + """, sensor AS (
+  SELECT station_id, date_trunc('hour', ts) AS hour, avg(temperature) AS t, avg(humidity) AS h, avg(pm25) AS p
+  FROM accepted GROUP BY 1, 2
+)
+SELECT s.station_id, count(*) AS matched_hours, avg(s.t - n.f_t) AS temp_bias, avg(s.h - n.f_h) AS hum_bias,
+       avg(CASE WHEN NOT n.f_imp THEN s.p - n.f_p END) AS pm25_bias
+FROM sensor s JOIN newest n USING (station_id, hour) GROUP BY s.station_id"""
+
+HOURLY_FEED_COVERAGE_SQL = ACCEPTED + ", " + _FEED.strip()[len("WITH "):] + """, sensor AS (
+  SELECT DISTINCT station_id, date_trunc('hour', ts) AS hour FROM accepted
+)
+SELECT s.station_id, count(*) AS sensor_hours, count(n.hour) AS covered_hours, count(n.hour) / count(*) AS coverage
+FROM sensor s LEFT JOIN newest n USING (station_id, hour) GROUP BY s.station_id"""

@@ -8,12 +8,13 @@ from pyspark.sql import functions as F
 from signalframe.functions import conditions as C
 from signalframe.operators import alerts, buffer, forecast, geo, hourly, ingest, reports
 from signalframe.session import run_folder
-from signalframe.sources.tables import read_messages, read_table, table_location
+from signalframe.sources.tables import read_messages as read_message_log
+from signalframe.sources.tables import read_table, table_location
 from signalframe.streaming.runner import read_if_exists
 
 
 def weather_messages(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_messages(spark, table_location(data_dir, "messages"))
+    return read_message_log(spark, table_location(data_dir, "messages"))
 
 
 def clean_readings(spark: SparkSession, data_dir: str, with_receipt: bool = False) -> DataFrame:
@@ -26,9 +27,9 @@ def buffered_readings(spark: SparkSession, data_dir: str) -> DataFrame:
     return ingest.flagged_readings(weather_messages(spark, data_dir))
 
 
-def read_messages_job(spark: SparkSession, data_dir: str, topic_suffix: str = "/weather") -> DataFrame:
+def read_messages(spark: SparkSession, data_dir: str, topic_suffix: str = "/weather") -> DataFrame:
     """The landed message log restricted to one topic family, rows unchanged."""
-    return read_messages(spark, table_location(data_dir, "messages"), topic_suffix=topic_suffix)
+    return read_message_log(spark, table_location(data_dir, "messages"), topic_suffix=topic_suffix)
 
 
 def parse_payloads(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -51,7 +52,7 @@ def run_ingest(spark: SparkSession, messages_path: str, out_dir: str) -> dict[st
     quarantine table).  The accepted and rejected counts are observed during
     that write rather than by a second scan.
     """
-    classified = ingest.ingest_readings(read_messages(spark, messages_path)).withColumn(
+    classified = ingest.ingest_readings(read_message_log(spark, messages_path)).withColumn(
         "outcome", F.when(F.col("reject_reason").isNull(), "accepted").otherwise("rejected")
     )
     observed = Observation("ingest_counts")
@@ -205,7 +206,7 @@ def reading_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def station_reporting_gaps(spark: SparkSession, data_dir: str, factor: float = 10.0) -> DataFrame:
-    every_topic = read_messages(spark, table_location(data_dir, "messages"), topic_suffix=None)
+    every_topic = read_message_log(spark, table_location(data_dir, "messages"), topic_suffix=None)
     return reports.station_reporting_gaps(every_topic, read_table(spark, data_dir, "stations"), factor)
 
 
@@ -225,7 +226,7 @@ def nearby_stations(spark: SparkSession, data_dir: str, radius_km: float = 124.0
 
 
 def station_interval_drift(spark: SparkSession, data_dir: str) -> DataFrame:
-    every_topic = read_messages(spark, table_location(data_dir, "messages"), topic_suffix=None)
+    every_topic = read_message_log(spark, table_location(data_dir, "messages"), topic_suffix=None)
     return reports.station_interval_drift(every_topic, read_table(spark, data_dir, "stations"))
 
 

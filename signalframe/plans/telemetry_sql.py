@@ -286,3 +286,32 @@ SELECT station_id, day, CAST(count(*) AS INTEGER) AS hours,
        CAST(count(*) FILTER (WHERE aqi_mean > 50) AS INTEGER) AS exceed_hours, max(aqi_max) AS worst_aqi,
        {_label('max(aqi_max)')} AS worst_label
 FROM local GROUP BY station_id, day"""
+
+READ_MESSAGES_SQL = """
+SELECT station_id, seq, topic, received_at, payload FROM messages WHERE suffix(topic, '/weather')"""
+
+_NORMALIZED = f"""
+WITH j AS (
+  SELECT station_id, seq, received_at, payload,
+         CASE WHEN json_valid(payload) AND json_type(TRY_CAST(payload AS JSON)) = 'OBJECT'
+              THEN TRY_CAST(payload AS JSON) END AS doc
+  FROM messages WHERE suffix(topic, '/weather')
+), kv AS (
+  SELECT *, list_reverse(json_keys(doc)) AS rk, list_reverse(json_extract(doc, '$.*')) AS rv FROM j WHERE doc IS NOT NULL
+), raw AS (
+  SELECT station_id, seq, received_at, {_RAW['temperature']} AS r_t, {_RAW['humidity']} AS r_h, {_RAW['pm25']} AS r_p,
+         {_last('ts')} AS r_ts
+  FROM kv
+), norm AS (
+  SELECT station_id, seq,
+         CASE WHEN {_finite(_number('r_ts'))} AND {_number('r_ts')} = floor({_number('r_ts')})
+                   AND abs({_number('r_ts')}) <= 253402300799 THEN to_timestamp({_number('r_ts')})
+              ELSE received_at END AS ts,
+         {_number('r_t')} AS temperature, {_number('r_h')} AS humidity, {_number('r_p')} AS pm25
+  FROM raw
+)"""
+
+NORMALIZE_READINGS_SQL = _NORMALIZED + "\nSELECT * FROM norm"
+
+VALID_READINGS_SQL = _NORMALIZED + f"""
+SELECT * FROM norm WHERE {_finite('temperature')} AND {_finite('humidity')} AND {_finite('pm25')}"""

@@ -27,20 +27,22 @@ TELEMETRY = ["ingest_readings", "with_aqi", "with_aqi_category", "with_feels_lik
              "latest_reading", "last_n", "trend_series", "station_snapshot", "window_delta", "hourly_station_stats",
              "message_quality_report", "late_message_report", "alert_events", "station_reporting_gaps",
              "approx_active_stations", "alert_episodes", "sample_ticks", "station_interval_drift", "reading_anomalies",
-             "daily_aqi_exceedance"]
+             "daily_aqi_exceedance", "read_messages", "normalize_readings", "valid_readings"]
+FEED_VS_SENSOR = ["sensor_feed_bias", "hourly_feed_coverage"]
 GRAPH = ["edges_on_path", "path_nodes", "resolve_edges", "describe_nodes", "incident_edges", "neighbors",
          "unconnected_nodes", "trace_hops", "match_hops", "trace_path_validity", "reachable_nodes", "downstream_impact",
          "graph_components"]
 CATALOG = ["dedupe_change_events", "dead_letters", "filter_catalog", "available_listings", "storage_tiers",
            "listing_occupancy", "city_price_summary", "facet_counts", "apply_listing_changes", "build_search_index",
-           "listing_documents"]
+           "listing_documents", "require_listing_fields"]
 OPERATIONS = ["route_requests", "request_error_rates", "approx_top_paths", "capacity_report", "health_states",
               "target_availability"]
 
 HOURLY = ["explode_hourly", "complete_hours", "observed_until", "last_per_hour", "align_hourly", "fill_pm25",
-          "hourly_backfill", "hourly_snapshot"]
+          "hourly_backfill", "hourly_snapshot", "append_live"]
 
-CASES = ([(telemetry, telemetry_sql, n) for n in TELEMETRY] + [(hourly, hourly_sql, n) for n in HOURLY] + [(graph, graph_sql, n) for n in GRAPH]
+CASES = ([(telemetry, telemetry_sql, n) for n in TELEMETRY] + [(hourly, hourly_sql, n) for n in HOURLY]
+         + [(telemetry, hourly_sql, n) for n in FEED_VS_SENSOR] + [(graph, graph_sql, n) for n in GRAPH]
          + [(catalog, catalog_sql, n) for n in CATALOG] + [(operations, operations_sql, n) for n in OPERATIONS])
 
 
