@@ -45,16 +45,32 @@ def versions(spark: SparkSession, root: str, below: int | None = None) -> list[t
 
 
 def latest_version(spark: SparkSession, root: str, below: int | None = None) -> tuple[int, str] | None:
-    found = versions(spark, root, below)
-    return found[-1] if found else None
-
-
-def bucket_paths(spark: SparkSession, root: str, below: int | None = None) -> dict[int, str]:
-    """For a bucketed versioned table, the newest folder of every bucket among versions below ``below``."""
+    """The newest complete version below ``below``; markers are checked newest first, one listing in all."""
+    named = []
+    for name, full in _children(spark, root):
+        m = _VERSION.match(name)
+        if m and (below is None or int(m.group(1)) < below):
+            named.append((int(m.group(1)), full))
+    for number, full in sorted(named, reverse=True):
+        if _complete(spark, full):
+            return number, full
+    return None
+
+
+def bucket_paths(spark: SparkSession, root: str, below: int | None = None,
+                 buckets: int | None = None) -> dict[int, str]:
+    """For a bucketed versioned table, the newest folder of every bucket among versions below ``below``.
+
+    Versions are visited newest first; with ``buckets`` (the table's bucket
+    count) the walk stops once every bucket is found, so periodic full
+    versions bound the listing work.
+    """
     current: dict[int, str] = {}
-    for _, vpath in versions(spark, root, below):
+    for _, vpath in reversed(versions(spark, root, below)):
         for name, full in _children(spark, vpath):
             m = _BUCKET.match(name)
-            if m:
+            if m and int(m.group(1)) not in current:
                 current[int(m.group(1))] = full
+        if buckets is not None and len(current) >= buckets:
+            break
     return current

@@ -12,6 +12,8 @@ from signalframe.streaming import runner
 
 DEDUPE_COLUMNS = ("event_id", "listing_id", "version", "op", "received_at")
 BUCKETS = 16
+# Every this many versions a merge rewrites all buckets, bounding how far readers walk back.
+FULL_EVERY = 64
 _HIDDEN = ("_is_delete", "_event_id")
 
 
@@ -99,8 +101,10 @@ def _merge_batch(table_root: str):
         version = int(batch_id) + 1
         events = changes.event_rows(changes.applying_events(batch)).withColumn("bucket", _bucket()).persist()
         touched = sorted(r[0] for r in events.select("bucket").distinct().collect())
+        if version % FULL_EVERY == 0:
+            touched = list(range(BUCKETS))
         if touched:
-            current = versions.bucket_paths(spark, table_root, below=version)
+            current = versions.bucket_paths(spark, table_root, below=version, buckets=BUCKETS)
             base = _read_buckets(spark, current, touched)
             candidates = events.drop("bucket")
             if base is not None:
@@ -119,7 +123,9 @@ def stream_apply_listing_changes(spark: SparkSession, listings: DataFrame, chang
 
     Each micro-batch rewrites only the hash buckets its applying events touch,
     into a new version folder; it reads versions below its own, so a replay
-    recomputes the same version and never overwrites what it reads.
+    recomputes the same version and never overwrites what it reads.  Every
+    ``FULL_EVERY`` versions all buckets are rewritten, so finding the current
+    folder of each bucket never walks back further than that.
     """
     table_root = f"{out_dir}/listings"
     if versions.latest_version(spark, table_root) is None:
@@ -132,5 +138,5 @@ def stream_apply_listing_changes(spark: SparkSession, listings: DataFrame, chang
 
 def current_listings(spark: SparkSession, out_dir: str) -> DataFrame:
     """The merged listing table: the newest folder of every bucket."""
-    paths = versions.bucket_paths(spark, f"{out_dir}/listings")
+    paths = versions.bucket_paths(spark, f"{out_dir}/listings", buckets=BUCKETS)
     return spark.read.parquet(*paths.values()).select(*changes.LISTING_COLUMNS)
