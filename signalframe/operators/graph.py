@@ -269,9 +269,11 @@ def downstream_impact(links: DataFrame, components: DataFrame) -> DataFrame:
 def graph_components(links: DataFrame, components: DataFrame) -> DataFrame:
     """Weakly connected components labelled by their smallest node id, with their sizes.
 
-    Min-label propagation: every node starts with its own id and repeatedly
-    takes the smallest label among itself and its neighbours until no label
-    changes.  Each round is one join and one aggregate over the edge list.
+    Min-label propagation with pointer jumping: every node starts with its
+    own id, takes the smallest label among itself and its neighbours, then the
+    label of its label, until no label changes.  The jump shortens label
+    chains, so long paths settle in about logarithmically many rounds instead
+    of one round per hop.  Each round is two joins and one aggregate.
     """
     pairs = undirected(links).select("a", "b").where(F.col("a") != F.col("b")).distinct()
     pairs = materialize(pairs)
@@ -288,13 +290,20 @@ def graph_components(links: DataFrame, components: DataFrame) -> DataFrame:
             F.col("a").alias("node_id"), F.col("component").alias("offer")
         )
         best = offered.groupBy("node_id").agg(F.min("offer").alias("offer"))
-        updated = labels.join(best, "node_id", "left").select(
+        stepped = labels.join(best, "node_id", "left").select(
             "node_id",
             F.when(F.col("offer").isNotNull() & (F.col("offer") < F.col("component")), F.col("offer"))
             .otherwise(F.col("component")).alias("component"),
             (F.col("offer").isNotNull() & (F.col("offer") < F.col("component"))).alias("_changed"),
         )
-        updated = materialize(updated)
+        stepped = materialize(stepped)
+        via = stepped.select(F.col("node_id").alias("component"), F.col("component").alias("_via"))
+        jumped = stepped.join(via, "component", "left").select(
+            "node_id",
+            F.least(F.col("component"), F.coalesce(F.col("_via"), F.col("component"))).alias("component"),
+            (F.col("_changed") | (F.coalesce(F.col("_via"), F.col("component")) < F.col("component"))).alias("_changed"),
+        )
+        updated = materialize(jumped)
         changed = not updated.where("_changed").isEmpty()
         labels = updated.drop("_changed")
         if not changed:

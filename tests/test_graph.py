@@ -163,3 +163,12 @@ def test_downstream_with_a_hub_matches_python_bfs(spark, seed):
     comps = spark.createDataFrame([(n, "misc", n, None, "r", [], []) for n in nodes], schemas.COMPONENTS)
     got = {r.node_id: (r.downstream, r.max_depth) for r in graph.downstream_impact(links, comps).collect()}
     assert got == _python_downstream(nodes, edges)
+
+
+def test_components_on_a_long_chain(spark):
+    nodes = [f"c{i:03d}" for i in range(200)]
+    edges = [(i, nodes[i + 1], nodes[i], "read") for i in range(199)][::-1]
+    links = spark.createDataFrame(edges, schemas.LINKS)
+    comps = spark.createDataFrame([(n, "misc", n, None, "r", [], []) for n in nodes[:5]], schemas.COMPONENTS)
+    got = {(r.component, r.size) for r in graph.graph_components(links, comps).collect()}
+    assert got == {("c000", 200)}
