@@ -120,3 +120,8 @@ WITH e AS (
   FROM e
 )
 SELECT event_id, listing_id, missing_fields, len(missing_fields) = 0 AS valid FROM m"""
+
+STREAM_DEDUPE_CHANGES_SQL = """
+SELECT event_id, arg_min(listing_id, (received_at, attempt)) AS listing_id, arg_min(version, (received_at, attempt)) AS version,
+       lower(arg_min(op, (received_at, attempt))) AS op, min(received_at) AS received_at
+FROM changes GROUP BY event_id"""

@@ -72,3 +72,7 @@ SELECT target_id, CAST(ts AS DATE) AS day, count(*) AS probes, count(*) FILTER (
        sum(CASE WHEN state <> coalesce(prev, 'initial') THEN 1 ELSE 0 END) AS flips
 FROM (SELECT *, lag(state) OVER (PARTITION BY target_id ORDER BY ts, request_id) AS prev FROM states)
 GROUP BY 1, 2"""
+
+STREAM_HEALTH_STATES_SQL = _STATES + """
+SELECT target_id, arg_max(ts, (ts, request_id)) AS ts, arg_max(state, (ts, request_id)) AS state
+FROM states GROUP BY target_id"""

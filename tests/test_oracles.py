@@ -16,6 +16,7 @@ from signalframe.plans import (
     hourly_sql,
     operations,
     operations_sql,
+    streams,
     telemetry,
     telemetry_sql,
 )
@@ -70,6 +71,18 @@ def _duck(folder):
     return con
 
 
+# Streams that, run over a whole table, end equal to a batch statement: (stream, module, statement).
+STREAM_CASES = [
+    ("stream_ingest_readings", telemetry_sql, "INGEST_READINGS_SQL"),
+    ("stream_alerts_fanout", telemetry_sql, "ALERT_EVENTS_SQL"),
+    ("stream_station_snapshot", telemetry_sql, "STATION_SNAPSHOT_SQL"),
+    ("stream_dedupe_changes", catalog_sql, "STREAM_DEDUPE_CHANGES_SQL"),
+    ("stream_apply_listing_changes", catalog_sql, "APPLY_LISTING_CHANGES_SQL"),
+    ("stream_health_states", operations_sql, "STREAM_HEALTH_STATES_SQL"),
+    ("refresh_hourly_buffer", hourly_sql, "HOURLY_BACKFILL_SQL"),
+]
+
+
 @pytest.fixture(scope="module", params=["sf0.01", "odd"])
 def folder(request, data_root):
     path = os.path.join(data_root, request.param)
@@ -86,3 +99,13 @@ def test_job_equals_expected_sql(spark, folder, module, sql_module, name):
     assert rel.columns == df.columns
     want = sorted((tuple(_norm(x) for x in r) for r in rel.fetchall()), key=str)
     assert got == want
+
+
+@pytest.mark.parametrize("name,sql_module,statement", STREAM_CASES, ids=[c[0] for c in STREAM_CASES])
+def test_stream_ends_equal_to_batch_sql(spark, folder, name, sql_module, statement):
+    df = getattr(streams, name)(spark, folder)
+    got = sorted((tuple(_norm(r[c]) for c in df.columns) for r in df.collect()), key=str)
+    rel = _duck(folder).sql(getattr(sql_module, statement))
+    assert rel.columns == df.columns
+    want = sorted((tuple(_norm(x) for x in r) for r in rel.fetchall()), key=str)
+    assert got == want
