@@ -3,20 +3,21 @@
 A document is the set of its five-word shingles.  Two documents are linked when
 their sets overlap by at least ``percent`` of their union.  The steps are:
 
-1. Sketch every text: set size, a hash of the set, and a signature of 60
+1. Sketch every text: set size, a hash of the set, and a signature of 240
    symbols of 16 bits.  Equal sets are one node from here on.
-2. Join signatures that differ in at most 23 of the 60 symbols.  The symbols
-   form 12 chunks of 5.  With 23 errors over 12 chunks one chunk has at most one
-   (pigeonhole), so leaving out each symbol of each chunk in turn gives 60 keys
-   of which two such signatures share at least one: no pair is missed.  A pair
-   at 85 % overlap differs in 9 symbols on average, and in more than 23 with a
-   probability of about one in a million.
+2. Join signatures that differ in at most 23 of their first 60 symbols and in at
+   most 60 of all 240.  The first 60 form 12 chunks of 5.  With 23 errors over 12
+   chunks one chunk has at most one (pigeonhole), so leaving out each symbol of
+   each chunk in turn gives 60 keys of which two such signatures share at least
+   one: no pair is missed.  A pair at 85 % overlap differs in 15 % of the symbols
+   on average, and passes either bound with a probability of about one in 50,000.
 3. Confirm pairs on the full shingle sets.
 
-A bucket of many nodes is not expanded into all pairs.  First each node meets
-the bucket's smallest node; nearly all of a large group becomes one component
-that way.  Then only nodes outside the component of their bucket's smallest node
-meet the rest of the bucket, so no link between two components is lost.
+A bucket of many nodes is not expanded into rows for all pairs.  First each node
+meets the bucket's smallest node, which joins most copies of a text into one
+component.  Only where a bucket still holds several components do its other
+members meet, in blocks of bounded size, and only pairs of different components
+under the signature distance are written.  No link between components is lost.
 """
 
 from __future__ import annotations
@@ -26,14 +27,17 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from signalframe.llm.scratch import written
+from signalframe.llm.scratch import runs, written
 from signalframe.llm.words import blocks, mixed, shingles, text_bytes, words
 from signalframe.operators.components import connected_components
 
 WORDS = 5
 CHUNKS, WIDTH = 12, 5
-SYMBOLS = CHUNKS * WIDTH
-MOST_ERRORS = 2 * CHUNKS - 1
+INDEXED = CHUNKS * WIDTH
+SYMBOLS = 4 * INDEXED
+MOST_INDEXED, MOST_ERRORS = 2 * CHUNKS - 1, SYMBOLS // 4
+BLOCK = 2048
+"""Members of a bucket that one task compares with as many others."""
 _RANDOM = np.random.default_rng(20240229).integers(1, 2**63, (2, SYMBOLS)).astype(np.uint64)
 
 
@@ -66,11 +70,10 @@ def sketches(documents: DataFrame) -> DataFrame:
         for batch in batches:
             at = 0
             for sets in shingle_sets(batch.column("text")):
-                keys = [int(mixed(s).sum(dtype=np.uint64) + np.uint64(len(s))) for s in sets]
                 yield pa.RecordBatch.from_arrays([
                     batch.column("doc_id").slice(at, len(sets)),
                     pa.array([len(s) for s in sets], pa.int64()),
-                    pa.array(np.array(keys, np.uint64).view(np.int64)),
+                    _set_keys(sets),
                     pa.array([x.tobytes() for x in _signatures(sets)], pa.binary()),
                 ], ["doc_id", "n_shingles", "node", "signature"])
                 at += len(sets)
@@ -84,54 +87,139 @@ def _keys(nodes: DataFrame) -> DataFrame:
 
     def keys(batches):
         for batch in batches:
-            symbols = np.frombuffer(b"".join(batch.column("signature").to_pylist()), np.uint16).reshape(-1, CHUNKS, WIDTH)
+            symbols = _symbols(batch.column("signature"))[:, :INDEXED].reshape(-1, CHUNKS, WIDTH)
             made = np.empty((len(symbols), CHUNKS, WIDTH), np.uint64)
             for out in range(WIDTH):
                 rest = np.ascontiguousarray(np.delete(symbols, out, axis=2)).view(np.uint64)[:, :, 0]
                 made[:, :, out] = mixed(rest ^ mixed(np.arange(CHUNKS, dtype=np.uint64) * np.uint64(WIDTH) + np.uint64(out + 1)))
-            node = np.repeat(batch.column("node").to_numpy(), SYMBOLS)
-            yield pa.RecordBatch.from_arrays([pa.array(made.reshape(-1).view(np.int64)), pa.array(node)], ["key", "node"])
+            node = np.repeat(batch.column("node").to_numpy(), INDEXED)
+            slot = np.tile(np.arange(INDEXED, dtype=np.int8), len(symbols))
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(made.reshape(-1).view(np.int64)), pa.array(slot), pa.array(node)], ["key", "slot", "node"])
 
-    return nodes.select("node", "signature").mapInArrow(keys, "key long, node long")
+    return nodes.select("node", "signature").mapInArrow(keys, "key long, slot byte, node long")
 
 
-def _confirmed(pairs: DataFrame, nodes: DataFrame, documents: DataFrame, percent: int) -> DataFrame:
-    """The pairs ``(a, b)`` under the signature distance whose full sets overlap enough."""
+def _symbols(column) -> np.ndarray:
+    return np.frombuffer(b"".join(column.to_pylist()), np.uint16).reshape(-1, SYMBOLS)
 
-    def close(batches):
-        for batch in batches:
-            a, b = (np.frombuffer(b"".join(batch.column(c).to_pylist()), np.uint16).reshape(-1, SYMBOLS) for c in ("sa", "sb"))
-            yield batch.select(["a", "b"]).filter(pa.array((a != b).sum(axis=1) <= MOST_ERRORS))
 
-    def overlap(batches):
-        for batch in batches:
-            keep = []
-            for x, y in zip(batch.column("sa"), batch.column("sb")):
-                x, y = (np.frombuffer(v.as_buffer(), np.uint64) for v in (x, y))
-                both = len(np.intersect1d(x, y, assume_unique=True))
-                keep.append(100 * both >= percent * (len(x) + len(y) - both))
-            yield batch.select(["a", "b"]).filter(pa.array(keep, pa.bool_()))
-
-    def full_sets(batches):
+def _close(a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    """Which rows of ``b`` are under both distances from ``a``, a row or as many rows."""
+    near = (a[..., :INDEXED] != b[:, :INDEXED]).sum(axis=1) <= MOST_INDEXED
+    rows = np.flatnonzero(near)
+    near[rows] = ((a if a.ndim == 1 else a[rows]) != b[rows]).sum(axis=1) <= MOST_ERRORS
+    return near
+
+
+def _first_slot(a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    """The first key that each pair of signatures shares."""
+    wrong = a[:, :INDEXED].reshape(-1, CHUNKS, WIDTH) != b[:, :INDEXED].reshape(-1, CHUNKS, WIDTH)
+    return np.argmax((wrong.sum(axis=2)[:, :, None] - wrong == 0).reshape(len(a), INDEXED), axis=1)
+
+
+def _across(placed: DataFrame, nodes: DataFrame, documents: DataFrame, percent: int) -> DataFrame:
+    """Links ``(a, b)`` between different components within a bucket, each pair tested at its first common key.
+
+    A first pass keeps the members that have a partner under the signature
+    distance, a second one compares their full sets.  Neither writes pairs that
+    are not links, so the rows stay in proportion to the members.
+    """
+    apart = placed.where("component != lead_component").select("key").distinct()
+    sizes = placed.groupBy("key").agg(F.count(F.lit(1)).alias("m")).join(apart, "key", "left_semi")
+    groups = F.ceil(F.col("m") / BLOCK)
+    own = F.pmod(F.xxhash64("node"), groups)
+    members = placed.join(sizes, "key").join(nodes.select("node", "signature"), "node").select(
+        "key", "slot", "node", "component", "signature", own.alias("own"), F.explode(F.sequence(F.lit(0), groups - 1)).alias("other"))
+    units = ["key", "low", "high"]
+    members = members.withColumn("low", F.least("own", "other")).withColumn("high", F.greatest("own", "other")).drop("other")
+
+    def compare(table: pa.Table):
+        """Positions ``i`` of a unit, each with those of its close partners that no earlier key brings together."""
+        node, component, own = (table.column(c).to_numpy() for c in ("node", "component", "own"))
+        low, high, slot = (table.column(c)[0].as_py() for c in ("low", "high", "slot"))
+        symbols = _symbols(table.column("signature"))
+        for i in np.flatnonzero(own == low):
+            others = np.flatnonzero((own == high) & (component != component[i]) & ((node > node[i]) if low == high else True))
+            others = others[_close(symbols[i], symbols[others])]
+            others = others[_first_slot(np.broadcast_to(symbols[i], (len(others), SYMBOLS)), symbols[others]) == slot]
+            if len(others):
+                yield i, others
+
+    def partnered(batches):
+        for table in runs(batches, units):
+            keep = np.zeros(table.num_rows, bool)
+            for i, others in compare(table):
+                keep[i] = keep[others] = True
+            if keep.any():
+                yield from table.filter(pa.array(keep)).to_batches()
+
+    def links(batches):
+        for table in runs(batches, units):
+            node = table.column("node").to_numpy()
+            sets = [np.frombuffer(x.as_buffer(), np.uint64) for x in table.column("set")]
+            for i, others in compare(table):
+                found = [k for k in others if _overlap(sets[i], sets[k], percent)]
+                yield pa.RecordBatch.from_arrays([pa.array(np.full(len(found), node[i])), pa.array(node[found])], ["a", "b"])
+
+    def by_unit(df: DataFrame) -> DataFrame:
+        return df.repartition(*units).sortWithinPartitions(*units)
+
+    active = written(by_unit(members).mapInArrow(partnered, members.schema), "partnered_members")
+    sets = _full_sets(active.select("node").distinct(), nodes, documents)
+    return by_unit(active.join(sets, "node")).mapInArrow(links, "a long, b long")
+
+
+def _overlap(x: np.ndarray, y: np.ndarray, percent: int) -> bool:
+    both = len(np.intersect1d(x, y, assume_unique=True))
+    return 100 * both >= percent * (len(x) + len(y) - both)
+
+
+def _full_sets(wanted: DataFrame, nodes: DataFrame, documents: DataFrame) -> DataFrame:
+    """The shingle sets of some nodes, read again from one document each."""
+
+    def read(batches):
         for batch in batches:
             for sets in shingle_sets(batch.column("text")):
-                keys = np.array([int(mixed(s).sum(dtype=np.uint64) + np.uint64(len(s))) for s in sets], np.uint64)
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array(keys.view(np.int64)), pa.array([s.tobytes() for s in sets], pa.binary())], ["node", "set"])
+                    [_set_keys(sets), pa.array([s.tobytes() for s in sets], pa.binary())], ["node", "set"])
 
-    def beside(table: DataFrame, value: str) -> DataFrame:
-        a = table.select(F.col("node").alias("a"), F.col(value).alias("sa"))
-        b = table.select(F.col("node").alias("b"), F.col(value).alias("sb"))
-        return near.join(b, "b").join(a, "a").select("a", "b", "sa", "sb")
-
-    near = pairs
-    near = written(beside(nodes, "signature").mapInArrow(close, "a long, b long"), "near_pairs")
-    wanted = near.select(F.col("a").alias("node")).union(near.select("b")).distinct()
     ids = nodes.join(wanted, "node", "left_semi").select(F.col("doc_id").alias("id")).distinct()
     texts = documents.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
     texts = texts.join(ids, texts["doc_id"].eqNullSafe(ids["id"]), "left_semi").select("text")
-    sets = written(texts.mapInArrow(full_sets, "node long, set binary"), "shingle_sets").dropDuplicates(["node"])
-    return beside(sets, "set").mapInArrow(overlap, "a long, b long")
+    return written(texts.mapInArrow(read, "node long, set binary"), "shingle_sets").dropDuplicates(["node"])
+
+
+def _set_keys(sets: list[np.ndarray]) -> pa.Array:
+    keys = [int(mixed(s).sum(dtype=np.uint64) + np.uint64(len(s))) for s in sets]
+    return pa.array(np.array(keys, np.uint64).view(np.int64))
+
+
+def _confirmed(near: DataFrame, nodes: DataFrame, documents: DataFrame, percent: int) -> DataFrame:
+    """The pairs ``(a, b)`` whose full sets overlap enough."""
+
+    def overlap(batches):
+        for batch in batches:
+            sets = ([np.frombuffer(x.as_buffer(), np.uint64) for x in batch.column(c)] for c in ("sa", "sb"))
+            yield batch.select(["a", "b"]).filter(pa.array([_overlap(x, y, percent) for x, y in zip(*sets)], pa.bool_()))
+
+    sets = _full_sets(near.select(F.col("a").alias("node")).union(near.select("b")).distinct(), nodes, documents)
+    return _beside(near, sets, "set").mapInArrow(overlap, "a long, b long")
+
+
+def _beside(pairs: DataFrame, table: DataFrame, value: str) -> DataFrame:
+    """Pairs with a value of either end as ``sa`` and ``sb``."""
+    a = table.select(F.col("node").alias("a"), F.col(value).alias("sa"))
+    b = table.select(F.col("node").alias("b"), F.col(value).alias("sb"))
+    return pairs.join(b, "b").join(a, "a").select("a", "b", "sa", "sb")
+
+
+def _under_distance(pairs: DataFrame, nodes: DataFrame) -> DataFrame:
+    def close(batches):
+        for batch in batches:
+            yield batch.select(["a", "b"]).filter(pa.array(_close(_symbols(batch.column("sa")), _symbols(batch.column("sb")))))
+
+    return _beside(pairs, nodes, "signature").mapInArrow(close, "a long, b long")
 
 
 def near_duplicate_groups(documents: DataFrame, percent: int = 80) -> DataFrame:
@@ -151,18 +239,15 @@ def near_duplicate_groups(documents: DataFrame, percent: int = 80) -> DataFrame:
     members = written(keys.join(buckets, "key"), "signature_buckets")
 
     first = members.where("node != lead").select(F.col("lead").alias("a"), F.col("node").alias("b")).distinct()
-    links = written(_confirmed(first, nodes, documents, percent), "links")
+    near = written(_under_distance(first, nodes), "near_pairs")
+    links = written(_confirmed(near, nodes, documents, percent), "links")
     groups = connected_components(links, "a", "b")
 
     of_lead = groups.select(F.col("node").alias("lead"), F.col("component").alias("lead_component"))
     placed = members.where("n > 2 and node != lead").join(groups, "node", "left").join(of_lead, "lead", "left").select(
-        "key", "node", F.coalesce("component", "node").alias("component"),
+        "key", "slot", "node", F.coalesce("component", "node").alias("component"),
         F.coalesce("lead_component", "lead").alias("lead_component"))
-    placed = written(placed, "placed_members")
-    apart = placed.where("component != lead_component").select("key", F.col("node").alias("x"), F.col("component").alias("cx"))
-    rest = apart.join(placed, "key").where("cx != component").select(
-        F.least("x", "node").alias("a"), F.greatest("x", "node").alias("b")).distinct()
-    more = written(_confirmed(rest, nodes, documents, percent), "more_links")
+    more = written(_across(written(placed, "placed_members"), nodes, documents, percent), "more_links")
     if not more.isEmpty():
         groups = connected_components(links.unionByName(more), "a", "b")
 

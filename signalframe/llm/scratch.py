@@ -1,7 +1,11 @@
-"""Intermediate tables of a job, written once below the session's shared checkpoint folder."""
+"""Intermediate tables of a job, and reading sorted rows group by group."""
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from signalframe.session import run_folder
@@ -17,3 +21,24 @@ def written(df: DataFrame, name: str) -> DataFrame:
     path = run_folder(df.sparkSession, name)
     df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+def runs(batches: Iterator[pa.RecordBatch], keys: list[str]) -> Iterator[pa.Table]:
+    """Consecutive rows with equal integer ``keys``, one table each, also where a run spans batches."""
+    held: list[pa.RecordBatch] = []
+    for batch in batches:
+        if not batch.num_rows:
+            continue
+        values = np.stack([batch.column(k).to_numpy() for k in keys], axis=1)
+        starts = np.flatnonzero((values[1:] != values[:-1]).any(axis=1)) + 1
+        if held and [held[-1].column(k)[-1].as_py() for k in keys] != values[0].tolist():
+            yield pa.Table.from_batches(held)
+            held = []
+        edges = [0, *starts.tolist(), batch.num_rows]
+        for a, b in zip(edges[:-1], edges[1:]):
+            if a:
+                yield pa.Table.from_batches(held)
+                held = []
+            held.append(batch.slice(a, b - a))
+    if held:
+        yield pa.Table.from_batches(held)
