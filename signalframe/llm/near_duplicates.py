@@ -6,7 +6,7 @@ their sets overlap by at least ``percent`` of their union.  The steps are:
 1. Sketch every text: set size, a hash of the set, and a signature of 240
    symbols of 16 bits.  Equal sets are one node from here on.
 2. Join signatures that differ in at most 23 of their first 60 symbols and in at
-   most 60 of all 240.  The first 60 form 12 chunks of 5.  With 23 errors over 12
+   most 60 of all 240 (75 where 80 % overlap is asked for).  The first 60 form 12 chunks of 5.  With 23 errors over 12
    chunks one chunk has at most one (pigeonhole), so leaving out each symbol of
    each chunk in turn gives 60 keys of which two such signatures share at least
    one: no pair is missed.  A pair at 85 % overlap differs in 15 % of the symbols
@@ -35,7 +35,7 @@ WORDS = 5
 CHUNKS, WIDTH = 12, 5
 INDEXED = CHUNKS * WIDTH
 SYMBOLS = 4 * INDEXED
-MOST_INDEXED, MOST_ERRORS = 2 * CHUNKS - 1, SYMBOLS // 4
+MOST_INDEXED = 2 * CHUNKS - 1
 BLOCK = 2048
 """Members of a bucket that one task compares with as many others."""
 _RANDOM = np.random.default_rng(20240229).integers(1, 2**63, (2, SYMBOLS)).astype(np.uint64)
@@ -64,7 +64,7 @@ def _signatures(sets: list[np.ndarray]) -> np.ndarray:
 
 
 def sketches(documents: DataFrame) -> DataFrame:
-    """Per row its ``doc_id``, set size, a 64-bit hash of the set and the signature; null text counts as empty."""
+    """Per row its ``doc_id``, a hash of the text, set size, a 64-bit hash of the set and the signature; null text counts as empty."""
 
     def sketch(batches):
         for batch in batches:
@@ -72,14 +72,15 @@ def sketches(documents: DataFrame) -> DataFrame:
             for sets in shingle_sets(batch.column("text")):
                 yield pa.RecordBatch.from_arrays([
                     batch.column("doc_id").slice(at, len(sets)),
+                    batch.column("text_hash").slice(at, len(sets)),
                     pa.array([len(s) for s in sets], pa.int64()),
                     _set_keys(sets),
                     pa.array([x.tobytes() for x in _signatures(sets)], pa.binary()),
-                ], ["doc_id", "n_shingles", "node", "signature"])
+                ], ["doc_id", "text_hash", "n_shingles", "node", "signature"])
                 at += len(sets)
 
-    return documents.select(F.col("doc_id").cast("long"), "text").mapInArrow(
-        sketch, "doc_id long, n_shingles long, node long, signature binary")
+    return documents.select(F.col("doc_id").cast("long").alias("doc_id"), F.xxhash64("text").alias("text_hash"), "text").mapInArrow(
+        sketch, "doc_id long, text_hash long, n_shingles long, node long, signature binary")
 
 
 def _keys(nodes: DataFrame) -> DataFrame:
@@ -104,11 +105,17 @@ def _symbols(column) -> np.ndarray:
     return np.frombuffer(b"".join(column.to_pylist()), np.uint16).reshape(-1, SYMBOLS)
 
 
-def _close(a: np.ndarray, b: np.ndarray) -> np.ndarray:
+def most_errors(percent: int) -> int:
+    """Symbols in which signatures may differ: what a pair at ``percent`` expects and 4.3 standard deviations."""
+    wrong = 1 - percent / 100
+    return int(SYMBOLS * wrong + 4.3 * (SYMBOLS * wrong * (1 - wrong)) ** 0.5 + 0.5)
+
+
+def _close(a: np.ndarray, b: np.ndarray, most: int) -> np.ndarray:
     """Which rows of ``b`` are under both distances from ``a``, a row or as many rows."""
     near = (a[..., :INDEXED] != b[:, :INDEXED]).sum(axis=1) <= MOST_INDEXED
     rows = np.flatnonzero(near)
-    near[rows] = ((a if a.ndim == 1 else a[rows]) != b[rows]).sum(axis=1) <= MOST_ERRORS
+    near[rows] = ((a if a.ndim == 1 else a[rows]) != b[rows]).sum(axis=1) <= most
     return near
 
 
@@ -134,6 +141,8 @@ def _across(placed: DataFrame, nodes: DataFrame, documents: DataFrame, percent:
     units = ["key", "low", "high"]
     members = members.withColumn("low", F.least("own", "other")).withColumn("high", F.greatest("own", "other")).drop("other")
 
+    most = most_errors(percent)
+
     def compare(table: pa.Table):
         """Positions ``i`` of a unit, each with those of its close partners that no earlier key brings together."""
         node, component, own = (table.column(c).to_numpy() for c in ("node", "component", "own"))
@@ -141,7 +150,7 @@ def _across(placed: DataFrame, nodes: DataFrame, documents: DataFrame, percent:
         symbols = _symbols(table.column("signature"))
         for i in np.flatnonzero(own == low):
             others = np.flatnonzero((own == high) & (component != component[i]) & ((node > node[i]) if low == high else True))
-            others = others[_close(symbols[i], symbols[others])]
+            others = others[_close(symbols[i], symbols[others], most)]
             others = others[_first_slot(np.broadcast_to(symbols[i], (len(others), SYMBOLS)), symbols[others]) == slot]
             if len(others):
                 yield i, others
@@ -214,20 +223,23 @@ def _beside(pairs: DataFrame, table: DataFrame, value: str) -> DataFrame:
     return pairs.join(b, "b").join(a, "a").select("a", "b", "sa", "sb")
 
 
-def _under_distance(pairs: DataFrame, nodes: DataFrame) -> DataFrame:
+def _under_distance(pairs: DataFrame, nodes: DataFrame, percent: int) -> DataFrame:
+    most = most_errors(percent)
+
     def close(batches):
         for batch in batches:
-            yield batch.select(["a", "b"]).filter(pa.array(_close(_symbols(batch.column("sa")), _symbols(batch.column("sb")))))
+            yield batch.select(["a", "b"]).filter(pa.array(_close(_symbols(batch.column("sa")), _symbols(batch.column("sb")), most)))
 
     return _beside(pairs, nodes, "signature").mapInArrow(close, "a long, b long")
 
 
 def near_duplicate_groups(documents: DataFrame, percent: int = 80) -> DataFrame:
-    """One row per document: ``doc_id``, ``n_shingles``, ``component_id`` and ``kept``.
+    """One row per document: ``doc_id``, ``n_shingles``, ``component_id``, ``kept`` and ``text_hash``.
 
     ``component_id`` is the smallest ``doc_id`` that links lead to, the
     document's own included; ``kept`` marks the document that bears it.  A text
-    without words has no shingles and stands alone.  A repeated row is linked
+    without words has no shingles and stands alone.  ``text_hash`` finds the row
+    again where ids repeat.  A repeated row is linked
     with its copy like any other; a null ``doc_id`` is ranked after all others.
     Columns other than ``doc_id`` and ``text`` are ignored.
     """
@@ -239,7 +251,7 @@ def near_duplicate_groups(documents: DataFrame, percent: int = 80) -> DataFrame:
     members = written(keys.join(buckets, "key"), "signature_buckets")
 
     first = members.where("node != lead").select(F.col("lead").alias("a"), F.col("node").alias("b")).distinct()
-    near = written(_under_distance(first, nodes), "near_pairs")
+    near = written(_under_distance(first, nodes, percent), "near_pairs")
     links = written(_confirmed(near, nodes, documents, percent), "links")
     groups = connected_components(links, "a", "b")
 
@@ -255,9 +267,9 @@ def near_duplicate_groups(documents: DataFrame, percent: int = 80) -> DataFrame:
     names = rooted.groupBy("component").agg(F.min("doc_id").alias("component_id"))
     named = rooted.join(names, "component").select("node", "component_id")
     alone = F.col("n_shingles") == 0
-    joined = rows.select("doc_id", "n_shingles", "node").join(named, "node", "left")
+    joined = rows.select("doc_id", "text_hash", "n_shingles", "node").join(named, "node", "left")
     component = F.when(alone, F.col("doc_id")).otherwise(F.col("component_id"))
-    return joined.select("doc_id", "n_shingles", component.alias("component_id"), F.col("doc_id").eqNullSafe(component).alias("kept"))
+    return joined.select("doc_id", "n_shingles", component.alias("component_id"), F.col("doc_id").eqNullSafe(component).alias("kept"), "text_hash")
 
 
 def near_duplicates(spark, data_dir: str) -> DataFrame:
