@@ -27,6 +27,10 @@ from signalframe.llm.words import blocks, text_bytes
 
 CAPACITY = 2048
 SEPARATOR = 0
+HELD = 1 << 19
+"""Tokens that a task gathers, about, before it hands rows on."""
+ENCODED = 1 << 13
+"""Words given to the tokenizer at once; its results take many times their memory."""
 TOKENIZER = "word_bpe_49k.json"
 _LETTERS = np.array([chr(b).isalpha() and b < 128 for b in range(256)])
 _MARKS = np.array([33 <= b < 127 and not chr(b).isalnum() and b != 39 for b in range(256)])
@@ -46,6 +50,10 @@ def _tokenizer(path: str):
     closing = np.array([str(tokenizer.id_to_token(i)).endswith("</w>") for i in range(tokenizer.get_vocab_size())])
 
     def encode(found: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
+        parts = [encode_some(found[i : i + ENCODED]) for i in range(0, len(found), ENCODED)]
+        return tuple(np.concatenate(x) for x in zip(*parts))
+
+    def encode_some(found: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
         plain = np.array([w.isalpha() and w.isascii() for w in found])
         size, parts = np.zeros(len(found), np.int64), [None] * len(found)
         letters = np.flatnonzero(plain)
@@ -66,7 +74,7 @@ def token_ids(column: pa.Array, path: str):
     """The ids of each text of a column, in order; null counts as empty."""
     tokenizer, cached = _tokenizer(path)
     offsets, data = text_bytes(column)
-    for first, last in blocks(offsets, 4 << 20):
+    for first, last in blocks(offsets, 2 << 20):
         ids, at = cached.rows(offsets[first : last + 1], data)
         special = b"<|" in data[offsets[first] : offsets[last]].tobytes()
         for k in range(last - first):
@@ -85,17 +93,24 @@ def token_pieces(documents: DataFrame, tokenizer: str, capacity: int = CAPACITY,
 
     def cut(batches):
         part, seen = TaskContext.get().partitionId(), defaultdict(int)
+
+        def table(rows: list[tuple]) -> pa.RecordBatch:
+            return pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*rows), types)], names)
+
         for batch in batches:
-            rows = []
+            rows, held = [], 0
             for doc_id, ids in zip(batch.column("doc_id").to_pylist(), token_ids(batch.column("text"), tokenizer)):
                 ids = np.append(ids, np.uint32(SEPARATOR))
                 for piece, start in enumerate(range(0, len(ids), capacity)):
                     own = ids[start : start + capacity]
                     rows.append((doc_id, piece, start, len(own), zlib.crc32(own.astype("<u4").tobytes()), part, seen[len(own)], own)[: len(names)])
                     seen[len(own)] += 1
+                    held += len(own)
+                if held > HELD:
+                    yield table(rows)
+                    rows, held = [], 0
             if rows:
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(c, t) for c, t in zip(zip(*rows), types)], names)
+                yield table(rows)
 
     types = [pa.int64(), pa.int32(), pa.int64(), pa.int64(), pa.int64(), pa.int64(), pa.int64(), pa.list_(pa.int32())][: len(names)]
     schema = "doc_id long, piece int, start long, length long, ids_crc32 long, part long, nth long" + ", ids array<int>" * with_ids
