@@ -74,7 +74,7 @@ def token_ids(column: pa.Array, path: str):
     """The ids of each text of a column, in order; null counts as empty."""
     tokenizer, cached = _tokenizer(path)
     offsets, data = text_bytes(column)
-    for first, last in blocks(offsets, 2 << 20):
+    for first, last in blocks(offsets):
         ids, at = cached.rows(offsets[first : last + 1], data)
         special = b"<|" in data[offsets[first] : offsets[last]].tobytes()
         for k in range(last - first):
@@ -111,6 +111,7 @@ def token_pieces(documents: DataFrame, tokenizer: str, capacity: int = CAPACITY,
                     rows, held = [], 0
             if rows:
                 yield table(rows)
+        pa.default_memory_pool().release_unused()  # the worker process stays
 
     types = [pa.int64(), pa.int32(), pa.int64(), pa.int64(), pa.int64(), pa.int64(), pa.int64(), pa.list_(pa.int32())][: len(names)]
     schema = "doc_id long, piece int, start long, length long, ids_crc32 long, part long, nth long" + ", ids array<int>" * with_ids

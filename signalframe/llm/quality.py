@@ -13,7 +13,6 @@ from __future__ import annotations
 from typing import NamedTuple
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -175,9 +174,9 @@ def fit_on(documents: DataFrame, labels: DataFrame, rows: int = TRAINING_ROWS) -
 def with_quality(documents: DataFrame, net: Network) -> DataFrame:
     """Documents with ``score``, the probability of good quality; every row stays, null text counts as empty."""
 
-    @F.pandas_udf("double")
-    def score(text: pd.Series) -> pd.Series:
-        return pd.Series(probabilities(net, pa.array(text, pa.large_string(), from_pandas=True)))
+    @F.arrow_udf("double")
+    def score(text: pa.Array) -> pa.Array:
+        return pa.array(probabilities(net, text), pa.float64())
 
     return documents.withColumn("score", score("text"))
 

@@ -22,7 +22,7 @@ class WordIds:
     starts anew, which costs time but changes no id.
     """
 
-    def __init__(self, encode: Callable[[list[bytes]], tuple[np.ndarray, np.ndarray]], codes: np.ndarray = SPACED, joints=None, most: int = 3_000_000):
+    def __init__(self, encode: Callable[[list[bytes]], tuple[np.ndarray, np.ndarray]], codes: np.ndarray = SPACED, joints=None, most: int = 1_000_000):
         self._encode, self._codes, self._joints, self._most = encode, codes, joints, most
         self._forget()
 

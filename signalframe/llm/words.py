@@ -54,10 +54,14 @@ def text_bytes(column: pa.Array | pa.ChunkedArray) -> tuple[np.ndarray, np.ndarr
     """Offsets of the rows and the bytes of all texts; null counts as empty."""
     if isinstance(column, pa.ChunkedArray):
         column = column.combine_chunks()
-    column = pc.fill_null(column, "").cast(pa.large_string())
+    if column.null_count:
+        column = pc.fill_null(column, "")
+    width = np.int64 if column.type in (pa.large_string(), pa.large_binary()) else np.int32
     _, offsets, data = column.buffers()
-    offsets = np.frombuffer(offsets, np.int64)[column.offset : column.offset + len(column) + 1] if offsets else np.zeros(1, np.int64)
-    return offsets, np.frombuffer(data or b"", np.uint8)
+    if not offsets:
+        return np.zeros(1, np.int64), np.zeros(0, np.uint8)
+    offsets = np.frombuffer(offsets, width)[column.offset : column.offset + len(column) + 1]
+    return offsets.astype(np.int64), np.frombuffer(data or b"", np.uint8)
 
 
 def blocks(offsets: np.ndarray, size: int = PIECE) -> Iterator[tuple[int, int]]:
