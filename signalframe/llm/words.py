@@ -20,18 +20,18 @@ _BASE = 0x9E3779B97F4A7C15
 _SHINGLE = np.array([pow(0xD6E8FEB86659FD93, i + 1, 1 << 64) for i in range(64)], np.uint64)
 
 
-def _codes(separators: bytes) -> np.ndarray:
-    """Per byte 0 for a separator, else a positive code that is the same for A-Z and a-z."""
+def byte_codes(separators: bytes, fold: bool = True) -> np.ndarray:
+    """Per byte 0 for a separator, else a positive code, with ``fold`` the same for A-Z and a-z."""
     codes = np.arange(1, 257, dtype=np.uint64)
-    codes[65:91] += 32
+    codes[65:91] += 32 * fold
     codes[list(separators)] = 0
     return codes
 
 
 #: Words are runs of anything but ASCII white space.
-SPACED = _codes(b"\t\n\v\f\r ")
+SPACED = byte_codes(b"\t\n\v\f\r ")
 #: Words are runs of ASCII letters, digits and non-ASCII characters.
-ALPHANUMERIC = _codes(bytes(b for b in range(128) if not chr(b).isalnum()))
+ALPHANUMERIC = byte_codes(bytes(b for b in range(128) if not chr(b).isalnum()))
 
 
 class Words(NamedTuple):
