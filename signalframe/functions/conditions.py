@@ -37,13 +37,17 @@ def round_half_up(x: Column) -> Column:
     return F.floor(x + F.lit(0.5))
 
 
+def _to_int(x: Column) -> Column:
+    return F.least(F.greatest(x, F.lit(-(2**31))), F.lit(2**31 - 1)).cast("int")
+
+
 def interpolate(value: Column | str, bands: Sequence[tuple[float, float, int, int]], overflow: int) -> Column:
     """Piecewise-linear band lookup: the first band with ``value <= c_hi`` wins.
 
     ``c_lo`` is never tested, so a value between two bands uses the higher one
     and a value below the first band extrapolates.  Slopes are evaluated in
     doubles in the order ``(i_hi - i_lo) / (c_hi - c_lo) * (v - c_lo) + i_lo``.
-    A null value gives null.
+    A null value gives null, and a result beyond the int range its nearest end.
     """
     v = _col(value)
     ordered = sorted(bands, key=lambda b: b[1])
@@ -52,7 +56,7 @@ def interpolate(value: Column | str, bands: Sequence[tuple[float, float, int, in
         slope = F.lit(float(i_hi - i_lo)) / (F.lit(float(c_hi)) - F.lit(float(c_lo)))
         expr = expr.when(
             v <= F.lit(float(c_hi)),
-            round_half_up(slope * (v - F.lit(float(c_lo))) + F.lit(float(i_lo))).cast("int"),
+            _to_int(round_half_up(slope * (v - F.lit(float(c_lo))) + F.lit(float(i_lo)))),
         )
     return expr.otherwise(F.lit(int(overflow)))
 

@@ -31,10 +31,12 @@ def parse_decimal(c: Column) -> Column:
 def number_text(x: Column) -> Column:
     """Shortest text that reads back as the same double, without a trailing ``.0``.
 
-    31.0 gives ``31``, 26.4 gives ``26.4`` and -0.0 gives ``0``.
+    31.0 gives ``31``, 26.4 gives ``26.4``, 0.0005 gives ``0.0005`` and -0.0
+    gives ``0``.  Only numbers from 1e20 on keep an exponent.
     """
     s = x.cast("string")
-    plain = F.regexp_replace(s, r"\.0$", "")
+    written_out = F.regexp_replace(x.try_cast("decimal(38,18)").cast("string"), r"\.?0+$", "")
+    plain = F.when(s.contains("E") & (F.abs(x) >= 1e-10), F.coalesce(written_out, s)).otherwise(F.regexp_replace(s, r"\.0$", ""))
     return F.when(x == 0, F.lit("0")).otherwise(plain)
 
 
@@ -66,7 +68,11 @@ def fixed(x: Column, digits: int) -> Column:
     else:
         raise ValueError("digits must be 0 or 1")
     sign = F.when(x < 0, F.lit("-")).otherwise(F.lit(""))
-    return F.when(x.isNull(), F.lit(None).cast("string")).otherwise(F.concat(sign, body))
+    return (
+        F.when(x.isNull(), F.lit(None).cast("string"))
+        .when(a >= 1e15, F.format_string(f"%.{digits}f", x))  # too large to count in tenths
+        .otherwise(F.concat(sign, body))
+    )
 
 
 def tokens(c: Column) -> Column:

@@ -210,3 +210,18 @@ def city_price_summary(listings: DataFrame) -> DataFrame:
         F.when(F.col("priced") > 0, (mean_cents.cast("decimal(20,0)") / 100).cast("decimal(12,2)")).alias("mean_price"),
         F.col("_median").cast("decimal(12,2)").alias("median_price"),
     )
+
+
+def booking_revenue_by_city(bookings: DataFrame, listings: DataFrame) -> DataFrame:
+    """Confirmed bookings and their exact total per normalised city and month of check-in.
+
+    Repeated rows of a booking count once.  Bookings are summed per listing and
+    month before the city is looked up, so a listing with very many bookings
+    sends few rows to the join.  Unknown listings have a null city.
+    """
+    confirmed = bookings.where(_norm(F.col("status")) == "confirmed").dropDuplicates(["booking_id"])
+    month = F.trunc("check_in", "month").alias("month")
+    per_listing = confirmed.groupBy("listing_id", month).agg(F.count(F.lit(1)).alias("bookings"), F.sum("total").alias("revenue"))
+    cities = listings.select("listing_id", _norm(F.col("city")).alias("city"))
+    return per_listing.join(cities, "listing_id", "left").groupBy("city", "month").agg(
+        F.sum("bookings").alias("bookings"), F.sum("revenue").cast("decimal(22,2)").alias("revenue"))

@@ -13,6 +13,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from signalframe.operators.components import connected_components
 from signalframe.session import materialize
 
 # Category codes of graph nodes with their display names.
@@ -269,14 +270,8 @@ def downstream_impact(links: DataFrame, components: DataFrame) -> DataFrame:
 def graph_components(links: DataFrame, components: DataFrame) -> DataFrame:
     """Weakly connected components labelled by their smallest node id, with their sizes.
 
-    Min-label propagation with pointer jumping: every node starts with its
-    own id, takes the smallest label among itself and its neighbours, then the
-    label of its label, until no label changes.  The jump shortens label
-    chains, so long paths settle in about logarithmically many rounds instead
-    of one round per hop.  Each round is two joins and one aggregate.
+    Nodes without links to others are components of their own.
     """
-    pairs = undirected(links).select("a", "b").where(F.col("a") != F.col("b")).distinct()
-    pairs = materialize(pairs)
     nodes = (
         components.select("node_id")
         .union(links.select(F.col("src").alias("node_id")))
@@ -284,29 +279,8 @@ def graph_components(links: DataFrame, components: DataFrame) -> DataFrame:
         .where(F.col("node_id").isNotNull())
         .distinct()
     )
-    labels = materialize(nodes.select("node_id", F.col("node_id").alias("component")))
-    while True:
-        offered = pairs.join(labels, pairs["b"] == labels["node_id"]).select(
-            F.col("a").alias("node_id"), F.col("component").alias("offer")
-        )
-        best = offered.groupBy("node_id").agg(F.min("offer").alias("offer"))
-        stepped = labels.join(best, "node_id", "left").select(
-            "node_id",
-            F.when(F.col("offer").isNotNull() & (F.col("offer") < F.col("component")), F.col("offer"))
-            .otherwise(F.col("component")).alias("component"),
-            (F.col("offer").isNotNull() & (F.col("offer") < F.col("component"))).alias("_changed"),
-        )
-        stepped = materialize(stepped)
-        via = stepped.select(F.col("node_id").alias("component"), F.col("component").alias("_via"))
-        jumped = stepped.join(via, "component", "left").select(
-            "node_id",
-            F.least(F.col("component"), F.coalesce(F.col("_via"), F.col("component"))).alias("component"),
-            (F.col("_changed") | (F.coalesce(F.col("_via"), F.col("component")) < F.col("component"))).alias("_changed"),
-        )
-        updated = materialize(jumped)
-        changed = not updated.where("_changed").isEmpty()
-        labels = updated.drop("_changed")
-        if not changed:
-            break
+    linked = connected_components(links, "src", "dst").withColumnRenamed("node", "node_id")
+    labels = materialize(nodes.join(linked, "node_id", "left").select(
+        "node_id", F.coalesce("component", "node_id").alias("component")))
     sizes = labels.groupBy("component").agg(F.count(F.lit(1)).alias("size"))
     return labels.join(sizes, "component").select("node_id", "component", "size")

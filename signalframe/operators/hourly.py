@@ -51,7 +51,7 @@ def explode_hourly(responses: DataFrame) -> DataFrame:
 
     ``value1`` is the temperature (weather) or PM2.5 (air) at that position,
     ``value2`` the humidity (weather only).  ``hour`` is the local hour string
-    read in the row's zone and converted to UTC.
+    read in the row's zone and converted to UTC; a malformed one gives a null ``hour``.
     """
     parsed = parse_bodies(responses)
     h = F.col("_body.hourly")
@@ -61,7 +61,7 @@ def explode_hourly(responses: DataFrame) -> DataFrame:
         F.posexplode(h["time"]).alias("position", "local_time"),
         h["temperature_2m"].alias("_t"), h["relative_humidity_2m"].alias("_h"), h["pm2_5"].alias("_p"),
     )
-    local = F.to_timestamp(F.col("local_time"), LOCAL_HOUR_FORMAT)
+    local = F.try_to_timestamp(F.col("local_time"), F.lit(LOCAL_HOUR_FORMAT))
     return exploded.select(
         "fetch_id",
         "station_id",

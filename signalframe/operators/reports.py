@@ -218,3 +218,32 @@ def hourly_feed_coverage(stats: DataFrame, feed_hours: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("sensor_hours"), F.count("_covered").alias("covered_hours")
     )
     return out.withColumn("coverage", F.col("covered_hours") / F.col("sensor_hours"))
+
+
+def station_uptime(messages: DataFrame, stations: DataFrame) -> DataFrame:
+    """Per station and day, the share of publish slots in which any message arrived; silent days count as 0.
+
+    A day is cut from midnight into slots of the station's interval (3 seconds
+    if unregistered or below 1).  Days are those on which any station was heard,
+    from the station's installation or first message on.
+    """
+    interval = F.when(F.col("interval_s") >= 1, F.col("interval_s")).otherwise(3)
+    registry = stations.groupBy("station_id").agg(F.min(interval).alias("interval_s"), F.to_date(F.min("installed_at")).alias("installed"))
+    midnight = F.date_trunc("day", "received_at")
+    second = F.unix_seconds("received_at") - F.unix_seconds(midnight)
+    heard = messages.where("received_at is not null").select("station_id", F.to_date("received_at").alias("day"), second.alias("second"))
+    pace = registry.select("station_id", "interval_s")
+    slots = heard.distinct().join(pace, "station_id", "left").withColumn("interval_s", F.coalesce("interval_s", F.lit(3)))
+    filled = slots.groupBy("station_id", "day", "interval_s", F.expr("second div interval_s").alias("slot")).agg(F.lit(1)).groupBy(
+        "station_id", "day", "interval_s").agg(F.count(F.lit(1)).alias("filled"))
+    days = heard.select("day").distinct()
+    last = days.agg(F.max("day").alias("last"), F.min("day").alias("earliest"))
+    first = filled.groupBy("station_id").agg(F.min("day").alias("first_heard"))
+    spans = registry.join(first, "station_id", "full").join(F.broadcast(last)).select(
+        "station_id", F.coalesce("interval_s", F.lit(3)).alias("interval_s"), "last",
+        F.greatest("earliest", F.coalesce(F.least("installed", "first_heard"), "earliest")).alias("start"))
+    spans = spans.where("start <= last").select("station_id", "interval_s", F.explode(F.sequence("start", "last")).alias("day"))
+    whole = F.ceil(F.lit(86400) / F.col("interval_s")).cast("int")
+    return spans.join(days, "day", "left_semi").join(filled.drop("interval_s"), ["station_id", "day"], "left").select(
+        "station_id", "day", whole.alias("slots"), F.coalesce("filled", F.lit(0)).cast("int").alias("filled"),
+        (F.coalesce("filled", F.lit(0)) / whole).alias("uptime"))

@@ -140,3 +140,7 @@ def listing_occupancy(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def city_price_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return catalog.city_price_summary(_t(spark, data_dir, "listings"))
+
+
+def booking_revenue_by_city(spark: SparkSession, data_dir: str) -> DataFrame:
+    return catalog.booking_revenue_by_city(_t(spark, data_dir, "bookings"), _t(spark, data_dir, "listings"))

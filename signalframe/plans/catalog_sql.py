@@ -125,3 +125,10 @@ STREAM_DEDUPE_CHANGES_SQL = """
 SELECT event_id, arg_min(listing_id, (received_at, attempt)) AS listing_id, arg_min(version, (received_at, attempt)) AS version,
        lower(arg_min(op, (received_at, attempt))) AS op, min(received_at) AS received_at
 FROM changes GROUP BY event_id"""
+
+BOOKING_REVENUE_BY_CITY_SQL = """
+SELECT lower(regexp_replace(l.city, '^\\s+|\\s+$', '', 'g')) AS city, CAST(date_trunc('month', b.check_in) AS DATE) AS month,
+       count(*) AS bookings, CAST(sum(b.total) AS DECIMAL(22, 2)) AS revenue
+FROM (SELECT DISTINCT booking_id, listing_id, check_in, total, lower(trim(status)) AS status FROM bookings) b
+LEFT JOIN (SELECT listing_id, any_value(city) AS city FROM listings GROUP BY 1) l USING (listing_id)
+WHERE b.status = 'confirmed' GROUP BY 1, 2"""

@@ -233,3 +233,7 @@ def station_interval_drift(spark: SparkSession, data_dir: str) -> DataFrame:
 def hourly_feed_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     stats = reports.hourly_station_stats(clean_readings(spark, data_dir))
     return reports.hourly_feed_coverage(stats, hourly.usable_hours(read_table(spark, data_dir, "responses")))
+
+
+def station_uptime(spark: SparkSession, data_dir: str) -> DataFrame:
+    return reports.station_uptime(read_table(spark, data_dir, "messages"), read_table(spark, data_dir, "stations"))

@@ -315,3 +315,15 @@ NORMALIZE_READINGS_SQL = _NORMALIZED + "\nSELECT * FROM norm"
 
 VALID_READINGS_SQL = _NORMALIZED + f"""
 SELECT * FROM norm WHERE {_finite('temperature')} AND {_finite('humidity')} AND {_finite('pm25')}"""
+
+STATION_UPTIME_SQL = """
+WITH s AS (SELECT station_id, min(CASE WHEN interval_s >= 1 THEN interval_s ELSE 3 END) AS i, CAST(min(installed_at) AS DATE) AS d
+           FROM stations GROUP BY 1),
+m AS (SELECT station_id, CAST(received_at AS DATE) AS day, epoch(date_trunc('second', received_at) - date_trunc('day', received_at)) AS sec
+      FROM messages WHERE received_at IS NOT NULL),
+f AS (SELECT station_id, day, count(DISTINCT floor(sec / coalesce(i, 3))) AS filled FROM m LEFT JOIN s USING (station_id) GROUP BY 1, 2),
+g AS (SELECT station_id, coalesce(i, 3) AS i, least(d, first) AS start
+      FROM s FULL JOIN (SELECT station_id, min(day) AS first FROM f GROUP BY 1) USING (station_id))
+SELECT station_id, day, CAST(ceil(86400.0 / i) AS INTEGER) AS slots, CAST(coalesce(filled, 0) AS INTEGER) AS filled,
+       coalesce(filled, 0) / ceil(86400.0 / i) AS uptime
+FROM g JOIN (SELECT DISTINCT day FROM m) days ON start IS NULL OR day >= start LEFT JOIN f USING (station_id, day)"""

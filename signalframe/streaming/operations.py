@@ -19,14 +19,19 @@ COUNT_COLUMNS = ("cluster_id", "service", "minute", "requests", "server_errors")
 
 def stream_request_counts(spark: SparkSession, requests_path: str, out_dir: str, allowed_lateness: str = "10 minutes",
                           trigger: dict | None = None, max_files_per_trigger: int | None = None) -> dict:
-    """Per-minute request counts per cluster and service, appended once a minute is final."""
+    """Per-minute request counts per cluster and service, appended once a minute is final.
+
+    A row counts as long as its minute is open: lateness is judged by the minute's end.
+    """
     stream = read_stream(spark, requests_path, "requests", max_files_per_trigger)
-    clients = stream.where(F.col("user_agent") != ops.HEALTH_AGENT).withWatermark("ts", allowed_lateness)
+    clients = stream.where(F.col("user_agent") != ops.HEALTH_AGENT).withColumn(
+        "minute_end", F.date_trunc("minute", "ts") + F.expr("interval 1 minute")
+    ).withWatermark("minute_end", f"{allowed_lateness} 1 minute")
     distinct = clients.dropDuplicatesWithinWatermark(["request_id"]).withColumn("service", ops.route(F.col("path")))
     status = F.col("status")
-    counts = distinct.groupBy("cluster_id", "service", F.window("ts", "1 minute").alias("w")).agg(
+    counts = distinct.groupBy("cluster_id", "service", "minute_end").agg(
         F.count(F.lit(1)).alias("requests"), F.count_if(status.isNull() | (status >= 500)).alias("server_errors")
-    ).select("cluster_id", "service", F.col("w.start").alias("minute"), "requests", "server_errors")
+    ).select("cluster_id", "service", (F.col("minute_end") - F.expr("interval 1 minute")).alias("minute"), "requests", "server_errors")
     writer = counts.writeStream.outputMode("append").format("parquet").option("path", f"{out_dir}/minutes")
     progress = runner.run_to_end(runner.start(writer, f"{out_dir}/_checkpoint", trigger))
     dropped = runner.dropped_by_watermark(progress)

@@ -269,6 +269,9 @@ def stream_hourly_station_stats(spark: SparkSession, messages_path: str, out_dir
                                 max_files_per_trigger: int | None = None, spread_to: int | None = None) -> dict:
     """Hourly station summaries appended once the watermark (max ts minus the allowance) passes the hour.
 
+    Lateness is judged by the end of a reading's hour, so a reading counts as
+    long as its hour is open.  The watermark runs on these ends, which lie up to
+    an hour after the newest reading; the extra hour of allowance makes up for it.
     Repeats are dropped within the watermark; readings for an hour that is
     already final are dropped by Spark and counted from the progress reports.
     Rejected messages carry null measures, which the aggregates skip, so no
@@ -277,13 +280,14 @@ def stream_hourly_station_stats(spark: SparkSession, messages_path: str, out_dir
     weather = read_messages(spark, messages_path, streaming=True, max_files_per_trigger=max_files_per_trigger,
                             spread_to=spread_to)
     readings = ingest.classify_messages(weather).select(*ingest.READING_COLUMNS)
-    deduped = readings.withWatermark("ts", allowed_lateness).dropDuplicatesWithinWatermark(["station_id", "seq"])
+    ends = readings.withColumn("hour_end", F.date_trunc("hour", "ts") + F.expr("interval 1 hour"))
+    deduped = ends.withWatermark("hour_end", f"{allowed_lateness} 1 hour").dropDuplicatesWithinWatermark(["station_id", "seq"])
     stats = (
         deduped.withColumn("aqi", C.aqi("pm25"))
-        .groupBy("station_id", F.window("ts", "1 hour").alias("w"))
+        .groupBy("station_id", "hour_end")
         .agg(*reports.hourly_stats_aggregates())
         .where(F.col("n") > 0)
-        .select("station_id", F.col("w.start").alias("hour"), *[c for c in reports.HOURLY_STATS_COLUMNS[2:]])
+        .select("station_id", (F.col("hour_end") - F.expr("interval 1 hour")).alias("hour"), *[c for c in reports.HOURLY_STATS_COLUMNS[2:]])
     )
     writer = stats.writeStream.outputMode("append").format("parquet").option("path", f"{out_dir}/hours")
     progress = runner.run_to_end(runner.start(writer, f"{out_dir}/_checkpoint", trigger))
