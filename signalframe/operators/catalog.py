@@ -1,14 +1,15 @@
 """Catalog search: the inverted index, BM25 ranking, structured filters and browsing facets.
 
 The index has one posting per (term, listing) with the term frequency and the
-document length.  Ranking joins the postings of the query terms (a handful of
-rows, broadcast) with per-term document frequencies and whole-index
-statistics, then takes the top k with a partial per-partition sort.
+document length.  A saved index also keeps each live listing's filter fields and
+the statistics of the whole index, so a search reads its terms' postings and
+never the listings.  The top k come from a partial per-partition sort.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -19,6 +20,14 @@ BM25_K1 = 1.2
 BM25_B = 0.75
 
 
+class SearchIndex(NamedTuple):
+    """A saved index: postings, the live listings' filter fields, and the number and mean length of indexed texts."""
+
+    postings: DataFrame
+    documents: DataFrame
+    statistics: DataFrame
+
+
 def live_listings(listings: DataFrame) -> DataFrame:
     return listings.where(~F.col("deleted"))
 
@@ -45,26 +54,38 @@ def update_index(index: DataFrame, changed_ids: DataFrame, changed_listings: Dat
     return kept.select("term", "listing_id", "tf", "doc_len").unionByName(fresh)
 
 
-def query_terms(spark, query: str) -> DataFrame:
+def index_statistics(postings: DataFrame) -> DataFrame:
+    texts = postings.select("listing_id", "doc_len").distinct()
+    return texts.agg(F.count(F.lit(1)).alias("n_docs"), F.avg("doc_len").alias("avg_len"))
+
+
+def filter_fields(listings: DataFrame) -> DataFrame:
+    """What filters and facets of a search test, for every live listing."""
+    return live_listings(listings).select("listing_id", "city", "price", "amenities", "deleted")
+
+
+def query_terms(spark, query: str) -> list[str]:
     """Distinct tokens of a query string, tokenised like documents."""
     q = spark.createDataFrame([(query,)], "q string")
-    return q.select(F.explode(F.array_distinct(tokens(F.col("q")))).alias("term"))
+    return q.select(F.array_distinct(tokens(F.col("q")))).first()[0]
+
 
+def bm25_scores(index: DataFrame, query: str, statistics: DataFrame | None = None) -> DataFrame:
+    """BM25 score of every listing containing a query term, with ``statistics`` of the whole index.
 
-def bm25_scores(index: DataFrame, query: str) -> DataFrame:
-    """BM25 score of every listing containing a query term, with statistics from the whole index."""
-    spark = index.sparkSession
-    docs = index.select("listing_id", "doc_len").distinct()
-    stats = docs.agg(F.count(F.lit(1)).alias("n_docs"), F.avg("doc_len").alias("avg_len")).first()
+    The terms are a filter that reaches the scan of a saved index.  A listing's
+    parts are summed from the smallest on, so equal parts give equal scores.
+    """
+    stats = (statistics or index_statistics(index)).first()
     n_docs = int(stats["n_docs"] or 0)
     avg_len = float(stats["avg_len"] or 0.0)
-    terms = query_terms(spark, query)
-    hits = index.join(F.broadcast(terms), "term")
+    hits = index.where(F.col("term").isin(query_terms(index.sparkSession, query)))
     df = hits.groupBy("term").agg(F.count(F.lit(1)).alias("df"))
     idf = F.log(F.lit(1.0) + (F.lit(float(n_docs)) - F.col("df") + 0.5) / (F.col("df") + 0.5))
     norm = F.col("tf") + F.lit(BM25_K1) * (F.lit(1 - BM25_B) + F.lit(BM25_B) * F.col("doc_len") / F.lit(avg_len))
     scored = hits.join(F.broadcast(df), "term").withColumn("_s", idf * F.col("tf") / norm)
-    return scored.groupBy("listing_id").agg(F.sum("_s").alias("score"))
+    parts = F.sort_array(F.collect_list("_s"))
+    return scored.groupBy("listing_id").agg(F.aggregate(parts, F.lit(0.0), lambda total, part: total + part).alias("score"))
 
 
 def top_k(scores: DataFrame, k: int) -> DataFrame:
@@ -74,9 +95,9 @@ def top_k(scores: DataFrame, k: int) -> DataFrame:
     return best.withColumn("rank", F.row_number().over(Window.orderBy(*order)))
 
 
-def search(index: DataFrame, query: str = "quiet harbour view", k: int = 10) -> DataFrame:
+def search(index: DataFrame, query: str = "quiet harbour view", k: int = 10, statistics: DataFrame | None = None) -> DataFrame:
     """Top-k listings by BM25 relevance."""
-    return top_k(bm25_scores(index, query), k).select(F.col("rank").cast("int").alias("rank"), "listing_id", "score")
+    return top_k(bm25_scores(index, query, statistics), k).select(F.col("rank").cast("int").alias("rank"), "listing_id", "score")
 
 
 def _norm(c):
@@ -126,6 +147,47 @@ def available_listings(listings: DataFrame, bookings: DataFrame, check_in: str =
     return live_listings(listings).select("listing_id").join(blocked, "listing_id", "left_anti")
 
 
+def matching_listings(index: SearchIndex, bookings: DataFrame, query: str | None, city=None, price_min=None, price_max=None,
+                      amenities=None, check_in: str | None = None, check_out: str | None = None) -> DataFrame:
+    """Filter fields of the listings that a search finds; a None parameter does not filter."""
+    found = filter_catalog(index.documents, city, price_min, price_max, amenities)
+    if check_in is not None and check_out is not None:
+        found = found.join(blocking_bookings(bookings, check_in, check_out), "listing_id", "left_anti")
+    if query is not None:
+        terms = query_terms(found.sparkSession, query)
+        found = found.join(index.postings.where(F.col("term").isin(terms)).select("listing_id"), "listing_id", "left_semi")
+    return found
+
+
+def double_bookings(bookings: DataFrame) -> DataFrame:
+    """Confirmed bookings with nights that an earlier booking of the listing covers, and the earliest such booking.
+
+    Bookings meet night by night, so a listing with very many bookings is spread over its nights.
+    """
+    order = F.struct("created_at", "booking_id")
+    nights = confirmed_bookings(bookings).dropDuplicates(["booking_id"]).select(
+        "booking_id", "listing_id", order.alias("placed"), F.explode(F.sequence("check_in", F.date_sub("check_out", 1))).alias("night"))
+    sold = nights.withColumn("first", F.min("placed").over(Window.partitionBy("listing_id", "night")))
+    return sold.where(F.col("first") < F.col("placed")).groupBy("booking_id", "listing_id").agg(
+        F.min("first")["booking_id"].alias("first_booking_id"), F.count(F.lit(1)).cast("int").alias("clash_nights"))
+
+
+def search_demand(searches: DataFrame, postings: DataFrame) -> DataFrame:
+    """Per searched term its searches, its listings and its searches of which no term has a listing.
+
+    ``searches`` holds one text ``q`` a search.  Equal texts are counted before
+    they are split, and listings are counted per term before the join, so
+    neither a popular search nor a common term gathers its rows in one task.
+    """
+    asked = searches.groupBy("q").agg(F.count(F.lit(1)).alias("times")).select(
+        "q", "times", F.explode(F.array_distinct(tokens(F.col("q")))).alias("term"))
+    held = postings.groupBy("term").agg(F.count(F.lit(1)).alias("listings"))
+    known = asked.join(held, "term", "left").withColumn("listings", F.coalesce("listings", F.lit(0)))
+    answered = F.max("listings").over(Window.partitionBy("q")) > 0
+    return known.withColumn("missed", F.when(answered, 0).otherwise(F.col("times"))).groupBy("term").agg(
+        F.sum("times").alias("searches"), F.max("listings").alias("listings"), F.sum("missed").alias("unanswered"))
+
+
 PRICE_BANDS = ((None, 50, "<50"), (50, 100, "50-100"), (100, 200, "100-200"), (200, 500, "200-500"), (500, None, "500+"))
 
 

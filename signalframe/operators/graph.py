@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from signalframe.operators.components import connected_components
+from signalframe.operators.quantiles import exact_percentiles
 from signalframe.session import materialize
 
 # Category codes of graph nodes with their display names.
@@ -116,6 +117,22 @@ def trace_hops(traces: DataFrame) -> DataFrame:
     return hops.where(F.col("prev_node").isNotNull())
 
 
+def slow_hops(traces: DataFrame) -> DataFrame:
+    """Hop durations in milliseconds per ordered pair of nodes: count, median, 95th percentile and total.
+
+    A duration is the time from the previous visit of the trace; it is negative where clocks disagree.
+    """
+    visits = traces.where(F.col("node_id").isNotNull()).dropDuplicates(["trace_id", "step"])
+    w = Window.partitionBy("trace_id").orderBy("step")
+    micros = F.unix_micros("ts")
+    hops = visits.select(F.lag("node_id").over(w).alias("prev_node"), "node_id", (micros - F.lag(micros).over(w)).alias("micros"))
+    hops = hops.where(F.col("prev_node").isNotNull()).withColumn("ms", F.col("micros") / 1000)
+    pair = ["prev_node", "node_id"]
+    totals = hops.groupBy(*pair).agg(F.count(F.lit(1)).alias("hops"), (F.sum("micros") / 1000).alias("total_ms"))
+    ranked = exact_percentiles(hops, pair, "ms", {"median_ms": 50, "p95_ms": 95})
+    return totals.join(ranked, pair, "left").select(*pair, "hops", "median_ms", "p95_ms", "total_ms")
+
+
 def match_hops(hops: DataFrame, links: DataFrame) -> DataFrame:
     """The edge each hop travels: the smallest forward edge, else the smallest reverse edge."""
     first = links.groupBy("src", "dst").agg(F.min("edge_id").alias("edge_id"))

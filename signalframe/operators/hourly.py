@@ -152,6 +152,24 @@ def hourly_backfill(responses: DataFrame, as_of=None, n: int = BUFFER_SIZE) -> D
     ).select(*BACKFILL_COLUMNS)
 
 
+def hourly_history(stats: DataFrame, feed_hours: DataFrame) -> DataFrame:
+    """One row per station and UTC hour: the sensor's means where it reported, else the stored feed.
+
+    ``feed_hours`` are filled hours of usable fetches; of several in one UTC
+    hour the newest fetch's latest entry counts.  Measures are never mixed.
+    """
+    keys = ["station_id", "hour"]
+    entry = F.struct("temperature", "humidity", "pm25", "pm25_imputed")
+    feed = feed_hours.where(F.col("hour").isNotNull()).groupBy("station_id", F.date_trunc("hour", "hour").alias("hour")).agg(
+        F.max_by(entry, F.struct("fetched_at", "fetch_id", "hour", "position")).alias("f"))
+    own = stats.select(*keys, F.struct(
+        F.col("temp_mean").alias("temperature"), F.col("hum_mean").alias("humidity"), F.col("pm25_mean").alias("pm25"),
+        F.lit(False).alias("pm25_imputed")).alias("s"))
+    return own.join(feed, keys, "full").select(
+        *keys, F.when(F.col("s").isNotNull(), "sensor").otherwise("feed").alias("source"), F.coalesce("s", "f").alias("r")
+    ).select(*keys, "source", "r.*")
+
+
 def hourly_snapshot(backfill: DataFrame) -> DataFrame:
     """The dashboard row per station over its hourly buffer (hours stand in for readings)."""
     from signalframe.operators.buffer import snapshot_from_buffer

@@ -24,13 +24,16 @@ ALIASES: dict[str, tuple[str, ...]] = {
 PAYLOAD_KEYS: tuple[str, ...] = tuple(k for keys in ALIASES.values() for k in keys) + ("ts",)
 MEASURES: tuple[str, ...] = tuple(ALIASES)
 
-_CORRUPT = "_corrupt_payload"
 # Every key is read as text, so quoted numbers survive and the last of a repeated key wins.
-PAYLOAD_SCHEMA = T.StructType(
-    [T.StructField(k, T.StringType()) for k in PAYLOAD_KEYS] + [T.StructField(_CORRUPT, T.StringType())]
+PAYLOAD_SCHEMA = T.StructType([T.StructField(k, T.StringType()) for k in PAYLOAD_KEYS])
+# From the end of the last match on: anything but numbers, whole strings included, then a bare number value.
+_BARE_NUMBER = (
+    r'\G([^"\d-]*+(?:"(?:[^"\\]++|\\.)*+"[^"\d-]*+)*+)(-?(?:0|[1-9]\d*+)(?:\.\d++)?+(?:[eE][+-]?\d++)?+)(?=\s*+[,}\]])'
 )
-# Largest epoch second a timestamp can hold (9999-12-31T23:59:59Z).
-_MAX_EPOCH_SECONDS = 253402300799.0
+# Follows the payload in the list that is parsed; it is only found if the payload is one whole value.
+_END = '{"ts":"end"}'
+# Largest epoch second that a timestamp in microseconds can hold.
+_MAX_EPOCH_SECONDS = 9223372036854.0
 
 REJECT_NOT_JSON = "not_json"
 REJECT_MISSING = "missing_field"
@@ -45,18 +48,26 @@ def distinct_messages(messages: DataFrame) -> DataFrame:
 
 
 def with_payload(messages: DataFrame) -> DataFrame:
-    """Add ``_j``, the payload parsed once with :data:`PAYLOAD_SCHEMA`.
+    """Add ``_j``, the payload parsed once with :data:`PAYLOAD_SCHEMA`; its first item is the object.
+
+    Bare numbers are quoted first, so their text stays as written (``26.40``,
+    ``1e2``).  The payload is parsed as an item of a list, because a parser of
+    single values would ignore whatever follows the first one.  Numbers inside
+    a nested value show their quotes in that value's text.
 
     The parse is its own projection and later steps refer to its fields, so
     the optimiser keeps one parse per row instead of copying the parse into
     every conditional branch that reads a field.
     """
-    parsed = F.from_json("payload", PAYLOAD_SCHEMA, {"columnNameOfCorruptRecord": _CORRUPT, "mode": "PERMISSIVE"})
-    return messages.select("*", parsed.alias("_j"))
+    quoted = F.regexp_replace("payload", _BARE_NUMBER, '$1"$2"')
+    items = F.concat(F.lit("["), quoted, F.lit(f",{_END}]"))
+    parsed = F.from_json(items, T.ArrayType(PAYLOAD_SCHEMA), {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"})
+    return messages.select("*", parsed.alias("_items")).select("*", F.get("_items", F.lit(0)).alias("_j"))
 
 
 def _is_object() -> Column:
-    return F.col("_j").isNotNull() & F.col(f"_j.{_CORRUPT}").isNull() & F.col("payload").rlike(r"^\s*\{[\s\S]*\}\s*$")
+    whole = (F.size("_items") == 2) & (F.get("_items", F.lit(1))["ts"] == "end")
+    return F.coalesce(whole & F.col("_j").isNotNull() & F.col("payload").rlike(r"^\s*\{[\s\S]*\}\s*$"), F.lit(False))
 
 
 def parse_payloads(messages: DataFrame) -> DataFrame:

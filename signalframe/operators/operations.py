@@ -48,6 +48,15 @@ def client_requests(requests: DataFrame) -> DataFrame:
     return requests.where(F.col("user_agent") != HEALTH_AGENT).dropDuplicates(["request_id"])
 
 
+def search_texts(requests: DataFrame) -> DataFrame:
+    """The decoded text ``q`` of every search request; a ``%`` that starts no escape stays."""
+    path = F.split("path", r"\?", 2)
+    text = F.regexp_extract(F.concat(F.lit("&"), F.get(path, F.lit(1))), r"&q=([^&]*)|&q(?:&|$)", 1)
+    found = requests.where(~F.col("user_agent").eqNullSafe(HEALTH_AGENT)).dropDuplicates(["request_id"])
+    found = found.where(F.lower(path[0]).isin("/search", "/search/"))
+    return found.select(F.url_decode(F.regexp_replace(text, "%(?![0-9A-Fa-f]{2})", "%25")).alias("q")).where("q != ''")
+
+
 def route_requests(requests: DataFrame) -> DataFrame:
     """Each client request with its routed service, or routed_status 404 when no rule matches."""
     routed = client_requests(requests).withColumn("service", route(F.col("path")))

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from signalframe.functions import conditions as C
 from signalframe.operators import ingest
+from signalframe.operators.quantiles import exact_percentiles
 from signalframe.operators.sequence import hour_bucket, with_next
 from signalframe.session import materialize
 
@@ -135,11 +136,9 @@ def reading_anomalies(readings: DataFrame, min_group: int = 20, cutoff: float =
     ).select("station_id", "seq", "hod", "x.measure", "x.value")
     stacked = materialize(stacked)
     keys = ["station_id", "measure", "hod"]
-    medians = stacked.groupBy(*keys).agg(
-        F.count(F.lit(1)).alias("_n"), F.expr("percentile_disc(0.5) within group (order by value)").alias("median")
-    ).where(F.col("_n") >= min_group)
-    dev = stacked.join(medians.drop("_n"), keys).withColumn("_dev", F.abs(F.col("value") - F.col("median")))
-    spreads = dev.groupBy(*keys).agg(F.expr("percentile_disc(0.5) within group (order by _dev)").alias("_s"))
+    medians = exact_percentiles(stacked, keys, "value", {"median": 50}).where(F.col("n") >= min_group)
+    dev = stacked.join(medians.drop("n"), keys).withColumn("_dev", F.abs(F.col("value") - F.col("median")))
+    spreads = exact_percentiles(dev, keys, "_dev", {"_s": 50}).drop("n")
     scored = dev.join(spreads.where(F.col("_s") > 0), keys)
     flagged = scored.where(F.col("_dev") > F.lit(cutoff) * F.col("_s"))
     return flagged.select("station_id", "seq", "measure", "value", "median", (F.col("_dev") / F.col("_s")).alias("score"))
@@ -198,10 +197,7 @@ def station_interval_drift(messages: DataFrame, stations: DataFrame) -> DataFram
     pairs = with_next(receipts, ["station_id"], ["received_at", "seq"], hour_bucket("received_at"), ["received_at"],
                       "n_", distinct_on=["seq"])
     gaps = pairs.select("station_id", ((F.unix_micros("n_received_at") - F.unix_micros("received_at")) / 1e6).alias("gap"))
-    summary = gaps.groupBy("station_id").agg(
-        (F.count(F.lit(1)) + 1).alias("messages"),
-        F.expr("percentile_disc(0.5) within group (order by gap)").alias("median_gap_s"),
-    )
+    summary = exact_percentiles(gaps, ["station_id"], "gap", {"median_gap_s": 50}).withColumn("messages", F.col("n") + 1)
     registered = stations.select("station_id", "interval_s")
     out = summary.join(registered, "station_id", "left")
     return out.select(

@@ -6,11 +6,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from signalframe.operators import catalog, changes
-from signalframe.session import run_folder
+from signalframe.operators.operations import search_texts
+from signalframe.session import materialize, run_folder
 from signalframe.sources.tables import read_table
 
-INDEX_PARTITIONS = 8
-
 
 def _t(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return read_table(spark, data_dir, name)
@@ -69,17 +68,31 @@ def require_listing_fields(spark: SparkSession, data_dir: str, quarantine: str |
     return checked
 
 
-def write_index(index: DataFrame, path: str, partitions: int = INDEX_PARTITIONS) -> str:
-    """Write postings range-partitioned and sorted by term, so a term lookup reads one file's row groups."""
-    index.repartitionByRange(partitions, "term").sortWithinPartitions("term", "listing_id").write.mode(
-        "overwrite"
-    ).parquet(path)
+def write_index(index: DataFrame, path: str) -> str:
+    """Write postings sorted by term, so a term lookup reads few row groups; a common term may fill several files."""
+    index.repartitionByRange("term", "listing_id").sortWithinPartitions("term", "listing_id").write.mode("overwrite").parquet(path)
+    return path
+
+
+def save_search_index(listings: DataFrame, path: str) -> str:
+    """Write all that searches need below ``path``: postings, filter fields and statistics."""
+    postings = listings.sparkSession.read.parquet(write_index(catalog.build_index(listings), f"{path}/postings"))
+    catalog.filter_fields(listings).write.parquet(f"{path}/documents")
+    catalog.index_statistics(postings).write.parquet(f"{path}/statistics")
     return path
 
 
+def open_search_index(spark: SparkSession, path: str) -> catalog.SearchIndex:
+    return catalog.SearchIndex(*(spark.read.parquet(f"{path}/{part}") for part in catalog.SearchIndex._fields))
+
+
+def _index(spark: SparkSession, data_dir: str, path: str | None) -> catalog.SearchIndex:
+    """The index saved at ``path``, or a new one of the listings table."""
+    return open_search_index(spark, path or save_search_index(_t(spark, data_dir, "listings"), run_folder(spark, "search_index")))
+
+
 def build_search_index(spark: SparkSession, data_dir: str) -> DataFrame:
-    path = write_index(catalog.build_index(_t(spark, data_dir, "listings")), run_folder(spark, "search_index"))
-    return spark.read.parquet(path)
+    return _index(spark, data_dir, None).postings
 
 
 def update_search_index(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -95,8 +108,11 @@ def update_search_index(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.parquet(write_index(updated, f"{index_root}/v=1"))
 
 
-def search_listings(spark: SparkSession, data_dir: str, query: str = "quiet harbour view", k: int = 10) -> DataFrame:
-    return catalog.search(catalog.build_index(_t(spark, data_dir, "listings")), query, k)
+def search_listings(spark: SparkSession, data_dir: str, query: str = "quiet harbour view", k: int = 10,
+                    index_path: str | None = None) -> DataFrame:
+    """Top-k listings by relevance, from the index saved at ``index_path`` or else from a new one."""
+    index = _index(spark, data_dir, index_path)
+    return catalog.search(index.postings, query, k, index.statistics)
 
 
 def filter_catalog(spark: SparkSession, data_dir: str, city="Marrowby", price_min=50, price_max=200,
@@ -111,17 +127,38 @@ def available_listings(spark: SparkSession, data_dir: str, check_in="2026-02-10"
 
 def catalog_search(spark: SparkSession, data_dir: str, query: str = "quiet harbour view", k: int = 10,
                    city="Marrowby", price_min=50, price_max=200, amenities=("wifi", "kitchen"),
-                   check_in="2026-02-10", check_out="2026-02-14") -> DataFrame:
-    """Filter by city, price, amenities and free dates, then rank by BM25 over the whole index."""
-    listings = _t(spark, data_dir, "listings")
-    matches = catalog.filter_catalog(listings, city, price_min, price_max, amenities).select("listing_id", "city", "price")
-    free = catalog.available_listings(listings, _t(spark, data_dir, "bookings"), check_in, check_out)
-    candidates = matches.join(free, "listing_id", "left_semi")
-    scores = catalog.bm25_scores(catalog.build_index(listings), query).where(F.col("score") > 0)
+                   check_in="2026-02-10", check_out="2026-02-14", index_path: str | None = None) -> DataFrame:
+    """Filter by city, price, amenities and free dates, then rank by BM25 over the whole saved index."""
+    index = _index(spark, data_dir, index_path)
+    candidates = catalog.matching_listings(
+        index, _t(spark, data_dir, "bookings"), None, city, price_min, price_max, amenities, check_in, check_out)
+    scores = catalog.bm25_scores(index.postings, query, index.statistics).where(F.col("score") > 0)
     ranked = catalog.top_k(scores.join(candidates, "listing_id"), k)
     return ranked.select(F.col("rank").cast("int").alias("rank"), "listing_id", "score", "city", "price")
 
 
+def faceted_search(spark: SparkSession, data_dir: str, query: str | None = "quiet harbour view", city=None, price_min=50,
+                   price_max=200, amenities=("wifi",), check_in="2026-02-10", check_out="2026-02-14", k: int = 10,
+                   index_path: str | None = None, best_path: str | None = None) -> DataFrame:
+    """Facet counts over exactly the listings that a search finds; its ``k`` best go to ``best_path``."""
+    index = _index(spark, data_dir, index_path)
+    found = materialize(catalog.matching_listings(
+        index, _t(spark, data_dir, "bookings"), query, city, price_min, price_max, amenities, check_in, check_out))
+    if query is not None:
+        scores = catalog.bm25_scores(index.postings, query, index.statistics).join(found.select("listing_id"), "listing_id")
+        catalog.top_k(scores, k).write.parquet(best_path or run_folder(spark, "best_matches"))
+    return catalog.facet_counts(found)
+
+
+def search_demand(spark: SparkSession, data_dir: str, index_path: str | None = None) -> DataFrame:
+    """What travellers search for and whether the catalog can answer."""
+    return catalog.search_demand(search_texts(_t(spark, data_dir, "requests")), _index(spark, data_dir, index_path).postings)
+
+
+def double_bookings(spark: SparkSession, data_dir: str) -> DataFrame:
+    return catalog.double_bookings(_t(spark, data_dir, "bookings"))
+
+
 def facet_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return catalog.facet_counts(_t(spark, data_dir, "listings"))
 

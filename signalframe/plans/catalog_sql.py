@@ -132,3 +132,28 @@ SELECT lower(regexp_replace(l.city, '^\\s+|\\s+$', '', 'g')) AS city, CAST(date_
 FROM (SELECT DISTINCT booking_id, listing_id, check_in, total, lower(trim(status)) AS status FROM bookings) b
 LEFT JOIN (SELECT listing_id, any_value(city) AS city FROM listings GROUP BY 1) l USING (listing_id)
 WHERE b.status = 'confirmed' GROUP BY 1, 2"""
+
+DOUBLE_BOOKINGS_SQL = """
+WITH b AS (
+  SELECT DISTINCT booking_id, listing_id, check_in, check_out, created_at FROM bookings
+  WHERE lower(trim(status)) = 'confirmed' AND check_out > check_in
+), clash AS (
+  SELECT b.booking_id, b.listing_id, e.booking_id AS earlier, e.created_at AS earlier_at,
+         unnest(range(greatest(b.check_in, e.check_in), least(b.check_out, e.check_out), INTERVAL 1 DAY)) AS night
+  FROM b JOIN b e ON b.listing_id = e.listing_id AND (e.created_at, e.booking_id) < (b.created_at, b.booking_id)
+                 AND e.check_in < b.check_out AND b.check_in < e.check_out
+)
+SELECT booking_id, listing_id, arg_min(earlier, (earlier_at, earlier)) AS first_booking_id,
+       CAST(count(DISTINCT night) AS INTEGER) AS clash_nights
+FROM clash GROUP BY booking_id, listing_id"""
+
+FACETED_SEARCH_SQL = f"""
+WITH listings AS (
+  SELECT * FROM listings l
+  WHERE NOT deleted AND price BETWEEN 50 AND 200
+    AND list_contains(list_transform(amenities, lambda a: lower(regexp_replace(a, '^\\s+|\\s+$', '', 'g'))), 'wifi')
+    AND len(list_intersect(regexp_extract_all(lower(concat_ws(' ', title, text)), '[\\p{{L}}\\p{{Nd}}]+'), ['quiet', 'harbour', 'view'])) > 0
+    AND NOT EXISTS (SELECT 1 FROM bookings b WHERE b.listing_id = l.listing_id AND lower(trim(b.status)) = 'confirmed'
+                    AND b.check_out > b.check_in AND b.check_in < DATE '2026-02-14' AND b.check_out > DATE '2026-02-10')
+)
+SELECT * FROM ({FACET_COUNTS_SQL})"""

@@ -12,6 +12,10 @@ def _t(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return read_table(spark, data_dir, name)
 
 
+def slow_hops(spark: SparkSession, data_dir: str) -> DataFrame:
+    return graph.slow_hops(_t(spark, data_dir, "traces"))
+
+
 def edges_on_path(spark: SparkSession, data_dir: str, path: str = "read") -> DataFrame:
     return graph.edges_on_path(_t(spark, data_dir, "links"), path)
 

@@ -111,3 +111,13 @@ WITH RECURSIVE nodes AS (
   SELECT w.start, e.b FROM walk w JOIN e ON e.a = w.node
 )
 SELECT start AS node_id, min(node) AS component, count(*) AS size FROM walk GROUP BY start"""
+
+SLOW_HOPS_SQL = """
+WITH v AS (SELECT DISTINCT trace_id, step, node_id, ts FROM traces WHERE node_id IS NOT NULL),
+h AS (
+  SELECT lag(node_id) OVER w AS prev_node, node_id, epoch_us(ts) - lag(epoch_us(ts)) OVER w AS us
+  FROM v WINDOW w AS (PARTITION BY trace_id ORDER BY step)
+)
+SELECT prev_node, node_id, count(*) AS hops, quantile_disc(us, 0.5) / 1000 AS median_ms, quantile_disc(us, 0.95) / 1000 AS p95_ms,
+       sum(us) / 1000 AS total_ms
+FROM h WHERE prev_node IS NOT NULL GROUP BY prev_node, node_id"""

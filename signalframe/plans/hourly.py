@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from signalframe.operators import hourly
+from signalframe.operators import hourly, reports
 from signalframe.plans.telemetry import clean_readings
 from signalframe.session import run_folder
 from signalframe.sources import schemas
@@ -81,3 +81,11 @@ def append_live(spark: SparkSession, data_dir: str) -> DataFrame:
     src = responses(spark, data_dir)
     backfill = hourly.hourly_backfill(src, latest_fetch_time(src))
     return hourly.append_live(backfill, clean_readings(spark, data_dir))
+
+
+def hourly_history(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Write and return one continuous hourly record per station, from its sensor and, where that was silent, the feed."""
+    out = out_dir or run_folder(spark, "hourly_history")
+    stats = reports.hourly_station_stats(clean_readings(spark, data_dir))
+    hourly.hourly_history(stats, hourly.usable_hours(responses(spark, data_dir))).write.parquet(out)
+    return spark.read.parquet(out)

@@ -6,6 +6,8 @@ from decimal import Decimal
 from pyspark.sql import functions as F
 
 from signalframe.operators import catalog, changes
+from signalframe.operators.operations import search_texts
+from signalframe.plans import catalog as plans
 from signalframe.sources import schemas
 from signalframe.sources.tables import read_table
 
@@ -116,3 +118,31 @@ def test_price_summary_mean_and_lower_median(spark):
     r = catalog.city_price_summary(listings).first()
     assert r.mean_price == Decimal("2.50") and r.median_price == Decimal("2.00")
     _ = F
+
+
+def test_search_demand_decodes_and_counts(spark):
+    paths = [(1, "/search?q=Quiet+sea"), (2, "/SEARCH/?x=1&q=caf%C3%A9&q=sea"), (3, "/search?q=caf%C3%A9"), (3, "/search?q=caf%C3%A9"),
+             (4, "/search?q=100%+sea"), (5, "/listings?q=sea"), (6, "/search"), (7, "/search?faq=sea")]
+    agents = {1: None}
+    requests = spark.createDataFrame(
+        [(i, 1, T0, 1, "GET", p, 200, 1.0, 1, agents.get(i, "app")) for i, p in paths], schemas.REQUESTS)
+    postings = spark.createDataFrame([("sea", 1, 1, 2), ("sea", 2, 1, 2)], "term string, listing_id long, tf int, doc_len int")
+    rows = {r.term: tuple(r)[1:] for r in catalog.search_demand(search_texts(requests), postings).collect()}
+    assert rows == {"quiet": (1, 0, 0), "sea": (2, 2, 0), "café": (2, 0, 2), "100": (1, 0, 0)}
+
+
+def test_saved_index_answers_searches_and_facets(spark, sf001, tmp_path):
+    listings = read_table(spark, sf001, "listings")
+    path = plans.save_search_index(listings, str(tmp_path / "index"))
+    top = plans.search_listings(spark, sf001, index_path=path)
+    same_rows(top, catalog.search(catalog.build_index(listings)))
+    plan = top._jdf.queryExecution().toString()
+    assert "listings.parquet" not in plan and "In(term" in plan
+    everything = plans.faceted_search(spark, sf001, None, None, None, None, None, None, None, index_path=path)
+    same_rows(everything, catalog.facet_counts(listings))
+
+
+def test_equal_parts_give_equal_scores_whatever_their_order(spark):
+    rows = [("a", 1, 1, 9), ("b", 1, 2, 9), ("c", 1, 3, 9), ("a", 2, 3, 9), ("b", 2, 1, 9), ("c", 2, 2, 9)]
+    index = spark.createDataFrame(rows, "term string, listing_id long, tf int, doc_len int")
+    assert [r.listing_id for r in catalog.search(index, "a b c").collect()] == [1, 2]

@@ -75,3 +75,13 @@ def test_feed_coverage_counts_observed_hours(spark):
     )
     row = reports.hourly_feed_coverage(stats, feed).first()
     assert (row.sensor_hours, row.covered_hours) == (3, 2)
+
+
+def test_history_prefers_the_sensor_and_never_mixes(spark):
+    stats = spark.sql("select 1L station_id, timestamp'2026-02-01 10:00' hour, 20D temp_mean, 50D hum_mean, 5D pm25_mean")
+    feed = spark.sql("""
+        select 1L station_id, f fetch_id, to_timestamp(f_at) fetched_at, to_timestamp(h) hour, p position, t temperature, 40D humidity, 15D pm25, true pm25_imputed
+        from values (1L, '2026-02-02', '2026-02-01 10:00', 0, 1D), (1L, '2026-02-02', '2026-02-01 11:30', 1, 2D),
+                    (2L, '2026-02-03', '2026-02-01 11:00', 0, 3D), (2L, '2026-02-03', '2026-02-01 11:30', 1, 4D) as v(f, f_at, h, p, t)""")
+    rows = [(r.hour.hour, r.source, r.temperature, r.pm25_imputed) for r in hourly.hourly_history(stats, feed).orderBy("hour").collect()]
+    assert [r[1:] for r in rows] == [("sensor", 20.0, False), ("feed", 4.0, True)]

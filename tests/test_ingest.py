@@ -140,3 +140,13 @@ def test_ingest_job_writes_both_tables_and_counts(spark, sf001):
     assert counts == {"accepted": accepted.count(), "rejected": rejected.count()}
     assert accepted.where(F.col("reject_reason").isNotNull()).count() == 0
     assert rejected.where(F.col("reject_reason").isNull()).count() == 0
+
+
+def test_only_whole_json_objects_count_and_numbers_keep_their_text(spark):
+    # Payloads made up for this test.
+    payloads = ['{"t":26.40,"h":1e2,"p":"7, 8","ts":300000000000}', "{'t':1}", '{"t":1} {"h":2}', '{"t":1},{"h":2}', '{"t":NaN}', '{"t":01}']
+    parsed = ingest.parse_payloads(messages(spark, payloads)).orderBy("seq").collect()
+    assert [r.is_object for r in parsed] == [True, False, False, False, False, False]
+    assert (parsed[0].t, parsed[0].h, parsed[0].p) == ("26.40", "1e2", "7, 8")
+    later = ingest.normalize_readings(ingest.parse_payloads(messages(spark, payloads[:1])))
+    assert later.selectExpr("unix_seconds(ts)").first()[0] == 300000000000
