@@ -126,10 +126,14 @@ def _calibrated(model: Model, texts: list[bytes], target: np.ndarray) -> Model:
 
 
 def fit_on(documents: DataFrame, rows: int = TRAINING_ROWS) -> Model:
-    """Fit on about ``rows`` documents of each language at most, chosen by a hash of their id."""
+    """Fit on about ``rows`` documents of each language at most, chosen by a hash of their id.
+
+    The counts are broadcast so that no text is shuffled: they have one row per
+    language, as many as the model that every task receives has outputs.
+    """
     known = documents.where("text is not null and lang is not null").select("doc_id", "text", "lang")
     sizes = known.groupBy("lang").agg(F.count(F.lit(1)).alias("n"))
-    chosen = known.join(sizes, "lang").where(F.pmod(F.xxhash64("doc_id"), F.lit(1 << 20)) * F.col("n") < F.lit(rows << 20))
+    chosen = known.join(F.broadcast(sizes), "lang").where(F.pmod(F.xxhash64("doc_id"), F.lit(1 << 20)) * F.col("n") < F.lit(rows << 20))
 
     def parts(batches):
         for batch in batches:
