@@ -33,12 +33,7 @@ def stream_request_counts(spark: SparkSession, requests_path: str, out_dir: str,
         F.count(F.lit(1)).alias("requests"), F.count_if(status.isNull() | (status >= 500)).alias("server_errors")
     ).select("cluster_id", "service", (F.col("minute_end") - F.expr("interval 1 minute")).alias("minute"), "requests", "server_errors")
     writer = counts.writeStream.outputMode("append").format("parquet").option("path", f"{out_dir}/minutes")
-    progress = runner.run_to_end(runner.start(writer, f"{out_dir}/_checkpoint", trigger))
-    dropped = runner.dropped_by_watermark(progress)
-    spark.createDataFrame([(len(progress), dropped)], "batches bigint, dropped_late bigint").write.mode(
-        "append"
-    ).parquet(f"{out_dir}/dropped")
-    return {"batches": len(progress), "dropped_late": dropped}
+    return runner.run_counting_late_rows(spark, writer, out_dir, trigger)
 
 
 def finalised_minutes(spark: SparkSession, out_dir: str) -> DataFrame:

@@ -2,9 +2,14 @@
 
 from __future__ import annotations
 
+from queue import Empty, SimpleQueue
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
+from pyspark.sql.streaming import DataStreamWriter, StreamingQuery, StreamingQueryListener
+
+SAVE_EVERY = 60
+"""Seconds between two looks at a running stream's counts of late rows."""
 
 
 def start(writer: DataStreamWriter, checkpoint: str, trigger: dict | None = None) -> StreamingQuery:
@@ -19,13 +24,66 @@ def run_to_end(query: StreamingQuery) -> list[dict]:
     return list(query.recentProgress)
 
 
-def dropped_by_watermark(progress: list[dict]) -> int:
-    """Rows that stateful operators dropped as too late, over the given progress reports."""
-    total = 0
-    for p in progress:
-        for op in p.get("stateOperators", []) or []:
-            total += int(op.get("numRowsDroppedByWatermark", 0) or 0)
-    return total
+class _LateRows(StreamingQueryListener):
+    """Queues ``(run, batch, rows dropped as too late)`` of each progress report, and ``(run, None, 0)`` at a run's end."""
+
+    def __init__(self) -> None:
+        self.reports: SimpleQueue = SimpleQueue()
+
+    def onQueryStarted(self, event) -> None:
+        pass
+
+    def onQueryProgress(self, event) -> None:
+        progress = event.progress
+        dropped = sum(op.numRowsDroppedByWatermark for op in progress.stateOperators)
+        self.reports.put((str(progress.runId), progress.batchId, dropped))
+
+    def onQueryIdle(self, event) -> None:
+        pass
+
+    def onQueryTerminated(self, event) -> None:
+        self.reports.put((str(event.runId), None, 0))
+
+
+def run_counting_late_rows(spark: SparkSession, writer: DataStreamWriter, out_dir: str, trigger: dict | None = None) -> dict:
+    """Run a stream to its end and count the rows that stateful operators dropped as too late.
+
+    Every progress report is counted as it arrives, since a query remembers only
+    its latest ones.  ``{out_dir}/late_rows`` gets ``(batch_id, dropped_late)`` for
+    each batch that dropped rows, also while a stream without an end is running.
+    """
+    listener, totals = _LateRows(), {"batches": 0, "dropped_late": 0}
+
+    def save(run: str, wait: float | None = None) -> None:
+        found: dict[int, int] = {}
+        while True:
+            try:
+                owner, batch, dropped = listener.reports.get(block=wait is not None, timeout=wait)
+            except Empty:
+                break
+            if owner != run:
+                continue
+            if batch is None:
+                break
+            totals["batches"] += 1
+            if dropped:
+                found[batch] = found.get(batch, 0) + dropped
+        if found:
+            totals["dropped_late"] += sum(found.values())
+            rows = spark.createDataFrame(list(found.items()), "batch_id bigint, dropped_late bigint")
+            rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("batch_id").parquet(f"{out_dir}/late_rows")
+
+    spark.streams.addListener(listener)
+    try:
+        query = start(writer, f"{out_dir}/_checkpoint", trigger)
+        try:
+            while not query.awaitTermination(SAVE_EVERY):
+                save(str(query.runId))
+        finally:
+            save(str(query.runId), wait=SAVE_EVERY)
+    finally:
+        spark.streams.removeListener(listener)
+    return totals
 
 
 def write_batch(df: DataFrame, root: str, batch_id: int, partition_by: tuple[str, ...] = ()) -> None:
@@ -57,16 +115,15 @@ def read_if_exists(spark: SparkSession, root: str) -> DataFrame | None:
         raise
 
 
-def new_rows(batch: DataFrame, root: str, keys: list[str], batch_id: int, prune_col: str | None = None,
-             broadcast_limit: int = 5_000_000) -> DataFrame:
+def new_rows(batch: DataFrame, root: str, keys: list[str], batch_id: int, prune_col: str | None = None) -> DataFrame:
     """Rows of ``batch`` whose key was not written by an earlier batch under ``root``.
 
     With ``prune_col`` (a partition column of the table), only the partitions
     holding this batch's values are read, so the check costs the touched days,
     not the whole history.  The earlier keys are first narrowed to those in
-    the batch with a semi join against the batch's keys, broadcast when their
-    count is at most ``broadcast_limit`` (the table side is then only scanned,
-    never shuffled); the batch is then anti-joined with that small remainder.
+    the batch with a semi join against the batch's keys; the batch is then
+    anti-joined with that small remainder.  Spark picks the joins by the sizes
+    it measures.
     """
     spark = batch.sparkSession
     existing = read_if_exists(spark, root)
@@ -76,10 +133,7 @@ def new_rows(batch: DataFrame, root: str, keys: list[str], batch_id: int, prune_
     if prune_col is not None:
         values = [r[0] for r in batch.select(prune_col).distinct().collect()]
         earlier = earlier.where(F.col(prune_col).isin(values))
-    batch_keys = batch.select(*keys).distinct()
-    if batch_keys.count() <= broadcast_limit:
-        batch_keys = F.broadcast(batch_keys)
-    seen = earlier.select(*keys).join(batch_keys, keys, "left_semi").distinct()
+    seen = earlier.select(*keys).join(batch.select(*keys).distinct(), keys, "left_semi").distinct()
     return batch.join(seen, keys, "left_anti")
 
 

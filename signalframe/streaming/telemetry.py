@@ -290,12 +290,7 @@ def stream_hourly_station_stats(spark: SparkSession, messages_path: str, out_dir
         .select("station_id", (F.col("hour_end") - F.expr("interval 1 hour")).alias("hour"), *[c for c in reports.HOURLY_STATS_COLUMNS[2:]])
     )
     writer = stats.writeStream.outputMode("append").format("parquet").option("path", f"{out_dir}/hours")
-    progress = runner.run_to_end(runner.start(writer, f"{out_dir}/_checkpoint", trigger))
-    dropped = runner.dropped_by_watermark(progress)
-    spark.createDataFrame([(len(progress), dropped)], "batches bigint, dropped_late bigint").write.mode(
-        "append"
-    ).parquet(f"{out_dir}/dropped")
-    return {"batches": len(progress), "dropped_late": dropped}
+    return runner.run_counting_late_rows(spark, writer, out_dir, trigger)
 
 
 def finalised_hours(spark: SparkSession, out_dir: str) -> DataFrame:

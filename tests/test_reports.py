@@ -3,6 +3,7 @@
 import datetime as dt
 import math
 
+import numpy as np
 from pyspark.sql import functions as F
 
 from signalframe.operators import buffer, forecast, geo, ingest, operations, reports
@@ -42,6 +43,27 @@ def test_forecast_beats_persistence_on_held_out_hours(spark, sf001):
     assert row.model <= row.persistence and row.lowest >= 0
 
 
+def test_forecast_leans_on_all_stations_where_one_has_few_hours(spark):
+    first = dt.datetime(2026, 1, 1)
+    history = {1: [10.0, 14.0] * 120, 2: [None] * 200 + [50.0 + i % 7 for i in range(40)], 3: [None] * 67 + [30.0, 36.0, 33.0] + [None] * 100 + [31.0] * 70}
+    rows = [(s, first + dt.timedelta(hours=h), v) for s, values in history.items() for h, v in enumerate(values) if v is not None]
+    got = forecast.pm25_forecast(spark.createDataFrame(rows, "station_id long, hour timestamp, pm25_mean double")).collect()
+    split = 240 - 7 * 24
+    pairs = {s: [(a, b) for h, (a, b) in enumerate(zip(v, v[1:])) if h + 1 < split and None not in (a, b)] for s, v in history.items()}
+    assert [len(pairs[s]) for s in (1, 2, 3)] == [split - 1, 0, 2]
+
+    def sums(of):
+        return np.array([len(of), sum(x for x, _ in of), sum(y for _, y in of), sum(x * x for x, _ in of), sum(x * y for x, y in of)])
+
+    pooled = sums([p for own in pairs.values() for p in own])
+    assert {r.station_id for r in got} == {1, 2, 3}
+    for r in got:
+        n, sx, sy, sxx, sxy = sums(pairs[r.station_id]) + forecast.PRIOR_PAIRS * pooled / pooled[0]
+        slope = min(1.0, max(0.0, (sxy - sx * sy / n) / (sxx - sx * sx / n)))
+        before = history[r.station_id][int((r.hour - first).total_seconds()) // 3600 - 1]
+        assert math.isclose(r.predicted, max(0.0, (sy - slope * sx) / n + slope * before), rel_tol=1e-9)
+
+
 def _rank_ok(values, q, got):
     values = sorted(values)
     n = len(values)

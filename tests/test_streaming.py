@@ -1,10 +1,12 @@
 """Streams equal their batch versions, across several landed files and a restart from the checkpoint."""
 
+import datetime as dt
 import tempfile
 
 import pyspark.sql.functions as F
 
 from signalframe.operators import buffer, changes, hourly, ingest, operations
+from signalframe.sources import schemas
 from signalframe.sources.tables import read_messages, read_table, table_location
 from signalframe.streaming import catalog as scat
 from signalframe.streaming import hourly as shourly
@@ -159,3 +161,21 @@ def test_stream_dedupe_keeps_the_earliest_receipt_within_a_batch(spark, sf001):
     first = log.groupBy("event_id").agg(F.min("received_at").alias("first"))
     assert got.count() == first.count()
     assert got.join(first, "event_id").where(F.col("received_at") != F.col("first")).count() == 0
+
+
+def test_late_rows_are_counted_beyond_the_remembered_progress_reports(spark):
+    # made-up requests, one file each; the fourth and fifth come long after their minute is final
+    folder, out = tempfile.mkdtemp(prefix="landed-", dir="/tmp"), _out()
+    for i, hour in enumerate([8, 10, 12, 8, 9, 13, 14]):
+        row = (i, 1, dt.datetime(2026, 3, 1, hour), None, "GET", "/listings", 200, 1.0, 1, "browser")
+        spark.createDataFrame([row], schemas.REQUESTS).coalesce(1).write.parquet(f"{folder}/part{i}")
+    key = "spark.sql.streaming.numRecentProgressUpdates"
+    before = spark.conf.get(key)
+    spark.conf.set(key, "1")
+    try:
+        result = sops.stream_request_counts(spark, _files(folder), out, max_files_per_trigger=1)
+    finally:
+        spark.conf.set(key, before)
+    assert result["dropped_late"] == 2 and result["batches"] >= 7
+    saved = spark.read.parquet(f"{out}/late_rows").collect()
+    assert len(saved) == 2 and all(r.dropped_late == 1 for r in saved)
