@@ -8,19 +8,21 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from signalframe.functions import conditions as C
+from signalframe.functions.text import number_text
 from signalframe.operators.sequence import hour_bucket, sequence_index
 
 # A user rule: (level, metric, condition, message), with condition and message as
-# SQL expressions over temperature, humidity, pm25 and aqi.
+# SQL expressions over temperature, humidity, pm25 and aqi; temperature_text,
+# humidity_text and pm25_text hold the shortest text of these numbers.
 Rule = tuple[str, str, str, str]
 
 # The three station rules written as SQL text, the form user rules take.
 STATION_RULES: tuple[Rule, ...] = (
     ("critical", "temperature", "temperature >= 31",
-     "concat(regexp_replace(cast(temperature as string), '\\\\.0$', ''), 'C exceeds 31C threshold')"),
+     "concat(temperature_text, 'C exceeds 31C threshold')"),
     ("warning", "air", "aqi > 50", "concat('AQI ', cast(aqi as string), ' degrading')"),
     ("info", "humidity", "humidity < 40",
-     "concat(regexp_replace(cast(humidity as string), '\\\\.0$', ''), '% below comfort range')"),
+     "concat(humidity_text, '% below comfort range')"),
 )
 
 ALERT_COLUMNS = ("station_id", "seq", "ts", "aqi", "alerts")
@@ -43,7 +45,8 @@ def compile_rules(rules: Sequence[Rule]) -> list[tuple[str, str, Column, Column]
 
 def apply_rules(readings: DataFrame, rules: Sequence[Rule] = STATION_RULES) -> DataFrame:
     """Evaluate user rules on every reading; a reading with no firing rule gives no row."""
-    return alert_events(readings, compile_rules(rules))
+    texts = {f"{measure}_text": number_text(F.col(measure)) for measure in ("temperature", "humidity", "pm25")}
+    return alert_events(readings.withColumns(texts), compile_rules(rules))
 
 
 def active_alerts(latest: DataFrame) -> DataFrame:

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 
 from signalframe.functions import conditions as C
 from signalframe.functions import text
+from signalframe.operators import alerts
 from signalframe.sources import schemas
 from signalframe.streaming import telemetry as live
 
@@ -27,6 +28,14 @@ def test_number_texts(spark):
     assert tuple(made[1]) == ("-1000000000000000000.0", "-1000000000000000000")
 
 
+def test_rules_as_text_write_numbers_like_the_built_in_ones(spark):
+    rows = [(1, 1, dt.datetime(2026, 3, 1), 12345678.0, 0.0005, 5.0), (1, 2, dt.datetime(2026, 3, 2), 31.0, -0.0, 60.0)]
+    readings = spark.createDataFrame(rows, "station_id long, seq long, ts timestamp, temperature double, humidity double, pm25 double")
+    got = alerts.apply_rules(readings).orderBy("seq").collect()
+    assert got == alerts.alert_events(readings).orderBy("seq").collect()
+    assert [a.message for a in got[0].alerts] == ["12345678C exceeds 31C threshold", "0.0005% below comfort range"]
+
+
 def test_late_reading_counts_while_its_hour_is_open(spark, tmp_path):
     def land(seq, hour, minute):
         at = dt.datetime(2026, 2, 10, hour, minute, tzinfo=UTC)
