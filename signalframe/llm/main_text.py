@@ -3,6 +3,10 @@
 A page is a stream of tags and texts.  Streams of one host are aligned step by
 step into one pattern without alternatives: texts become slots, runs of equal
 parts become repeated groups, and parts that some pages lack become optional.
+Every part carries its place, the elements around it, so only parts at the same
+place are aligned, an element that some pages lack stays whole, and a text fills
+the slot at its own place.
+
 The slots of the pattern that lie in the article, and not in a part that serves
 navigation, advertising or comment, make the host's wrapper; the texts that
 fill them are a page's main text.
@@ -15,6 +19,8 @@ import json
 import re
 from collections.abc import Iterator
 from difflib import SequenceMatcher
+from functools import lru_cache
+from hashlib import blake2b
 
 import pandas as pd
 import pyarrow as pa
@@ -42,11 +48,28 @@ LONGEST_GROUP = 12
 
 
 def _label(name: str, attributes: str) -> str:
-    """A tag with the words of its class, id and role; numbers differ between pages and are left out."""
-    if "=" not in attributes:
-        return name
-    said = " ".join("".join(m) for m in _NAMED.findall(attributes)).lower()
-    return ".".join([name, *sorted(set(re.findall(r"[a-z]+", said)))])
+    """A tag, marked if its name or the words of its class, id and role put it beside the main text.
+
+    Other words often differ between the pages of a host and are left out.
+    """
+    beside = name in _BESIDE
+    if not beside and "=" in attributes:
+        said = " ".join("".join(m) for m in _NAMED.findall(attributes)).lower()
+        beside = not _BESIDE_WORDS.isdisjoint(re.findall(r"[a-z]+", said))
+    return name + ".beside" if beside else name
+
+
+@lru_cache(1 << 16)
+def _within(place: str, label: str) -> str:
+    """The place inside an element at ``place``: its kind and a hash of all labels around.
+
+    Kinds are ``a`` in an article, ``o`` in none, and ``b`` and ``x`` for the parts of either beside the main text.
+    """
+    name, _, beside = label.partition(".")
+    kind = "a" if name in _MAIN and place[0] in "ox" else place[0]
+    if beside:
+        kind = {"a": "b", "o": "x"}.get(kind, kind)
+    return kind + blake2b(f"{place}/{label}".encode(), digest_size=8).hexdigest()
 
 
 def tokens(page: str) -> Iterator[tuple[str, str]]:
@@ -90,6 +113,17 @@ def tokens(page: str) -> Iterator[tuple[str, str]]:
         yield ">", stack.pop()
 
 
+def placed(page: str) -> Iterator[tuple[str, str, str]]:
+    """The tokens of a page with their places; that of a tag is the place inside its element."""
+    places = ["o"]
+    for kind, value in tokens(page):
+        if kind == "<":
+            places.append(_within(places[-1], value))
+        yield kind, places[-1], value
+        if kind == ">":
+            places.pop()
+
+
 def folded(items: list) -> list:
     """Equal neighbouring runs of items as one repeated group ``["+", items]``, short runs first."""
     for size in range(1, LONGEST_GROUP + 1):
@@ -99,7 +133,7 @@ def folded(items: list) -> list:
             body = run[0][1] if size == 1 and isinstance(run[0], list) else run
             while items[end : end + size] == run:
                 end += size
-            if end > at + size and run != ["#"]:
+            if end > at + size and (size > 1 or run[0][0] != "#"):
                 out.append(["+", body])
                 at = end
             else:
@@ -111,10 +145,10 @@ def folded(items: list) -> list:
 
 def skeleton(page: str) -> list:
     """The pattern of one page.  An element that holds one text counts as a group, as another page may repeat it."""
-    stream = ["#" if kind == "#" else kind + value for kind, value in tokens(page)]
+    stream = [kind + place for kind, place, _ in placed(page)]
     items, at = [], 0
     while at < len(stream):
-        if stream[at][0] == "<" and stream[at + 1 : at + 3] == ["#", ">" + stream[at][1:]]:
+        if stream[at][0] == "<" and stream[at + 1 : at + 3] == ["#" + stream[at][1:], ">" + stream[at][1:]]:
             items.append(["+", stream[at : at + 3]])
             at += 3
         else:
@@ -145,43 +179,21 @@ def aligned(a: list, b: list) -> list:
     return pattern
 
 
-def main_slots(pattern: list) -> list[str]:
-    """The paths of the pattern's text slots that belong to the main text."""
-    slots, stack = {}, []
-
-    def walk(items: list) -> None:
-        for item in items:
+def main_slots(pattern: list) -> set[str]:
+    """The places of the pattern's text slots that belong to the main text."""
+    slots, todo = set(), [pattern]
+    while todo:
+        for item in todo.pop():
             if isinstance(item, list):
-                walk(item[1])
-            elif item == "#":
-                slots["/".join(stack)] = list(stack)
-            elif item[0] == "<":
-                stack.append(item[1:])
-            elif item[1:] in stack:  # an optional end may lack its start
-                del stack[len(stack) - 1 - stack[::-1].index(item[1:]) :]
-
-    walk(pattern)
-    inside = {p for p, labels in slots.items() if any(x.split(".")[0] in _MAIN for x in labels)}
-    chosen = []
-    for path in inside or slots:
-        labels = slots[path]
-        start = next((i for i, x in enumerate(labels) if x.split(".")[0] in _MAIN), 0)
-        if not any(x.split(".")[0] in _BESIDE or _BESIDE_WORDS & set(x.split(".")[1:]) for x in labels[start:]):
-            chosen.append(path)
-    return sorted(chosen)
+                todo.append(item[1])
+            elif item[0] == "#":
+                slots.add(item[1:])
+    return {p for p in slots if p[0] == ("a" if any(q[0] in "ab" for q in slots) else "o")}
 
 
 def filled(page: str, slots: set[str]) -> str:
     """The texts of a page that stand in given slots, joined by spaces."""
-    stack, found = [], []
-    for kind, value in tokens(page):
-        if kind == "<":
-            stack.append(value)
-        elif kind == ">":
-            stack.pop()
-        elif "/".join(stack) in slots:
-            found.append(value)
-    return " ".join(found)
+    return " ".join(value for kind, place, value in placed(page) if kind == "#" and place in slots)
 
 
 def _merged(pdf: pd.DataFrame) -> pd.DataFrame:

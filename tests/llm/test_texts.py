@@ -107,6 +107,16 @@ def test_main_text_of_pages(spark):
     assert got == [(1, "A & B one two three four"), (2, "five"), (3, "six"), (4, ""), (5, ""), (5, "")]
 
 
+def test_main_text_of_a_host_with_several_layouts(spark):
+    pages = [
+        (1, "http://a.x/1", "<body class=home><article class='story sport'><p>one</p><p>two</p></article></body>"),
+        (2, "http://a.x/2", "<body class=post><article class='story city'><h1>three</h1><p>four</p></article></body>"),
+        (3, "http://b.x/1", "<body><section><div><p>five</p></div></section><div class=sidebar>s</div></body>"),
+        (4, "http://b.x/2", "<body><div><section><p>six</p><ul><li>seven</li></ul></section></div></body>")]
+    got = {r["page_id"]: r["text"] for r in extracted(spark.createDataFrame(pages, "page_id long, url string, html string")).collect()}
+    assert got == {1: "one two", 2: "three four", 3: "five", 4: "six seven"}
+
+
 def test_nearest_vectors_against_brute_force(spark):
     rng = np.random.default_rng(8)
     vectors = rng.normal(size=(700, 16)).astype(np.float32)
