@@ -7,9 +7,9 @@ Every part carries its place, the elements around it, so only parts at the same
 place are aligned, an element that some pages lack stays whole, and a text fills
 the slot at its own place.
 
-The slots of the pattern that lie in the article, and not in a part that serves
-navigation, advertising or comment, make the host's wrapper; the texts that
-fill them are a page's main text.
+Slots in a part that serves navigation, advertising or comment are left out.  A
+page's main text is what fills the slots in an article, or the other slots where
+its layout has none filled in an article.
 """
 
 from __future__ import annotations
@@ -180,20 +180,24 @@ def aligned(a: list, b: list) -> list:
 
 
 def main_slots(pattern: list) -> set[str]:
-    """The places of the pattern's text slots that belong to the main text."""
+    """The places of the pattern's text slots that are not beside the main text."""
     slots, todo = set(), [pattern]
     while todo:
         for item in todo.pop():
             if isinstance(item, list):
                 todo.append(item[1])
-            elif item[0] == "#":
+            elif item[0] == "#" and item[1] in "ao":
                 slots.add(item[1:])
-    return {p for p in slots if p[0] == ("a" if any(q[0] in "ab" for q in slots) else "o")}
+    return slots
 
 
 def filled(page: str, slots: set[str]) -> str:
-    """The texts of a page that stand in given slots, joined by spaces."""
-    return " ".join(value for kind, place, value in placed(page) if kind == "#" and place in slots)
+    """The texts of a page that fill slots in an article, or the other slots if none does, joined by spaces."""
+    found: dict[str, list[str]] = {"a": [], "o": []}
+    for kind, place, value in placed(page):
+        if kind == "#" and place in slots:
+            found[place[0]].append(value)
+    return " ".join(found["a"] or found["o"])
 
 
 def _merged(pdf: pd.DataFrame) -> pd.DataFrame:

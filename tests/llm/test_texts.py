@@ -117,6 +117,15 @@ def test_main_text_of_a_host_with_several_layouts(spark):
     assert got == {1: "one two", 2: "three four", 3: "five", 4: "six seven"}
 
 
+def test_main_text_of_a_host_with_and_without_articles(spark):
+    pages = [
+        (1, "http://a.x/1", "<body><div>menu</div><article><p>one</p></article></body>"),
+        (2, "http://a.x/2", "<body><div class=text><p>two</p></div></body>"),
+        (3, "http://a.x/3", "<body><div><p>three</p></div><article><footer>f</footer></article></body>")]
+    got = {r["page_id"]: r["text"] for r in extracted(spark.createDataFrame(pages, "page_id long, url string, html string")).collect()}
+    assert got == {1: "one", 2: "two", 3: "three"}
+
+
 def test_nearest_vectors_against_brute_force(spark):
     rng = np.random.default_rng(8)
     vectors = rng.normal(size=(700, 16)).astype(np.float32)
