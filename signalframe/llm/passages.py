@@ -1,7 +1,9 @@
 """Passages that several documents share, small differences included, by chaining of common word sequences.
 
-1. Seeds: of every 12 consecutive six-word sequences the one with the smallest
-   hash.  Two texts that share 17 words in a row share a seed there.
+1. Seeds: two runs of four words that follow each other, or stand one word apart.
+   Both forms of a seed are equal, so texts share one around every changed,
+   added or lost word that has four common words on either side.  Every seed of
+   a text is used: with each fifth word changed, each change still gives one.
 2. Each seed's home is the document with the smallest key among those that hold
    it.  The others match it there, so a passage in a million documents gives a
    million matches, not all pairs.
@@ -26,7 +28,12 @@ from pyspark.sql import functions as F
 from signalframe.llm.scratch import runs, whole_groups, written
 from signalframe.llm.words import blocks, mixed, text_bytes, words
 
-SEED_WORDS, WINDOW = 6, 12
+RUN_WORDS = 4
+SEED_WORDS = 2 * RUN_WORDS
+BUCKET_BYTES = 16 << 20
+"""Text whose seeds one bucket holds; a task has one bucket in memory at a time."""
+KEY_BYTES = 5
+STRIDE = 8
 MOST_GAP = 32
 GAP_COST = 0.1
 TILE = 128
@@ -39,35 +46,75 @@ def row_key() -> F.Column:
     return F.xxhash64(F.col("doc_id").cast("long"), "text")
 
 
-def _seeds(documents: DataFrame) -> DataFrame:
-    """``(row, position, seed, first)``: the chosen word sequences; ``first`` marks a seed's first place in its row."""
+def _seeds(documents: DataFrame, buckets: int) -> DataFrame:
+    """All seeds, packed by bucket: ``keys``, the steps from one ``position`` to the next, and rows with their numbers of seeds."""
 
     def read(batches):
         for batch in batches:
-            keys = batch.column("row").to_numpy()
+            rows = batch.column("row").to_numpy()
             offsets, data = text_bytes(batch.column("text"))
             for begin, end in blocks(offsets):
                 found = words(offsets[begin : end + 1], data)
                 n = len(found.hash)
-                if n < SEED_WORDS + WINDOW:
+                if n < SEED_WORDS:
                     continue
                 grams = found.hash.copy()
-                for k in range(1, SEED_WORDS):
+                for k in range(1, RUN_WORDS):
                     grams[: n - k] = mixed(grams[: n - k]) + found.hash[k:]
-                grams = mixed(grams)
-                starts = np.arange(n - SEED_WORDS - WINDOW + 2)
-                starts = starts[found.row[starts] == found.row[starts + SEED_WORDS + WINDOW - 2]]
-                least = np.lib.stride_tricks.sliding_window_view(grams, WINDOW)[starts].argmin(axis=1)
-                chosen = np.unique(starts + least)
-                row = found.row[chosen]
-                first = np.zeros(len(chosen), bool)
-                first[np.unique(mixed(grams[chosen] ^ mixed(row.astype(np.uint64))), return_index=True)[1]] = True
-                position = chosen - np.searchsorted(found.row, np.arange(end - begin))[row]
+                keys, places = [], []
+                for step in (RUN_WORDS, RUN_WORDS + 1):
+                    at = np.arange(max(0, n - step - RUN_WORDS + 1))
+                    at = at[found.row[at] == found.row[at + step + RUN_WORDS - 1]]
+                    keys.append(mixed(mixed(grams[at]) + grams[at + step]))
+                    places.append(at)
+                key, place = np.concatenate(keys), np.concatenate(places)
+                if not len(key):
+                    continue
+                bucket = ((key >> np.uint64(40)) % np.uint64(buckets)).astype(np.int64)
+                order = np.argsort((bucket << 32) | place, kind="stable")
+                key, place, bucket = key[order], place[order], bucket[order]
+                row = found.row[place]
+                position = (place - np.searchsorted(found.row, np.arange(end - begin))[row]).astype(np.uint32)
+                edges = np.append(np.flatnonzero(np.diff(bucket, prepend=-1)), len(key))
+                packed = []
+                for a, b in zip(edges[:-1], edges[1:]):
+                    first = np.flatnonzero(np.diff(row[a:b], prepend=-1))
+                    steps = np.diff(position[a:b], prepend=np.uint32(0))
+                    packed.append((int(bucket[a]), key[a:b].view(np.uint8).reshape(-1, 8)[:, :KEY_BYTES].tobytes(), steps.view(np.uint8).reshape(-1, 4).T.tobytes(),
+                                   rows[begin:end][row[a:b][first]].tobytes(), np.diff(first, append=b - a).astype(np.int32).tobytes()))
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array(keys[begin:end][row]), pa.array(position.astype(np.int32)), pa.array(grams[chosen].view(np.int64)), pa.array(first)],
-                    ["row", "position", "seed", "first"])
-
-    return documents.select(row_key().alias("row"), "text").mapInArrow(read, "row long, position int, seed long, first boolean")
+                    [pa.array(c, t) for c, t in zip(zip(*packed), [pa.int64()] + [pa.binary()] * 4)], ["bucket", "keys", "steps", "rows", "counts"])
+
+    return documents.select(row_key().alias("row"), "text").mapInArrow(read, "bucket long, keys binary, steps binary, rows binary, counts binary")
+
+
+def _matches(batches):
+    """Places of seeds in documents other than their homes, from sorted buckets."""
+    for table in whole_groups(batches, "bucket"):
+        of = table.column("bucket").to_numpy()
+        edges = np.append(np.flatnonzero(np.diff(of, prepend=-1)), len(of))
+        for a, b in zip(edges[:-1], edges[1:]):
+            keys, steps, rows, counts = ([x.as_buffer() for x in table.column(c)[int(a) : int(b)]] for c in ("keys", "steps", "rows", "counts"))
+            raw = np.frombuffer(b"".join(keys), np.uint8).reshape(-1, KEY_BYTES)
+            key = np.zeros((len(raw), 8), np.uint8)
+            key[:, :KEY_BYTES] = raw
+            key = key.view(np.uint64)[:, 0]
+            order = np.argsort(key)
+            key = key[order]
+            same = key[1:] == key[:-1]
+            repeated = np.append(same, False) | np.append(False, same)
+            order, key = order[repeated], key[repeated]
+            if not len(key):
+                continue
+            row = np.repeat(np.frombuffer(b"".join(rows), np.int64), np.frombuffer(b"".join(counts), np.int32))[order]
+            position = np.concatenate([np.cumsum(np.ascontiguousarray(np.frombuffer(x, np.uint8).reshape(4, -1).T).view(np.uint32)[:, 0], dtype=np.uint32) for x in steps])[order]
+            order = np.lexsort((position, row, key))
+            key, row, position = key[order], row[order], position[order].astype(np.int32)
+            first = np.flatnonzero(np.append(True, key[1:] != key[:-1]))
+            home = np.repeat(first, np.diff(first, append=len(key)))
+            other = row != row[home]
+            home = home[other]
+            yield pa.RecordBatch.from_arrays([pa.array(x) for x in (row[other], row[home], position[other], position[home])], ["row", "home", "position", "home_position"])
 
 
 def chain(x: np.ndarray, y: np.ndarray) -> list[np.ndarray]:
@@ -113,10 +160,25 @@ def _without_gaps(x: np.ndarray, y: np.ndarray, path: np.ndarray) -> list[np.nda
     return np.split(path, np.flatnonzero(wide) + 1)
 
 
+def _thinned(row: np.ndarray, home: np.ndarray, x: np.ndarray, y: np.ndarray) -> np.ndarray:
+    """Indices of sorted matches without repeats; of a run of adjoining ones, its ends and each eighth."""
+    new = np.ones(len(row), bool)
+    new[1:] = (np.diff(row) != 0) | (np.diff(home) != 0) | (np.diff(x) != 0) | (np.diff(y) != 0)
+    kept = np.flatnonzero(new)
+    row, home, x, y = row[kept], home[kept], x[kept], y[kept]
+    starts = np.ones(len(kept), bool)
+    starts[1:] = (np.diff(row) != 0) | (np.diff(home) != 0) | (np.diff(x) != 1) | (np.diff(y) != 1)
+    first = np.flatnonzero(starts)
+    within = np.arange(len(kept)) - np.repeat(first, np.diff(first, append=len(kept)))
+    return kept[(within % STRIDE == 0) | np.append(starts[1:], True)]
+
+
 def _chains(batches):
     names = ["row", "home", "start", "end", "home_start", "home_end"]
     for table in whole_groups(batches, "row"):
-        row, home, x, y = (table.column(c).to_numpy() for c in ("row", "home", "position", "home_position"))
+        columns = [table.column(c).to_numpy() for c in ("row", "home", "position", "home_position")]
+        kept = _thinned(*columns)
+        row, home, x, y = (c[kept] for c in columns)
         edges = np.concatenate([[0], np.flatnonzero((np.diff(row) != 0) | (np.diff(home) != 0)) + 1, [len(row)]])
         rows = []
         for k in np.flatnonzero(np.diff(edges) > 1):
@@ -124,7 +186,7 @@ def _chains(batches):
             for path in chain(x[a:b].astype(np.int64), y[a:b].astype(np.int64)):
                 if len(path) > 1:
                     i, j = a + path[0], a + path[-1]
-                    rows.append((row[a], home[a], x[i], x[j] + SEED_WORDS, y[i], y[j] + SEED_WORDS))
+                    rows.append((row[a], home[a], x[i], x[j] + RUN_WORDS, y[i], y[j] + RUN_WORDS))
         if rows:
             yield pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in zip(*rows)], names)
 
@@ -169,9 +231,8 @@ def extend(a: list, b: list, i: int, j: int, step: int) -> tuple[int, int]:
         return all(0 <= p + step * k < len(a) and 0 <= q + step * k < len(b) and a[p + step * k] == b[q + step * k] for k in range(n))
 
     while True:
-        if agree(i, j, 1):
+        while 0 <= i < len(a) and 0 <= j < len(b) and a[i] == b[j]:
             i, j = i + step, j + step
-            continue
         for di, dj in ((1, 1), (1, 0), (0, 1)):
             if agree(i + di * step, j + dj * step, 4):
                 i, j = i + di * step, j + dj * step
@@ -199,7 +260,7 @@ def _aligned(batches):
             i, j = extend(a, b, start - first[0], home_start - first[1], -1)
             i_end, j_end = extend(a, b, end - first[0] - 1, home_end - first[1] - 1, 1)
             a, b = a[i + 1 : i_end], b[j + 1 : j_end]
-            rows.append((row, home, i + 1 + first[0], i_end + first[0], common_words(a, b) / max(len(a), len(b), 1)))
+            rows.append((row, home, i + 1 + first[0], i_end + first[0], 1.0 if a == b else common_words(a, b) / max(len(a), len(b), 1)))
         if rows:
             yield pa.RecordBatch.from_arrays([pa.array(c) for c in zip(*rows)], names)
 
@@ -214,11 +275,10 @@ def shared_passages(documents: DataFrame, least_words: int = LEAST_WORDS) -> Dat
     rows under one id count as one document.  Other columns are ignored.
     """
     documents = documents.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
-    seeds = written(_seeds(documents), "seeds")
-    homes = seeds.where("first").groupBy("seed").agg(
-        F.min("row").alias("home"), F.max("row").alias("last"), F.min_by("position", "row").alias("home_position")
-    ).where("home < last").drop("last")
-    matches = seeds.join(homes, "seed").where("row != home").select("row", "home", "position", "home_position")
+    size = documents.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    seeds = _seeds(documents, size // BUCKET_BYTES + 16)
+    matches = seeds.repartition("bucket").sortWithinPartitions("bucket").mapInArrow(
+        _matches, "row long, home long, position int, home_position int")
     chains = matches.repartition("row").sortWithinPartitions("row", "home", "position", "home_position").mapInArrow(
         _chains, "row long, home long, start long, end long, home_start long, home_end long")
     chains = written(chains.withColumn("chain", F.monotonically_increasing_id()), "chains")

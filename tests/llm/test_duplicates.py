@@ -96,3 +96,19 @@ def test_shared_passages(spark):
     for i in got:
         assert left[i]["text"].split() == re.sub(" ".join(changed if i == 3 else passage), "", dict(rows)[i]).split()
         assert left[i]["n_chars"] == len(left[i]["text"])
+
+
+def test_passages_with_evenly_spread_changes(spark):
+    rng = random.Random(10)
+    rows, want = [], set()
+    for k in range(60):
+        passage, every = made_up(60, rng), 5 + k % 6
+        if k % 3 == 2:
+            other = [w for i, w in enumerate(passage) for w in ([w, "added"] if i % every == every - 1 else [w])]
+        else:
+            other = [f"new{k}x{i}" if i % every == every - 1 else w for i, w in enumerate(passage)]
+        rows += [(2 * k, " ".join(made_up(50, rng) + passage + made_up(50, rng))), (2 * k + 1, " ".join(made_up(50, rng) + other + made_up(50, rng)))]
+        want.add(k)
+    found = shared_passages(frame(spark, rows)).collect()
+    assert {r["doc_id"] // 2 for r in found} == want and len(found) == len(want)
+    assert all(r["source_id"] == r["doc_id"] ^ 1 and 50 <= r["start_word"] <= 55 and r["n_words"] >= 50 for r in found)
