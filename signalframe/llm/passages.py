@@ -8,7 +8,9 @@
    it.  The others match it there, so a passage in a million documents gives a
    million matches, not all pairs.
 3. Matches between a document and a home are chained: both positions must rise,
-   and gaps cost.  A Fenwick tree finds the best predecessor.
+   and gaps cost.  A Fenwick tree finds the best predecessor.  A match may stand
+   alone, as its neighbours can have other homes.  Chains go on where those of
+   all homes together cover enough adjoining words.
 4. A chain is extended word by word at both ends and aligned; passages that
    agree in fewer than 80 % of their words are dropped.
 5. Overlapping and adjoining passages of a document are merged, as parts of one
@@ -173,20 +175,36 @@ def _thinned(row: np.ndarray, home: np.ndarray, x: np.ndarray, y: np.ndarray) ->
     return kept[(within % STRIDE == 0) | np.append(starts[1:], True)]
 
 
-def _chains(batches):
+def _covering(rows: list[tuple], least_words: int) -> list[tuple]:
+    """The chains of one document that, with those they touch, cover enough words."""
+    out, island, reach = [], [], -1
+    for chained in [*sorted(rows, key=lambda r: r[2]), None]:
+        if island and (chained is None or chained[2] > reach + RUN_WORDS):
+            if reach + RUN_WORDS - island[0][2] >= least_words:
+                out += island
+            island = []
+        if chained:
+            reach = max(reach, chained[3] + RUN_WORDS + 1) if island else chained[3] + RUN_WORDS + 1
+            island.append(chained)
+    return out
+
+
+def _chains(batches, least_words: int):
     names = ["row", "home", "start", "end", "home_start", "home_end"]
     for table in whole_groups(batches, "row"):
         columns = [table.column(c).to_numpy() for c in ("row", "home", "position", "home_position")]
         kept = _thinned(*columns)
         row, home, x, y = (c[kept] for c in columns)
         edges = np.concatenate([[0], np.flatnonzero((np.diff(row) != 0) | (np.diff(home) != 0)) + 1, [len(row)]])
-        rows = []
-        for k in np.flatnonzero(np.diff(edges) > 1):
-            a, b = edges[k], edges[k + 1]
-            for path in chain(x[a:b].astype(np.int64), y[a:b].astype(np.int64)):
-                if len(path) > 1:
-                    i, j = a + path[0], a + path[-1]
-                    rows.append((row[a], home[a], x[i], x[j] + RUN_WORDS, y[i], y[j] + RUN_WORDS))
+        rows, own = [], []
+        for a, b in zip(edges[:-1], edges[1:]):
+            if own and own[0][0] != row[a]:
+                rows += _covering(own, least_words)
+                own = []
+            for path in chain(x[a:b].astype(np.int64), y[a:b].astype(np.int64)) if b - a > 1 else [[0]]:
+                i, j = a + path[0], a + path[-1]
+                own.append((row[a], home[a], x[i], x[j] + RUN_WORDS, y[i], y[j] + RUN_WORDS))
+        rows += _covering(own, least_words)
         if rows:
             yield pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in zip(*rows)], names)
 
@@ -280,7 +298,7 @@ def shared_passages(documents: DataFrame, least_words: int = LEAST_WORDS) -> Dat
     matches = seeds.repartition("bucket").sortWithinPartitions("bucket").mapInArrow(
         _matches, "row long, home long, position int, home_position int")
     chains = matches.repartition("row").sortWithinPartitions("row", "home", "position", "home_position").mapInArrow(
-        _chains, "row long, home long, start long, end long, home_start long, home_end long")
+        lambda batches: _chains(batches, least_words), "row long, home long, start long, end long, home_start long, home_end long")
     chains = written(chains.withColumn("chain", F.monotonically_increasing_id()), "chains")
 
     def side(n: int, row: str, start: str, end: str) -> DataFrame:
