@@ -27,6 +27,18 @@ PHRASES = {
     "mit license": "mit",
 }
 
+_BSD_CONDITIONS = (
+    "redistribution and use in source and binary forms with or without modification are permitted provided that the following conditions "
+    "are met <<any:2>> redistributions of source code must retain the above copyright notice this list of conditions and the following "
+    "disclaimer <<any:2>> redistributions in binary form must reproduce the above copyright notice this list of conditions and the following "
+    "disclaimer in the documentation and or other materials provided with the distribution ")
+_BSD_DISCLAIMER = (
+    "this software is provided by <<any:12>> as is and any express or implied warranties including but not limited to the implied warranties "
+    "of merchantability and fitness for a particular purpose are disclaimed in no event shall <<any:12>> be liable for any direct indirect "
+    "incidental special exemplary or consequential damages including but not limited to procurement of substitute goods or services loss of "
+    "use data or profits or business interruption however caused and on any theory of liability whether in contract strict liability or tort "
+    "including negligence or otherwise arising in any way out of the use of this software even if advised of the possibility of such damage")
+
 #: Wording of licence notices and texts, with labels as in the SPDX list.
 TEMPLATES = {
     "gpl-3.0": "gnu general public license <<optional>> as published by the free software foundation <<end>> <<optional>> either <<end>> version 3",
@@ -42,12 +54,23 @@ TEMPLATES = {
     "cc-by-nd-4.0": "cc by nd 4 0",
     "mit": "permission is hereby granted free of charge to any person obtaining a copy of <<any:12>> and associated documentation files "
            "<<optional>> the software <<end>> to deal in the software without restriction including without limitation the rights to use "
-           "copy modify merge publish distribute sublicense and or sell copies of the software",
-    "isc": "permission to use copy modify and <<optional>> or <<end>> distribute this software for any purpose with or without fee is hereby granted",
-    "bsd-2-clause": "redistribution and use in source and binary forms with or without modification are permitted provided that the following "
-                    "conditions are met <<any:2>> redistributions of source code must retain the above copyright notice",
-    "bsd-3-clause": "neither the name of <<any:12>> nor the names of its contributors may be used to endorse or promote products derived from "
-                    "this software without specific prior written permission",
+           "copy modify merge publish distribute sublicense and or sell copies of the software and to permit persons to whom the software is "
+           "furnished to do so subject to the following conditions <<any:2>> the above copyright notice and this permission notice "
+           "<<optional>> including the next paragraph <<end>> shall be included in all copies or substantial portions of the software "
+           "<<any:2>> the software is provided as is without warranty of any kind express or implied including but not limited to the "
+           "warranties of merchantability fitness for a particular purpose and <<optional>> noninfringement <<end>> "
+           "<<optional>> non infringement <<end>> in no event shall <<any:12>> be liable for any claim damages or other liability whether in "
+           "an action of contract tort or otherwise arising from out of or in connection with the software or the use or other dealings in "
+           "the software",
+    "isc": "permission to use copy modify and <<optional>> or <<end>> distribute this software for any purpose with or without fee is hereby "
+           "granted provided that the above copyright notice and this permission notice appear in all copies the software is provided as is "
+           "and <<any:12>> disclaims all warranties with regard to this software including all implied warranties of merchantability and "
+           "fitness in no event shall <<any:12>> be liable for any special direct indirect or consequential damages or any damages whatsoever "
+           "resulting from loss of use data or profits whether in an action of contract negligence or other tortious action arising out of or "
+           "in connection with the use or performance of this software",
+    "bsd-2-clause": _BSD_CONDITIONS + _BSD_DISCLAIMER,
+    "bsd-3-clause": _BSD_CONDITIONS + "<<any:2>> neither the name of <<any:12>> nor the names of its contributors may be used to endorse or "
+                    "promote products derived from this software without specific prior written permission " + _BSD_DISCLAIMER,
 }
 START = 2
 """Mandatory words at the start of every template that candidates are looked up by."""

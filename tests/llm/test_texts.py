@@ -10,7 +10,7 @@ import pyarrow as pa
 import pytest
 
 from signalframe.llm import language, quality
-from signalframe.llm.licenses import accepts, compiled, license_matches
+from signalframe.llm.licenses import TEMPLATES, accepts, compiled, license_matches
 from signalframe.llm.main_text import extracted
 from signalframe.llm.neighbours import nearest
 from signalframe.llm.packing import packed_documents, packing_plan
@@ -97,6 +97,16 @@ def test_license_templates(spark):
                    (5, 1, 0, 0, "cc-by", "cc-by,cc-by-nc-4.0")]
 
 
+def test_licenses_count_only_with_their_full_wording(spark):
+    def text(label):
+        return re.sub("<<any:2>>", "1.", re.sub("<<any:12>>", "the holder", re.sub("<<(optional|end)>>", "", TEMPLATES[label])))
+
+    names = ["mit", "isc", "bsd-2-clause", "bsd-3-clause"]
+    altered = [text("mit").replace("shall be included in all copies", "may be left out of all copies"), text("bsd-2-clause").replace("in binary form must", "in binary form may")]
+    got = [r["labels"] for r in license_matches(documents(spark, [text(n) for n in names] + altered)).orderBy("doc_id").collect()]
+    assert got == [*names, "", ""]
+
+
 def test_main_text_of_pages(spark):
     head = "<html><head><title>t</title><script>var a='</p>'</script></head><body><nav><ul><li><a>menu</a></ul></nav>"
     pages = [
