@@ -118,6 +118,6 @@ def test_passage_whose_parts_have_other_homes(spark):
     rng = random.Random(11)
     passage = made_up(60, rng)
     rows = [(i, " ".join(made_up(30, rng) + passage + made_up(30, rng))) for i in (1, 2)]
-    rows += [(10 + 40 * n + i, " ".join(made_up(20, rng) + passage[i : i + 10] + made_up(20, rng))) for n in range(40) for i in range(0, 50, 5)]
+    rows += [(10 + 60 * n + i, " ".join(made_up(20, rng) + passage[i : i + 10] + made_up(20, rng))) for n in range(40) for i in range(0, 55, 5)]
     found = {r["doc_id"]: (r["start_word"], r["end_word"]) for r in shared_passages(frame(spark, rows)).collect()}
     assert set(found) <= {1, 2} and (30, 90) in found.values()
