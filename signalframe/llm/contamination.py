@@ -155,12 +155,13 @@ def contaminated_documents(documents: DataFrame, items: DataFrame, window: int =
     passes = [phrase_hits(index, queries, window, slack) for queries in query_blocks(items, "item_id")]
 
     def listed(batches):
-        for number, shard in shards(batches):
-            n = len(shard.ids)
-            yield pa.RecordBatch.from_arrays([pa.array(np.full(n, number)), pa.array(np.arange(n)), shard.ids, pa.array(np.diff(shard.bounds))],
-                                             ["shard", "row", "doc_id", "n_words"])
+        for batch in batches:
+            for number, ids, sizes in zip(*(batch.column(c) for c in ("shard", "ids", "sizes"))):
+                n = len(ids)
+                yield pa.RecordBatch.from_arrays([pa.array(np.full(n, number.as_py())), pa.array(np.arange(n)), ids.values,
+                                                  pa.array(np.frombuffer(sizes.as_buffer(), np.int32).astype(np.int64))], ["shard", "row", "doc_id", "n_words"])
 
-    rows = index.mapInArrow(listed, "shard long, row long, doc_id long, n_words long")
+    rows = index.select("shard", "ids", "sizes").mapInArrow(listed, "shard long, row long, doc_id long, n_words long")
     nothing = "shard long, row long, spans array<struct<start: long, end: long>>, items array<string>, near_items array<string>"
     hits = reduce(DataFrame.unionByName, passes) if passes else documents.sparkSession.createDataFrame([], nothing)
     hits = written(hits, "hits").groupBy("shard", "row").agg(

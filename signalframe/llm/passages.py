@@ -27,14 +27,16 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from signalframe.llm.scratch import runs, whole_groups, written
+from signalframe.llm.scratch import whole_groups, written
 from signalframe.llm.words import blocks, mixed, text_bytes, words
 
 RUN_WORDS = 4
 SEED_WORDS = 2 * RUN_WORDS
 BUCKET_BYTES = 16 << 20
 """Text whose seeds one bucket holds; a task has one bucket in memory at a time."""
-KEY_BYTES = 5
+KEY_SLICES = 4
+"""Parts of a bucket's keys that are sorted one after another, to hold less at a time."""
+MATCHES = 1 << 18
 STRIDE = 8
 MOST_GAP = 32
 GAP_COST = 0.1
@@ -49,7 +51,11 @@ def row_key() -> F.Column:
 
 
 def _seeds(documents: DataFrame, buckets: int) -> DataFrame:
-    """All seeds, packed by bucket: ``keys``, the steps from one ``position`` to the next, and rows with their numbers of seeds."""
+    """All seeds, packed by bucket: ``keys``, the steps from one ``position`` to the next, and rows with their numbers of seeds.
+
+    A bucket keeps four bytes of a key.  In a bucket of five million seeds, one
+    in a thousand meets a stranger so; it stands alone and leads to no passage.
+    """
 
     def read(batches):
         for batch in batches:
@@ -82,41 +88,66 @@ def _seeds(documents: DataFrame, buckets: int) -> DataFrame:
                 for a, b in zip(edges[:-1], edges[1:]):
                     first = np.flatnonzero(np.diff(row[a:b], prepend=-1))
                     steps = np.diff(position[a:b], prepend=np.uint32(0))
-                    packed.append((int(bucket[a]), key[a:b].view(np.uint8).reshape(-1, 8)[:, :KEY_BYTES].tobytes(), steps.view(np.uint8).reshape(-1, 4).T.tobytes(),
-                                   rows[begin:end][row[a:b][first]].tobytes(), np.diff(first, append=b - a).astype(np.int32).tobytes()))
+                    packed.append((int(bucket[a]), key[a:b].astype(np.uint32).tobytes(), _planes(steps),
+                                   rows[begin:end][row[a:b][first]].tobytes(), _planes(np.diff(first, append=b - a).astype(np.uint32))))
                 yield pa.RecordBatch.from_arrays(
                     [pa.array(c, t) for c, t in zip(zip(*packed), [pa.int64()] + [pa.binary()] * 4)], ["bucket", "keys", "steps", "rows", "counts"])
 
     return documents.select(row_key().alias("row"), "text").mapInArrow(read, "bucket long, keys binary, steps binary, rows binary, counts binary")
 
 
+def _planes(values: np.ndarray) -> bytes:
+    """32-bit numbers as their lowest bytes, then the next ones: small numbers compress well."""
+    return values.view(np.uint8).reshape(-1, 4).T.tobytes()
+
+
+def _numbers(planes: pa.Buffer) -> np.ndarray:
+    return np.ascontiguousarray(np.frombuffer(planes, np.uint8).reshape(4, -1).T).view(np.uint32)[:, 0]
+
+
 def _matches(batches):
     """Places of seeds in documents other than their homes, from sorted buckets."""
-    for table in whole_groups(batches, "bucket"):
-        of = table.column("bucket").to_numpy()
-        edges = np.append(np.flatnonzero(np.diff(of, prepend=-1)), len(of))
-        for a, b in zip(edges[:-1], edges[1:]):
-            keys, steps, rows, counts = ([x.as_buffer() for x in table.column(c)[int(a) : int(b)]] for c in ("keys", "steps", "rows", "counts"))
-            raw = np.frombuffer(b"".join(keys), np.uint8).reshape(-1, KEY_BYTES)
-            key = np.zeros((len(raw), 8), np.uint8)
-            key[:, :KEY_BYTES] = raw
-            key = key.view(np.uint64)[:, 0]
+    for cells in _buckets(batches):
+        keys = np.concatenate([np.frombuffer(c[0], np.uint32) for c in cells])
+        positions = np.concatenate([np.cumsum(_numbers(c[1]), dtype=np.uint32) for c in cells])
+        names = np.concatenate([np.frombuffer(c[2], np.int64) for c in cells])
+        owners = np.repeat(np.arange(len(names), dtype=np.int32), np.concatenate([_numbers(c[3]) for c in cells]))
+        cells.clear()
+        for part in range(KEY_SLICES):
+            of = np.flatnonzero(keys % KEY_SLICES == part)
+            key = keys[of]
             order = np.argsort(key)
             key = key[order]
             same = key[1:] == key[:-1]
             repeated = np.append(same, False) | np.append(False, same)
-            order, key = order[repeated], key[repeated]
+            of, key = of[order[repeated]], key[repeated]
             if not len(key):
                 continue
-            row = np.repeat(np.frombuffer(b"".join(rows), np.int64), np.frombuffer(b"".join(counts), np.int32))[order]
-            position = np.concatenate([np.cumsum(np.ascontiguousarray(np.frombuffer(x, np.uint8).reshape(4, -1).T).view(np.uint32)[:, 0], dtype=np.uint32) for x in steps])[order]
+            row, position = names[owners[of]], positions[of]
             order = np.lexsort((position, row, key))
             key, row, position = key[order], row[order], position[order].astype(np.int32)
             first = np.flatnonzero(np.append(True, key[1:] != key[:-1]))
             home = np.repeat(first, np.diff(first, append=len(key)))
-            other = row != row[home]
-            home = home[other]
-            yield pa.RecordBatch.from_arrays([pa.array(x) for x in (row[other], row[home], position[other], position[home])], ["row", "home", "position", "home_position"])
+            other = np.flatnonzero(row != row[home])
+            for k in range(0, len(other), MATCHES):
+                at = other[k : k + MATCHES]
+                yield pa.RecordBatch.from_arrays([pa.array(x) for x in (row[at], row[home[at]], position[at], position[home[at]])], ["row", "home", "position", "home_position"])
+
+
+def _buckets(batches):
+    """The packed seeds of one bucket after another."""
+    held, number = [], None
+    for batch in batches:
+        columns = [batch.column(c) for c in ("keys", "steps", "rows", "counts")]
+        for i, bucket in enumerate(batch.column("bucket").to_pylist()):
+            if bucket != number and held:
+                yield held
+                held = []
+            number = bucket
+            held.append([c[i].as_buffer() for c in columns])
+    if held:
+        yield held
+    pa.default_memory_pool().release_unused()  # the worker process stays
 
 
 def chain(x: np.ndarray, y: np.ndarray) -> list[np.ndarray]:
