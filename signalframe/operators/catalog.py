@@ -11,7 +11,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from signalframe.functions.text import strip_space, tokens
@@ -43,15 +43,27 @@ def build_index(listings: DataFrame) -> DataFrame:
     )
 
 
-def update_index(index: DataFrame, changed_ids: DataFrame, changed_listings: DataFrame) -> DataFrame:
-    """Replace the postings of ``changed_ids`` with postings of their new state.
+def index_segment(states: DataFrame, number: int | Column = 0) -> DataFrame:
+    """What a batch of changed listings adds to an index: postings of their new states, and a mark for each.
 
-    Untouched postings pass through a left anti join; deleted listings simply
-    contribute no new postings.  The result equals a full rebuild.
+    A mark is a row without a term; deleted listings have one, too.  ``state``
+    orders the states of a listing as the merge of changes does, then by the
+    ``number`` of the segment.
     """
-    kept = index.join(changed_ids.select("listing_id").distinct(), "listing_id", "left_anti")
-    fresh = build_index(changed_listings.join(changed_ids.select("listing_id").distinct(), "listing_id", "left_semi"))
-    return kept.select("term", "listing_id", "tf", "doc_len").unionByName(fresh)
+    order = F.struct("version", F.col("_is_delete").alias("is_delete"), F.col("_event_id").alias("event_id"), F.lit(number).cast("bigint").alias("segment"))
+    marks = states.select(F.lit(None).cast("string").alias("term"), "listing_id", F.lit(0).alias("tf"), F.lit(0).alias("doc_len"), order.alias("state"))
+    return build_index(states).join(marks.select("listing_id", "state"), "listing_id").select(*marks.columns).unionByName(marks)
+
+
+def merge_segments(segments: DataFrame) -> DataFrame:
+    """The rows of each listing's newest state; merged segments are a segment again."""
+    current = segments.where(F.col("term").isNull()).groupBy("listing_id").agg(F.max("state").alias("state"))
+    return segments.join(current, ["listing_id", "state"], "left_semi").select(*segments.columns)
+
+
+def segment_postings(segments: DataFrame) -> DataFrame:
+    """The postings of merged segments, equal to an index built from the present listings."""
+    return segments.where(F.col("term").isNotNull()).select("term", "listing_id", "tf", "doc_len")
 
 
 def index_statistics(postings: DataFrame) -> DataFrame:
@@ -218,17 +230,26 @@ def facet_counts(listings: DataFrame) -> DataFrame:
     )
 
 
+PHOTO_COLUMNS = ("photo_keys", "photo_count", "cover_key")
+
+
+def photo_sets(photos: DataFrame) -> DataFrame:
+    """Each listing's object keys in upload order; repeats of a photo count once."""
+    return photos.dropDuplicates(["photo_id"]).groupBy("listing_id").agg(
+        F.transform(F.sort_array(F.collect_list(F.struct("created_at", "photo_id", "object_key"))), lambda p: p["object_key"]).alias("photo_keys"))
+
+
+def with_photos(listings: DataFrame, sets: DataFrame) -> DataFrame:
+    """Listings with their photos' keys, the number of these and the first."""
+    keys = F.coalesce("photo_keys", F.array().cast("array<string>"))
+    return listings.join(sets, "listing_id", "left").withColumn("photo_keys", keys).withColumn(
+        "photo_count", F.size("photo_keys").cast("int")).withColumn("cover_key", F.get("photo_keys", F.lit(0)))
+
+
 def listing_documents(listings: DataFrame, photos: DataFrame) -> DataFrame:
     """Live listings with their photos' object keys in upload order."""
-    distinct = photos.dropDuplicates(["photo_id"])
-    per_listing = distinct.groupBy("listing_id").agg(
-        F.sort_array(F.collect_list(F.struct("created_at", "photo_id", "object_key"))).alias("_p")
-    )
-    docs = live_listings(listings).join(per_listing, "listing_id", "left")
-    keys = F.coalesce(F.transform(F.col("_p"), lambda p: p["object_key"]), F.array().cast("array<string>"))
-    return docs.select(
-        "listing_id", "host_id", "city", "price", "amenities", "title", "text", keys.alias("photo_keys"),
-    ).withColumn("photo_count", F.size("photo_keys").cast("int")).withColumn("cover_key", F.get(F.col("photo_keys"), 0))
+    return with_photos(live_listings(listings), photo_sets(photos)).select(
+        "listing_id", "host_id", "city", "price", "amenities", "title", "text", *PHOTO_COLUMNS)
 
 
 def storage_tiers(photos: DataFrame, as_of: str = "2026-03-02", days: int = 90) -> DataFrame:

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from signalframe.operators import catalog, changes
 from signalframe.operators.operations import search_texts
 from signalframe.session import materialize, run_folder
+from signalframe.sources.deltas import DeltaTable
 from signalframe.sources.tables import read_table
 
 
@@ -96,16 +97,16 @@ def build_search_index(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def update_search_index(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Persist the merged listing version first, then re-index only the listings it changed."""
-    listings = _t(spark, data_dir, "listings")
-    log = _t(spark, data_dir, "changes")
-    index_root = run_folder(spark, "search_index")
-    base = spark.read.parquet(write_index(catalog.build_index(listings), f"{index_root}/v=0"))
-    table_root = run_folder(spark, "listings")
-    merged = spark.read.parquet(write_listing_version(changes.apply_listing_changes(listings, log), table_root, 1))
-    touched = changes.applying_events(log).select("listing_id").distinct()
-    updated = catalog.update_index(base, touched, merged)
-    return spark.read.parquet(write_index(updated, f"{index_root}/v=1"))
+    """Persist the changed listings first, then add an index segment of only these; readers merge the segments."""
+    before = changes.snapshot_rows(_t(spark, data_dir, "listings"))
+    index = DeltaTable(run_folder(spark, "search_index"), catalog.merge_segments)
+    index.write(catalog.index_segment(before), 0)
+    table = DeltaTable(run_folder(spark, "listings"), changes.merge_candidates)
+    table.write(before, 0)
+    changed = changes.merge_candidates(changes.event_rows(changes.applying_events(_t(spark, data_dir, "changes"))))
+    table.write(changed, 1)
+    index.write(catalog.index_segment(table.read_batch(spark, 1), 1), 1)
+    return catalog.segment_postings(index.read(spark))
 
 
 def search_listings(spark: SparkSession, data_dir: str, query: str = "quiet harbour view", k: int = 10,

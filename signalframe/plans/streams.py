@@ -38,6 +38,12 @@ def stream_alerts_fanout(spark: SparkSession, data_dir: str) -> DataFrame:
     return stel.alert_channel(spark, out)
 
 
+def stream_flow_taps(spark: SparkSession, data_dir: str) -> DataFrame:
+    out = run_folder(spark, "stream_taps")
+    stel.stream_alerts_fanout(spark, table_location(data_dir, "messages"), out, ONCE, with_taps=True)
+    return stel.flow_taps(spark, out)
+
+
 def stream_station_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
     out = run_folder(spark, "stream_snapshot")
     path = table_location(data_dir, "messages")
@@ -65,6 +71,13 @@ def stream_apply_listing_changes(spark: SparkSession, data_dir: str) -> DataFram
     return scat.current_listings(spark, out)
 
 
+def stream_refresh_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
+    out = run_folder(spark, "stream_catalog")
+    listings, photos = (read_table(spark, data_dir, t) for t in ("listings", "photos"))
+    scat.stream_refresh_catalog(spark, listings, photos, table_location(data_dir, "changes"), out, trigger=ONCE)
+    return scat.live_catalog(spark, out)
+
+
 def stream_request_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     out = run_folder(spark, "stream_request_counts")
     sops.stream_request_counts(spark, table_location(data_dir, "requests"), out, trigger=ONCE)

@@ -13,7 +13,6 @@ import re
 from pyspark.sql import SparkSession
 
 _VERSION = re.compile(r"^v=(\d+)$")
-_BUCKET = re.compile(r"^bucket=(\d+)$")
 
 
 def _fs(spark: SparkSession, root: str):
@@ -22,14 +21,16 @@ def _fs(spark: SparkSession, root: str):
     return path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), path, jvm
 
 
-def _children(spark: SparkSession, root: str) -> list[tuple[str, str]]:
+def children(spark: SparkSession, root: str) -> list[tuple[str, str]]:
+    """Names and paths of the folders in ``root``, none if it is missing."""
     fs, path, _ = _fs(spark, root)
     if not fs.exists(path):
         return []
     return [(s.getPath().getName(), s.getPath().toString()) for s in fs.listStatus(path) if s.isDirectory()]
 
 
-def _complete(spark: SparkSession, folder: str) -> bool:
+def complete(spark: SparkSession, folder: str) -> bool:
+    """Whether the write of ``folder`` ended."""
     fs, path, jvm = _fs(spark, folder)
     return bool(fs.exists(jvm.org.apache.hadoop.fs.Path(path, "_SUCCESS")))
 
@@ -37,9 +38,9 @@ def _complete(spark: SparkSession, folder: str) -> bool:
 def versions(spark: SparkSession, root: str, below: int | None = None) -> list[tuple[int, str]]:
     """Complete versions under ``root`` (optionally only those below ``below``), oldest first."""
     out = []
-    for name, full in _children(spark, root):
+    for name, full in children(spark, root):
         m = _VERSION.match(name)
-        if m and (below is None or int(m.group(1)) < below) and _complete(spark, full):
+        if m and (below is None or int(m.group(1)) < below) and complete(spark, full):
             out.append((int(m.group(1)), full))
     return sorted(out)
 
@@ -47,30 +48,17 @@ def versions(spark: SparkSession, root: str, below: int | None = None) -> list[t
 def latest_version(spark: SparkSession, root: str, below: int | None = None) -> tuple[int, str] | None:
     """The newest complete version below ``below``; markers are checked newest first, one listing in all."""
     named = []
-    for name, full in _children(spark, root):
+    for name, full in children(spark, root):
         m = _VERSION.match(name)
         if m and (below is None or int(m.group(1)) < below):
             named.append((int(m.group(1)), full))
     for number, full in sorted(named, reverse=True):
-        if _complete(spark, full):
+        if complete(spark, full):
             return number, full
     return None
 
 
-def bucket_paths(spark: SparkSession, root: str, below: int | None = None,
-                 buckets: int | None = None) -> dict[int, str]:
-    """For a bucketed versioned table, the newest folder of every bucket among versions below ``below``.
-
-    Versions are visited newest first; with ``buckets`` (the table's bucket
-    count) the walk stops once every bucket is found, so periodic full
-    versions bound the listing work.
-    """
-    current: dict[int, str] = {}
-    for _, vpath in reversed(versions(spark, root, below)):
-        for name, full in _children(spark, vpath):
-            m = _BUCKET.match(name)
-            if m and int(m.group(1)) not in current:
-                current[int(m.group(1))] = full
-        if buckets is not None and len(current) >= buckets:
-            break
-    return current
+def remove(spark: SparkSession, folder: str) -> None:
+    """Delete a folder that the caller wrote in this run."""
+    fs, path, _ = _fs(spark, folder)
+    fs.delete(path, True)

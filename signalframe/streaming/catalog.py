@@ -1,20 +1,17 @@
-"""Streaming change log: bounded-state de-duplication and a continuously merged listing table."""
+"""Streaming change log: bounded-state de-duplication, a merged listing table, and the catalog's whole write path."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from signalframe.operators import changes
+from signalframe.operators import catalog, changes
 from signalframe.sources import versions
+from signalframe.sources.deltas import DeltaTable, newest
 from signalframe.sources.tables import read_stream
 from signalframe.streaming import runner
 
 DEDUPE_COLUMNS = ("event_id", "listing_id", "version", "op", "received_at")
-BUCKETS = 16
-# Every this many versions a merge rewrites all buckets, bounding how far readers walk back.
-FULL_EVERY = 64
-_HIDDEN = ("_is_delete", "_event_id")
 
 
 def _dedupe_batch(root: str, delay_seconds: int):
@@ -78,65 +75,118 @@ def deduped_events(spark: SparkSession, out_dir: str) -> DataFrame:
     return rows.select(*DEDUPE_COLUMNS)
 
 
-def _bucket(col: str = "listing_id") -> F.Column:
-    return F.pmod(F.xxhash64(F.col(col)), F.lit(BUCKETS)).cast("int")
+def _listing_table(out_dir: str) -> DeltaTable:
+    return DeltaTable(f"{out_dir}/listings", changes.merge_candidates)
 
 
-def seed_listing_table(listings: DataFrame, table_root: str) -> None:
-    """Version 0 of the merged listing table: the snapshot, bucketed by listing_id."""
-    rows = changes.snapshot_rows(listings).withColumn("bucket", _bucket())
-    rows.repartition("bucket").write.mode("overwrite").partitionBy("bucket").parquet(f"{table_root}/v=0")
+def stream_apply_listing_changes(spark: SparkSession, listings: DataFrame, changes_path: str, out_dir: str,
+                                 trigger: dict | None = None, max_files_per_trigger: int | None = None) -> dict:
+    """Merge change receipts into the listing table as they land.
 
+    Each micro-batch writes only the listings that its events touch; readers
+    keep the highest version of each, whatever the order of batches.
+    """
+    table = _listing_table(out_dir)
+    if table.read(spark) is None:
+        table.write(changes.snapshot_rows(listings), 0)
 
-def _read_buckets(spark: SparkSession, paths: dict[int, str], buckets: list[int]) -> DataFrame | None:
-    chosen = [paths[b] for b in buckets if b in paths]
-    if not chosen:
-        return None
-    return spark.read.parquet(*chosen)
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        table.write(changes.merge_candidates(changes.event_rows(changes.applying_events(batch))), batch_id + 1)
 
+    stream = read_stream(spark, changes_path, "changes", max_files_per_trigger)
+    progress = runner.run_to_end(runner.start(stream.writeStream.foreachBatch(handle), f"{out_dir}/_checkpoint", trigger))
+    return {"batches": len(progress)}
 
-def _merge_batch(table_root: str):
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        version = int(batch_id) + 1
-        events = changes.event_rows(changes.applying_events(batch)).withColumn("bucket", _bucket()).persist()
-        touched = sorted(r[0] for r in events.select("bucket").distinct().collect())
-        if version % FULL_EVERY == 0:
-            touched = list(range(BUCKETS))
-        if touched:
-            current = versions.bucket_paths(spark, table_root, below=version, buckets=BUCKETS)
-            base = _read_buckets(spark, current, touched)
-            candidates = events.drop("bucket")
-            if base is not None:
-                candidates = base.select(*changes.LISTING_COLUMNS, *_HIDDEN).unionByName(candidates)
-            winner = F.max_by(F.struct(*changes.LISTING_COLUMNS, *_HIDDEN), F.struct("version", *_HIDDEN))
-            merged = candidates.groupBy("listing_id").agg(winner.alias("w")).select("w.*").withColumn("bucket", _bucket())
-            merged.repartition("bucket").write.mode("overwrite").partitionBy("bucket").parquet(f"{table_root}/v={version}")
-        events.unpersist()
 
-    return handle
+def current_listings(spark: SparkSession, out_dir: str) -> DataFrame:
+    """The merged listing table, tombstones of deleted listings included."""
+    return _listing_table(out_dir).read(spark).select(*changes.LISTING_COLUMNS)
 
 
-def stream_apply_listing_changes(spark: SparkSession, listings: DataFrame, changes_path: str, out_dir: str,
-                                 trigger: dict | None = None, max_files_per_trigger: int | None = None) -> dict:
-    """Merge change receipts into the listing table as they land.
+class CatalogTables:
+    """The tables of the write path below one folder, and the last batch that all of them have.
 
-    Each micro-batch rewrites only the hash buckets its applying events touch,
-    into a new version folder; it reads versions below its own, so a replay
-    recomputes the same version and never overwrites what it reads.  Every
-    ``FULL_EVERY`` versions all buckets are rewritten, so finding the current
-    folder of each bucket never walks back further than that.
+    A batch writes every table under its own number and is then published.
+    Readers take the last published number, so they never see an index newer
+    than its listings, nor half of a batch that failed on the way.
     """
-    table_root = f"{out_dir}/listings"
-    if versions.latest_version(spark, table_root) is None:
-        seed_listing_table(listings, table_root)
+
+    def __init__(self, out_dir: str) -> None:
+        self.listings = _listing_table(out_dir)
+        self.details = DeltaTable(f"{out_dir}/details", changes.merge_candidates)
+        self.index = DeltaTable(f"{out_dir}/index", catalog.merge_segments)
+        self.receipts = DeltaTable(f"{out_dir}/receipts", lambda rows: rows.dropDuplicates(["event_id", "attempt"]))
+        self.quarantine = DeltaTable(f"{out_dir}/quarantine", newest("event_id"))
+        self.dead = DeltaTable(f"{out_dir}/dead_letters", newest("event_id"))
+        self.photos, self._published = f"{out_dir}/photos", f"{out_dir}/published"
+
+    def publish(self, spark: SparkSession, batch: int) -> None:
+        spark.range(1).write.mode("overwrite").parquet(f"{self._published}/v={batch}")
+
+    def published(self, spark: SparkSession) -> int | None:
+        last = versions.latest_version(spark, self._published)
+        return last and last[0]
+
+    def seed(self, listings: DataFrame, photos: DataFrame) -> None:
+        """Start from the present catalog, as batch 0."""
+        spark = listings.sparkSession
+        catalog.photo_sets(photos).write.mode("overwrite").parquet(self.photos)
+        self._write_listings(changes.snapshot_rows(listings), 0)
+        self.publish(spark, 0)
+
+    def _write_listings(self, states: DataFrame, batch: int) -> None:
+        """Persist listings, then their detail records and index entries, from what was persisted."""
+        spark = states.sparkSession
+        self.listings.write(states, batch)
+        kept = self.listings.read_batch(spark, batch).drop("batch_id")
+        self.details.write(catalog.with_photos(kept, spark.read.parquet(self.photos)), batch)
+        self.index.write(catalog.index_segment(kept, batch), batch)
+
+    def apply(self, receipts: DataFrame, batch: int) -> None:
+        """Bring one batch of change receipts into all tables."""
+        spark = receipts.sparkSession
+        receipts = receipts.persist()
+        invalid = changes.require_listing_fields(receipts).where(~F.col("valid")).drop("valid")
+        self.quarantine.write(invalid, batch)
+        self.receipts.write(changes.receipts(receipts).select("event_id", "attempt", "listing_id", "sent_at", "ok"), batch)
+        first, last = receipts.agg(F.min("sent_at"), F.max("sent_at")).first()
+        known = self.receipts.read(spark, batch, F.col("sent_at").between(F.lit(first), F.lit(last)))
+        failed = changes.dead_letters(known.join(receipts.select("event_id").distinct(), "event_id", "left_semi"))
+        self.dead.write(failed.where(F.col("failures") >= changes.MAX_RECEIVES), batch)
+        valid = changes.applying_events(receipts).join(self.quarantine.read_batch(spark, batch), "event_id", "left_anti")
+        self._write_listings(changes.merge_candidates(changes.event_rows(valid)), batch)
+        self.publish(spark, batch)
+        receipts.unpersist()
+
+
+def stream_refresh_catalog(spark: SparkSession, listings: DataFrame, photos: DataFrame, changes_path: str, out_dir: str,
+                           trigger: dict | None = None, max_files_per_trigger: int | None = None) -> dict:
+    """The write path of the catalog: drain queued changes and keep all that readers use in step.
+
+    Invalid upserts go to a quarantine and never apply; events whose receives all
+    failed go to the dead letters; the others change listings, detail records
+    and search index, of which each batch writes only the touched listings.
+    """
+    tables = CatalogTables(out_dir)
+    if tables.published(spark) is None:
+        tables.seed(listings, photos)
     stream = read_stream(spark, changes_path, "changes", max_files_per_trigger)
-    writer = stream.writeStream.foreachBatch(_merge_batch(table_root))
+    writer = stream.writeStream.foreachBatch(lambda batch, batch_id: tables.apply(batch, batch_id + 1))
     progress = runner.run_to_end(runner.start(writer, f"{out_dir}/_checkpoint", trigger))
     return {"batches": len(progress)}
 
 
-def current_listings(spark: SparkSession, out_dir: str) -> DataFrame:
-    """The merged listing table: the newest folder of every bucket."""
-    paths = versions.bucket_paths(spark, f"{out_dir}/listings", buckets=BUCKETS)
-    return spark.read.parquet(*paths.values()).select(*changes.LISTING_COLUMNS)
+def live_catalog(spark: SparkSession, out_dir: str) -> DataFrame:
+    """Every live listing as last published, with its photos and the number of its index terms."""
+    tables = CatalogTables(out_dir)
+    batch = tables.published(spark)
+    terms = catalog.segment_postings(tables.index.read(spark, batch)).groupBy("listing_id").agg(F.count("*").cast("int").alias("terms"))
+    live = tables.details.read(spark, batch).where(~F.col("deleted")).join(terms, "listing_id", "left")
+    return live.select("listing_id", "host_id", "city", "price", "amenities", "title", "text", "version", "photo_count", "cover_key",
+                       F.coalesce("terms", F.lit(0)).alias("terms"))
+
+
+def dead_letter_events(spark: SparkSession, out_dir: str) -> DataFrame:
+    """Events whose receives have all failed so far, as last published."""
+    tables = CatalogTables(out_dir)
+    return tables.dead.read(spark, tables.published(spark)).where("state = 'dead'").drop("batch_id")

@@ -2,15 +2,11 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from signalframe.operators import operations as ops
+from signalframe.sources.deltas import DeltaTable, newest
 from signalframe.sources.tables import read_stream
 from signalframe.streaming import runner
 
@@ -44,84 +40,94 @@ def finalised_minutes(spark: SparkSession, out_dir: str) -> DataFrame:
     return rows.select(*COUNT_COLUMNS)
 
 
-HEALTH_STATE = T.StructType(
-    [
-        T.StructField("state", T.StringType()),
-        T.StructField("passes", T.LongType()),
-        T.StructField("failures", T.LongType()),
-        T.StructField("ts_us", T.LongType()),
-        T.StructField("request_id", T.LongType()),
-        T.StructField("dropped", T.LongType()),
-    ]
-)
-HEALTH_OUT = T.StructType(
-    [
-        T.StructField("target_id", T.LongType()),
-        T.StructField("ts_us", T.LongType()),
-        T.StructField("state", T.StringType()),
-        T.StructField("dropped", T.LongType()),
-    ]
-)
-
-
-def _advance(healthy_after: int, unhealthy_after: int):
-    def update(key, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        (target_id,) = key
-        if state.exists:
-            cur, passes, failures, last_ts, last_req, dropped = state.get
-        else:
-            cur, passes, failures, last_ts, last_req, dropped = "initial", 0, 0, None, None, 0
-        frame = pd.concat(list(batches), ignore_index=True).drop_duplicates(subset=["request_id"])
-        frame = frame.sort_values(["ts_us", "request_id"])
-        for ts_us, req, ok in zip(frame["ts_us"], frame["request_id"], frame["ok"]):
-            ts_us, req = int(ts_us), int(req)
-            if last_ts is not None and (ts_us, req) <= (last_ts, last_req):
-                if (ts_us, req) != (last_ts, last_req):
-                    dropped += 1
-                continue
-            if bool(ok):
-                passes, failures = passes + 1, 0
-                if passes >= healthy_after:
-                    cur = "healthy"
-            else:
-                passes, failures = 0, failures + 1
-                if failures >= unhealthy_after:
-                    cur = "unhealthy"
-            last_ts, last_req = ts_us, req
-        state.update((cur, passes, failures, last_ts, last_req, dropped))
-        if last_ts is not None:
-            yield pd.DataFrame({"target_id": [int(target_id)], "ts_us": [last_ts], "state": [cur], "dropped": [dropped]})
-
-    return update
+_SUMMARY = ("lead_ok", "lead", "last_ok", "tail", "runs", "decided")
+
+
+def probe_chunks(probes: DataFrame, healthy_after: int, unhealthy_after: int) -> DataFrame:
+    """What each hour of a target's probes does to its state, whatever that was.
+
+    Only an hour's first run can be the end of an earlier one, and only its last
+    run can go on.  So the lengths of both, and the state that the runs between
+    them lead to (``decided``, null if none is long enough), say all about an
+    hour, and hours are worked out apart from each other.
+    """
+    chunk = ["target_id", "hour"]
+    order = Window.partitionBy(*chunk).orderBy("ts", "request_id")
+    turns = F.coalesce(F.col("ok") != F.lag("ok").over(order), F.lit(False)).cast("int")
+    numbered = probes.withColumn("hour", F.date_trunc("hour", "ts")).withColumn("_turn", turns).withColumn("run", F.sum("_turn").over(order))
+    runs = numbered.groupBy(*chunk, "run").agg(F.first("ok").alias("ok"), F.count("*").alias("n"), F.max(F.struct("ts", "request_id")).alias("last"))
+    enough = F.when(F.col("ok"), F.col("n") >= healthy_after).otherwise(F.col("n") >= unhealthy_after)
+    return runs.groupBy(*chunk).agg(
+        F.min_by("ok", "run").alias("lead_ok"), F.min_by("n", "run").alias("lead"), F.max_by("ok", "run").alias("last_ok"), F.max_by("n", "run").alias("tail"),
+        F.count("*").alias("runs"), F.max_by("ok", F.when(enough & (F.col("run") > 0), F.col("run"))).alias("decided"), F.max("last").alias("last"))
+
+
+def advanced_states(chunks: DataFrame, before: DataFrame, healthy_after: int, unhealthy_after: int) -> DataFrame:
+    """Each target's state after its chunks, from the one ``before``: ``target_id, state, ok, run, ts, request_id``."""
+
+    def state(ok: Column) -> Column:
+        return F.when(ok, "healthy").otherwise("unhealthy")
+
+    def step(now: Column, chunk: Column) -> Column:
+        run = chunk["lead"] + F.when(now["ok"] == chunk["lead_ok"], now["run"]).otherwise(0)
+        long_enough = F.when(chunk["lead_ok"], run >= healthy_after).otherwise(run >= unhealthy_after)
+        led = F.when(long_enough, state(chunk["lead_ok"])).otherwise(now["state"])
+        decided = F.when(chunk["decided"].isNotNull(), state(chunk["decided"])).otherwise(led)
+        return F.struct(decided.alias("state"), chunk["last_ok"].alias("ok"), F.when(chunk["runs"] == 1, run).otherwise(chunk["tail"]).alias("run"))
+
+    hours = chunks.groupBy("target_id").agg(F.sort_array(F.collect_list(F.struct("hour", *_SUMMARY))).alias("hours"), F.max("last").alias("last"))
+    start = F.struct(F.coalesce("state", F.lit("initial")).alias("state"), F.col("ok"), F.coalesce("run", F.lit(0).cast("long")).alias("run"))
+    after = F.aggregate("hours", start, step)
+    return hours.join(before.select("target_id", "state", "ok", "run"), "target_id", "left").select("target_id", after.alias("a"), "last").select(
+        "target_id", "a.*", "last.*")
+
+
+STATE_SCHEMA = "target_id bigint, state string, ok boolean, run bigint, ts timestamp, request_id bigint, dropped bigint"
 
 
 def stream_health_states(spark: SparkSession, requests_path: str, out_dir: str, healthy_after: int = 2,
                          unhealthy_after: int = 3, trigger: dict | None = None,
                          max_files_per_trigger: int | None = None) -> dict:
-    """Per-target health state from the probe stream; state per target is a few scalars."""
-    stream = read_stream(spark, requests_path, "requests", max_files_per_trigger)
-    p = stream.where((F.col("user_agent") == ops.HEALTH_AGENT) & F.col("target_id").isNotNull())
-    ok = F.coalesce((F.col("status") >= 200) & (F.col("status") <= 399), F.lit(False))
-    staged = p.select("target_id", "request_id", F.unix_micros("ts").alias("ts_us"), ok.alias("ok"))
-    states = staged.groupBy("target_id").applyInPandasWithState(
-        _advance(healthy_after, unhealthy_after), HEALTH_OUT, HEALTH_STATE, "update", GroupStateTimeout.NoTimeout
-    )
-    table = f"{out_dir}/targets"
+    """Per-target health state from the probe stream, a few values per target from batch to batch.
+
+    A batch's probes after a target's latest one are applied in order; older
+    ones are dropped and counted, unless an earlier batch had the same request.
+    """
+    table, known = _targets(out_dir), f"{out_dir}/known_probes"
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        runner.write_batch(batch, table, batch_id)
+        spark = batch.sparkSession
+        before = table.read(spark, batch_id - 1)
+        before = spark.createDataFrame([], STATE_SCHEMA) if before is None else before.select("target_id", "state", "ok", "run", "ts", "request_id", "dropped")
+        ok = F.coalesce((F.col("status") >= 200) & (F.col("status") <= 399), F.lit(False))
+        probes = batch.select("target_id", "request_id", "ts", ok.alias("ok"), F.to_date("ts").alias("day")).dropDuplicates(["request_id"])
+        latest = before.select("target_id", F.struct("ts", "request_id").alias("latest"))
+        probes = probes.join(latest, "target_id", "left").withColumn(
+            "late", F.coalesce(F.struct("ts", "request_id") <= F.col("latest"), F.lit(False))).drop("latest").persist()
+        late = runner.new_rows(probes.where("late"), known, ["request_id"], batch_id, "day")
+        dropped = late.groupBy("target_id").agg(F.count("*").alias("more"))
+        applied = advanced_states(probe_chunks(probes.where("not late"), healthy_after, unhealthy_after), before, healthy_after, unhealthy_after)
+        changed = applied.join(dropped.select("target_id"), "target_id", "full").select("target_id").join(before, "target_id", "left")
+        fresh = applied.select("target_id", F.struct("state", "ok", "run", "ts", "request_id").alias("new"))
+        old = F.struct("state", "ok", "run", "ts", "request_id")
+        rows = changed.join(fresh, "target_id", "left").join(dropped, "target_id", "left").select(
+            "target_id", F.coalesce("new", old).alias("s"), (F.coalesce("dropped", F.lit(0)) + F.coalesce("more", F.lit(0))).alias("dropped"))
+        table.write(rows.select("target_id", "s.*", "dropped"), batch_id)
+        runner.write_batch(probes.select("request_id", "day"), known, batch_id, ("day",))
+        probes.unpersist()
 
-    progress = runner.run_to_end(runner.start(states.writeStream.outputMode("update").foreachBatch(handle),
-                                              f"{out_dir}/_checkpoint", trigger))
+    stream = read_stream(spark, requests_path, "requests", max_files_per_trigger)
+    probes = stream.where((F.col("user_agent") == ops.HEALTH_AGENT) & F.col("target_id").isNotNull())
+    progress = runner.run_to_end(runner.start(probes.writeStream.foreachBatch(handle), f"{out_dir}/_checkpoint", trigger))
     return {"batches": len(progress)}
 
 
+def _targets(out_dir: str) -> DeltaTable:
+    return DeltaTable(f"{out_dir}/targets", newest("target_id"))
+
+
 def current_target_states(spark: SparkSession, out_dir: str, with_dropped: bool = False) -> DataFrame:
-    rows = runner.read_if_exists(spark, f"{out_dir}/targets")
+    rows = _targets(out_dir).read(spark)
     if rows is None:
-        return spark.createDataFrame([], "target_id bigint, ts timestamp, state string")
-    latest = rows.groupBy("target_id").agg(F.max_by(F.struct("ts_us", "state", "dropped"), "batch_id").alias("r"))
-    cols = ["target_id", F.timestamp_micros("r.ts_us").alias("ts"), F.col("r.state").alias("state")]
-    if with_dropped:
-        cols.append(F.col("r.dropped").alias("dropped"))
-    return latest.select(*cols)
+        rows = spark.createDataFrame([], STATE_SCHEMA)
+    return rows.select("target_id", "ts", "state", *["dropped"] * with_dropped)

@@ -5,13 +5,14 @@ from __future__ import annotations
 from collections.abc import Iterator
 
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from signalframe.functions import conditions as C
 from signalframe.operators import alerts, buffer, ingest, reports
+from signalframe.sources.deltas import DeltaTable, newest
 from signalframe.sources.tables import read_messages, spread
 from signalframe.streaming import runner
 
@@ -85,36 +86,73 @@ def stream_alerts(messages: DataFrame) -> DataFrame:
 # ---------------------------------------------------------------------------
 
 
-def _fanout_batch(raw_root: str, alert_root: str, counts_root: str):
+def _fanout_batch(out_dir: str, taps: DeltaTable | None):
+    raw_root, alert_root, counts_root = f"{out_dir}/raw", f"{out_dir}/alerts", f"{out_dir}/counts"
+
     def handle(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         batch = spread(batch, ("station_id", "seq")).persist()
-        raw = batch.select("station_id", "seq", "received_at", "payload")
+        raw, raw_count = runner.tap(batch.select("station_id", "seq", "received_at", "payload"), "raw")
         runner.write_batch(raw, raw_root, batch_id)
-        events = alerts.alert_events(ingest.accepted_readings(batch)).withColumn("day", F.to_date("ts"))
-        fresh = runner.new_rows(events, alert_root, ["station_id", "seq"], batch_id, "day")
+        events = alerts.alert_events(ingest.accepted_readings(batch)).withColumn("day", F.to_date("ts")).persist()
+        fresh, alert_count = runner.tap(runner.new_rows(events, alert_root, ["station_id", "seq"], batch_id, "day"), "alerts")
         runner.write_batch(fresh, alert_root, batch_id, ("day",))
-        written_raw = spark.read.parquet(raw_root).where(F.col("batch_id") == batch_id).count()
-        alert_rows = runner.read_if_exists(spark, alert_root)
-        written_alerts = 0 if alert_rows is None else alert_rows.where(F.col("batch_id") == batch_id).count()
+        if taps:
+            taps.write(tapped(batch, events), batch_id)
         counts = spark.createDataFrame(
-            [(int(batch_id), int(written_raw), int(written_alerts))], "batch bigint, raw bigint, alerts bigint"
+            [(int(batch_id), int(raw_count.get["rows"]), int(alert_count.get["rows"]))], "batch bigint, raw bigint, alerts bigint"
         )
         runner.write_batch(counts, counts_root, batch_id)
+        events.unpersist()
         batch.unpersist()
 
     return handle
 
 
 def stream_alerts_fanout(spark: SparkSession, messages_path: str, out_dir: str, trigger: dict | None = None,
-                         max_files_per_trigger: int | None = None) -> dict:
-    """Stateless alerting on the message stream, writing a raw and an alert channel per micro-batch."""
+                         max_files_per_trigger: int | None = None, with_taps: bool = False) -> dict:
+    """Stateless alerting on the message stream, writing a raw and an alert channel per micro-batch.
+
+    ``with_taps`` also keeps, per station, what passed on either channel (see :func:`flow_taps`).
+    """
     weather = read_messages(spark, messages_path, streaming=True, max_files_per_trigger=max_files_per_trigger)
-    handler = _fanout_batch(f"{out_dir}/raw", f"{out_dir}/alerts", f"{out_dir}/counts")
+    handler = _fanout_batch(out_dir, _taps(out_dir) if with_taps else None)
     progress = runner.run_to_end(runner.start(weather.writeStream.foreachBatch(handler), f"{out_dir}/_checkpoint", trigger))
     return {"batches": len(progress)}
 
 
+def tapped(messages: DataFrame, events: DataFrame) -> DataFrame:
+    """What passed on the raw and the alert flow: per station and 32,768 landing numbers a bitmap of these, and the newest message.
+
+    Bitmaps of several batches are united, so a message that is delivered again
+    counts once, and neither order nor batch size matters.
+    """
+    alerted = messages.select("station_id", "seq", "payload").join(events.select("station_id", "seq", "alerts"), ["station_id", "seq"])
+
+    def flow(name: str, rows: DataFrame, found: Column) -> DataFrame:
+        return rows.groupBy(F.lit(name).alias("flow"), "station_id", F.bitmap_bucket_number("seq").alias("block")).agg(
+            F.bitmap_construct_agg(F.bitmap_bit_position("seq")).alias("seen"),
+            F.max_by(F.struct("seq", "payload", found.alias("alerts")), "seq").alias("newest"))
+
+    return flow("raw", messages, F.lit(None).cast(events.schema["alerts"].dataType)).unionByName(flow("alerts", alerted, F.col("alerts")))
+
+
+def _taps(out_dir: str) -> DeltaTable:
+    return DeltaTable(f"{out_dir}/taps", lambda rows: rows.groupBy("flow", "station_id", "block").agg(
+        F.bitmap_or_agg("seen").alias("seen"), F.max_by("newest", "newest.seq").alias("newest"), F.max("batch_id").alias("batch_id")))
+
+
+def flow_taps(spark: SparkSession, out_dir: str) -> DataFrame:
+    """Per flow and station: how many messages passed, and the newest one."""
+    rows = _taps(out_dir).read(spark)
+    if rows is None:
+        return spark.createDataFrame([], "flow string, station_id bigint, messages bigint, last_seq bigint, last_payload string, "
+                                         "last_alerts array<struct<level:string,metric:string,message:string>>")
+    merged = rows.groupBy("flow", "station_id").agg(F.sum(F.bitmap_count("seen")).alias("messages"), F.max_by("newest", "newest.seq").alias("n"))
+    return merged.select("flow", "station_id", "messages", F.col("n.seq").alias("last_seq"), F.col("n.payload").alias("last_payload"),
+                         F.col("n.alerts").alias("last_alerts"))
+
+
 def alert_channel(spark: SparkSession, out_dir: str) -> DataFrame:
     rows = runner.read_if_exists(spark, f"{out_dir}/alerts")
     if rows is None:
@@ -233,12 +271,7 @@ def stream_station_snapshot(spark: SparkSession, messages_path: str, out_dir: st
     weather = read_messages(spark, messages_path, streaming=True, max_files_per_trigger=max_files_per_trigger,
                             spread_to=spread_to)
     rows = snapshot_from_summaries(live_buffer_summaries(ingest.flagged_readings(weather), n))
-    table = f"{out_dir}/snapshots"
-
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        runner.write_batch(batch, table, batch_id)
-
-    progress = runner.run_to_end(runner.start(rows.writeStream.outputMode("update").foreachBatch(handle),
+    progress = runner.run_to_end(runner.start(rows.writeStream.outputMode("update").foreachBatch(_snapshots(out_dir).write),
                                               f"{out_dir}/_checkpoint", trigger))
     return {"batches": len(progress)}
 
@@ -250,13 +283,14 @@ SNAPSHOT_SCHEMA = (
 )
 
 
+def _snapshots(out_dir: str) -> DeltaTable:
+    return DeltaTable(f"{out_dir}/snapshots", newest("station_id"))
+
+
 def current_snapshots(spark: SparkSession, out_dir: str) -> DataFrame:
     """The latest emitted dashboard row per station."""
-    rows = runner.read_if_exists(spark, f"{out_dir}/snapshots")
-    if rows is None:
-        return spark.createDataFrame([], SNAPSHOT_SCHEMA)
-    latest = rows.groupBy("station_id").agg(F.max_by(F.struct(*buffer.SNAPSHOT_COLUMNS), "batch_id").alias("r"))
-    return latest.select("r.*")
+    rows = _snapshots(out_dir).read(spark)
+    return spark.createDataFrame([], SNAPSHOT_SCHEMA) if rows is None else rows.select(*buffer.SNAPSHOT_COLUMNS)
 
 
 # ---------------------------------------------------------------------------

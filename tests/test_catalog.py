@@ -68,13 +68,14 @@ def test_bm25_fixture(spark):
     assert round(ranked[0].score, 6) == 0.268574 and round(ranked[1].score, 6) == 0.213638
 
 
-def test_update_index_equals_rebuild(spark, sf001):
-    listings = read_table(spark, sf001, "listings")
-    log = read_table(spark, sf001, "changes")
-    merged = changes.apply_listing_changes(listings, log)
-    touched = changes.applying_events(log).select("listing_id")
-    updated = catalog.update_index(catalog.build_index(listings), touched, merged)
-    same_rows(updated, catalog.build_index(merged))
+def test_index_segments_equal_rebuild_in_any_order(spark, sf001):
+    listings, log = read_table(spark, sf001, "listings"), read_table(spark, sf001, "changes")
+    events = changes.event_rows(changes.applying_events(log))
+    segments = [catalog.index_segment(changes.snapshot_rows(listings), 0)]
+    segments += [catalog.index_segment(changes.merge_candidates(events.where(F.col("_event_id") % 2 == k)), k + 1) for k in (1, 0)]
+    once = catalog.merge_segments(segments[2].unionByName(segments[0]))
+    merged = catalog.merge_segments(once.unionByName(segments[1]))
+    same_rows(catalog.segment_postings(merged), catalog.build_index(changes.apply_listing_changes(listings, log)))
 
 
 def test_half_open_stays(spark):
