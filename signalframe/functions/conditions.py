@@ -37,7 +37,7 @@ def round_half_up(x: Column) -> Column:
     return F.floor(x + F.lit(0.5))
 
 
-def _to_int(x: Column) -> Column:
+def to_int(x: Column) -> Column:
     return F.least(F.greatest(x, F.lit(-(2**31))), F.lit(2**31 - 1)).cast("int")
 
 
@@ -56,7 +56,7 @@ def interpolate(value: Column | str, bands: Sequence[tuple[float, float, int, in
         slope = F.lit(float(i_hi - i_lo)) / (F.lit(float(c_hi)) - F.lit(float(c_lo)))
         expr = expr.when(
             v <= F.lit(float(c_hi)),
-            _to_int(round_half_up(slope * (v - F.lit(float(c_lo))) + F.lit(float(i_lo)))),
+            to_int(round_half_up(slope * (v - F.lit(float(c_lo))) + F.lit(float(i_lo)))),
         )
     return expr.otherwise(F.lit(int(overflow)))
 

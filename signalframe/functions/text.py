@@ -31,13 +31,19 @@ def parse_decimal(c: Column) -> Column:
 def number_text(x: Column) -> Column:
     """Shortest text that reads back as the same double, without a trailing ``.0``.
 
-    31.0 gives ``31``, 26.4 gives ``26.4``, 0.0005 gives ``0.0005`` and -0.0
-    gives ``0``.  Only numbers from 1e20 on keep an exponent.
+    31.0 gives ``31``, 26.4 gives ``26.4``, 1.5e-7 gives ``0.00000015`` and -0.0
+    gives ``0``.  Spark writes very large and small numbers with an exponent;
+    their digits are kept and only the point moves.
     """
     s = x.cast("string")
-    written_out = F.regexp_replace(x.try_cast("decimal(38,18)").cast("string"), r"\.?0+$", "")
-    plain = F.when(s.contains("E") & (F.abs(x) >= 1e-10), F.coalesce(written_out, s)).otherwise(F.regexp_replace(s, r"\.0$", ""))
-    return F.when(x == 0, F.lit("0")).otherwise(plain)
+    digits = F.regexp_replace(F.substring_index(s, "E", 1), r"^-|\.0$|\.", "")
+    exponent = F.substring_index(s, "E", -1).try_cast("int")
+    small = F.concat(F.lit("0."), F.repeat(F.lit("0"), -exponent - 1), digits)
+    whole = F.rpad(digits, exponent + 1, F.lit("0"))
+    rest = F.substring(digits, exponent + 2, F.length(digits))
+    large = F.when(F.length(digits) > exponent + 1, F.concat(whole, F.lit("."), rest)).otherwise(whole)
+    moved = F.concat(F.when(x < 0, "-").otherwise(""), F.when(exponent < 0, small).otherwise(large))
+    return F.when(x == 0, F.lit("0")).when(s.contains("E"), moved).otherwise(F.regexp_replace(s, r"\.0$", ""))
 
 
 def fixed(x: Column, digits: int) -> Column:

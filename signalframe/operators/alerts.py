@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
@@ -25,6 +26,8 @@ STATION_RULES: tuple[Rule, ...] = (
      "concat(humidity_text, '% below comfort range')"),
 )
 
+MOST_STRETCHES = 200
+
 ALERT_COLUMNS = ("station_id", "seq", "ts", "aqi", "alerts")
 
 
@@ -116,18 +119,31 @@ def interpolate_bands(
     column: str = "pm25",
     bands: Sequence[tuple[float, float, int, int]] | DataFrame = C.PM25_BANDS,
     overflow: int = C.PM25_OVERFLOW,
-    max_bands: int = 1000,
 ) -> DataFrame:
     """Map ``column`` through a band table ``(c_lo, c_hi, i_lo, i_hi)``; adds ``value`` and ``result``.
 
-    A band DataFrame is read once on the driver (it must hold at most
-    ``max_bands`` rows) and compiled into one CASE expression, so the lookup runs
-    inside generated code without a join.
+    Bands given as a list become one CASE expression.  A band table of any size
+    is cut into stretches of neighbouring bands: a value's stretch is found by
+    comparing it with their upper ends, the stretch comes by an equi-join, and
+    the band is searched in it.
     """
-    if isinstance(bands, DataFrame):
-        rows = bands.select("c_lo", "c_hi", "i_lo", "i_hi").limit(max_bands + 1).collect()
-        if len(rows) > max_bands:
-            raise ValueError(f"band table holds more than {max_bands} rows")
-        bands = [(float(r.c_lo), float(r.c_hi), int(r.i_lo), int(r.i_hi)) for r in rows]
-    value = F.col(column).cast("double")
-    return df.withColumn("value", value).withColumn("result", C.interpolate(value, bands, overflow))
+    staged = df.withColumn("value", F.col(column).cast("double"))
+    if not isinstance(bands, DataFrame):
+        return staged.withColumn("result", C.interpolate("value", bands, overflow))
+    bands = bands.select(*[F.col(c).cast("double").alias(c) for c in ("c_hi", "c_lo", "i_lo", "i_hi")])
+    count = min(MOST_STRETCHES, math.isqrt(bands.count()) + 1)
+    ends = sorted(set(bands.select(F.percentile_approx("c_hi", [(i + 1) / count for i in range(count)], 10_000)).first()[0] or []))
+
+    def stretch(value: Column) -> Column:
+        found = F.lit(None).cast("int")
+        for i, end in reversed(list(enumerate(ends))):
+            found = F.when(value <= end, F.lit(i)).otherwise(found)
+        return found
+
+    stretches = bands.groupBy(stretch(F.col("c_hi")).alias("_stretch")).agg(F.sort_array(F.collect_list(F.struct(*bands.columns))).alias("_bands"))
+    joined = staged.withColumn("_stretch", stretch(F.col("value"))).join(stretches, "_stretch", "left")
+    band = F.get(F.filter("_bands", lambda b: b["c_hi"] >= F.col("value")), F.lit(0))
+    slope = (band["i_hi"] - band["i_lo"]) / (band["c_hi"] - band["c_lo"])
+    inside = C.to_int(C.round_half_up(slope * (F.col("value") - band["c_lo"]) + band["i_lo"]))
+    result = F.when(F.col("value").isNotNull(), F.when(F.col("_stretch").isNull(), F.lit(int(overflow))).otherwise(inside))
+    return joined.withColumn("result", result).select(*staged.columns, "result")

@@ -15,7 +15,6 @@ from pyspark.sql import functions as F
 from signalframe.functions import conditions as C
 from signalframe.functions import text
 from signalframe.operators.sequence import hour_bucket, sequence_index
-from signalframe.session import materialize
 
 BUFFER_SIZE = 48
 MEASURES = ("temperature", "humidity", "pm25")
@@ -132,14 +131,14 @@ def window_delta(readings: DataFrame, n: int = BUFFER_SIZE, accepted: str | None
     earlier hours, so the equi-join on position that finds them involves at
     most ``n - 1`` rows per hour on each side.  Exact repeats in the input are
     counted once; with ``accepted``, only rows whose flag is true take part.
-    The numbered readings feed four branches, so they are materialised once.
     """
     back = n - 1
     lags = {"_lag_t": F.lag("temperature", back), "_lag_h": F.lag("humidity", back)}
-    indexed = materialize(sequence_index(
-        readings, ["station_id"], ["ts", "seq"], hour_bucket("ts"), distinct_on=["seq"],
+    needed = readings.select("station_id", "seq", "ts", "temperature", "humidity", *([accepted] if accepted else []))
+    indexed = sequence_index(
+        needed, ["station_id"], ["ts", "seq"], hour_bucket("ts"), distinct_on=["seq"],
         keep=F.col(accepted) if accepted else None, window_cols=lags, keep_positions=True,
-    ))
+    )
     cols = ["station_id", "seq", "ts", "temperature", "humidity"]
     inside = indexed.where(F.col("local") >= back).select(
         *cols, F.col("_lag_t").alias("b_temperature"), F.col("_lag_h").alias("b_humidity")

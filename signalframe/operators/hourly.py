@@ -119,20 +119,19 @@ BACKFILL_COLUMNS = (
 def usable_hours(responses: DataFrame, as_of=None) -> DataFrame:
     """Filled hours of every usable fetch, with the fetch's weather ``fetched_at``.
 
-    A fetch is usable when both of its feeds answered 200 and parse, the
-    weather response was fetched at or before ``as_of`` and at least one hour
-    survives the completeness and forecast cuts.
+    A fetch is usable when both of its feeds answered 200 and parse, were
+    fetched at or before ``as_of``, and at least one hour survives the
+    completeness and forecast cuts.
     """
+    if as_of is not None:
+        responses = responses.where(F.col("fetched_at") <= F.lit(as_of).cast("timestamp"))
     good = (F.col("status") == 200) & F.col("_body.hourly.time").isNotNull()
     feeds = parse_bodies(responses).groupBy("fetch_id").agg(
         F.count_if(good & (F.col("feed") == "weather")).alias("_w"),
         F.count_if(good & (F.col("feed") == "air")).alias("_a"),
     ).where((F.col("_w") > 0) & (F.col("_a") > 0)).select("fetch_id")
     exploded = explode_hourly(responses.where(F.col("status") == 200)).join(feeds, "fetch_id", "left_semi")
-    weather = observed_until(complete_hours(exploded))
-    if as_of is not None:
-        weather = weather.where(F.col("fetched_at") <= F.lit(as_of).cast("timestamp"))
-    return fill_pm25(align_hourly(weather, last_per_hour(exploded)))
+    return fill_pm25(align_hourly(observed_until(complete_hours(exploded)), last_per_hour(exploded)))
 
 
 def newest_fetch(hours: DataFrame) -> DataFrame:

@@ -30,6 +30,8 @@ PAYLOAD_SCHEMA = T.StructType([T.StructField(k, T.StringType()) for k in PAYLOAD
 _BARE_NUMBER = (
     r'\G([^"\d-]*+(?:"(?:[^"\\]++|\\.)*+"[^"\d-]*+)*+)(-?(?:0|[1-9]\d*+)(?:\.\d++)?+(?:[eE][+-]?\d++)?+)(?=\s*+[,}\]])'
 )
+# Two private-use characters, which no payload needs.
+_NUMBER_MARK = "\ue001\ue002"
 # Follows the payload in the list that is parsed; it is only found if the payload is one whole value.
 _END = '{"ts":"end"}'
 # Largest epoch second that a timestamp in microseconds can hold.
@@ -47,19 +49,19 @@ def distinct_messages(messages: DataFrame) -> DataFrame:
     return messages.dropDuplicates(["station_id", "seq"])
 
 
-def with_payload(messages: DataFrame) -> DataFrame:
+def with_payload(messages: DataFrame, mark: str = "") -> DataFrame:
     """Add ``_j``, the payload parsed once with :data:`PAYLOAD_SCHEMA`; its first item is the object.
 
     Bare numbers are quoted first, so their text stays as written (``26.40``,
     ``1e2``).  The payload is parsed as an item of a list, because a parser of
-    single values would ignore whatever follows the first one.  Numbers inside
-    a nested value show their quotes in that value's text.
+    single values would ignore whatever follows the first one.  A ``mark`` is
+    put before each such number, to tell it from a string.
 
     The parse is its own projection and later steps refer to its fields, so
     the optimiser keeps one parse per row instead of copying the parse into
     every conditional branch that reads a field.
     """
-    quoted = F.regexp_replace("payload", _BARE_NUMBER, '$1"$2"')
+    quoted = F.regexp_replace("payload", _BARE_NUMBER, f'$1"{mark}$2"')
     items = F.concat(F.lit("["), quoted, F.lit(f",{_END}]"))
     parsed = F.from_json(items, T.ArrayType(PAYLOAD_SCHEMA), {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"})
     return messages.select("*", parsed.alias("_items")).select("*", F.get("_items", F.lit(0)).alias("_j"))
@@ -76,15 +78,20 @@ def parse_payloads(messages: DataFrame) -> DataFrame:
     Numbers keep their written form, strings lose their quotes, booleans become
     ``true``/``false``; absent keys and JSON null give null.  A payload that is
     not an object (corrupt, empty, ``null``, an array) has ``is_object`` false
-    and all fields null.
+    and all fields null.  An object or array inside the payload gives its JSON text.
     """
-    staged = with_payload(messages).select("station_id", "seq", "received_at", "_j", _is_object().alias("is_object"))
+
+    def as_written(c: Column) -> Column:
+        nested = F.regexp_replace(c, f'"{_NUMBER_MARK}([^"]*)"', "$1")
+        return F.when(c.rlike(r"^[\[{]"), nested).otherwise(F.regexp_replace(c, f"^{_NUMBER_MARK}", ""))
+
+    staged = with_payload(messages, _NUMBER_MARK).select("station_id", "seq", "received_at", "_j", _is_object().alias("is_object"))
     return staged.select(
         "station_id",
         "seq",
         "received_at",
         "is_object",
-        *[F.when(F.col("is_object"), F.col(f"_j.{k}")).alias(k) for k in PAYLOAD_KEYS],
+        *[F.when(F.col("is_object"), as_written(F.col(f"_j.{k}"))).alias(k) for k in PAYLOAD_KEYS],
     )
 
 

@@ -233,12 +233,13 @@ def station_uptime(messages: DataFrame, stations: DataFrame) -> DataFrame:
     filled = slots.groupBy("station_id", "day", "interval_s", F.expr("second div interval_s").alias("slot")).agg(F.lit(1)).groupBy(
         "station_id", "day", "interval_s").agg(F.count(F.lit(1)).alias("filled"))
     days = heard.select("day").distinct()
-    last = days.agg(F.max("day").alias("last"), F.min("day").alias("earliest"))
+    earliest, last = days.agg(F.min("day"), F.max("day")).first()
+    earliest, last = F.lit(earliest).cast("date"), F.lit(last).cast("date")
     first = filled.groupBy("station_id").agg(F.min("day").alias("first_heard"))
-    spans = registry.join(first, "station_id", "full").join(F.broadcast(last)).select(
-        "station_id", F.coalesce("interval_s", F.lit(3)).alias("interval_s"), "last",
-        F.greatest("earliest", F.coalesce(F.least("installed", "first_heard"), "earliest")).alias("start"))
-    spans = spans.where("start <= last").select("station_id", "interval_s", F.explode(F.sequence("start", "last")).alias("day"))
+    spans = registry.join(first, "station_id", "full").select(
+        "station_id", F.coalesce("interval_s", F.lit(3)).alias("interval_s"),
+        F.greatest(earliest, F.coalesce(F.least("installed", "first_heard"), earliest)).alias("start"))
+    spans = spans.where(F.col("start") <= last).select("station_id", "interval_s", F.explode(F.sequence("start", last)).alias("day"))
     whole = F.ceil(F.lit(86400) / F.col("interval_s")).cast("int")
     return spans.join(days, "day", "left_semi").join(filled.drop("interval_s"), ["station_id", "day"], "left").select(
         "station_id", "day", whole.alias("slots"), F.coalesce("filled", F.lit(0)).cast("int").alias("filled"),

@@ -52,9 +52,9 @@ def sequence_index(
     row filter applied after that step (filtering above the aggregate keeps an
     expensive derived condition from being pushed down and re-evaluated).
 
-    The staged rows feed two branches (the windows and the bucket totals), so
-    they are materialised once in the checkpoint folder; both branches then
-    read the same written rows.
+    The numbered rows are written once to the checkpoint folder.  Bucket totals
+    and all that callers do with the result read them there; only the small
+    table of bucket offsets is joined anew.
 
     ``window_cols`` are extra window expressions (for example ``lag``) computed
     over the same ``(keys, bucket)`` window in the same pass.  With
@@ -68,7 +68,6 @@ def sequence_index(
         staged = staged.repartition(*keys, _BUCKET).dropDuplicates([*keys, _BUCKET, *distinct_on])
     if keep is not None:
         staged = staged.where(keep)
-    staged = materialize(staged)
     for name, expr in flags.items():
         staged = staged.withColumn(f"_flag_{name}", expr.cast("bigint"))
 
@@ -82,7 +81,8 @@ def sequence_index(
     for name in flags:
         local = local.withColumn(f"_run_{name}", F.sum(f"_flag_{name}").over(running))
 
-    totals = staged.groupBy(*keys, _BUCKET).agg(
+    local = materialize(local)
+    totals = local.groupBy(*keys, _BUCKET).agg(
         F.count(F.lit(1)).alias("_n"), *[F.sum(f"_flag_{name}").alias(f"_tot_{name}") for name in flags]
     )
     before = Window.partitionBy(*keys).orderBy(_BUCKET).rowsBetween(Window.unboundedPreceding, -1)
@@ -148,9 +148,7 @@ def with_next(
     """
     keys = list(keys)
     leads = {f"{prefix}{c}": F.lead(c, 1) for c in columns}
-    indexed = materialize(
-        sequence_index(df, keys, order, bucket, distinct_on=distinct_on, window_cols=leads, keep_positions=True)
-    )
+    indexed = sequence_index(df, keys, order, bucket, distinct_on=distinct_on, window_cols=leads, keep_positions=True)
     inside = indexed.where(F.col("local") < F.col("bucket_rows") - 1)
     heads = indexed.where(F.col("local") == 0).select(
         *keys, F.col("idx").alias("_next_idx"), *[F.col(c).alias(f"{prefix}{c}") for c in columns]

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from signalframe.functions.text import interval_seconds
 from signalframe.operators import hourly
 from signalframe.operators.buffer import BUFFER_SIZE
 from signalframe.sources import versions
@@ -14,7 +15,7 @@ from signalframe.streaming import runner
 REFRESH_EVERY = {"processingTime": "5 minutes"}
 
 
-def _refresh_batch(root: str, n: int):
+def _refresh_batch(root: str, n: int, wait_seconds: int):
     def handle(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         version = int(batch_id) + 1
@@ -23,7 +24,9 @@ def _refresh_batch(root: str, n: int):
         rows = rows.dropDuplicates(["fetch_id", "feed"]).persist()
         feeds = rows.groupBy("fetch_id").agg(F.count_distinct("feed").alias("_feeds"))
         paired = rows.join(feeds.where(F.col("_feeds") >= 2), "fetch_id", "left_semi")
-        waiting = rows.join(feeds.where(F.col("_feeds") < 2), "fetch_id", "left_semi")
+        newest = rows.agg(F.max("fetched_at")).first()[0]
+        waiting = rows.join(feeds.where(F.col("_feeds") < 2), "fetch_id", "left_semi").where(
+            F.col("fetched_at") >= F.lit(newest) - F.expr(f"INTERVAL {wait_seconds} SECONDS"))
 
         candidates = hourly.newest_fetch(hourly.usable_hours(paired))
         newest_first = Window.partitionBy("station_id").orderBy(F.col("hour").desc(), F.col("position").desc())
@@ -51,16 +54,17 @@ def _refresh_batch(root: str, n: int):
 
 
 def refresh_hourly_buffer(spark: SparkSession, responses_path: str, out_dir: str, n: int = BUFFER_SIZE,
-                          trigger: dict | None = None, max_files_per_trigger: int | None = None) -> dict:
+                          trigger: dict | None = None, max_files_per_trigger: int | None = None, wait: str = "2 days") -> dict:
     """Replace station buffers from a stream of stored responses, by default every five minutes.
 
     A fetch replaces a station's buffer only when it is usable and newer than
     the one in place; each micro-batch writes a complete new buffer version, so
     readers switch atomically and a replay rewrites only its own version.  Feed
-    rows whose partner has not landed yet wait in a pending table.
+    rows whose partner has not landed yet wait in a pending table, for ``wait``
+    after they were fetched.
     """
     stream = read_stream(spark, responses_path, "responses", max_files_per_trigger)
-    writer = stream.writeStream.foreachBatch(_refresh_batch(out_dir, n))
+    writer = stream.writeStream.foreachBatch(_refresh_batch(out_dir, n, interval_seconds(wait)))
     progress = runner.run_to_end(runner.start(writer, f"{out_dir}/_checkpoint", trigger or REFRESH_EVERY))
     return {"batches": len(progress)}
 

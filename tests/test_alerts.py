@@ -1,6 +1,7 @@
 """Alert rules: user rules as SQL text, table-driven bands and episodes."""
 
 import datetime as dt
+import math
 
 from pyspark.sql import functions as F
 
@@ -57,3 +58,16 @@ def test_episodes_split_on_a_quiet_reading(spark):
     )
     eps = alerts.alert_episodes(df).where(F.col("metric") == "temperature").orderBy("start_seq").collect()
     assert [(e.start_seq, e.n, e.peak) for e in eps] == [(0, 2, 33.0), (3, 2, 31.0)]
+
+
+def test_band_table_of_any_size(spark):
+    bands = [(i * 2.0, i * 2.0 + 1.5, i * 10, i * 10 + 9) for i in range(3000)]
+    values = [-5.0, 0.0, 1.5, 1.7, 2.0, 777.25, 5999.5, 5999.6, None]
+    df = spark.createDataFrame([(v,) for v in values], "pm25 double")
+    table = spark.createDataFrame(bands, "c_lo double, c_hi double, i_lo int, i_hi int")
+    got = {r["value"]: r["result"] for r in alerts.interpolate_bands(df, "pm25", table, -1).collect()}
+    want = {None: None}
+    for v in values[:-1]:
+        band = next((b for b in bands if v <= b[1]), None)
+        want[v] = math.floor((band[3] - band[2]) / (band[1] - band[0]) * (v - band[0]) + band[2] + 0.5) if band else -1
+    assert got == want

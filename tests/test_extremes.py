@@ -52,3 +52,10 @@ def test_late_reading_counts_while_its_hour_is_open(spark, tmp_path):
     land(6, 13, 6)
     hours = {r["hour"].hour: r["n"] for r in live.finalised_hours(spark, str(tmp_path / "out")).collect()}
     assert hours == {10: 2, 11: 1}
+
+
+def test_number_texts_read_back_as_the_same_double(spark):
+    values = [0.00012345678901234567, 1e-12, -1.5e-7, 1.2345678901234567e19, 123456789.125, 1e300, 5e-324]
+    got = [r[0] for r in spark.createDataFrame([(v,) for v in values], "x double").select(text.number_text(F.col("x"))).collect()]
+    assert [float(t) for t in got] == values and not any("E" in t or t.endswith(".0") for t in got)
+    assert got[:5] == ["0.00012345678901234567", "0.000000000001", "-0.00000015", "12345678901234567000", "123456789.125"]

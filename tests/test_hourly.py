@@ -8,6 +8,8 @@ from signalframe.sources import schemas
 
 FETCHED = dt.datetime(2024, 1, 1, 5, 0, tzinfo=dt.timezone.utc)
 
+BOTH_FETCHED = FETCHED + dt.timedelta(seconds=1)
+
 
 def _responses(spark, weather_body, air_body, zone="UTC", fetch_id=1, station=7, status=(200, 200)):
     rows = [
@@ -28,10 +30,11 @@ def _fixture(spark):
 
 
 def test_backfill_fixture(spark):
-    buf = hourly.hourly_backfill(_fixture(spark), FETCHED).orderBy("position").collect()
+    buf = hourly.hourly_backfill(_fixture(spark), BOTH_FETCHED).orderBy("position").collect()
     assert [r.local_time[-5:] for r in buf] == ["00:00", "02:00", "03:00", "05:00"]
     assert [(r.pm25, r.pm25_imputed) for r in buf] == [(0.0, False), (10.0, True), (10.0, True), (9.0, False)]
-    snap = hourly.hourly_snapshot(hourly.hourly_backfill(_fixture(spark), FETCHED)).first()
+    assert hourly.hourly_backfill(_fixture(spark), FETCHED).count() == 0  # the air response is not there yet
+    snap = hourly.hourly_snapshot(hourly.hourly_backfill(_fixture(spark), BOTH_FETCHED)).first()
     assert snap.n_points == 4 and snap.temp_change == 3.0 and snap.hum_change == -2.0
 
 
@@ -56,7 +59,7 @@ def test_failed_or_single_feed_fetch_is_not_usable(spark):
 
 
 def test_append_live_orders_hourly_before_live(spark):
-    buf = hourly.hourly_backfill(_fixture(spark), FETCHED)
+    buf = hourly.hourly_backfill(_fixture(spark), BOTH_FETCHED)
     live = spark.createDataFrame(
         [(7, 1, dt.datetime(2024, 1, 1, 5, 0), 1.0, 2.0, 3.0)],
         "station_id bigint, seq bigint, ts timestamp, temperature double, humidity double, pm25 double",

@@ -150,3 +150,8 @@ def test_only_whole_json_objects_count_and_numbers_keep_their_text(spark):
     assert (parsed[0].t, parsed[0].h, parsed[0].p) == ("26.40", "1e2", "7, 8")
     later = ingest.normalize_readings(ingest.parse_payloads(messages(spark, payloads[:1])))
     assert later.selectExpr("unix_seconds(ts)").first()[0] == 300000000000
+
+
+def test_nested_payload_values_keep_their_json_text(spark):
+    df = ingest.parse_payloads(messages(spark, ['{"t":{"a":1,"b":["2",-3.50]},"h":26.40,"p":"7","ts":[1e2]}'])).first()
+    assert (df.t, df.h, df.p, df.ts) == ('{"a":1,"b":["2",-3.50]}', "26.40", "7", "[1e2]")
