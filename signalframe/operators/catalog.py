@@ -20,12 +20,24 @@ BM25_K1 = 1.2
 BM25_B = 0.75
 
 
+#: Neighbouring listing ids of which a search reads all postings or none.
+BLOCK_LISTINGS = 1024
+
+
 class SearchIndex(NamedTuple):
-    """A saved index: postings, the live listings' filter fields, and the number and mean length of indexed texts."""
+    """A saved index.
+
+    ``postings`` and the live listings' filter fields (``documents``), the number
+    and mean length of indexed texts (``statistics``), what a term can add to a
+    score in each block of listings (``blocks``), and the listings of each facet
+    value as bitmaps (``facets``).
+    """
 
     postings: DataFrame
     documents: DataFrame
     statistics: DataFrame
+    blocks: DataFrame
+    facets: DataFrame
 
 
 def live_listings(listings: DataFrame) -> DataFrame:
@@ -82,9 +94,56 @@ def query_terms(spark, query: str) -> list[str]:
     return q.select(F.array_distinct(tokens(F.col("q")))).first()[0]
 
 
-def bm25_scores(index: DataFrame, query: str, statistics: DataFrame | None = None) -> DataFrame:
+def _block() -> Column:
+    return F.floor(F.col("listing_id") / BLOCK_LISTINGS)
+
+
+def _share(avg_len: float) -> Column:
+    """What a posting adds to a score, as a share of its term's weight."""
+    norm = F.col("tf") + F.lit(BM25_K1) * (F.lit(1 - BM25_B) + F.lit(BM25_B) * F.col("doc_len") / F.lit(avg_len))
+    return F.col("tf") / norm
+
+
+def _weight(n_docs: int) -> Column:
+    return F.log(F.lit(1.0) + (F.lit(float(n_docs)) - F.col("df") + 0.5) / (F.col("df") + 0.5))
+
+
+def block_bounds(postings: DataFrame, statistics: DataFrame) -> DataFrame:
+    """Per term and block of listings: its postings there and the most that one of them adds to a score."""
+    avg_len = float(statistics.first()["avg_len"] or 0.0)
+    return postings.groupBy("term", _block().alias("block")).agg(F.count("*").alias("postings"), F.max(_share(avg_len)).alias("most"))
+
+
+def search_index(index: SearchIndex, query: str, k: int = 10) -> DataFrame:
+    """The same top k as :func:`search`, reading only blocks of listings that can reach it.
+
+    The ``k`` blocks with the highest bounds are scored first.  Their k-th best
+    score is a floor for the result, so only blocks whose bound reaches it follow.
+    """
+    bounds, floor = reachable_blocks(index, query, k)
+    frequencies = index.blocks.groupBy("term").agg(F.sum("postings").alias("df"))
+    kept = index.postings.withColumn("block", _block()).join(bounds.where(F.col("bound") >= floor).select("block"), "block", "left_semi").drop("block")
+    return top_k(bm25_scores(kept, query, index.statistics, frequencies), k).select(F.col("rank").cast("int").alias("rank"), "listing_id", "score")
+
+
+def reachable_blocks(index: SearchIndex, query: str, k: int) -> tuple[DataFrame, float]:
+    """Blocks with the highest score that any of their listings can have, and the score that the result needs at least."""
+    asked = index.blocks.where(F.col("term").isin(query_terms(index.blocks.sparkSession, query)))
+    frequencies = asked.groupBy("term").agg(F.sum("postings").alias("df"))
+    n_docs = int(index.statistics.first()["n_docs"] or 0)
+    rounding = 1 + 1e-9
+    bounds = asked.join(frequencies, "term").groupBy("block").agg((F.sum(_weight(n_docs) * F.col("most")) * rounding).alias("bound"))
+    leading = [r["block"] for r in bounds.orderBy(F.desc("bound"), "block").limit(k).collect()]
+    first = bm25_scores(index.postings.where(_block().isin(leading)), query, index.statistics, frequencies)
+    best = [r["score"] for r in first.orderBy(F.desc("score")).limit(k).collect()]
+    return bounds, best[-1] if len(best) == k else 0.0
+
+
+def bm25_scores(index: DataFrame, query: str, statistics: DataFrame | None = None, frequencies: DataFrame | None = None) -> DataFrame:
     """BM25 score of every listing containing a query term, with ``statistics`` of the whole index.
 
+    ``frequencies`` has the listings of each term (``df``), if ``index`` is only a part.
+
     The terms are a filter that reaches the scan of a saved index.  A listing's
     parts are summed from the smallest on, so equal parts give equal scores.
     """
@@ -92,10 +151,10 @@ def bm25_scores(index: DataFrame, query: str, statistics: DataFrame | None = Non
     n_docs = int(stats["n_docs"] or 0)
     avg_len = float(stats["avg_len"] or 0.0)
     hits = index.where(F.col("term").isin(query_terms(index.sparkSession, query)))
-    df = hits.groupBy("term").agg(F.count(F.lit(1)).alias("df"))
-    idf = F.log(F.lit(1.0) + (F.lit(float(n_docs)) - F.col("df") + 0.5) / (F.col("df") + 0.5))
-    norm = F.col("tf") + F.lit(BM25_K1) * (F.lit(1 - BM25_B) + F.lit(BM25_B) * F.col("doc_len") / F.lit(avg_len))
-    scored = hits.join(F.broadcast(df), "term").withColumn("_s", idf * F.col("tf") / norm)
+    if frequencies is None:
+        frequencies = hits.groupBy("term").agg(F.count(F.lit(1)).alias("df"))
+    df = frequencies.where(F.col("term").isin(query_terms(index.sparkSession, query)))
+    scored = hits.join(F.broadcast(df), "term").withColumn("_s", _weight(n_docs) * _share(avg_len))
     parts = F.sort_array(F.collect_list("_s"))
     return scored.groupBy("listing_id").agg(F.aggregate(parts, F.lit(0.0), lambda total, part: total + part).alias("score"))
 
@@ -230,6 +289,26 @@ def facet_counts(listings: DataFrame) -> DataFrame:
     )
 
 
+def facet_bitmaps(listings: DataFrame) -> DataFrame:
+    """The live listings of each facet value, 32,768 listing ids to a bitmap."""
+    live = live_listings(listings)
+    amenities = F.array_distinct(F.transform(F.coalesce("amenities", F.array().cast("array<string>")), lambda a: _norm(a)))
+    values = F.concat(
+        F.array(F.struct(F.lit("city").alias("facet"), _norm(F.col("city")).alias("value")),
+                F.struct(F.lit("price_band").alias("facet"), price_band(F.col("price")).alias("value"))),
+        F.transform(amenities, lambda a: F.struct(F.lit("amenity").alias("facet"), a.alias("value"))))
+    return live.select("listing_id", F.inline(values)).groupBy("facet", "value", F.bitmap_bucket_number("listing_id").alias("block")).agg(
+        F.bitmap_construct_agg(F.bitmap_bit_position("listing_id")).alias("listings"))
+
+
+def counted_facets(facets: DataFrame, found: DataFrame) -> DataFrame:
+    """Facet counts of the ``found`` listings, by intersecting bitmaps; equal to :func:`facet_counts` of them."""
+    hits = found.groupBy(F.bitmap_bucket_number("listing_id").alias("block")).agg(F.bitmap_construct_agg(F.bitmap_bit_position("listing_id")).alias("hits"))
+    both = facets.join(hits, "block").select("facet", "value", "block", F.explode(F.array("listings", "hits")).alias("bits"))
+    counts = both.groupBy("facet", "value", "block").agg(F.bitmap_count(F.bitmap_and_agg("bits")).alias("n"))
+    return counts.where(F.col("n") > 0).groupBy("facet", "value").agg(F.sum("n").alias("listings"))
+
+
 PHOTO_COLUMNS = ("photo_keys", "photo_count", "cover_key")
 
 

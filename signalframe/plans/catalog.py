@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from signalframe.operators import catalog, changes
+from signalframe.operators import availability, catalog, changes
 from signalframe.operators.operations import search_texts
 from signalframe.session import materialize, run_folder
 from signalframe.sources.deltas import DeltaTable
@@ -80,6 +80,9 @@ def save_search_index(listings: DataFrame, path: str) -> str:
     postings = listings.sparkSession.read.parquet(write_index(catalog.build_index(listings), f"{path}/postings"))
     catalog.filter_fields(listings).write.parquet(f"{path}/documents")
     catalog.index_statistics(postings).write.parquet(f"{path}/statistics")
+    bounds = catalog.block_bounds(postings, listings.sparkSession.read.parquet(f"{path}/statistics"))
+    bounds.repartitionByRange("term", "block").sortWithinPartitions("term", "block").write.parquet(f"{path}/blocks")
+    catalog.facet_bitmaps(listings).write.parquet(f"{path}/facets")
     return path
 
 
@@ -113,7 +116,7 @@ def search_listings(spark: SparkSession, data_dir: str, query: str = "quiet harb
                     index_path: str | None = None) -> DataFrame:
     """Top-k listings by relevance, from the index saved at ``index_path`` or else from a new one."""
     index = _index(spark, data_dir, index_path)
-    return catalog.search(index.postings, query, k, index.statistics)
+    return catalog.search_index(index, query, k)
 
 
 def filter_catalog(spark: SparkSession, data_dir: str, city="Marrowby", price_min=50, price_max=200,
@@ -122,7 +125,23 @@ def filter_catalog(spark: SparkSession, data_dir: str, city="Marrowby", price_mi
     return out.select("listing_id", "city", "price")
 
 
-def available_listings(spark: SparkSession, data_dir: str, check_in="2026-02-10", check_out="2026-02-14") -> DataFrame:
+def save_calendar(bookings: DataFrame, path: str) -> str:
+    """Write the sold nights of all listings, months together, so a stay reads few row groups."""
+    availability.sold_nights(bookings).repartitionByRange("month", "listing_id").sortWithinPartitions("month", "listing_id").write.parquet(path)
+    return path
+
+
+def availability_calendar(spark: SparkSession, data_dir: str, as_of: str = "2026-03-02", calendar_path: str | None = None) -> DataFrame:
+    """When each live listing is free, from the calendar saved at ``calendar_path`` or else from a new one."""
+    path = calendar_path or save_calendar(_t(spark, data_dir, "bookings"), run_folder(spark, "calendar"))
+    return availability.free_runs(_t(spark, data_dir, "listings"), spark.read.parquet(path), as_of)
+
+
+def available_listings(spark: SparkSession, data_dir: str, check_in="2026-02-10", check_out="2026-02-14",
+                       calendar_path: str | None = None) -> DataFrame:
+    """Listings free for a stay, from the saved calendar if there is one, else from the bookings."""
+    if calendar_path:
+        return availability.free_listings(_t(spark, data_dir, "listings"), spark.read.parquet(calendar_path), check_in, check_out)
     return catalog.available_listings(_t(spark, data_dir, "listings"), _t(spark, data_dir, "bookings"), check_in, check_out)
 
 
@@ -148,7 +167,7 @@ def faceted_search(spark: SparkSession, data_dir: str, query: str | None = "quie
     if query is not None:
         scores = catalog.bm25_scores(index.postings, query, index.statistics).join(found.select("listing_id"), "listing_id")
         catalog.top_k(scores, k).write.parquet(best_path or run_folder(spark, "best_matches"))
-    return catalog.facet_counts(found)
+    return catalog.counted_facets(index.facets, found)
 
 
 def search_demand(spark: SparkSession, data_dir: str, index_path: str | None = None) -> DataFrame:

@@ -31,6 +31,19 @@ SELECT listing_id FROM listings WHERE NOT deleted AND listing_id NOT IN (
   WHERE lower(trim(status)) = 'confirmed' AND check_out IS NOT NULL AND check_out > check_in
     AND check_in < DATE '2026-02-14' AND DATE '2026-02-10' < check_out)"""
 
+AVAILABILITY_CALENDAR_SQL = """
+WITH live AS (SELECT DISTINCT listing_id FROM listings WHERE NOT deleted),
+sold AS (
+  SELECT DISTINCT listing_id, CAST(unnest(generate_series(check_in, check_out - 1, INTERVAL 1 DAY)) AS DATE) AS night
+  FROM bookings WHERE lower(trim(status)) = 'confirmed' AND check_out IS NOT NULL AND check_out > check_in),
+edges AS (
+  SELECT listing_id, night FROM sold JOIN live USING (listing_id) WHERE night >= DATE '2026-03-02'
+  UNION ALL SELECT listing_id, DATE '2026-03-01' FROM live),
+runs AS (
+  SELECT listing_id, night + 1 AS free_from, lead(night) OVER (PARTITION BY listing_id ORDER BY night) AS free_to FROM edges)
+SELECT listing_id, free_from, free_to, CAST(free_to - free_from AS INTEGER) AS nights
+FROM runs WHERE free_to IS NULL OR free_to > free_from"""
+
 STORAGE_TIERS_SQL = """
 SELECT photo_id, listing_id, size_bytes, CAST(DATE '2026-03-02' - CAST(created_at AS DATE) AS INTEGER) AS age_days,
        CASE WHEN DATE '2026-03-02' - CAST(created_at AS DATE) >= 90 THEN 'STANDARD_IA' ELSE 'STANDARD' END AS tier

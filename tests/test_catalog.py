@@ -1,11 +1,12 @@
 """Change-log merge, dead letters, the search index and catalog filters on small hand-built tables."""
 
 import datetime as dt
+import random
 from decimal import Decimal
 
 from pyspark.sql import functions as F
 
-from signalframe.operators import catalog, changes
+from signalframe.operators import availability, catalog, changes
 from signalframe.operators.operations import search_texts
 from signalframe.plans import catalog as plans
 from signalframe.sources import schemas
@@ -90,6 +91,34 @@ def test_half_open_stays(spark):
     assert free("2026-06-05", "2026-06-07") == [1, 2]
 
 
+def test_calendar_answers_every_stay_like_the_bookings(spark):
+    rng = random.Random(8)
+    stays = [(i, i % 12, 1, day := dt.date(2026, 1, 20) + dt.timedelta(days=rng.randrange(60)), rng.choice((None, day, day + dt.timedelta(days=rng.randrange(1, 70)))),
+              rng.choice(("confirmed", " Confirmed", "pending")), T0, Decimal("1")) for i in range(40)]
+    bookings = spark.createDataFrame(stays * 2, schemas.BOOKINGS)
+    listings = spark.createDataFrame([_listing(i, "a", deleted=i == 3) for i in range(14)], schemas.LISTINGS)
+    calendar = availability.sold_nights(bookings).persist()
+    runs = availability.free_runs(listings, calendar, "2026-02-01").collect()
+    assert sorted(r.listing_id for r in runs if r.free_to is None) == [i for i in range(14) if i != 3]
+    for day, nights in ((0, 1), (9, 3), (27, 2), (30, 40), (58, 6)):
+        a = dt.date(2026, 2, 1) + dt.timedelta(days=day)
+        b = a + dt.timedelta(days=nights)
+        want = {r.listing_id for r in catalog.available_listings(listings, bookings, str(a), str(b)).collect()}
+        assert {r.listing_id for r in availability.free_listings(listings, calendar, str(a), str(b)).collect()} == want
+        assert {r.listing_id for r in runs if r.free_from <= a and (r.free_to is None or b <= r.free_to)} == want
+
+
+def test_search_skips_blocks_that_cannot_reach_the_best(spark, tmp_path):
+    rng = random.Random(3)
+    texts = [(i * 300, "sea " * rng.randrange(1, 4) + "view " * (i % 7 == 0) + "quiet " * (8 if i in (50, 51, 90) else 0) + "x " * rng.randrange(5, 60)) for i in range(200)]
+    listings = spark.createDataFrame([_listing(i, t) for i, t in texts], schemas.LISTINGS)
+    index = plans.open_search_index(spark, plans.save_search_index(listings, str(tmp_path / "index")))
+    for query, k in (("quiet sea", 2), ("sea", 10), ("view sea sea", 5), ("nothing", 3), ("quiet", 10)):
+        same_rows(catalog.search_index(index, query, k), catalog.search(index.postings, query, k))
+    bounds, floor = catalog.reachable_blocks(index, "quiet sea", 2)
+    assert 0 < bounds.where(F.col("bound") >= floor).count() < bounds.count() / 4
+
+
 def test_filters_and_facets(spark):
     listings = spark.createDataFrame(
         [_listing(1, "a"), _listing(2, "b", city=" marrowby", price="200.00"), _listing(3, "c", price="200.01"),

@@ -33,7 +33,7 @@ FEED_VS_SENSOR = ["sensor_feed_bias", "hourly_feed_coverage"]
 GRAPH = ["edges_on_path", "path_nodes", "resolve_edges", "describe_nodes", "incident_edges", "neighbors",
          "unconnected_nodes", "trace_hops", "match_hops", "trace_path_validity", "slow_hops", "reachable_nodes", "downstream_impact",
          "graph_components"]
-CATALOG = ["dedupe_change_events", "dead_letters", "filter_catalog", "available_listings", "storage_tiers",
+CATALOG = ["dedupe_change_events", "dead_letters", "filter_catalog", "available_listings", "availability_calendar", "storage_tiers",
            "listing_occupancy", "city_price_summary", "booking_revenue_by_city", "double_bookings", "faceted_search", "facet_counts", "apply_listing_changes", "build_search_index",
            "listing_documents", "require_listing_fields"]
 OPERATIONS = ["route_requests", "request_error_rates", "approx_top_paths", "capacity_report", "health_states",
