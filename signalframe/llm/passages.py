@@ -129,6 +129,7 @@ def _matches(batches):
             first = np.flatnonzero(np.append(True, key[1:] != key[:-1]))
             home = np.repeat(first, np.diff(first, append=len(key)))
             other = np.flatnonzero(row != row[home])
+            other = other[np.lexsort((position[other], row[home[other]], row[other]))]  # rows that resemble their neighbours compress well
             for k in range(0, len(other), MATCHES):
                 at = other[k : k + MATCHES]
                 yield pa.RecordBatch.from_arrays([pa.array(x) for x in (row[at], row[home[at]], position[at], position[home[at]])], ["row", "home", "position", "home_position"])
