@@ -27,7 +27,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from signalframe.llm.scratch import whole_groups, written
+from signalframe.llm.scratch import release, whole_groups, written
 from signalframe.llm.words import blocks, mixed, text_bytes, words
 
 RUN_WORDS = 4
@@ -327,11 +327,13 @@ def shared_passages(documents: DataFrame, least_words: int = LEAST_WORDS) -> Dat
     documents = documents.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
     size = documents.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     seeds = _seeds(documents, size // BUCKET_BYTES + 16)
-    matches = seeds.repartition("bucket").sortWithinPartitions("bucket").mapInArrow(
-        _matches, "row long, home long, position int, home_position int")
+    matches = written(seeds.repartition("bucket").sortWithinPartitions("bucket").mapInArrow(
+        _matches, "row long, home long, position int, home_position int"), "matches")
+    release(documents.sparkSession)
     chains = matches.repartition("row").sortWithinPartitions("row", "home", "position", "home_position").mapInArrow(
         lambda batches: _chains(batches, least_words), "row long, home long, start long, end long, home_start long, home_end long")
     chains = written(chains.withColumn("chain", F.monotonically_increasing_id()), "chains")
+    release(documents.sparkSession)
 
     def side(n: int, row: str, start: str, end: str) -> DataFrame:
         low = F.greatest(F.lit(0), F.floor((F.col(start) - MOST_GAP) / TILE))
@@ -364,7 +366,7 @@ def without_passages(documents: DataFrame, passages: DataFrame) -> DataFrame:
 
     A document of which nothing is left goes; every other row stays, with all its columns.
     """
-    cuts = passages.groupBy("row").agg(F.sort_array(F.collect_list(F.struct("start_word", "end_word"))).alias("_cuts"))
+    cuts = passages.groupBy("row").agg(F.sort_array(F.collect_list(F.struct("start_word", "end_word"))).alias("cuts"))
 
     @F.pandas_udf("string")
     def cut(text: pd.Series, spans: pd.Series) -> pd.Series:
@@ -382,14 +384,15 @@ def without_passages(documents: DataFrame, passages: DataFrame) -> DataFrame:
             out.append(b"".join([*kept, data[at:].tobytes()]).decode())
         return pd.Series(out, dtype=object)
 
-    joined = documents.withColumn("_row", row_key()).join(cuts.withColumnRenamed("row", "_row"), "_row", "left")
-    touched = F.col("_cuts").isNotNull()
-    changed = joined.withColumn("text", F.when(touched, cut("text", "_cuts")).otherwise(F.col("text")))
-    changed = changed.where(~touched | F.col("text").rlike(r"[^\t-\r ]"))
+    joined = documents.select(F.struct("*").alias("document"), row_key().alias("row")).join(cuts, "row", "left")
+    touched = F.col("cuts").isNotNull()
+    changed = joined.select("document", touched.alias("touched"), F.when(touched, cut("document.text", "cuts")).otherwise(F.col("document.text")).alias("text"))
+    changed = changed.where(~F.col("touched") | F.col("text").rlike(r"[^\t-\r ]"))
+    document = F.col("document").withField("text", F.col("text"))
     if "n_chars" in documents.columns:
         length = F.length("text").cast(documents.schema["n_chars"].dataType)
-        changed = changed.withColumn("n_chars", F.when(touched, length).otherwise(F.col("n_chars")))
-    return changed.select(*documents.columns)
+        document = document.withField("n_chars", F.when(F.col("touched"), length).otherwise(F.col("document.n_chars")))
+    return changed.select(document.alias("document")).select("document.*")
 
 
 def repeated_passages(spark, data_dir: str) -> DataFrame:

@@ -2,11 +2,12 @@
 
 from __future__ import annotations
 
+import gc
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from signalframe.session import run_folder
 
@@ -23,6 +24,16 @@ def written(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def release(spark: SparkSession) -> None:
+    """Let Spark delete the shuffle files of finished steps now.
+
+    It does so once the driver's memory no longer refers to them, which it would
+    notice only after a long while in a job that needs little memory there.
+    """
+    gc.collect()
+    spark.sparkContext._jvm.System.gc()
+
+
 def runs(batches: Iterator[pa.RecordBatch], keys: list[str]) -> Iterator[pa.Table]:
     """Consecutive rows with equal integer ``keys``, one table each, also where a run spans batches."""
     held: list[pa.RecordBatch] = []
