@@ -1,7 +1,9 @@
 """From raw documents to packed training sequences, in five stages.
 
 Each stage takes what the one before kept and returns rows with the columns of
-``documents``; the last one returns the packed pieces.
+``documents``, whatever these are named; the last one returns the packed pieces.
+Null and empty texts count as one text: the quality score decides, then one of
+them stays.  Of repeated rows one stays.  An empty table gives no pieces.
 """
 
 from __future__ import annotations
@@ -20,7 +22,8 @@ from signalframe.llm.scratch import written
 def good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents whose probability of good quality is under the accepted one."""
     labels = spark.read.parquet(f"{sf_dir}/labels.parquet").where(~held_out())
-    return with_quality(docs, fit_on(docs, labels)).where(F.col("score") >= ACCEPT).select(*docs.columns)
+    rows = docs.select(F.struct("*").alias("document"), "text")
+    return with_quality(rows, fit_on(docs, labels)).where(F.col("score") >= ACCEPT).select("document.*")
 
 
 def without_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -45,14 +48,14 @@ def packed(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def _kept(docs: DataFrame, verdicts: DataFrame) -> DataFrame:
     """The documents that verdicts keep, one each of equal rows; few rows are dropped, so those are what is joined."""
-    verdicts = written(verdicts.select(F.col("doc_id").alias("_id"), F.col("text_hash").alias("_hash"), "kept"), "verdicts")
-    key = F.col("doc_id").cast("long").eqNullSafe(F.col("_id")) & (F.xxhash64("text") == F.col("_hash"))
-    rest = docs.join(verdicts.where("not kept").select("_id", "_hash").distinct(), key, "left_anti")
-    repeated = written(verdicts.where("kept").groupBy("_id", "_hash").count().where("count > 1").drop("count"), "repeated_rows")
-    if repeated.isEmpty():
-        return rest
-    return rest.join(repeated, key, "left_anti").unionByName(
-        rest.join(repeated, key, "left_semi").dropDuplicates(["doc_id", "text"]))
+    verdicts = written(verdicts.select(F.col("doc_id").alias("of"), "text_hash", "kept"), "verdicts")
+    rows = docs.select(F.struct("*").alias("document"), F.col("doc_id").cast("long").alias("id"), F.xxhash64("text").alias("hash"))
+    key = F.col("id").eqNullSafe(F.col("of")) & (F.col("hash") == F.col("text_hash"))
+    rest = rows.join(verdicts.where("not kept").select("of", "text_hash").distinct(), key, "left_anti")
+    repeated = written(verdicts.where("kept").groupBy("of", "text_hash").count().where("count > 1").drop("count"), "repeated_rows")
+    if not repeated.isEmpty():
+        rest = rest.join(repeated, key, "left_anti").unionByName(rest.join(repeated, key, "left_semi").dropDuplicates(["id", "hash"]))
+    return rest.select("document.*")
 
 
 STAGES = [
