@@ -27,7 +27,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from signalframe.llm.scratch import runs, written
+from signalframe.llm.scratch import batches_of, runs, written
 from signalframe.llm.words import blocks, mixed, shingles, text_bytes, words
 from signalframe.operators.components import connected_components
 
@@ -38,6 +38,8 @@ SYMBOLS = 4 * INDEXED
 MOST_INDEXED = 2 * CHUNKS - 1
 BLOCK = 2048
 """Members of a bucket that one task compares with as many others."""
+SETS_AT_ONCE = 1000
+"""Rows with full sets that a task holds at a time."""
 _RANDOM = np.random.default_rng(20240229).integers(1, 2**63, (2, SYMBOLS)).astype(np.uint64)
 
 
@@ -253,14 +255,17 @@ def near_duplicate_groups(documents: DataFrame, percent: int = 80) -> DataFrame:
 
     first = members.where("node != lead").select(F.col("lead").alias("a"), F.col("node").alias("b")).distinct()
     near = written(_under_distance(first, nodes, percent), "near_pairs")
-    links = written(_confirmed(near, nodes, documents, percent), "links")
+    with batches_of(documents.sparkSession, SETS_AT_ONCE):
+        links = written(_confirmed(near, nodes, documents, percent), "links")
     groups = connected_components(links, "a", "b")
 
     of_lead = groups.select(F.col("node").alias("lead"), F.col("component").alias("lead_component"))
     placed = members.where("n > 2 and node != lead").join(groups, "node", "left").join(of_lead, "lead", "left").select(
         "key", "slot", "node", F.coalesce("component", "node").alias("component"),
         F.coalesce("lead_component", "lead").alias("lead_component"))
-    more = written(_across(written(placed, "placed_members"), nodes, documents, percent), "more_links")
+    placed = written(placed, "placed_members")
+    with batches_of(documents.sparkSession, SETS_AT_ONCE):
+        more = written(_across(placed, nodes, documents, percent), "more_links")
     if not more.isEmpty():
         groups = connected_components(links.unionByName(more), "a", "b")
 

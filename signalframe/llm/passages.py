@@ -27,7 +27,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from signalframe.llm.scratch import release, whole_groups, written
+from signalframe.llm.scratch import free_name, release, whole_groups, written
 from signalframe.llm.words import blocks, mixed, text_bytes, words
 
 RUN_WORDS = 4
@@ -384,15 +384,15 @@ def without_passages(documents: DataFrame, passages: DataFrame) -> DataFrame:
             out.append(b"".join([*kept, data[at:].tobytes()]).decode())
         return pd.Series(out, dtype=object)
 
-    joined = documents.select(F.struct("*").alias("document"), row_key().alias("row")).join(cuts, "row", "left")
-    touched = F.col("cuts").isNotNull()
-    changed = joined.select("document", touched.alias("touched"), F.when(touched, cut("document.text", "cuts")).otherwise(F.col("document.text")).alias("text"))
-    changed = changed.where(~F.col("touched") | F.col("text").rlike(r"[^\t-\r ]"))
-    document = F.col("document").withField("text", F.col("text"))
+    row, own = (free_name(n, documents.columns) for n in ("row", "cuts"))
+    joined = documents.withColumn(row, row_key()).join(cuts.select(F.col("row").alias(row), F.col("cuts").alias(own)), row, "left")
+    touched = F.col(own).isNotNull()
+    changed = joined.withColumn("text", F.when(touched, cut("text", own)).otherwise(F.col("text")))
+    changed = changed.where(~touched | F.col("text").rlike(r"[^\t-\r ]"))
     if "n_chars" in documents.columns:
         length = F.length("text").cast(documents.schema["n_chars"].dataType)
-        document = document.withField("n_chars", F.when(F.col("touched"), length).otherwise(F.col("document.n_chars")))
-    return changed.select(document.alias("document")).select("document.*")
+        changed = changed.withColumn("n_chars", F.when(touched, length).otherwise(F.col("n_chars")))
+    return changed.select(*documents.columns)
 
 
 def repeated_passages(spark, data_dir: str) -> DataFrame:

@@ -171,14 +171,14 @@ def fit_on(documents: DataFrame, labels: DataFrame, rows: int = TRAINING_ROWS) -
     return fit([bytes(t) for t in found["text"]], found["quality"].to_numpy())
 
 
-def with_quality(documents: DataFrame, net: Network) -> DataFrame:
-    """Documents with ``score``, the probability of good quality; every row stays, null text counts as empty."""
+def with_quality(documents: DataFrame, net: Network, name: str = "score") -> DataFrame:
+    """Documents with a column ``name``, the probability of good quality; every row stays, null text counts as empty."""
 
     @F.arrow_udf("double")
     def score(text: pa.Array) -> pa.Array:
         return pa.array(probabilities(net, text), pa.float64())
 
-    return documents.withColumn("score", score("text"))
+    return documents.withColumn(name, score("text"))
 
 
 def held_out() -> F.Column:
