@@ -16,14 +16,14 @@ from signalframe.llm.near_duplicates import near_duplicate_groups
 from signalframe.llm.packing import packed_documents
 from signalframe.llm.passages import shared_passages, without_passages
 from signalframe.llm.quality import ACCEPT, fit_on, held_out, with_quality
-from signalframe.llm.scratch import written
+from signalframe.llm.scratch import free_name, written
 
 
 def good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents whose probability of good quality is under the accepted one."""
     labels = spark.read.parquet(f"{sf_dir}/labels.parquet").where(~held_out())
-    rows = docs.select(F.struct("*").alias("document"), "text")
-    return with_quality(rows, fit_on(docs, labels)).where(F.col("score") >= ACCEPT).select("document.*")
+    score = free_name("score", docs.columns)
+    return with_quality(docs, fit_on(docs, labels), score).where(F.col(score) >= ACCEPT).drop(score)
 
 
 def without_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
