@@ -27,7 +27,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from signalframe.llm.scratch import batches_of, runs, written
+from signalframe.llm.scratch import batches_of, give_back, runs, written
 from signalframe.llm.words import blocks, mixed, shingles, text_bytes, words
 from signalframe.operators.components import connected_components
 
@@ -80,7 +80,7 @@ def sketches(documents: DataFrame) -> DataFrame:
                     pa.array([x.tobytes() for x in _signatures(sets)], pa.binary()),
                 ], ["doc_id", "text_hash", "n_shingles", "node", "signature"])
                 at += len(sets)
-        pa.default_memory_pool().release_unused()  # the worker process stays
+        give_back()
 
     return documents.select(F.col("doc_id").cast("long").alias("doc_id"), F.xxhash64("text").alias("text_hash"), "text").mapInArrow(
         sketch, "doc_id long, text_hash long, n_shingles long, node long, signature binary")

@@ -21,7 +21,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from signalframe.llm.scratch import written
+from signalframe.llm.scratch import give_back, written
 from signalframe.llm.word_ids import WordIds
 from signalframe.llm.words import blocks, text_bytes
 
@@ -111,7 +111,7 @@ def token_pieces(documents: DataFrame, tokenizer: str, capacity: int = CAPACITY,
                     rows, held = [], 0
             if rows:
                 yield table(rows)
-        pa.default_memory_pool().release_unused()  # the worker process stays
+        give_back()
 
     types = [pa.int64(), pa.int32(), pa.int64(), pa.int64(), pa.int64(), pa.int64(), pa.int64(), pa.list_(pa.int32())][: len(names)]
     schema = "doc_id long, piece int, start long, length long, ids_crc32 long, part long, nth long" + ", ids array<int>" * with_ids

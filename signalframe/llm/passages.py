@@ -27,7 +27,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from signalframe.llm.scratch import free_name, release, whole_groups, written
+from signalframe.llm.scratch import free_name, give_back, release, whole_groups, written
 from signalframe.llm.words import blocks, mixed, text_bytes, words
 
 RUN_WORDS = 4
@@ -148,7 +148,7 @@ def _buckets(batches):
             held.append([c[i].as_buffer() for c in columns])
     if held:
         yield held
-    pa.default_memory_pool().release_unused()  # the worker process stays
+    give_back()
 
 
 def chain(x: np.ndarray, y: np.ndarray) -> list[np.ndarray]:

@@ -17,6 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from signalframe.llm.scratch import give_back
 from signalframe.llm.words import blocks, text_bytes
 
 HALF = 256
@@ -176,7 +177,9 @@ def with_quality(documents: DataFrame, net: Network, name: str = "score") -> Dat
 
     @F.arrow_udf("double")
     def score(text: pa.Array) -> pa.Array:
-        return pa.array(probabilities(net, text), pa.float64())
+        out = pa.array(probabilities(net, text), pa.float64())
+        give_back()
+        return out
 
     return documents.withColumn(name, score("text"))
 

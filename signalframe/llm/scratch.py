@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+import ctypes
 import gc
+import sys
 from collections.abc import Iterator
 from contextlib import contextmanager
 
@@ -44,6 +46,14 @@ def free_name(name: str, taken: list[str]) -> str:
     return name
 
 
+def give_back() -> None:
+    """Return freed memory to the system: a Python worker stays for later tasks, and so would what it has freed."""
+    pa.default_memory_pool().release_unused()
+    trim = getattr(ctypes.CDLL(None), "malloc_trim", None) if sys.platform == "linux" else None
+    if trim:
+        trim(0)
+
+
 def release(spark: SparkSession) -> None:
     """Let Spark delete the shuffle files of finished steps now.
 
@@ -75,7 +85,7 @@ def runs(batches: Iterator[pa.RecordBatch], keys: list[str]) -> Iterator[pa.Tabl
             held.append(batch.slice(a, b - a))
     if held:
         yield pa.Table.from_batches(held)
-    pa.default_memory_pool().release_unused()  # the worker process stays
+    give_back()
 
 
 def whole_groups(batches: Iterator[pa.RecordBatch], key: str) -> Iterator[pa.Table]:
@@ -95,4 +105,4 @@ def whole_groups(batches: Iterator[pa.RecordBatch], key: str) -> Iterator[pa.Tab
         held.append(batch.slice(last))
     if held:
         yield pa.Table.from_batches(held)
-    pa.default_memory_pool().release_unused()  # the worker process stays
+    give_back()
