@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from signalframe.llm import golomb
-from signalframe.llm.scratch import written
+from signalframe.llm.scratch import TEXTS_AT_ONCE, batches_of, written
 
 WHITE_SPACE = b"\t\n\v\f\r "
 OWNED = 1 << 22
@@ -111,7 +111,8 @@ def exact_duplicate_groups(documents: DataFrame) -> DataFrame:
     one verdict.  Columns other than ``doc_id`` and ``text`` are ignored.
     """
     spark = documents.sparkSession
-    prints = written(_texts(documents, with_text=False), "fingerprints")
+    with batches_of(spark, TEXTS_AT_ONCE):
+        prints = written(_texts(documents, with_text=False), "fingerprints")
     owners = max(int(spark.conf.get("spark.sql.shuffle.partitions")), prints.count() // OWNED + 1)
     messages = written(_messages(prints, owners), "fingerprint_messages")
     answers = messages.groupBy("owner").applyInPandas(_answers, "owner long, block long, marks binary")
@@ -123,7 +124,8 @@ def exact_duplicate_groups(documents: DataFrame) -> DataFrame:
     best = F.min(F.struct(-F.col("n_points"), F.col("id").isNull(), F.col("id").alias("id")))
     groups = equal.groupBy("text_sha256", "normalised").agg(best.alias("best"), F.sum("n").alias("n")).select(
         "text_sha256", F.col("best.id").alias("keep_id"), "n")
-    groups = written(groups, "duplicate_groups")
+    with batches_of(spark, TEXTS_AT_ONCE):
+        groups = written(groups, "duplicate_groups")
     keep = F.when(F.col("n").isNull(), F.col("doc_id")).otherwise(F.col("keep_id"))
     return prints.join(groups, "text_sha256", "left").select(
         "doc_id", keep.alias("keep_id"), F.coalesce("n", F.lit(1)).cast("long").alias("group_size"),

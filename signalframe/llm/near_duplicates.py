@@ -27,7 +27,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from signalframe.llm.scratch import batches_of, give_back, runs, written
+from signalframe.llm.scratch import TEXTS_AT_ONCE, batches_of, give_back, runs, written
 from signalframe.llm.words import blocks, mixed, shingles, text_bytes, words
 from signalframe.operators.components import connected_components
 
@@ -246,7 +246,8 @@ def near_duplicate_groups(documents: DataFrame, percent: int = 80) -> DataFrame:
     with its copy like any other; a null ``doc_id`` is ranked after all others.
     Columns other than ``doc_id`` and ``text`` are ignored.
     """
-    rows = written(sketches(documents), "sketches")
+    with batches_of(documents.sparkSession, TEXTS_AT_ONCE):
+        rows = written(sketches(documents), "sketches")
     nodes = written(rows.where("n_shingles > 0").groupBy("node").agg(
         F.min("doc_id").alias("doc_id"), F.first("signature").alias("signature")), "signatures")
     keys = written(_keys(nodes), "signature_keys")

@@ -27,6 +27,10 @@ def written(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+TEXTS_AT_ONCE = 2000
+"""Whole texts that a task hands to Python at a time."""
+
+
 @contextmanager
 def batches_of(spark: SparkSession, rows: int) -> Iterator[None]:
     """Send so many rows at a time to Python, for steps planned and run inside, whose rows are large."""
