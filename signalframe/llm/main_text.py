@@ -7,7 +7,11 @@ Every part carries its place, the elements around it, so only parts at the same
 place are aligned, an element that some pages lack stays whole, and a text fills
 the slot at its own place.
 
-Slots in a part that serves navigation, advertising or comment are left out.  A
+A text that stands at the same place on nearly all pages of a host belongs to the
+template and fills no slot; headings in articles are kept.  Slots in navigation,
+forms and the like are left out, and so are those in parts that a class, id or role names as
+advertising, comment or similar.  The pattern overrules such names: where an article's
+other slots hold nothing but headings, the named parts that every page has are its text.  A
 page's main text is what fills the slots in an article, or the other slots where
 its layout has none filled in an article.
 """
@@ -42,34 +46,55 @@ _BESIDE = frozenset("head title nav header footer aside form button select menu
 _BESIDE_WORDS = frozenset(
     "ad ads advert advertisement banner breadcrumb breadcrumbs comment comments consent cookie cookies disqus footer header legal masthead menu "
     "modal nav navbar navigation newsletter notice pagination popup promo related replies share sharing sidebar social sponsor sponsored subscribe".split())
+#: First words of a class that tell something about a part, not what it is: ``has-sidebar``, ``category-social``.
+_ABOUT = frozenset("category format has hide is no not post show status tag type with without".split())
 _MAIN = frozenset(["article", "main"])
+_HEADINGS = frozenset(["h1", "h2", "h3", "h4", "h5", "h6"])
 SALTS = 64
 LONGEST_GROUP = 12
+TEMPLATE_PAGES, TEMPLATE_SHARE = 5, 0.9
+"""A text is template text from this many different pages on, and this share of those with a text at its place."""
+
+
+def _named_beside(attributes: str) -> str:
+    """The word for parts beside the main text that a class, id or role begins or ends with, if any."""
+    for match in _NAMED.findall(attributes):
+        for name in "".join(match).lower().split():
+            said = re.findall(r"[a-z]+", name)
+            if said and said[0] not in _ABOUT:
+                for word in (said[0], said[-1]):
+                    if word in _BESIDE_WORDS:
+                        return word
+    return ""
 
 
 def _label(name: str, attributes: str) -> str:
-    """A tag, marked if its name or the words of its class, id and role put it beside the main text.
+    """A tag, marked ``.beside`` if it is made for parts beside the main text, or with the word of its class, id or role that says so.
 
     Other words often differ between the pages of a host and are left out.
     """
-    beside = name in _BESIDE
-    if not beside and "=" in attributes:
-        said = " ".join("".join(m) for m in _NAMED.findall(attributes)).lower()
-        beside = not _BESIDE_WORDS.isdisjoint(re.findall(r"[a-z]+", said))
-    return name + ".beside" if beside else name
+    if name in _BESIDE:
+        return name + ".beside"
+    word = _named_beside(attributes) if "=" in attributes and name not in ("html", "body") else ""
+    return f"{name}.{word}" if word else name
 
 
 @lru_cache(1 << 16)
 def _within(place: str, label: str) -> str:
-    """The place inside an element at ``place``: its kind and a hash of all labels around.
+    """The place inside an element at ``place``: two letters for its kind and a hash of all labels around.
 
-    Kinds are ``a`` in an article, ``o`` in none, and ``b`` and ``x`` for the parts of either beside the main text.
+    The first letter is ``a`` in an article, else ``o``.  The second is ``x`` in an element beside the main text,
+    ``n`` in a part named so, ``h`` in a heading, else ``-``.  An article begins anew: names
+    count for it only inside another article or a part that is beside the main text already.
     """
-    name, _, beside = label.partition(".")
-    kind = "a" if name in _MAIN and place[0] in "ox" else place[0]
-    if beside:
-        kind = {"a": "b", "o": "x"}.get(kind, kind)
-    return kind + blake2b(f"{place}/{label}".encode(), digest_size=8).hexdigest()
+    name, _, mark = label.partition(".")
+    area, kind = place[:2]
+    if name in _MAIN and area == "o" and (kind in "-h" or not mark):
+        area, kind = "a", "-"
+    else:
+        own = "x" if mark == "beside" else "n" if mark else "h" if name in _HEADINGS else "-"
+        kind = max(kind, own, key="-hnx".index)
+    return area + kind + blake2b(f"{place}/{label}".encode(), digest_size=8).hexdigest()
 
 
 def tokens(page: str) -> Iterator[tuple[str, str]]:
@@ -115,7 +140,7 @@ def tokens(page: str) -> Iterator[tuple[str, str]]:
 
 def placed(page: str) -> Iterator[tuple[str, str, str]]:
     """The tokens of a page with their places; that of a tag is the place inside its element."""
-    places = ["o"]
+    places = ["o-"]
     for kind, value in tokens(page):
         if kind == "<":
             places.append(_within(places[-1], value))
@@ -180,22 +205,33 @@ def aligned(a: list, b: list) -> list:
 
 
 def main_slots(pattern: list) -> set[str]:
-    """The places of the pattern's text slots that are not beside the main text."""
-    slots, todo = set(), [pattern]
+    """The places of the pattern's text slots that take main text."""
+    slots, always = set(), set()
+    todo = [(pattern, False)]
     while todo:
-        for item in todo.pop():
+        items, optional = todo.pop()
+        for item in items:
             if isinstance(item, list):
-                todo.append(item[1])
-            elif item[0] == "#" and item[1] in "ao":
+                todo.append((item[1], optional or item[0] == "?"))
+            elif item[0] == "#":
                 slots.add(item[1:])
-    return slots
+                if not optional:
+                    always.add(item[1:])
+    chosen = {place for place in slots if place[1] in "-h"}
+    if not any(place.startswith("a-") for place in chosen):
+        chosen |= {place for place in always if place.startswith("an")}
+    return chosen
+
+
+def _text_key(text: str) -> int:
+    return int.from_bytes(blake2b(text.encode("utf-8", "replace"), digest_size=8).digest(), "little", signed=True)
 
 
-def filled(page: str, slots: set[str]) -> str:
+def filled(page: str, slots: set[str], template: set[tuple[str, int]] = frozenset()) -> str:
     """The texts of a page that fill slots in an article, or the other slots if none does, joined by spaces."""
     found: dict[str, list[str]] = {"a": [], "o": []}
     for kind, place, value in placed(page):
-        if kind == "#" and place in slots:
+        if kind == "#" and place in slots and not (template and (place, _text_key(value)) in template):
             found[place[0]].append(value)
     return " ".join(found["a"] or found["o"])
 
@@ -208,18 +244,48 @@ def _merged(pdf: pd.DataFrame) -> pd.DataFrame:
     return pd.DataFrame({"host": [pdf["host"].iloc[0]], "pattern": [json.dumps(pattern)]})
 
 
-def wrappers(pages: DataFrame) -> DataFrame:
-    """One pattern per host, from all its pages: equal skeletons count once, and a host's others are merged in shares first."""
+def _parts(pages: DataFrame) -> DataFrame:
+    """What the wrappers are made of: skeletons as ``pattern``, and per text its ``place``, its key and that of the page's ``content``.
+
+    Copies of one content count as one page.  Articles are copies if their longest texts are equal, other pages if all are.
+    """
 
     def read(batches):
         for batch in batches:
-            made = {(h, json.dumps(skeleton(p or ""))) for h, p in zip(batch.column("host").to_pylist(), batch.column("html").to_pylist())}
+            made = set()
+            for host, page in zip(batch.column("host").to_pylist(), batch.column("html").to_pylist()):
+                made.add((host, json.dumps(skeleton(page or "")), None, None, None))
+                texts = [(place, value) for kind, place, value in placed(page or "") if kind == "#" and place[1] in "-hn"]
+                article = max((value for place, value in texts if place[0] == "a"), key=lambda v: (len(v), v), default="")
+                content = {"a": _text_key(article), "o": _text_key("\n".join(value for place, value in texts if place[0] == "o"))}
+                made.update((host, None, place, _text_key(value), content[place[0]]) for place, value in texts if place[:2] != "ah")
             if made:
-                yield pa.RecordBatch.from_arrays([pa.array(c, pa.string()) for c in zip(*sorted(made))], ["host", "pattern"])
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(c, t) for c, t in zip(zip(*made), (pa.string(), pa.string(), pa.string(), pa.int64(), pa.int64()))],
+                    ["host", "pattern", "place", "text", "content"])
 
-    seen = pages.select("host", "html").mapInArrow(read, "host string, pattern string").distinct()
+    return pages.select("host", "html").mapInArrow(read, "host string, pattern string, place string, text long, content long")
+
+
+def template_texts(parts: DataFrame) -> DataFrame:
+    """Per host the texts that nearly all its pages have at one place, about as many as one page holds at most."""
+    seen = parts.where("place is not null").select("host", "place", "text", "content").distinct()
+    texts = seen.groupBy("host", "place", "text").agg(F.count(F.lit(1)).alias("n")).where(F.col("n") >= TEMPLATE_PAGES)
+    pages = seen.select("host", "place", "content").distinct().groupBy("host", "place").agg(F.count(F.lit(1)).alias("pages"))
+    same = texts.join(pages, ["host", "place"]).where(F.col("n") >= TEMPLATE_SHARE * F.col("pages"))
+    return same.groupBy("host").agg(F.to_json(F.sort_array(F.collect_list(F.struct("place", "text")))).alias("template"))
+
+
+def wrappers(pages: DataFrame) -> DataFrame:
+    """One ``pattern`` and its ``template`` texts per host, from all its pages.
+
+    Equal skeletons count once, and a host's others are merged in shares first.
+    """
+    parts = written(_parts(pages), "page_parts")
+    seen = parts.where("pattern is not null").select("host", "pattern").distinct()
     shares = seen.groupBy("host", F.pmod(F.xxhash64("pattern"), F.lit(SALTS))).applyInPandas(_merged, "host string, pattern string")
-    return shares.groupBy("host").applyInPandas(_merged, "host string, pattern string")
+    patterns = shares.groupBy("host").applyInPandas(_merged, "host string, pattern string")
+    return patterns.join(template_texts(parts), "host", "left")
 
 
 def extracted(pages: DataFrame) -> DataFrame:
@@ -233,18 +299,19 @@ def extracted(pages: DataFrame) -> DataFrame:
     patterns = written(wrappers(pages), "wrappers")
 
     def fill(batches):
-        slots: dict[str, set[str]] = {}
+        known: dict[tuple[str, str | None], tuple[set, set]] = {}
         for batch in batches:
             texts = []
-            for page, pattern in zip(batch.column("html").to_pylist(), batch.column("pattern").to_pylist()):
-                if pattern not in slots:
-                    slots[pattern] = set(main_slots(json.loads(pattern)))
-                texts.append(filled(page or "", slots[pattern]))
+            for page, *wrapper in zip(*(batch.column(c).to_pylist() for c in ("html", "pattern", "template"))):
+                wrapper = tuple(wrapper)
+                if wrapper not in known:
+                    known[wrapper] = main_slots(json.loads(wrapper[0])), {(t["place"], t["text"]) for t in json.loads(wrapper[1] or "[]")}
+                texts.append(filled(page or "", *known[wrapper]))
             yield pa.RecordBatch.from_arrays(
                 [batch.column("page_id"), batch.column("url"), pa.array(texts, pa.string()), pa.array([len(t) for t in texts], pa.int64())],
                 ["page_id", "url", "text", "n_chars"])
 
-    return pages.join(patterns, "host").select(F.col("page_id").cast("long").alias("page_id"), "url", "html", "pattern").mapInArrow(
+    return pages.join(patterns, "host").select(F.col("page_id").cast("long").alias("page_id"), "url", "html", "pattern", "template").mapInArrow(
         fill, "page_id long, url string, text string, n_chars long")
 
 

@@ -136,6 +136,32 @@ def test_main_text_of_a_host_with_and_without_articles(spark):
     assert got == {1: "one", 2: "two", 3: "three"}
 
 
+def page_texts(spark, pages):
+    rows = [(i, f"http://{host}/{i}", page) for i, (host, page) in enumerate(pages)]
+    return [r["text"] for r in extracted(spark.createDataFrame(rows, "page_id long, url string, html string")).orderBy("page_id").collect()]
+
+
+def test_main_text_leaves_out_what_all_pages_of_a_host_repeat(spark):
+    page = "<body><div>Our shop is open</div><div><h2>Report</h2><p>text {0}</p><p>All rights reserved</p></div></body>"
+    article = "<article><h2>Summary</h2><p>the longest text of page {0}</p><p>Read on in our shop</p></article>"
+    pages = [("a.x", page.format(i)) for i in range(6)] + [("b.x", article.format(i)) for i in range(6)]
+    copies = [("c.x", f"<body><ul><li>{i}</li></ul><article><p>the same long article</p><p>twice</p></article></body>") for i in range(7)]
+    got = page_texts(spark, [*pages, *copies, ("d.x", page.format(0))])
+    assert got == [f"text {i}" for i in range(6)] + [f"Summary the longest text of page {i}" for i in range(6)] + ["the same long article twice"] * 7 + [
+        "Our shop is open Report text 0 All rights reserved"]
+
+
+def test_main_text_in_parts_with_misleading_names(spark):
+    pages = [
+        ("a.x", "<article class='post category-social'><p>one</p></article>"),
+        ("b.x", "<body class='has-sidebar'><div><p>two</p></div></body>"),
+        ("c.x", "<article><h1>three</h1><div class='text with-ads'><p>four</p></div></article>"),
+        ("d.x", "<article><h1>five</h1><div class='social'><p>six</p></div></article>"),
+        ("d.x", "<article><h1>seven</h1><div class='social'><p>eight</p></div><div class=comments><p>me too</p></div></article>"),
+        ("e.x", "<article class=social><p>nine</p></article><div id=comments><article class=comment><p>me too</p></article></div>")]
+    assert page_texts(spark, pages) == ["one", "two", "three four", "five six", "seven eight", "nine"]
+
+
 def test_nearest_vectors_against_brute_force(spark):
     rng = np.random.default_rng(8)
     vectors = rng.normal(size=(700, 16)).astype(np.float32)
