@@ -6,11 +6,12 @@ their sets overlap by at least ``percent`` of their union.  The steps are:
 1. Sketch every text: set size, a hash of the set, and a signature of 240
    symbols of 16 bits.  Equal sets are one node from here on.
 2. Join signatures that differ in at most 23 of their first 60 symbols and in at
-   most 60 of all 240 (75 where 80 % overlap is asked for).  The first 60 form 12 chunks of 5.  With 23 errors over 12
+   most 60 of all 240 (23 of 48 and 75 where 80 % overlap is asked for).  The first 60 form 12 chunks of 5.  With 23 errors over 12
    chunks one chunk has at most one (pigeonhole), so leaving out each symbol of
    each chunk in turn gives 60 keys of which two such signatures share at least
    one: no pair is missed.  A pair at 85 % overlap differs in 15 % of the symbols
    on average, and passes either bound with a probability of about one in 50,000.
+   Chunks get shorter as ``percent`` falls, so that this holds for any value.
 3. Confirm pairs on the full shingle sets.
 
 A bucket of many nodes is not expanded into rows for all pairs.  First each node
@@ -22,6 +23,8 @@ under the signature distance are written.  No link between components is lost.
 
 from __future__ import annotations
 
+from math import comb
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -32,9 +35,8 @@ from signalframe.llm.words import blocks, mixed, shingles, text_bytes, words
 from signalframe.operators.components import connected_components
 
 WORDS = 5
-CHUNKS, WIDTH = 12, 5
-INDEXED = CHUNKS * WIDTH
-SYMBOLS = 4 * INDEXED
+CHUNKS = 12
+SYMBOLS = 240
 MOST_INDEXED = 2 * CHUNKS - 1
 BLOCK = 2048
 """Members of a bucket that one task compares with as many others."""
@@ -86,18 +88,32 @@ def sketches(documents: DataFrame) -> DataFrame:
         sketch, "doc_id long, text_hash long, n_shingles long, node long, signature binary")
 
 
-def _keys(nodes: DataFrame) -> DataFrame:
+def chunk_width(percent: int) -> int:
+    """Symbols of a chunk, five at most, so that a pair at ``percent`` has too many errors once in 40,000 times or less."""
+    wrong = 1 - percent / 100
+
+    def missed(width: int) -> float:
+        n = CHUNKS * width
+        return sum(comb(n, k) * wrong**k * (1 - wrong) ** (n - k) for k in range(MOST_INDEXED + 1, n + 1))
+
+    return max((w for w in (3, 4, 5) if missed(w) <= 1 / 40_000), default=2)
+
+
+def _keys(nodes: DataFrame, width: int) -> DataFrame:
     """Every node once for each chunk and each symbol left out of it."""
 
     def keys(batches):
         for batch in batches:
-            symbols = _symbols(batch.column("signature"))[:, :INDEXED].reshape(-1, CHUNKS, WIDTH)
-            made = np.empty((len(symbols), CHUNKS, WIDTH), np.uint64)
-            for out in range(WIDTH):
-                rest = np.ascontiguousarray(np.delete(symbols, out, axis=2)).view(np.uint64)[:, :, 0]
-                made[:, :, out] = mixed(rest ^ mixed(np.arange(CHUNKS, dtype=np.uint64) * np.uint64(WIDTH) + np.uint64(out + 1)))
-            node = np.repeat(batch.column("node").to_numpy(), INDEXED)
-            slot = np.tile(np.arange(INDEXED, dtype=np.int8), len(symbols))
+            symbols = _symbols(batch.column("signature"))[:, : CHUNKS * width].reshape(-1, CHUNKS, width)
+            made = np.empty((len(symbols), CHUNKS, width), np.uint64)
+            for out in range(width):
+                rest = np.zeros((len(symbols), CHUNKS), np.uint64)
+                for k in range(width):
+                    if k != out:
+                        rest = rest << np.uint64(16) | symbols[:, :, k]
+                made[:, :, out] = mixed(rest ^ mixed(np.arange(CHUNKS, dtype=np.uint64) * np.uint64(width) + np.uint64(out + 1)))
+            node = np.repeat(batch.column("node").to_numpy(), CHUNKS * width)
+            slot = np.tile(np.arange(CHUNKS * width, dtype=np.int8), len(symbols))
             yield pa.RecordBatch.from_arrays(
                 [pa.array(made.reshape(-1).view(np.int64)), pa.array(slot), pa.array(node)], ["key", "slot", "node"])
 
@@ -114,18 +130,18 @@ def most_errors(percent: int) -> int:
     return int(SYMBOLS * wrong + 4.3 * (SYMBOLS * wrong * (1 - wrong)) ** 0.5 + 0.5)
 
 
-def _close(a: np.ndarray, b: np.ndarray, most: int) -> np.ndarray:
+def _close(a: np.ndarray, b: np.ndarray, most: int, width: int) -> np.ndarray:
     """Which rows of ``b`` are under both distances from ``a``, a row or as many rows."""
-    near = (a[..., :INDEXED] != b[:, :INDEXED]).sum(axis=1) <= MOST_INDEXED
+    near = (a[..., : CHUNKS * width] != b[:, : CHUNKS * width]).sum(axis=1) <= MOST_INDEXED
     rows = np.flatnonzero(near)
     near[rows] = ((a if a.ndim == 1 else a[rows]) != b[rows]).sum(axis=1) <= most
     return near
 
 
-def _first_slot(a: np.ndarray, b: np.ndarray) -> np.ndarray:
+def _first_slot(a: np.ndarray, b: np.ndarray, width: int) -> np.ndarray:
     """The first key that each pair of signatures shares."""
-    wrong = a[:, :INDEXED].reshape(-1, CHUNKS, WIDTH) != b[:, :INDEXED].reshape(-1, CHUNKS, WIDTH)
-    return np.argmax((wrong.sum(axis=2)[:, :, None] - wrong == 0).reshape(len(a), INDEXED), axis=1)
+    wrong = (a[:, : CHUNKS * width] != b[:, : CHUNKS * width]).reshape(-1, CHUNKS, width)
+    return np.argmax((wrong.sum(axis=2)[:, :, None] - wrong == 0).reshape(len(a), CHUNKS * width), axis=1)
 
 
 def _across(placed: DataFrame, nodes: DataFrame, documents: DataFrame, percent: int) -> DataFrame:
@@ -144,7 +160,7 @@ def _across(placed: DataFrame, nodes: DataFrame, documents: DataFrame, percent:
     units = ["key", "low", "high"]
     members = members.withColumn("low", F.least("own", "other")).withColumn("high", F.greatest("own", "other")).drop("other")
 
-    most = most_errors(percent)
+    most, width = most_errors(percent), chunk_width(percent)
 
     def compare(table: pa.Table):
         """Positions ``i`` of a unit, each with those of its close partners that no earlier key brings together."""
@@ -153,8 +169,8 @@ def _across(placed: DataFrame, nodes: DataFrame, documents: DataFrame, percent:
         symbols = _symbols(table.column("signature"))
         for i in np.flatnonzero(own == low):
             others = np.flatnonzero((own == high) & (component != component[i]) & ((node > node[i]) if low == high else True))
-            others = others[_close(symbols[i], symbols[others], most)]
-            others = others[_first_slot(np.broadcast_to(symbols[i], (len(others), SYMBOLS)), symbols[others]) == slot]
+            others = others[_close(symbols[i], symbols[others], most, width)]
+            others = others[_first_slot(np.broadcast_to(symbols[i], (len(others), SYMBOLS)), symbols[others], width) == slot]
             if len(others):
                 yield i, others
 
@@ -227,11 +243,11 @@ def _beside(pairs: DataFrame, table: DataFrame, value: str) -> DataFrame:
 
 
 def _under_distance(pairs: DataFrame, nodes: DataFrame, percent: int) -> DataFrame:
-    most = most_errors(percent)
+    most, width = most_errors(percent), chunk_width(percent)
 
     def close(batches):
         for batch in batches:
-            yield batch.select(["a", "b"]).filter(pa.array(_close(_symbols(batch.column("sa")), _symbols(batch.column("sb")), most)))
+            yield batch.select(["a", "b"]).filter(pa.array(_close(_symbols(batch.column("sa")), _symbols(batch.column("sb")), most, width)))
 
     return _beside(pairs, nodes, "signature").mapInArrow(close, "a long, b long")
 
@@ -250,7 +266,7 @@ def near_duplicate_groups(documents: DataFrame, percent: int = 80) -> DataFrame:
         rows = written(sketches(documents), "sketches")
     nodes = written(rows.where("n_shingles > 0").groupBy("node").agg(
         F.min("doc_id").alias("doc_id"), F.first("signature").alias("signature")), "signatures")
-    keys = written(_keys(nodes), "signature_keys")
+    keys = written(_keys(nodes, chunk_width(percent)), "signature_keys")
     buckets = keys.groupBy("key").agg(F.min("node").alias("lead"), F.count(F.lit(1)).alias("n")).where("n > 1")
     members = written(keys.join(buckets, "key"), "signature_buckets")
 

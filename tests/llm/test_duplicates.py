@@ -4,11 +4,12 @@ import random
 import re
 
 import numpy as np
+import pytest
 from pyspark.sql import functions as F
 
 from signalframe.llm import golomb
 from signalframe.llm.exact_duplicates import exact_duplicate_groups
-from signalframe.llm.near_duplicates import near_duplicate_groups
+from signalframe.llm.near_duplicates import CHUNKS, MOST_INDEXED, chunk_width, near_duplicate_groups
 from signalframe.llm.passages import chain, common_words, shared_passages, without_passages
 
 SCHEMA = "doc_id long, text string, kept string, node string"
@@ -38,7 +39,8 @@ def test_exact_duplicates(spark):
     assert exact_duplicate_groups(frame(spark, rows).limit(0)).count() == 0
 
 
-def test_near_duplicates_equal_brute_force(spark):
+@pytest.mark.parametrize("percent", [85, 80, 70])
+def test_near_duplicates_equal_brute_force(spark, percent):
     rng = random.Random(4)
     rows, base = [(900, None), (901, "  "), (902, "One two"), (903, "one TWO"), (904, "one two")], made_up(150, rng)
     for i in range(120):  # copies of one text with up to eight changed words: some are linked, some only through others
@@ -61,14 +63,21 @@ def test_near_duplicates_equal_brute_force(spark):
     for a in sets:
         for b in sets:
             both = len(sets[a] & sets[b])
-            if a < b and both and 100 * both >= 85 * len(sets[a] | sets[b]):
+            if a < b and both and 100 * both >= percent * len(sets[a] | sets[b]):
                 x, y = sorted((find(a), find(b)))
                 root[y] = x
-    got = near_duplicate_groups(frame(spark, rows), 85).collect()
+    got = near_duplicate_groups(frame(spark, rows), percent).collect()
     assert {r["doc_id"]: r["component_id"] for r in got} == {i: find(i) for i in sets}
     assert {r["doc_id"]: r["n_shingles"] for r in got} == {i: len(s) for i, s in sets.items()}
 
 
+def test_near_duplicates_index_misses_few_pairs_at_any_overlap():
+    rng = np.random.default_rng(5)
+    for percent in (90, 85, 80, 75, 70, 60):
+        errors = rng.binomial(CHUNKS * chunk_width(percent), 1 - percent / 100, 10**6)
+        assert (errors > MOST_INDEXED).sum() < 60, percent
+
+
 def test_near_duplicates_of_an_empty_table(spark):
     assert near_duplicate_groups(frame(spark, [(1, "a")]).limit(0)).count() == 0
 
