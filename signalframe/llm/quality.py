@@ -21,7 +21,7 @@ from signalframe.llm.scratch import give_back
 from signalframe.llm.words import blocks, text_bytes
 
 HALF = 256
-FILTER, STEP, FILTERS, HIDDEN = 6, 2, 16, 12
+FILTER, FILTERS, HIDDEN = 6, 16, 12
 TRAINING_ROWS = 6000
 """Labelled documents that the network is fitted on at most."""
 TRAINING_CHUNKS = 12
@@ -54,16 +54,30 @@ def _halves(offsets: np.ndarray, data: np.ndarray) -> tuple[np.ndarray, np.ndarr
 
 def _responses(filters: np.ndarray, rows: np.ndarray) -> np.ndarray:
     """Filter responses of rows of bytes: row, position, filter."""
-    out = filters[0][rows[:, 0:HALF:STEP]]
+    out = filters[0].take(rows[:, :HALF], axis=0)
     for k in range(1, FILTER):
-        out += filters[k][rows[:, k : k + HALF : STEP]]
+        out += filters[k].take(rows[:, k : k + HALF], axis=0)
     return out
 
 
-def _pool(filters: np.ndarray, rows: np.ndarray) -> np.ndarray:
+def _by_pairs(filters: np.ndarray) -> np.ndarray:
+    """The filters by pairs of bytes, which halves the look-ups of a response."""
+    return (filters[::2, :, None] + filters[1::2, None]).reshape(FILTER // 2, 1 << 16, FILTERS)
+
+
+def _strongest(pairs: np.ndarray, rows: np.ndarray) -> np.ndarray:
+    """The strongest response of each filter at any byte of each row."""
+    pair = rows[:, :-1].astype(np.uint16) << 8 | rows[:, 1:]
+    out = pairs[0].take(pair[:, :HALF], axis=0)
+    for k in range(1, len(pairs)):
+        out += pairs[k].take(pair[:, 2 * k : 2 * k + HALF], axis=0)
+    return out.max(axis=1)
+
+
+def _pool(pairs: np.ndarray, rows: np.ndarray) -> np.ndarray:
     """The strongest response of each filter, and the repetition, for each row of bytes."""
-    parts = [np.append(_responses(filters, part).max(axis=1), _repetition(part)[:, None], axis=1)
-             for part in (rows[i : i + 512] for i in range(0, len(rows), 512))]
+    parts = [np.append(_strongest(pairs, part), _repetition(part)[:, None], axis=1)
+             for part in (rows[i : i + 64] for i in range(0, len(rows), 64))]
     return np.concatenate(parts)
 
 
@@ -95,10 +109,10 @@ def _document_features(scores: np.ndarray, many: np.ndarray) -> np.ndarray:
 def probabilities(net: Network, column: pa.Array) -> np.ndarray:
     """One probability per text of a column, from its whole length; null counts as empty."""
     offsets, data = text_bytes(column)
-    out = []
+    out, pairs = [], _by_pairs(net.filters)
     for first, last in blocks(offsets, 1 << 18):
         rows, many = _halves(offsets[first : last + 1], data)
-        pooled = _pool(net.filters, rows)
+        pooled = _pool(pairs, rows)
         features = _document_features(_chunk_scores(net, _chunks(pooled, many)), many)
         out.append(1 / (1 + np.exp(-np.clip(features @ net.combine, -30, 30))))
     return np.concatenate(out) if out else np.zeros(0)
@@ -131,7 +145,7 @@ def fit(texts: list[bytes], good: np.ndarray, steps: int = 900, batch: int = 96,
         d_pooled = ((d_hidden @ weights["dense"].T) * (pooled > 0))[:, :FILTERS]
         d_filters = np.zeros_like(weights["filters"])
         for k in range(FILTER):
-            np.add.at(d_filters[k], (np.take_along_axis(x, best * STEP + k, axis=1), np.arange(FILTERS)), d_pooled)
+            np.add.at(d_filters[k], (np.take_along_axis(x, best + k, axis=1), np.arange(FILTERS)), d_pooled)
         slopes = {"filters": d_filters, "dense": pooled.T @ d_hidden, "bias": d_hidden.sum(axis=0), "out": np.append(hidden.T @ error, error.sum())}
         rate = 0.02 * (1 - step / (steps + 1))
         for k, slope in slopes.items():
@@ -140,7 +154,7 @@ def fit(texts: list[bytes], good: np.ndarray, steps: int = 900, batch: int = 96,
             v += 0.01 * (slope**2 - v)
             weights[k] -= (rate * (m / (1 - 0.9**step)) / (np.sqrt(v / (1 - 0.99**step)) + 1e-8)).astype(np.float32)
     net = Network(**weights, combine=net.combine)
-    pooled = _pool(net.filters, rows)
+    pooled = _pool(_by_pairs(net.filters), rows)
     return net._replace(combine=_logistic(_document_features(_chunk_scores(net, _chunks(pooled, many)), many), np.asarray(good, float)))
 
 
