@@ -79,8 +79,8 @@ def _softmax(x: np.ndarray) -> np.ndarray:
     return e / e.sum(axis=1, keepdims=True)
 
 
-def fit(texts: list[bytes], languages: list[str], epochs: int = 4, batch: int = 64, seed: int = 3) -> Model:
-    """Train on short texts; every eighth one only serves to calibrate.  The same input gives the same model."""
+def fit(texts: list[bytes], languages: list[str], held: list[bool] | None = None, epochs: int = 4, batch: int = 64, seed: int = 3) -> Model:
+    """Train on short texts; those ``held`` back, else every eighth, only serve to calibrate.  The same input gives the same model."""
     names = sorted(set(languages))
     if not names:
         return Model([UNKNOWN], np.zeros((BUCKETS, 1)), np.zeros(1), 1.0, 0.0)
@@ -89,7 +89,10 @@ def fit(texts: list[bytes], languages: list[str], epochs: int = 4, batch: int =
     features = [np.concatenate([_subwords(np.frombuffer(b" " + t + b" ", np.uint8), s) for s in SIZES]) for t in texts]
     features = [f[f > 0] for f in features]
     used = np.array([i for i, f in enumerate(features) if len(f)], np.int64)
-    train, held = used[used % 8 != 0], used[used % 8 == 0]
+    apart = np.arange(len(texts)) % 8 == 0 if held is None else np.array(held, bool)
+    if apart[used].all():
+        apart[:] = False
+    train, held_back = used[~apart[used]], used[apart[used]]
     embed = rng.normal(0, 0.1, (BUCKETS, WIDTH))
     out, bias = rng.normal(0, 0.1, (WIDTH, len(names))), np.zeros(len(names))
     steps, step = epochs * -(-len(train) // batch), 0
@@ -111,7 +114,7 @@ def fit(texts: list[bytes], languages: list[str], epochs: int = 4, batch: int =
     table = embed @ out
     table[0] = 0
     model = Model(names, table, bias, 1.0, 0.0)
-    return _calibrated(model, [texts[i] for i in held], target[held]) if len(held) else model
+    return _calibrated(model, [texts[i] for i in held_back], target[held_back]) if len(held_back) else model
 
 
 def _calibrated(model: Model, texts: list[bytes], target: np.ndarray) -> Model:
@@ -128,6 +131,7 @@ def _calibrated(model: Model, texts: list[bytes], target: np.ndarray) -> Model:
 def fit_on(documents: DataFrame, rows: int = TRAINING_ROWS) -> Model:
     """Fit on about ``rows`` documents of each language at most, chosen by a hash of their id.
 
+    An eighth of the documents, copies of a text together, is held back whole to calibrate.
     The counts are broadcast so that no text is shuffled: they have one row per
     language, as many as the model that every task receives has outputs.
     """
@@ -137,17 +141,19 @@ def fit_on(documents: DataFrame, rows: int = TRAINING_ROWS) -> Model:
 
     def parts(batches):
         for batch in batches:
-            texts, names = [], []
-            for text, lang in zip(batch.column("text"), batch.column("lang").to_pylist()):
+            texts, names, apart = [], [], []
+            for text, lang, held in zip(batch.column("text"), *(batch.column(c).to_pylist() for c in ("lang", "held"))):
                 text = text.as_buffer().to_pybytes()
                 starts = sorted({int(i) for i in np.linspace(0, max(0, len(text) - PART), PARTS)})
                 texts += [text[i : i + PART] for i in starts]
                 names += [lang] * len(starts)
-            yield pa.RecordBatch.from_arrays([pa.array(texts, pa.binary()), pa.array(names, pa.string())], ["text", "lang"])
+                apart += [held] * len(starts)
+            yield pa.RecordBatch.from_arrays([pa.array(texts, pa.binary()), pa.array(names, pa.string()), pa.array(apart, pa.bool_())], ["text", "lang", "held"])
 
-    found = chosen.select("text", "lang").mapInArrow(parts, "text binary, lang string").toPandas().sort_values(["lang", "text"])
+    held = F.pmod(F.xxhash64("text"), F.lit(8)) == 0
+    found = chosen.select("text", "lang", held.alias("held")).mapInArrow(parts, "text binary, lang string, held boolean").toPandas().sort_values(["lang", "text"])
     found = found.sample(frac=1, random_state=1)
-    return fit([bytes(t) for t in found["text"]], found["lang"].tolist())
+    return fit([bytes(t) for t in found["text"]], found["lang"].tolist(), found["held"].tolist())
 
 
 def with_language(documents: DataFrame, model: Model) -> DataFrame:

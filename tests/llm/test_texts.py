@@ -69,6 +69,15 @@ def test_languages_of_held_out_texts(spark):
     assert [n for n, _ in got] == ["aa", "bb", "und", "und", "und"] and all(0 <= s <= 1 for _, s in got)
 
 
+def test_languages_are_calibrated_on_texts_held_back():
+    texts, names = [b"kato mika toka"] * 40 + [b"schlung verung"] * 40, ["aa"] * 40 + ["bb"] * 40
+    wrong = [i % 4 == 0 for i in range(80)]
+    mixed = [{"aa": "bb", "bb": "aa"}[n] if w and i % 8 == 0 else n for i, (n, w) in enumerate(zip(names, wrong))]
+    sure, unsure = language.fit(texts, names, wrong), language.fit(texts, mixed, wrong)
+    assert sure.temperature < unsure.temperature
+    assert language.fit(texts, names, [True] * 80).languages == ["aa", "bb"]
+
+
 def test_quality_of_held_out_texts():
     rng = random.Random(3)
 
@@ -83,6 +92,18 @@ def test_quality_of_held_out_texts():
     assert len(score) == 63 and ((score >= 0) & (score <= 1)).all()
 
 
+def test_quality_filters_answer_at_every_byte():
+    net = quality.fit([b"abcdefgh" * 9, b"$$$ " * 20] * 8, np.array([1, 0] * 8), steps=5)
+    row = np.random.default_rng(1).integers(97, 123, (3, quality.HALF + quality.FILTER - 1), np.uint8)
+    moved = np.roll(row, 1, axis=1)
+    moved[:, 0] = row[:, 0]
+    many = np.tile(row, (50, 1))
+    assert len(quality._pool(quality._by_pairs(net.filters), many)) == len(many)
+    for rows in (row, moved):
+        want = [[max(sum(net.filters[k, r[i + k], f] for k in range(quality.FILTER)) for i in range(quality.HALF)) for f in range(quality.FILTERS)] for r in rows]
+        assert np.allclose(quality._pool(quality._by_pairs(net.filters), rows)[:, :-1], want, atol=1e-4)
+
+
 def test_license_templates(spark):
     def hashed(text):
         return words(*text_bytes(pa.array([text])), ALPHANUMERIC).hash
