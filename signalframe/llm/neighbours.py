@@ -4,7 +4,8 @@ Vectors are dealt into shards of a few thousand.  Each shard gets a directed
 graph: every vector greedily searches the graph for neighbours, and of those it
 meets it keeps near ones that lie in different directions (a neighbour goes if a
 kept one is closer to it by a relaxed margin).  A query walks each shard's graph
-with a beam of candidates, and the shards' best are merged.
+with a beam of candidates, and the shards' best are merged.  Queries come to an
+index in blocks, one after another, so an index is read once for many of them.
 """
 
 from __future__ import annotations
@@ -15,13 +16,18 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from signalframe.llm.scratch import written
+from signalframe.llm.scratch import batches_of, written
 
-SHARD = 4096
+SHARD, LARGEST_SHARD = 4096, 1 << 16
+SHARDS = 128
+"""Shards grow instead of their number from here on, as each query visits all."""
+SHARD_BYTES = 32 << 20
 DEGREE, BEAM = 24, 48
 QUERY_BEAM = 128
+OPENED = 4
 RELAXED = (1.0, 1.2)
-QUERIES = 1024
+QUERIES, BLOCKS = 1024, 32
+"""Queries that walk a graph together, and blocks of these that share one copy of a shard's index."""
 
 
 def _distances(a: np.ndarray, b: np.ndarray) -> np.ndarray:
@@ -29,10 +35,17 @@ def _distances(a: np.ndarray, b: np.ndarray) -> np.ndarray:
     return 2 - 2 * np.einsum("qd,qrd->qr", a, b)
 
 
+def _once(near: np.ndarray) -> np.ndarray:
+    """Each row sorted, with repeats replaced by -1."""
+    near = np.sort(near, axis=1)
+    near[:, 1:][near[:, 1:] == near[:, :-1]] = -1
+    return near
+
+
 def search(vectors: np.ndarray, graph: np.ndarray, queries: np.ndarray, beam: int = BEAM) -> np.ndarray:
     """For each query the positions of the ``beam`` nearest vectors met, nearest first; -1 pads.
 
-    All queries take a step at a time: each opens its nearest candidate not yet opened.
+    All queries take a step at a time: each opens its nearest candidates not yet opened.
     """
     rows, seeds = np.arange(len(queries)), min(8, len(vectors))
     found = np.full((len(queries), max(beam, seeds)), -1)
@@ -40,16 +53,23 @@ def search(vectors: np.ndarray, graph: np.ndarray, queries: np.ndarray, beam: in
     far = np.full(found.shape, np.inf, np.float32)
     far[:, :seeds] = _distances(queries, vectors[found[:, :seeds]])
     opened = found < 0
+    met = np.zeros((len(queries), len(vectors) + 1), bool)
+    met[:, -1] = True  # where the padding points
+    met[:, found[0, :seeds]] = True
     while True:
-        pick = np.where(opened, np.inf, far).argmin(axis=1)
-        active = ~opened[rows, pick]
+        pick = np.argpartition(np.where(opened, np.float32(np.inf), far), OPENED - 1, axis=1)[:, :OPENED]
+        active = ~np.take_along_axis(opened, pick, axis=1)
         if not active.any():
             order = np.argsort(far, axis=1, kind="stable")
             return np.take_along_axis(found, order, axis=1)
-        opened[rows, pick] = True
-        near = np.where(active[:, None], graph[np.maximum(found[rows, pick], 0)], -1)
-        near[(near[:, :, None] == found[:, None, :]).any(axis=2)] = -1
-        gap = np.where(near < 0, np.inf, _distances(queries, vectors[near])).astype(np.float32)
+        np.put_along_axis(opened, pick, True, axis=1)
+        near = np.where(active[:, :, None], graph[np.take_along_axis(found, pick, axis=1)], -1).reshape(len(queries), -1)
+        near[met[rows[:, None], near]] = -1
+        near = _once(near)
+        met[rows[:, None], near] = True
+        query, place = np.nonzero(near >= 0)
+        gap = np.full(near.shape, np.inf, np.float32)
+        gap[query, place] = 2 - 2 * np.einsum("ed,ed->e", queries[query], vectors[near[query, place]])
         found, far = np.append(found, near, axis=1), np.append(far, gap, axis=1)
         opened = np.append(opened, near < 0, axis=1)
         best = np.argpartition(far, beam - 1, axis=1)[:, :beam]
@@ -58,8 +78,7 @@ def search(vectors: np.ndarray, graph: np.ndarray, queries: np.ndarray, beam: in
 
 def _pruned(vectors: np.ndarray, own: np.ndarray, near: np.ndarray, relaxed: float) -> np.ndarray:
     """Of candidates ``near`` of the vectors at ``own``, at most ``DEGREE`` each that no kept one stands for."""
-    near = np.sort(near, axis=1)
-    near[:, 1:][near[:, 1:] == near[:, :-1]] = -1
+    near = _once(near)
     near[near == own[:, None]] = -1
     gap = np.where(near < 0, np.inf, _distances(vectors[own], vectors[near]))
     order = np.argsort(gap, axis=1, kind="stable")
@@ -114,7 +133,35 @@ def _shard_index(pdf: pd.DataFrame) -> pd.DataFrame:
     vectors, which = vectors[shuffled], place[which.reshape(-1)]
     return pd.DataFrame({
         "size": [pdf["size"].iloc[0]], "shard": [pdf["shard"].iloc[0]], "ids": [pdf["vec_id"].to_numpy(np.int64).tobytes()],
-        "which": [which.astype(np.int64).tobytes()], "vectors": [vectors.tobytes()], "graph": [build(_unit(vectors)).astype(np.int64).tobytes()]})
+        "which": [which.astype(np.int32).tobytes()], "vectors": [vectors.tobytes()], "graph": [build(_unit(vectors)).astype(np.int32).tobytes()]})
+
+
+def _walks(batches, k: int):
+    """The ``k`` nearest in each shard, whose index comes before the blocks of queries to it."""
+    shard = None
+    for batch in batches:
+        for row in range(batch.num_rows):
+            size, number, block = (batch.column(c)[row].as_py() for c in ("size", "shard", "block"))
+            if block < 0:
+                ids, which, graph, vectors = (np.frombuffer(batch.column(c)[row].as_buffer(), t) for c, t in (
+                    ("ids", np.int64), ("which", np.int32), ("graph", np.int32), ("vectors", np.float64)))
+                vectors, graph, order = vectors.reshape(-1, size), graph.reshape(-1, DEGREE), np.argsort(which, kind="stable")
+                starts = np.searchsorted(which[order], np.arange(len(vectors) + 1))
+                units, lengths, shard = _unit(vectors), np.linalg.norm(vectors, axis=1), (size, number)
+                beam = max(k + 1, int(QUERY_BEAM * max(1, len(vectors) / SHARD) ** 0.3))
+            elif shard == (size, number):  # else it has no vectors of this length
+                own, out = batch.column("queries")[row].values, []
+                wanted = own.field("vector").flatten().to_numpy().reshape(-1, size)
+                for query, vector, met in zip(own.field("vec_id").to_numpy(), wanted, search(units, graph, _unit(wanted), beam)):
+                    met = met[met >= 0]
+                    score = (vectors[met] * vector).sum(axis=1) / (lengths[met] * np.linalg.norm(vector))
+                    if len(met) > k + 1:  # the query itself may be one of them
+                        near = score >= np.partition(score, -k - 1)[-k - 1]
+                        met, score = met[near], score[near]
+                    best = [(-s, i) for s, m in zip(score.tolist(), met) for i in ids[order[starts[m] : starts[m + 1]][: k + 1]].tolist() if i != query]
+                    out += [(int(query), i, -s) for s, i in sorted(best)[:k]]
+                if out:
+                    yield pa.RecordBatch.from_arrays([pa.array(c) for c in zip(*out)], ["query_id", "vec_id", "score"])
 
 
 def nearest(embeddings: DataFrame, queries: DataFrame, k: int = 5) -> DataFrame:
@@ -133,9 +180,12 @@ def nearest(embeddings: DataFrame, queries: DataFrame, k: int = 5) -> DataFrame:
         df = df.where(F.col("vec_id").isNotNull() & whole & F.exists("vector", lambda x: x != 0))
         return df.groupBy("vec_id").agg(F.min("vector").alias("vector")).withColumn("size", F.size("vector"))
 
+    spark = embeddings.sparkSession
     rows = written(usable(embeddings), "vectors")
-    shards = -(-rows.count() // SHARD) or 1
-    index = rows.withColumn("shard", F.pmod(F.xxhash64("vec_id"), F.lit(shards))).groupBy("size", "shard").applyInPandas(
+    n, numbers = rows.agg(F.count("*"), F.coalesce(F.sum("size"), F.lit(0))).first()
+    shards = max(1, -(-8 * numbers // SHARD_BYTES), -(-n // min(max(SHARD, -(-n // SHARDS)), LARGEST_SHARD)))
+    dealt = rows.withColumn("shard", F.pmod(F.xxhash64("vec_id"), F.lit(shards))).repartition(shards, "size", "shard")
+    index = dealt.groupBy("size", "shard").applyInPandas(
         _shard_index, "size int, shard long, ids binary, which binary, vectors binary, graph binary")
     index = written(index, "vector_index")
 
@@ -143,29 +193,14 @@ def nearest(embeddings: DataFrame, queries: DataFrame, k: int = 5) -> DataFrame:
     blocks = -(-asked.count() // QUERIES) or 1
     asked = asked.groupBy("size", F.pmod(F.xxhash64("vec_id"), F.lit(blocks)).alias("block")).agg(
         F.collect_list(F.struct("vec_id", "vector")).alias("queries"))
-    asked = asked.withColumn("shard", F.explode(F.sequence(F.lit(0).cast("long"), F.lit(shards - 1).cast("long"))))
-
-    def walk(batches):
-        for batch in batches:
-            for row in range(batch.num_rows):
-                ids, which, graph, vectors = (np.frombuffer(batch.column(c)[row].as_buffer(), t) for c, t in (
-                    ("ids", np.int64), ("which", np.int64), ("graph", np.int64), ("vectors", np.float64)))
-                own = batch.column("queries")[row].values
-                query_ids, size = own.field("vec_id").to_numpy(), batch.column("size")[row].as_py()
-                wanted = own.field("vector").flatten().to_numpy().reshape(-1, size)
-                vectors, graph = vectors.reshape(-1, size), graph.reshape(-1, DEGREE)
-                order = np.argsort(which, kind="stable")
-                starts = np.searchsorted(which[order], np.arange(len(vectors) + 1))
-                lengths, out = np.linalg.norm(vectors, axis=1), []
-                for query, vector, met in zip(query_ids, wanted, search(_unit(vectors), graph, _unit(wanted), QUERY_BEAM)):
-                    met = met[met >= 0]
-                    score = (vectors[met] * vector).sum(axis=1) / (lengths[met] * np.linalg.norm(vector))
-                    best = [(-s, i) for s, m in zip(score.tolist(), met) for i in ids[order[starts[m] : starts[m + 1]][: k + 1]].tolist() if i != query]
-                    out += [(int(query), i, -s) for s, i in sorted(best)[:k]]
-                if out:
-                    yield pa.RecordBatch.from_arrays([pa.array(c) for c in zip(*out)], ["query_id", "vec_id", "score"])
-
-    found = asked.join(index, ["size", "shard"]).repartition("size", "shard", "block").mapInArrow(walk, "query_id long, vec_id long, score double")
+    asked = asked.withColumn("part", F.floor(F.col("block") / BLOCKS)).withColumn("shard", F.explode(F.sequence(F.lit(0).cast("long"), F.lit(shards - 1).cast("long"))))
+    parts = -(-blocks // BLOCKS)
+    index = index.withColumn("block", F.lit(-1).cast("long")).withColumn(
+        "part", F.explode(F.sequence(F.lit(0).cast("long"), F.lit(parts - 1).cast("long"))))
+    keys = ["size", "shard", "part"]
+    visits = index.unionByName(asked, allowMissingColumns=True).repartition(shards * parts, *keys).sortWithinPartitions(*keys, "block")
+    with batches_of(spark, 8):
+        found = written(visits.mapInArrow(lambda batches: _walks(batches, k), "query_id long, vec_id long, score double"), "nearest")
     rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.col("score").desc(), "vec_id"))
     return found.withColumn("rank", rank).where(F.col("rank") <= k).select("query_id", "rank", "vec_id", "score")
 

@@ -9,7 +9,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from signalframe.llm import language, quality
+from signalframe.llm import language, neighbours, quality
 from signalframe.llm.licenses import TEMPLATES, accepts, compiled, license_matches
 from signalframe.llm.main_text import extracted
 from signalframe.llm.neighbours import nearest
@@ -200,3 +200,19 @@ def test_nearest_vectors_against_brute_force(spark):
         hits += len(set(best) & set(own["vec_id"]))
         assert np.allclose(own["score"], score[own["vec_id"]])
     assert hits >= 0.9 * 5 * 14 and set(got["query_id"]) == set(range(0, 700, 50))
+
+
+def test_nearest_vectors_in_several_shards(spark, monkeypatch):
+    """An index goes to a task once for several blocks of queries; vectors of a rare length have no index in most shards."""
+    for name, value in (("SHARD", 100), ("SHARDS", 4), ("QUERIES", 8), ("BLOCKS", 2)):
+        monkeypatch.setattr(neighbours, name, value)
+    vectors = np.random.default_rng(9).normal(size=(900, 8))
+    df = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(vectors)] + [(2000, [1.0]), (2050, [2.0])], "vec_id long, embedding array<double>")
+    got = nearest(df, df.where("vec_id % 25 = 0")).toPandas().sort_values(["query_id", "rank"])
+    unit, hits = vectors / np.linalg.norm(vectors, axis=1)[:, None], 0
+    for q in range(0, 900, 25):
+        own = got[got["query_id"] == q]
+        hits += len(set(np.argsort(-(unit @ unit[q]))[1:6]) & set(own["vec_id"]))
+        assert own["rank"].tolist() == [1, 2, 3, 4, 5] and np.allclose(own["score"], unit[own["vec_id"]] @ unit[q])
+    assert hits >= 0.98 * 5 * 36
+    assert got[got["query_id"] >= 2000][["query_id", "vec_id"]].to_numpy().tolist() == [[2000, 2050], [2050, 2000]]
