@@ -4,6 +4,9 @@ The index has one posting per (term, listing) with the term frequency and the
 document length.  A saved index also keeps each live listing's filter fields and
 the statistics of the whole index, so a search reads its terms' postings and
 never the listings.  The top k come from a partial per-partition sort.
+
+Joins of whole tables ask for a merge.  Written tables compress so well that Spark
+may take a large one for small, and would gather it on the driver to copy it around.
 """
 
 from __future__ import annotations
@@ -64,13 +67,13 @@ def index_segment(states: DataFrame, number: int | Column = 0) -> DataFrame:
     """
     order = F.struct("version", F.col("_is_delete").alias("is_delete"), F.col("_event_id").alias("event_id"), F.lit(number).cast("bigint").alias("segment"))
     marks = states.select(F.lit(None).cast("string").alias("term"), "listing_id", F.lit(0).alias("tf"), F.lit(0).alias("doc_len"), order.alias("state"))
-    return build_index(states).join(marks.select("listing_id", "state"), "listing_id").select(*marks.columns).unionByName(marks)
+    return build_index(states).join(marks.select("listing_id", "state").hint("merge"), "listing_id").select(*marks.columns).unionByName(marks)
 
 
 def merge_segments(segments: DataFrame) -> DataFrame:
     """The rows of each listing's newest state; merged segments are a segment again."""
     current = segments.where(F.col("term").isNull()).groupBy("listing_id").agg(F.max("state").alias("state"))
-    return segments.join(current, ["listing_id", "state"], "left_semi").select(*segments.columns)
+    return segments.join(current.hint("merge"), ["listing_id", "state"], "left_semi").select(*segments.columns)
 
 
 def segment_postings(segments: DataFrame) -> DataFrame:
@@ -321,7 +324,7 @@ def photo_sets(photos: DataFrame) -> DataFrame:
 def with_photos(listings: DataFrame, sets: DataFrame) -> DataFrame:
     """Listings with their photos' keys, the number of these and the first."""
     keys = F.coalesce("photo_keys", F.array().cast("array<string>"))
-    return listings.join(sets, "listing_id", "left").withColumn("photo_keys", keys).withColumn(
+    return listings.join(sets.hint("merge"), "listing_id", "left").withColumn("photo_keys", keys).withColumn(
         "photo_count", F.size("photo_keys").cast("int")).withColumn("cover_key", F.get("photo_keys", F.lit(0)))
 
 

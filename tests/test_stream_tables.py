@@ -149,3 +149,18 @@ def test_health_stream_counts_late_requests_once(spark, often):
     last = states.groupBy("target_id").agg(F.max_by(F.struct("ts", "state"), F.struct("ts", "request_id")).alias("r")).select("target_id", "r.*")
     same_rows(sops.current_target_states(spark, to), last)
     assert {r["target_id"]: r["dropped"] for r in sops.current_target_states(spark, to, with_dropped=True).collect()} == {1: 1, 2: 1, 3: 0}
+
+
+def plan(df):
+    return df._jdf.queryExecution().executedPlan().toString()
+
+
+def test_index_segments_are_merged_without_gathering_a_table(spark):
+    """Tables of few bytes on disk can be large in memory, so none may be copied around."""
+    listings = spark.createDataFrame([(i, 1, "Port", Decimal(9), ["wifi"], "Bay", "calm bay", 1, False, T0) for i in range(20)], schemas.LISTINGS)
+    path = out()
+    catalog.index_segment(changes.snapshot_rows(listings)).write.mode("overwrite").parquet(path)
+    segment = catalog.index_segment(changes.snapshot_rows(listings))
+    merged = catalog.merge_segments(spark.read.parquet(path))
+    assert "Broadcast" not in plan(segment) + plan(merged)
+    assert merged.count() == 3 * 20 and catalog.segment_postings(merged).where("term = 'bay' and tf = 2").count() == 20
