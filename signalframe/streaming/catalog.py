@@ -151,9 +151,9 @@ class CatalogTables:
         self.receipts.write(changes.receipts(receipts).select("event_id", "attempt", "listing_id", "sent_at", "ok"), batch)
         first, last = receipts.agg(F.min("sent_at"), F.max("sent_at")).first()
         known = self.receipts.read(spark, batch, F.col("sent_at").between(F.lit(first), F.lit(last)))
-        failed = changes.dead_letters(known.join(receipts.select("event_id").distinct(), "event_id", "left_semi"))
+        failed = changes.dead_letters(known.join(receipts.select("event_id").distinct().hint("merge"), "event_id", "left_semi"))
         self.dead.write(failed.where(F.col("failures") >= changes.MAX_RECEIVES), batch)
-        valid = changes.applying_events(receipts).join(self.quarantine.read_batch(spark, batch), "event_id", "left_anti")
+        valid = changes.applying_events(receipts).join(self.quarantine.read_batch(spark, batch).hint("merge"), "event_id", "left_anti")
         self._write_listings(changes.merge_candidates(changes.event_rows(valid)), batch)
         self.publish(spark, batch)
         receipts.unpersist()
@@ -181,7 +181,7 @@ def live_catalog(spark: SparkSession, out_dir: str) -> DataFrame:
     tables = CatalogTables(out_dir)
     batch = tables.published(spark)
     terms = catalog.segment_postings(tables.index.read(spark, batch)).groupBy("listing_id").agg(F.count("*").cast("int").alias("terms"))
-    live = tables.details.read(spark, batch).where(~F.col("deleted")).join(terms, "listing_id", "left")
+    live = tables.details.read(spark, batch).where(~F.col("deleted")).join(terms.hint("merge"), "listing_id", "left")
     return live.select("listing_id", "host_id", "city", "price", "amenities", "title", "text", "version", "photo_count", "cover_key",
                        F.coalesce("terms", F.lit(0)).alias("terms"))
 

@@ -164,3 +164,12 @@ def test_index_segments_are_merged_without_gathering_a_table(spark):
     merged = catalog.merge_segments(spark.read.parquet(path))
     assert "Broadcast" not in plan(segment) + plan(merged)
     assert merged.count() == 3 * 20 and catalog.segment_postings(merged).where("term = 'bay' and tf = 2").count() == 20
+
+
+def test_live_catalog_is_read_without_gathering_a_table(spark):
+    listings = spark.createDataFrame([(i, 1, "Port", Decimal(9), ["wifi"], "Bay", "calm bay", 1, False, T0) for i in range(20)], schemas.LISTINGS)
+    photos = spark.createDataFrame([(1, 3, "key", 10, T0)], schemas.PHOTOS)
+    to = out()
+    scat.CatalogTables(to).seed(listings, photos)
+    live = scat.live_catalog(spark, to)
+    assert "Broadcast" not in plan(live) and live.where("terms = 2").count() == 20
