@@ -24,8 +24,11 @@ def parse_decimal(c: Column) -> Column:
     ``try_cast`` alone would also accept forms such as ``12d``, ``NaN`` or
     ``Infinity``; the pattern keeps only plain numbers.
     """
-    s = strip_space(c)
-    return F.when(s.rlike(DECIMAL_PATTERN), s.try_cast("double"))
+
+    def number(text: Column) -> Column:
+        return F.when(text.rlike(DECIMAL_PATTERN), text.try_cast("double"))
+
+    return F.coalesce(number(c), number(strip_space(c)))
 
 
 def number_text(x: Column) -> Column:

@@ -155,3 +155,17 @@ def test_only_whole_json_objects_count_and_numbers_keep_their_text(spark):
 def test_nested_payload_values_keep_their_json_text(spark):
     df = ingest.parse_payloads(messages(spark, ['{"t":{"a":1,"b":["2",-3.50]},"h":26.40,"p":"7","ts":[1e2]}'])).first()
     assert (df.t, df.h, df.p, df.ts) == ('{"a":1,"b":["2",-3.50]}', "26.40", "7", "[1e2]")
+
+
+def test_numbers_and_objects_with_white_space_around(spark):
+    """Made-up texts with line ends and Unicode spaces, which a number and an object may have around them."""
+    from signalframe.functions.text import parse_decimal
+
+    texts = {"12": 12.0, " 1e2\n": 100.0, " 7.5 ": 7.5, "3\u0085": 3.0, "12d": None, "NaN": None, "": None, "1 2": None}
+    df = spark.createDataFrame(list(texts.items()), "c string, want double")
+    assert df.where(~parse_decimal(F.col("c")).eqNullSafe(F.col("want"))).count() == 0
+    payloads = {'\n\t{"t":1} \r\n': True, "{}": True, "[{}]": False, "{": False, '{"t":1} ': False, "": False, '{"t":1}{}': False}
+    rows = spark.createDataFrame(list(payloads.items()), "payload string, want boolean").select(
+        F.lit(1).alias("station_id"), F.monotonically_increasing_id().alias("seq"), F.current_timestamp().alias("received_at"), "payload", "want")
+    got = ingest.parse_payloads(rows).join(rows, "seq")
+    assert got.where(F.col("is_object") != F.col("want")).count() == 0
