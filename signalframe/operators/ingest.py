@@ -68,8 +68,9 @@ def with_payload(messages: DataFrame, mark: str = "") -> DataFrame:
 
 
 def _is_object() -> Column:
+    inside = F.btrim("payload", F.lit(" \t\n\x0b\f\r"))
     whole = (F.size("_items") == 2) & (F.get("_items", F.lit(1))["ts"] == "end")
-    return F.coalesce(whole & F.col("_j").isNotNull() & F.col("payload").rlike(r"^\s*\{[\s\S]*\}\s*$"), F.lit(False))
+    return F.coalesce(whole & F.col("_j").isNotNull() & inside.startswith("{") & inside.endswith("}"), F.lit(False))
 
 
 def parse_payloads(messages: DataFrame) -> DataFrame:
