@@ -2,10 +2,10 @@
 
 Batch ``n`` writes its rows to ``root/v=<n>``, and a reader merges the batches.
 Now and then the merged rows are written to ``root/full=<n>``, so a reader opens
-that and the few batches after it.  The merge may not depend on the order or
-number of a row's copies; then a batch that runs again after a failure, and
-changes that arrive late, do no harm.  A reader that names a batch sees the
-table as that batch left it.
+that and the few batches after it.  The merge may not depend on the order of
+rows, so changes that arrive late do no harm.  A batch that runs again after a
+failure replaces its rows, and each batch is read once, by itself or merged, so a
+merge may add up.  A reader that names a batch sees the table as that batch left it.
 """
 
 from __future__ import annotations

@@ -115,12 +115,15 @@ def read_if_exists(spark: SparkSession, root: str) -> DataFrame | None:
         raise
 
 
-def new_rows(batch: DataFrame, root: str, keys: list[str], batch_id: int, prune_col: str | None = None) -> DataFrame:
+def new_rows(batch: DataFrame, root: str, keys: list[str], batch_id: int, prune_col: str | None = None,
+             span_col: str | None = None) -> DataFrame:
     """Rows of ``batch`` whose key was not written by an earlier batch under ``root``.
 
     With ``prune_col`` (a partition column of the table), only the partitions
     holding this batch's values are read, so the check costs the touched days,
-    not the whole history.  The earlier keys are first narrowed to those in
+    not the whole history.  With ``span_col`` (a key), only earlier rows between
+    the batch's least and greatest value are looked at, so files beyond that
+    span are skipped by their statistics.  The earlier keys are first narrowed to those in
     the batch with a semi join against the batch's keys; the batch is then
     anti-joined with that small remainder.  Spark picks the joins by the sizes
     it measures.
@@ -133,6 +136,8 @@ def new_rows(batch: DataFrame, root: str, keys: list[str], batch_id: int, prune_
     if prune_col is not None:
         values = [r[0] for r in batch.select(prune_col).distinct().collect()]
         earlier = earlier.where(F.col(prune_col).isin(values))
+    if span_col is not None:
+        earlier = earlier.where(F.col(span_col).between(*batch.agg(F.min(span_col), F.max(span_col)).first()))
     seen = earlier.select(*keys).join(batch.select(*keys).distinct(), keys, "left_semi").distinct()
     return batch.join(seen, keys, "left_anti")
 

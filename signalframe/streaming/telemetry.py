@@ -90,15 +90,21 @@ def _fanout_batch(out_dir: str, taps: DeltaTable | None):
     raw_root, alert_root, counts_root = f"{out_dir}/raw", f"{out_dir}/alerts", f"{out_dir}/counts"
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
+        spark, keys = batch.sparkSession, ["station_id", "seq"]
         batch = spread(batch, ("station_id", "seq")).persist()
+        if taps:
+            new_messages = runner.new_rows(batch.select(*keys).distinct(), raw_root, keys, batch_id, span_col="seq")
         raw, raw_count = runner.tap(batch.select("station_id", "seq", "received_at", "payload"), "raw")
         runner.write_batch(raw, raw_root, batch_id)
         events = alerts.alert_events(ingest.accepted_readings(batch)).withColumn("day", F.to_date("ts")).persist()
-        fresh, alert_count = runner.tap(runner.new_rows(events, alert_root, ["station_id", "seq"], batch_id, "day"), "alerts")
+        new_events = runner.new_rows(events, alert_root, keys, batch_id, "day")
+        fresh, alert_count = runner.tap(new_events, "alerts")
         runner.write_batch(fresh, alert_root, batch_id, ("day",))
         if taps:
-            taps.write(tapped(batch, events), batch_id)
+            flows = [flow_totals("raw", new_messages), flow_totals("alerts", new_events)]
+            totals = flows[0].unionByName(flows[1]).persist()
+            taps.write(tapped(batch, events, totals), batch_id)
+            totals.unpersist()
         counts = spark.createDataFrame(
             [(int(batch_id), int(raw_count.get["rows"]), int(alert_count.get["rows"]))], "batch bigint, raw bigint, alerts bigint"
         )
@@ -121,25 +127,28 @@ def stream_alerts_fanout(spark: SparkSession, messages_path: str, out_dir: str,
     return {"batches": len(progress)}
 
 
-def tapped(messages: DataFrame, events: DataFrame) -> DataFrame:
-    """What passed on the raw and the alert flow: per station and 32,768 landing numbers a bitmap of these, and the newest message.
+def flow_totals(flow: str, new: DataFrame) -> DataFrame:
+    """Per station, how many messages a batch newly passed on a flow, and the greatest ``seq`` among them."""
+    return new.groupBy(F.lit(flow).alias("flow"), "station_id").agg(F.count(F.lit(1)).alias("messages"), F.max("seq").alias("seq"))
 
-    Bitmaps of several batches are united, so a message that is delivered again
-    counts once, and neither order nor batch size matters.
-    """
-    alerted = messages.select("station_id", "seq", "payload").join(events.select("station_id", "seq", "alerts"), ["station_id", "seq"])
 
-    def flow(name: str, rows: DataFrame, found: Column) -> DataFrame:
-        return rows.groupBy(F.lit(name).alias("flow"), "station_id", F.bitmap_bucket_number("seq").alias("block")).agg(
-            F.bitmap_construct_agg(F.bitmap_bit_position("seq")).alias("seen"),
-            F.max_by(F.struct("seq", "payload", found.alias("alerts")), "seq").alias("newest"))
+def tapped(messages: DataFrame, events: DataFrame, totals: DataFrame) -> DataFrame:
+    """Totals of both flows with what each station's newest message said.
 
-    return flow("raw", messages, F.lit(None).cast(events.schema["alerts"].dataType)).unionByName(flow("alerts", alerted, F.col("alerts")))
+    Totals are one short row for each station and flow.  They are counted first,
+    so Spark knows their size and can bring them to the messages, which then stay in place.
+    """
+    totals.count()
+    said = messages.join(totals, ["station_id", "seq"]).select("flow", "station_id", "messages", "seq", "payload").dropDuplicates(["flow", "station_id"])
+    alerted = events.join(totals.where("flow = 'alerts'"), ["station_id", "seq"]).select("flow", "station_id", "alerts")
+    return said.join(alerted, ["flow", "station_id"], "left").select(
+        "flow", "station_id", "messages", F.struct("seq", "payload", "alerts").alias("newest"))
 
 
 def _taps(out_dir: str) -> DeltaTable:
-    return DeltaTable(f"{out_dir}/taps", lambda rows: rows.groupBy("flow", "station_id", "block").agg(
-        F.bitmap_or_agg("seen").alias("seen"), F.max_by("newest", "newest.seq").alias("newest"), F.max("batch_id").alias("batch_id")))
+    """Each batch counts only messages that no earlier one had, and is read once: by itself or in a merged folder."""
+    return DeltaTable(f"{out_dir}/taps", lambda rows: rows.groupBy("flow", "station_id").agg(
+        F.sum("messages").alias("messages"), F.max_by("newest", "newest.seq").alias("newest"), F.max("batch_id").alias("batch_id")))
 
 
 def flow_taps(spark: SparkSession, out_dir: str) -> DataFrame:
@@ -148,9 +157,8 @@ def flow_taps(spark: SparkSession, out_dir: str) -> DataFrame:
     if rows is None:
         return spark.createDataFrame([], "flow string, station_id bigint, messages bigint, last_seq bigint, last_payload string, "
                                          "last_alerts array<struct<level:string,metric:string,message:string>>")
-    merged = rows.groupBy("flow", "station_id").agg(F.sum(F.bitmap_count("seen")).alias("messages"), F.max_by("newest", "newest.seq").alias("n"))
-    return merged.select("flow", "station_id", "messages", F.col("n.seq").alias("last_seq"), F.col("n.payload").alias("last_payload"),
-                         F.col("n.alerts").alias("last_alerts"))
+    return rows.select("flow", "station_id", "messages", F.col("newest.seq").alias("last_seq"), F.col("newest.payload").alias("last_payload"),
+                       F.col("newest.alerts").alias("last_alerts"))
 
 
 def alert_channel(spark: SparkSession, out_dir: str) -> DataFrame:

@@ -67,6 +67,16 @@ def test_flow_taps_in_any_order_and_batch_size(spark, often):
         same_rows(stel.alert_channel(spark, to).select("station_id", "seq", "alerts"), events)
 
 
+def test_flow_taps_keep_one_row_for_each_flow_and_station(spark):
+    """Landing numbers that lie far apart take no more room; a message that lands again in a later batch counts once."""
+    rows = [(i % 2, 226_558_771_845_002_624 + i * 10**9, "stations/1/weather", T0 + dt.timedelta(seconds=i), '{"temperature": 35, "humidity": 50, "pm25": 3}') for i in range(40)]
+    folder, to = land(spark, rows + rows[:10], schemas.MESSAGES, [40, 10]), out()
+    stel.stream_alerts_fanout(spark, files(folder), to, max_files_per_trigger=1, with_taps=True)
+    assert spark.read.parquet(f"{to}/taps/v=0").count() + spark.read.parquet(f"{to}/taps/v=1").count() == 4
+    assert sorted((r["flow"], r["station_id"], r["messages"]) for r in stel.flow_taps(spark, to).collect()) == [
+        ("alerts", 0, 20), ("alerts", 1, 20), ("raw", 0, 20), ("raw", 1, 20)]
+
+
 def change(event, listing, version, op="upsert", attempt=1, ok=True, title="quiet harbour"):
     after = None if op.lower() == "delete" else (11, "Marrowby", Decimal("120.00"), ["wifi"], title, f"body {version}")
     return (event, listing, version, op, T0 + dt.timedelta(minutes=event), T0 + dt.timedelta(hours=attempt), attempt, ok, after)
