@@ -16,14 +16,15 @@ from signalframe.llm.near_duplicates import near_duplicate_groups
 from signalframe.llm.packing import packed_documents
 from signalframe.llm.passages import shared_passages, without_passages
 from signalframe.llm.quality import ACCEPT, fit_on, held_out, with_quality
-from signalframe.llm.scratch import free_name, written
+from signalframe.llm.scratch import TEXTS_AT_ONCE, batches_of, free_name, written
 
 
 def good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents whose probability of good quality is under the accepted one."""
     labels = spark.read.parquet(f"{sf_dir}/labels.parquet").where(~held_out())
     score = free_name("score", docs.columns)
-    return with_quality(docs, fit_on(docs, labels), score).where(F.col(score) >= ACCEPT).drop(score)
+    with batches_of(spark, TEXTS_AT_ONCE):
+        return written(with_quality(docs, fit_on(docs, labels), score).where(F.col(score) >= ACCEPT).drop(score), "good_documents")
 
 
 def without_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -47,11 +48,14 @@ def packed(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def _kept(docs: DataFrame, verdicts: DataFrame) -> DataFrame:
-    """The documents that verdicts keep, one each of equal rows; few rows are dropped, so those are what is joined."""
+    """The documents that verdicts keep, one each of equal rows.
+
+    Few rows are dropped, so those are what is joined, as a hash table: whole texts need not be sorted.
+    """
     verdicts = written(verdicts.select(F.col("doc_id").alias("of"), "text_hash", "kept"), "verdicts")
     rows = docs.select(F.struct("*").alias("document"), F.col("doc_id").cast("long").alias("id"), F.xxhash64("text").alias("hash"))
     key = F.col("id").eqNullSafe(F.col("of")) & (F.col("hash") == F.col("text_hash"))
-    rest = rows.join(verdicts.where("not kept").select("of", "text_hash").distinct(), key, "left_anti")
+    rest = rows.join(verdicts.where("not kept").select("of", "text_hash").distinct().hint("shuffle_hash"), key, "left_anti")
     repeated = written(verdicts.where("kept").groupBy("of", "text_hash").count().where("count > 1").drop("count"), "repeated_rows")
     if not repeated.isEmpty():
         rest = rest.join(repeated, key, "left_anti").unionByName(rest.join(repeated, key, "left_semi").dropDuplicates(["id", "hash"]))

@@ -27,7 +27,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from signalframe.llm.scratch import free_name, give_back, release, whole_groups, written
+from signalframe.llm.scratch import TEXTS_AT_ONCE, batches_of, free_name, give_back, release, whole_groups, written
 from signalframe.llm.words import blocks, mixed, text_bytes, words
 
 RUN_WORDS = 4
@@ -92,6 +92,7 @@ def _seeds(documents: DataFrame, buckets: int) -> DataFrame:
                                    rows[begin:end][row[a:b][first]].tobytes(), _planes(np.diff(first, append=b - a).astype(np.uint32))))
                 yield pa.RecordBatch.from_arrays(
                     [pa.array(c, t) for c, t in zip(zip(*packed), [pa.int64()] + [pa.binary()] * 4)], ["bucket", "keys", "steps", "rows", "counts"])
+        give_back()
 
     return documents.select(row_key().alias("row"), "text").mapInArrow(read, "bucket long, keys binary, steps binary, rows binary, counts binary")
 
@@ -327,8 +328,9 @@ def shared_passages(documents: DataFrame, least_words: int = LEAST_WORDS) -> Dat
     documents = documents.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
     size = documents.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     seeds = _seeds(documents, size // BUCKET_BYTES + 16)
-    matches = written(seeds.repartition("bucket").sortWithinPartitions("bucket").mapInArrow(
-        _matches, "row long, home long, position int, home_position int"), "matches")
+    with batches_of(documents.sparkSession, TEXTS_AT_ONCE):
+        matches = written(seeds.repartition("bucket").sortWithinPartitions("bucket").mapInArrow(
+            _matches, "row long, home long, position int, home_position int"), "matches")
     release(documents.sparkSession)
     chains = matches.repartition("row").sortWithinPartitions("row", "home", "position", "home_position").mapInArrow(
         lambda batches: _chains(batches, least_words), "row long, home long, start long, end long, home_start long, home_end long")
@@ -353,7 +355,8 @@ def shared_passages(documents: DataFrame, least_words: int = LEAST_WORDS) -> Dat
     merged = islands.groupBy("row", "island").agg(
         F.min("start").alias("start_word"), F.max("end").alias("end_word"), F.min("identity").alias("identity"),
         F.max_by("home", F.struct(F.col("end") - F.col("start"), "home")).alias("home"))
-    merged = written(merged.where(F.col("end_word") - F.col("start_word") >= least_words), "passages")
+    with batches_of(documents.sparkSession, TEXTS_AT_ONCE):
+        merged = written(merged.where(F.col("end_word") - F.col("start_word") >= least_words), "passages")
     ids = documents.select(row_key().alias("row"), "doc_id").join(
         merged.select("row").union(merged.select("home")).distinct(), "row", "left_semi").distinct()
     sources = ids.select(F.col("row").alias("home"), F.col("doc_id").alias("source_id"))

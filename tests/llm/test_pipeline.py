@@ -46,3 +46,22 @@ def test_empty_table(spark, tmp_path):
     spark.createDataFrame([], "doc_id long, text string").write.parquet(f"{tmp_path}/documents.parquet")
     spark.createDataFrame([], "doc_id long, quality int, toxic int").write.parquet(f"{tmp_path}/labels.parquet")
     assert corpus_pipeline.run(spark, str(tmp_path)).count() == 0
+
+
+def test_whole_texts_go_to_python_few_at_a_time(spark, tmp_path, monkeypatch):
+    """Every step that hands whole texts to Python runs with the small batches, however many rows a partition has."""
+    from signalframe.llm import passages, scratch
+
+    sizes = {}
+
+    def noted(df, name):
+        sizes[name] = int(spark.conf.get("spark.sql.execution.arrow.maxRecordsPerBatch"))
+        return scratch.written(df, name)
+
+    monkeypatch.setattr(corpus_pipeline, "written", noted)
+    monkeypatch.setattr(passages, "written", noted)
+    docs = spark.createDataFrame([(i, f"made up text {i} for this test") for i in range(8)], "doc_id long, text string")
+    docs.selectExpr("doc_id", "cast(doc_id % 2 as int) as quality").write.parquet(f"{tmp_path}/labels.parquet")
+    corpus_pipeline.good_quality(spark, docs, str(tmp_path))
+    passages.shared_passages(docs)
+    assert {sizes[name] for name in ("good_documents", "matches", "passages")} == {scratch.TEXTS_AT_ONCE}
