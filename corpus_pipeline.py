@@ -14,17 +14,23 @@ from pyspark.sql import functions as F
 from signalframe.llm.exact_duplicates import exact_duplicate_groups
 from signalframe.llm.near_duplicates import near_duplicate_groups
 from signalframe.llm.packing import packed_documents
-from signalframe.llm.passages import shared_passages, without_passages
+from signalframe.llm.passages import row_key, shared_passages, without_passages
 from signalframe.llm.quality import ACCEPT, fit_on, held_out, with_quality
 from signalframe.llm.scratch import TEXTS_AT_ONCE, batches_of, free_name, written
 
 
 def good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents whose probability of good quality is under the accepted one."""
+    """Drop documents whose probability of good quality is under the accepted one.
+
+    Only the keys of good documents are written, as a second copy of their texts would stay on disk beside the result.
+    """
     labels = spark.read.parquet(f"{sf_dir}/labels.parquet").where(~held_out())
-    score = free_name("score", docs.columns)
+    scored = with_quality(docs.select(row_key().alias("row"), "text"), fit_on(docs, labels))
     with batches_of(spark, TEXTS_AT_ONCE):
-        return written(with_quality(docs, fit_on(docs, labels), score).where(F.col(score) >= ACCEPT).drop(score), "good_documents")
+        good = written(scored.where(F.col("score") >= ACCEPT).select("row").distinct(), "good_documents")
+    key = free_name("row", docs.columns)
+    rows = docs.withColumn(key, row_key())
+    return rows.join(good.withColumnRenamed("row", key).hint("shuffle_hash"), key, "left_semi").select(*docs.columns)
 
 
 def without_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

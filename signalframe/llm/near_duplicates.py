@@ -30,7 +30,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from signalframe.llm.scratch import TEXTS_AT_ONCE, batches_of, give_back, runs, written
+from signalframe.llm.scratch import TEXTS_AT_ONCE, batches_of, discard, give_back, runs, written
 from signalframe.llm.words import blocks, mixed, shingles, text_bytes, words
 from signalframe.operators.components import connected_components
 
@@ -195,7 +195,9 @@ def _across(placed: DataFrame, nodes: DataFrame, documents: DataFrame, percent:
 
     active = written(by_unit(members).mapInArrow(partnered, members.schema), "partnered_members")
     sets = _full_sets(active.select("node").distinct(), nodes, documents)
-    return by_unit(active.join(sets, "node")).mapInArrow(links, "a long, b long")
+    found = written(by_unit(active.join(sets.dropDuplicates(["node"]), "node")).mapInArrow(links, "a long, b long"), "more_links")
+    discard(active, sets)
+    return found
 
 
 def _overlap(x: np.ndarray, y: np.ndarray, percent: int) -> bool:
@@ -204,7 +206,7 @@ def _overlap(x: np.ndarray, y: np.ndarray, percent: int) -> bool:
 
 
 def _full_sets(wanted: DataFrame, nodes: DataFrame, documents: DataFrame) -> DataFrame:
-    """The shingle sets of some nodes, read again from one document each."""
+    """The shingle sets of some nodes, read again from one document each; where ids repeat, a node may come twice."""
 
     def read(batches):
         for batch in batches:
@@ -215,7 +217,7 @@ def _full_sets(wanted: DataFrame, nodes: DataFrame, documents: DataFrame) -> Dat
     ids = nodes.join(wanted, "node", "left_semi").select(F.col("doc_id").alias("id")).distinct()
     texts = documents.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
     texts = texts.join(ids, texts["doc_id"].eqNullSafe(ids["id"]), "left_semi").select("text")
-    return written(texts.mapInArrow(read, "node long, set binary"), "shingle_sets").dropDuplicates(["node"])
+    return written(texts.mapInArrow(read, "node long, set binary"), "shingle_sets")
 
 
 def _set_keys(sets: list[np.ndarray]) -> pa.Array:
@@ -232,7 +234,9 @@ def _confirmed(near: DataFrame, nodes: DataFrame, documents: DataFrame, percent:
             yield batch.select(["a", "b"]).filter(pa.array([_overlap(x, y, percent) for x, y in zip(*sets)], pa.bool_()))
 
     sets = _full_sets(near.select(F.col("a").alias("node")).union(near.select("b")).distinct(), nodes, documents)
-    return _beside(near, sets, "set").mapInArrow(overlap, "a long, b long")
+    links = written(_beside(near, sets.dropDuplicates(["node"]), "set").mapInArrow(overlap, "a long, b long"), "links")
+    discard(sets)
+    return links
 
 
 def _beside(pairs: DataFrame, table: DataFrame, value: str) -> DataFrame:
@@ -269,11 +273,12 @@ def near_duplicate_groups(documents: DataFrame, percent: int = 80) -> DataFrame:
     keys = written(_keys(nodes, chunk_width(percent)), "signature_keys")
     buckets = keys.groupBy("key").agg(F.min("node").alias("lead"), F.count(F.lit(1)).alias("n")).where("n > 1")
     members = written(keys.join(buckets, "key"), "signature_buckets")
+    discard(keys)
 
     first = members.where("node != lead").select(F.col("lead").alias("a"), F.col("node").alias("b")).distinct()
     near = written(_under_distance(first, nodes, percent), "near_pairs")
     with batches_of(documents.sparkSession, SETS_AT_ONCE):
-        links = written(_confirmed(near, nodes, documents, percent), "links")
+        links = _confirmed(near, nodes, documents, percent)
     groups = connected_components(links, "a", "b")
 
     of_lead = groups.select(F.col("node").alias("lead"), F.col("component").alias("lead_component"))
@@ -282,7 +287,7 @@ def near_duplicate_groups(documents: DataFrame, percent: int = 80) -> DataFrame:
         F.coalesce("lead_component", "lead").alias("lead_component"))
     placed = written(placed, "placed_members")
     with batches_of(documents.sparkSession, SETS_AT_ONCE):
-        more = written(_across(placed, nodes, documents, percent), "more_links")
+        more = _across(placed, nodes, documents, percent)
     if not more.isEmpty():
         groups = connected_components(links.unionByName(more), "a", "b")
 
@@ -292,7 +297,10 @@ def near_duplicate_groups(documents: DataFrame, percent: int = 80) -> DataFrame:
     alone = F.col("n_shingles") == 0
     joined = rows.select("doc_id", "text_hash", "n_shingles", "node").join(named, "node", "left")
     component = F.when(alone, F.col("doc_id")).otherwise(F.col("component_id"))
-    return joined.select("doc_id", "n_shingles", component.alias("component_id"), F.col("doc_id").eqNullSafe(component).alias("kept"), "text_hash")
+    verdicts = written(joined.select(
+        "doc_id", "n_shingles", component.alias("component_id"), F.col("doc_id").eqNullSafe(component).alias("kept"), "text_hash"), "near_duplicates")
+    discard(rows, nodes, members, near, links, placed, more)
+    return verdicts
 
 
 def near_duplicates(spark, data_dir: str) -> DataFrame:

@@ -10,7 +10,8 @@
 3. Matches between a document and a home are chained: both positions must rise,
    and gaps cost.  A Fenwick tree finds the best predecessor.  A match may stand
    alone, as its neighbours can have other homes.  Chains go on where those of
-   all homes together cover enough adjoining words.
+   all homes together cover enough adjoining words.  A phrase said many times
+   over gives a chain each time; only as many go on as reach all of its words.
 4. A chain is extended word by word at both ends and aligned; passages that
    agree in fewer than 80 % of their words are dropped.
 5. Overlapping and adjoining passages of a document are merged, as parts of one
@@ -27,7 +28,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from signalframe.llm.scratch import TEXTS_AT_ONCE, batches_of, free_name, give_back, release, whole_groups, written
+from signalframe.llm.scratch import TEXTS_AT_ONCE, batches_of, discard, free_name, give_back, release, whole_groups, written
 from signalframe.llm.words import blocks, mixed, text_bytes, words
 
 RUN_WORDS = 4
@@ -222,6 +223,24 @@ def _covering(rows: list[tuple], least_words: int) -> list[tuple]:
     return out
 
 
+def _sufficient(chains: list[tuple]) -> list[tuple]:
+    """Of chains that match one place of a home again and again, enough to reach all their words.
+
+    Those kept start at most ``SEED_WORDS`` apart, which is what each covers, unless the text has a wider gap there.
+    """
+    series: dict[tuple, list[tuple]] = {}
+    for chained in chains:
+        row, home, start, end, *place = chained
+        series.setdefault((row, home, end - start, *place), []).append(chained)
+    out = []
+    for same in series.values():
+        out.append(same[0])
+        for chained, after in zip(same[1:], [*same[2:], None]):
+            if after is None or after[2] > out[-1][2] + SEED_WORDS:
+                out.append(chained)
+    return out
+
+
 def _chains(batches, least_words: int):
     names = ["row", "home", "start", "end", "home_start", "home_end"]
     for table in whole_groups(batches, "row"):
@@ -232,12 +251,12 @@ def _chains(batches, least_words: int):
         rows, own = [], []
         for a, b in zip(edges[:-1], edges[1:]):
             if own and own[0][0] != row[a]:
-                rows += _covering(own, least_words)
+                rows += _sufficient(_covering(own, least_words))
                 own = []
             for path in chain(x[a:b].astype(np.int64), y[a:b].astype(np.int64)) if b - a > 1 else [[0]]:
                 i, j = a + path[0], a + path[-1]
                 own.append((row[a], home[a], x[i], x[j] + RUN_WORDS, y[i], y[j] + RUN_WORDS))
-        rows += _covering(own, least_words)
+        rows += _sufficient(_covering(own, least_words))
         if rows:
             yield pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in zip(*rows)], names)
 
@@ -335,6 +354,7 @@ def shared_passages(documents: DataFrame, least_words: int = LEAST_WORDS) -> Dat
     chains = matches.repartition("row").sortWithinPartitions("row", "home", "position", "home_position").mapInArrow(
         lambda batches: _chains(batches, least_words), "row long, home long, start long, end long, home_start long, home_end long")
     chains = written(chains.withColumn("chain", F.monotonically_increasing_id()), "chains")
+    discard(matches)
     release(documents.sparkSession)
 
     def side(n: int, row: str, start: str, end: str) -> DataFrame:
@@ -357,6 +377,7 @@ def shared_passages(documents: DataFrame, least_words: int = LEAST_WORDS) -> Dat
         F.max_by("home", F.struct(F.col("end") - F.col("start"), "home")).alias("home"))
     with batches_of(documents.sparkSession, TEXTS_AT_ONCE):
         merged = written(merged.where(F.col("end_word") - F.col("start_word") >= least_words), "passages")
+    discard(chains)
     ids = documents.select(row_key().alias("row"), "doc_id").join(
         merged.select("row").union(merged.select("home")).distinct(), "row", "left_semi").distinct()
     sources = ids.select(F.col("row").alias("home"), F.col("doc_id").alias("source_id"))

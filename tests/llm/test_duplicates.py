@@ -2,15 +2,17 @@
 
 import random
 import re
+from pathlib import Path
 
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from signalframe.llm import golomb
+from signalframe.llm import golomb, passages, scratch
 from signalframe.llm.exact_duplicates import exact_duplicate_groups
 from signalframe.llm.near_duplicates import CHUNKS, MOST_INDEXED, chunk_width, near_duplicate_groups
 from signalframe.llm.passages import chain, common_words, shared_passages, without_passages
+from signalframe.session import checkpoint_root
 
 SCHEMA = "doc_id long, text string, kept string, node string"
 
@@ -130,3 +132,36 @@ def test_passage_whose_parts_have_other_homes(spark):
     rows += [(10 + 60 * n + i, " ".join(made_up(20, rng) + passage[i : i + 10] + made_up(20, rng))) for n in range(40) for i in range(0, 55, 5)]
     found = {r["doc_id"]: (r["start_word"], r["end_word"]) for r in shared_passages(frame(spark, rows)).collect()}
     assert set(found) <= {1, 2} and (30, 90) in found.values()
+
+
+def test_phrase_said_many_times_gives_few_chains(spark, monkeypatch):
+    """A chain for every eighth word suffices where a text says a phrase of two words hundreds of times."""
+    chains, rng = [], random.Random(11)
+
+    def noted(df, name):
+        table = scratch.written(df, name)
+        if name == "chains":
+            chains.extend(table.collect())
+        return table
+
+    monkeypatch.setattr(passages, "written", noted)
+    rows = [(i, " ".join(made_up(50, rng) + ["over", "again"] * (100 + 10 * i) + made_up(50, rng))) for i in range(12)]
+    found = shared_passages(frame(spark, rows + rows[:3])).collect()
+    assert len(found) == 11 == len({r["doc_id"] for r in found})
+    assert all(r["start_word"] == 50 and r["end_word"] == 250 + 20 * r["doc_id"] and r["identity"] == 1 for r in found)
+    assert 11 <= len(chains) <= sum(r["n_words"] / 8 + 4 for r in found)
+
+
+def test_working_tables_do_not_stay(spark):
+    """Of the tables written on the way only those stay that the result reads."""
+    def tables():
+        return {(p.parent.name, p.name) for p in Path(checkpoint_root(spark).removeprefix("file:")).glob("*/*") if list(p.glob("*.parquet"))}
+
+    rng = random.Random(12)
+    shared = made_up(60, rng)
+    docs = frame(spark, [(i, " ".join(made_up(30 + i, rng) + shared)) for i in range(20)])
+    for find, left in ((near_duplicate_groups, "near_duplicates"), (shared_passages, "passages")):
+        before = tables()
+        found = find(docs)
+        assert {name for name, _ in tables() - before} == {left}
+        assert found.count() >= 19

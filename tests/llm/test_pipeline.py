@@ -65,3 +65,17 @@ def test_whole_texts_go_to_python_few_at_a_time(spark, tmp_path, monkeypatch):
     corpus_pipeline.good_quality(spark, docs, str(tmp_path))
     passages.shared_passages(docs)
     assert {sizes[name] for name in ("good_documents", "matches", "passages")} == {scratch.TEXTS_AT_ONCE}
+
+
+def test_quality_keeps_no_second_copy_of_texts(spark, tmp_path, monkeypatch):
+    columns = []
+
+    def noted(df, name, write=corpus_pipeline.written):
+        columns.extend(df.columns)
+        return write(df, name)
+
+    monkeypatch.setattr(corpus_pipeline, "written", noted)
+    docs = spark.createDataFrame([(i, f"made up text {i} for this test") for i in range(8)], "doc_id long, text string")
+    docs.selectExpr("doc_id", "cast(doc_id % 2 as int) as quality").write.parquet(f"{tmp_path}/labels.parquet")
+    corpus_pipeline.good_quality(spark, docs, str(tmp_path))
+    assert columns and "text" not in columns
